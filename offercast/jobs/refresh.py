@@ -15,6 +15,14 @@ from offercast.plans import deliveries, events, labels, spend
 from offercast.sources import schemas
 from offercast.store import Store
 
+# The version of each table that reflects the seed, before any delivery.
+SEEDED = 1
+
+
+def seed_events(store: Store, transcript: DataFrame) -> None:
+    """Start the stored log from an existing one. Does nothing once it exists."""
+    store.events.append(transcript, SEEDED)
+
 
 def merge_events(store: Store, lines: DataFrame) -> None:
     """Add a delivery of JSON lines to the log. A position that is already stored stays as it is."""
@@ -52,6 +60,11 @@ def refresh_labels(store: Store) -> None:
     store.labels.upsert(changed, latest)
 
 
+def refresh_all(store: Store) -> None:
+    """Bring every table that is derived from the log up to date."""
+    run_concurrently(store.spark, lambda: refresh_spend(store), lambda: refresh_labels(store))
+
+
 def seed_profiles(store: Store, profiles: DataFrame) -> None:
     """Start the stored customers from an existing table. Does nothing once they exist."""
     if not store.profiles.version:

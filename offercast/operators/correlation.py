@@ -1,4 +1,4 @@
-"""Pairwise Pearson correlations in one pass."""
+"""Pairwise Pearson correlations."""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from offercast.operators.small_tables import constant_table
 
+_LARGEST_TO_SQUARE = 1e140
+
 
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pair_count`` and ``r`` for every ordered pair ``column_a``, ``column_b`` of the columns.
 
     Each pair uses the rows in which both of its columns are present. ``r`` is null where either
-    is constant on those rows, a case in which Spark's own ``corr`` fails under ANSI mode.
+    is constant on those rows, a case in which Spark's own ``corr`` fails under ANSI mode. The
+    frame is scanned twice.
     """
     pairs = list(combinations_with_replacement(columns, 2))
     stacked = ", ".join(f"{index}, `{a}`, `{b}`" for index, (a, b) in enumerate(pairs))
     r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     measured = (
-        frame.select(*(F.col(name).cast("double") for name in columns))
+        _safe_to_square(frame, columns)
         .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
         .dropna()
         .groupBy("pair")
@@ -35,3 +38,11 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
         F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
         F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("r"),
     )
+
+
+def _safe_to_square(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as doubles, scaled down where a sum of squares would overflow."""
+    values = {name: F.col(name).cast("double") for name in columns}
+    peaks = frame.agg(*(F.max(F.abs(value)).alias(name) for name, value in values.items())).first()
+    excess = {name: max(1.0, (peaks[name] or 0) / _LARGEST_TO_SQUARE) for name in columns}
+    return frame.select(*((values[name] / excess[name]).alias(name) for name in columns))

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -18,8 +19,8 @@ def constant_table(
     rows = list(rows)
     if not rows:
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-    columns = [list(values) for values in zip(*rows, strict=True)]
-    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)
+    columns = dict(zip(schema.names, map(list, zip(*rows, strict=True)), strict=True))
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -4,3 +4,28 @@ A query that also writes files takes an optional ``out_dir``. Without one it use
 ``spark.checkpoint.dir``. Where SQL can state a result, ``sql/<query>.sql`` does, and the tests
 hold the query to it.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from offercast.queries import (
+    deliveries,
+    exploration,
+    modelling,
+    predictions,
+    preparation,
+    reports,
+    streams,
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: member
+        for module in (exploration, deliveries, preparation, reports, modelling, predictions, streams)
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

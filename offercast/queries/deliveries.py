@@ -10,9 +10,6 @@ from offercast.queries.folder import output, table
 from offercast.sources import schemas
 from offercast.store import Store
 
-# The version of each stored table that holds the data from before the delivery.
-_BEFORE_DELIVERY = 1
-
 
 def ingest_portfolio_jsonl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -54,7 +51,7 @@ def upsert_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = Store(spark, output(spark, out_dir))
     refresh.seed_profiles(store, table(spark, data_dir, "member_profiles"))
     refresh.merge_profiles(store, table(spark, data_dir, "profile_lines"))
-    return store.profiles.changes_since(_BEFORE_DELIVERY, schemas.PROFILES.names).drop("line_id")
+    return store.profiles.changes_since(refresh.SEEDED, schemas.PROFILES.names).drop("line_id")
 
 
 def merge_transcript_delivery(
@@ -63,8 +60,8 @@ def merge_transcript_delivery(
     """Add an overlapping, at-least-once delivery to the stored log, and show the whole log."""
     store = _store_with_log(spark, data_dir, out_dir)
     refresh.merge_events(store, table(spark, data_dir, "transcript_lines"))
-    stored = store.events.read(upto=_BEFORE_DELIVERY).withColumn("origin", F.lit("stored"))
-    delivered = store.events.read(after=_BEFORE_DELIVERY).withColumn("origin", F.lit("delivered"))
+    stored = store.events.read(upto=refresh.SEEDED).withColumn("origin", F.lit("stored"))
+    delivered = store.events.read(after=refresh.SEEDED).withColumn("origin", F.lit("delivered"))
     return events.decode(stored.union(delivered)).select(
         "seq", "origin", "person", "event", "time", "offer_id", "amount"
     )
@@ -78,7 +75,7 @@ def refresh_customer_spend(
     refresh.refresh_spend(store)
     refresh.merge_events(store, table(spark, data_dir, "transcript_lines"))
     refresh.refresh_spend(store)
-    earlier = store.spend.read(_BEFORE_DELIVERY).select("person", F.col("trans_cnt").alias("had"))
+    earlier = store.spend.read(refresh.SEEDED).select("person", F.col("trans_cnt").alias("had"))
     return (
         spend.averaged(store.spend.read())
         .join(earlier, "person", "left")
@@ -95,10 +92,10 @@ def refresh_receipt_labels(
     refresh.refresh_labels(store)
     refresh.merge_events(store, table(spark, data_dir, "transcript_lines"))
     refresh.refresh_labels(store)
-    return store.labels.changes_since(_BEFORE_DELIVERY, ["responded"])
+    return store.labels.changes_since(refresh.SEEDED, ["responded"])
 
 
 def _store_with_log(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
     store = Store(spark, output(spark, out_dir))
-    store.events.append(table(spark, data_dir, "transcript"), _BEFORE_DELIVERY)
+    refresh.seed_events(store, table(spark, data_dir, "transcript"))
     return store

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.campaign import Campaign
+from offercast.models import response
 from offercast.operators.scratch import scratch_dir
 from offercast.settings import Settings
 from offercast.sources import schemas
@@ -49,3 +50,10 @@ def campaign(spark: SparkSession, data_dir: str) -> Campaign:
 
 def output(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_dir(spark, "output")
+
+
+def save_untuned_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Train the default forest, since a data folder holds no model, and return its folder."""
+    model_dir = f"{out_dir}/model"
+    response.train(campaign(spark, data_dir), response.UNTUNED).model.save(model_dir)
+    return model_dir

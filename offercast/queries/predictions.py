@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.jobs import scoring
-from offercast.models import no_demographics, response
+from offercast.models import no_demographics
 from offercast.plans import evaluation
-from offercast.queries.folder import SETTINGS, campaign, output, table, table_path, tables
+from offercast.queries.folder import (
+    SETTINGS,
+    campaign,
+    output,
+    save_untuned_model,
+    table,
+    table_path,
+    tables,
+)
 
 
 def score_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,12 +61,5 @@ def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluation.confidence_intervals(_matches(spark, data_dir))
 
 
-def save_untuned_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Train the default forest, since a data folder holds no model, and return its folder."""
-    model_dir = f"{out_dir}/model"
-    response.train(campaign(spark, data_dir), response.UNTUNED).model.save(model_dir)
-    return model_dir
-
-
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.valid_matches(*tables(spark, data_dir, "past_predictions", "past_outcomes"))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offercast.models.response import ResponseModel
 from offercast.plans import events, spend
-from offercast.queries.folder import output, table, tables
-from offercast.queries.predictions import save_untuned_model
+from offercast.queries.folder import output, save_untuned_model, table, tables
 from offercast.store import Store
 from offercast.streaming import jobs
 from offercast.streaming.files import drain, replay

@@ -15,11 +15,12 @@ from offercast.sources.lines import parse_csv_lines, parse_json_lines, read_line
 
 _FORMATS = {"parquet": "parquet", "json": "json", "jsonl": "json", "ndjson": "json", "csv": "csv"}
 
-# With a null marker that no field holds, a quoted empty field stays '' and a bare one is null.
+# What Spark reads a bare empty field as. Since no field holds it, a quoted empty field stays ''.
+_NULL_MARKER = "<empty CSV field>"
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "nullValue": "\u0000null",
+    "nullValue": _NULL_MARKER,
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
@@ -47,14 +48,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_delivery(
-    spark: SparkSession, path: str, schema: StructType, first_position: int = 0
+    spark: SparkSession, path: str, schema: StructType, first_position: int | None = None
 ) -> DataFrame:
     """Read raw lines, from a table that has them numbered or from text files.
 
     Lines of text files are numbered from ``first_position``, in the first column of ``schema``.
+    It has no default, because lines that reuse earlier positions would pass for redeliveries.
     """
     if file_format(spark, path) == "parquet":
         return read_table(spark, path, schema)
+    if first_position is None:
+        raise InputError(f"{path} holds text files, so the position of their first line is needed")
     lines = read_lines(spark, path, first_position)
     return lines.withColumnRenamed("line_id", schema.names[0]).select(*schema.names)
 
@@ -89,7 +93,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         rows = _read_keyed_csv(spark, path, header)
     elif header[0] == "_c0":
         # An unnamed first column is the row index that data frame libraries write.
-        rows = _read_keyed_csv(spark, path, ["", *header[1:]]).toDF("row_id", *header[1:])
+        rows = _read_keyed_csv(spark, path, [_NULL_MARKER, *header[1:]]).toDF("row_id", *header[1:])
     else:
         records = _well_formed(parse_csv_lines(read_lines(spark, path), fields), path)
         rows = number_rows(records.select("line_id", *fields), "row_id", ["line_id"])
