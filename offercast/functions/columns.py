@@ -30,6 +30,12 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def population_deviation(number: Column) -> Column:
+    """The aggregate ``stddev_pop``, also for values so large that their squares overflow."""
+    shrink = 2.0**-600
+    return F.coalesce(finite(F.stddev_pop(number)), F.stddev_pop(number * shrink) / shrink)
+
+
 def is_missing(field: StructField) -> Column:
     """Whether the field is null or, in a floating-point column, NaN."""
     value = F.col(field.name)

@@ -37,7 +37,7 @@ def write_labels(transcript: DataFrame, out_dir: str) -> DataFrame:
 
 
 def write_training_table(campaign: Campaign, out_dir: str) -> DataFrame:
-    """Write the ``training`` table, and the ``offers``, ``customers`` and ``receipts`` behind it."""
+    """Write the ``training`` table and the ``offers``, ``customers`` and ``receipts`` behind it."""
     receipts = features.stored_receipt_features(campaign)
     return write_tables(
         out_dir,

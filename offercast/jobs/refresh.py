@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offercast.operators.concurrency import run_concurrently
 from offercast.operators.scratch import materialize
-from offercast.plans import deliveries, events, labels, spend
+from offercast.plans import deliveries, labels, spend
 from offercast.sources import schemas
 from offercast.store import Store
 
@@ -52,9 +52,8 @@ def refresh_labels(store: Store) -> None:
         return
     log = store.events.read(upto=latest)
     if done:
-        touched = events.offer_events(store.events.read(after=done, upto=latest))
-        stored = store.labels.read().select("seq", "responded")
-        changed = labels.relabel_pairs(log, touched).join(stored, stored.columns, "left_anti")
+        new_events = store.events.read(after=done, upto=latest)
+        changed = labels.changed_labels(log, new_events, store.labels.read())
     else:
         changed = labels.label_receipts(log)
     store.labels.upsert(changed, latest)

@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from offercast.campaign import Campaign
 from offercast.functions import metrics
 from offercast.jobs import datasets
-from offercast.jobs.training import without_holdout
 from offercast.models import response, targeting
 from offercast.models.response import ResponseModel
 from offercast.operators.concurrency import run_concurrently
 from offercast.operators.scratch import materialize
-from offercast.plans import evaluation
+from offercast.plans import evaluation, holdout
 from offercast.plans.features import FALLBACK, UNSCORABLE
 from offercast.sources import schemas
 from offercast.sources.readers import read_input
 from offercast.sources.sinks import write_csv, write_table
 
 
-def score_pairs(spark: SparkSession, model_dir: str, pairs_path: str, result_path: str) -> DataFrame:
+def score_pairs(
+    spark: SparkSession, model_dir: str, pairs_path: str, result_path: str
+) -> DataFrame:
     """Predict a response for every pair in a CSV file or table, and write the result as CSV."""
     return _score_file(spark, ResponseModel.load(spark, model_dir), pairs_path, result_path)
 
@@ -28,7 +29,9 @@ def write_send_list(spark: SparkSession, model_dir: str, result_path: str) -> Da
     return write_table(targeting.best_offers(ResponseModel.load(spark, model_dir)), result_path)
 
 
-def evaluate_predictions(spark: SparkSession, predictions_path: str, outcomes_path: str) -> DataFrame:
+def evaluate_predictions(
+    spark: SparkSession, predictions_path: str, outcomes_path: str
+) -> DataFrame:
     """Report the confusion counts, accuracy and F1 of predictions, given as CSV or tables."""
     return evaluation.evaluate(*_read_results(spark, predictions_path, outcomes_path))
 
@@ -42,7 +45,7 @@ def holdout_backtest(campaign: Campaign, out_dir: str) -> DataFrame:
     _, training = run_concurrently(
         spark,
         lambda: datasets.export_holdout(campaign, out_dir),
-        lambda: response.train(without_holdout(campaign), response.UNTUNED),
+        lambda: response.train(holdout.without_wave(campaign), response.UNTUNED),
     )
     result_path = f"{out_dir}/predictions"
     scored = _score_file(spark, training.model, f"{out_dir}/{datasets.HOLDOUT_PAIRS}", result_path)

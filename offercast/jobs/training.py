@@ -1,7 +1,6 @@
 """Fit models and save them. Every run adds a new version to its model folder."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +8,8 @@ from offercast.campaign import Campaign
 from offercast.models import experiments, forest, logistic, response
 from offercast.models.forest import ForestCandidate
 from offercast.models.scaled import ScaledClassifier
-from offercast.plans import events, features
+from offercast.plans import features, holdout
 from offercast.settings import Settings
-from offercast.sources.sinks import write_table
 
 
 def fit_response_model(
@@ -33,21 +31,15 @@ def fit_response_model(
     """
     campaign = Campaign.read(spark, portfolio_path, profiles_path, transcript_path, settings)
     if hold_out:
-        campaign = without_holdout(campaign)
+        campaign = holdout.without_wave(campaign)
     training = response.train(campaign, grid)
-    version = training.model.save(model_dir)
     left_out = features.left_out_of_training(
         training.receipts, campaign.transcript, campaign.settings
     )
-    write_table(left_out, f"{version}/left_out")
+    training.model.save(model_dir, left_out=left_out)
     return training.report()
 
 
-def without_holdout(campaign: Campaign) -> Campaign:
-    history = events.without_wave(campaign.transcript, campaign.settings.holdout_hour)
-    return replace(campaign, transcript=history)
-
-
 def tune_forest(campaign: Campaign, model_dir: str) -> DataFrame:
     """Cross-validate the grid of forests, and save the best one refitted on all train rows."""
     data = experiments.model_data(campaign)
@@ -65,7 +57,7 @@ def tune_logistic(campaign: Campaign, model_dir: str) -> DataFrame:
 
 
 def compare_models(campaign: Campaign, out_dir: str) -> DataFrame:
-    """Compare the three families per cohort, and save each cohort's best to ``<out_dir>/<cohort>``."""
+    """Compare three families of classifier, and save a cohort's best to ``<out_dir>/<cohort>``."""
     ranked = experiments.compare_families(campaign)
     for cohort, contenders in ranked.items():
         contenders[0].fitted.save(campaign.spark, f"{out_dir}/{cohort}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offercast.functions.columns import all_present, unit_hash
 from offercast.models.scaling import Scaler
-from offercast.operators.scratch import materialize
+from offercast.operators.scratch import checkpoint, materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.plans.features import FEATURES, FLAG_FEATURES
 from offercast.settings import Settings
@@ -90,7 +90,8 @@ class ModelData:
     ) -> ModelData:
         held_back = unit_hash(F.col("seq"), settings.seed) < settings.validation_share
         split = F.when(held_back, VALIDATION).otherwise(TRAIN).alias("split")
-        rows = materialize(table.where(all_present(features)).select("seq", split, LABEL, *features))
+        complete = table.where(all_present(features))
+        rows = materialize(complete.select("seq", split, LABEL, *features))
         basis = rows.where(F.col("split") == TRAIN) if settings.scale_on_train else rows
         scaler = Scaler.fit(basis, [name for name in features if name not in FLAG_FEATURES])
         return cls(scaler.transform(rows), tuple(features), settings, scaler)
@@ -117,7 +118,8 @@ def lay_out(rows: DataFrame, key: str, size: int, concurrent_fits: int = 1) -> D
     cores = rows.sparkSession.sparkContext.defaultParallelism
     share_of_cores = min(cores, 2 * cores / concurrent_fits)
     partitions = min(size / MIN_PARTITION_ROWS, max(share_of_cores, size / MAX_PARTITION_ROWS))
-    return materialize(rows.repartition(max(1, math.ceil(partitions)), key).sortWithinPartitions(key))
+    spread = rows.repartition(max(1, math.ceil(partitions)), key)
+    return checkpoint(spread.sortWithinPartitions(key))
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -125,6 +127,6 @@ def feature_array(features: Sequence[str]) -> Column:
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector. A null becomes 0, so callers must mask such rows' results."""
+    """The features as an MLlib vector. A null becomes 0, as MLlib cannot take one."""
     values = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features)
     return array_to_vector(F.array(*values))

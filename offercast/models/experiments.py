@@ -20,6 +20,7 @@ from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import constant_table
 from offercast.plans import evaluation, features
 from offercast.plans.features import COHORT_FEATURES, FEATURES
+from offercast.sources.schemas import DOUBLE, INT, LONG, record
 
 FAMILIES = {"knn": knn.tune, "log_reg": logistic.tune, "rfc": forest.tune}
 
@@ -98,6 +99,14 @@ def comparison_report(spark: SparkSession, ranked: dict[str, list[Contender]]) -
     )
 
 
+def validation_predictions(data: ModelData) -> DataFrame:
+    """What the default forest says about each validation row, for studying its mistakes."""
+    schema = record(seq=LONG, responded=INT, probability=DOUBLE, prediction=INT)
+    if not data.train.fills_folds:
+        return constant_table(data.train.spark, [], schema)
+    return ForestCandidate().fit(data.train).predict(data.validation).select(*schema.names)
+
+
 def feature_ablation(data: ModelData, doubtful: Sequence[str] = DOUBTFUL_FEATURES) -> DataFrame:
     """Validation scores of the forest with all features ('none'), and without each doubtful one."""
     schema = (

@@ -83,7 +83,8 @@ class Forest:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> Forest:
-        return cls(RandomForestClassificationModel.read().session(spark).load(path), tuple(features))
+        model = RandomForestClassificationModel.read().session(spark).load(path)
+        return cls(model, tuple(features))
 
 
 def tune(examples: Examples, grid: Sequence[ForestCandidate] = GRID) -> Tuning:
@@ -122,7 +123,8 @@ def score_nested(
             shares = [nodes["share"][at]]
             for _ in range(max(depth for _, depth in sizes)):
                 tested = np.take_along_axis(values, nodes["feature"][at], axis=1)
-                at = np.where(tested <= nodes["threshold"][at], nodes["left"][at], nodes["right"][at])
+                goes_left = tested <= nodes["threshold"][at]
+                at = np.where(goes_left, nodes["left"][at], nodes["right"][at])
                 shares.append(nodes["share"][at])
             votes = (shares[depth][:, :trees].mean(axis=1) > 0.5 for trees, depth in sizes)
             right = [[int((vote == labels).sum())] for vote in votes]

@@ -19,7 +19,7 @@ from offercast.sources.sinks import write_table
 PARAMETERS = "k int"
 
 # The share of the exact search radius that the approximate search explores.
-APPROXIMATE_REACH = 0.5
+APPROXIMATE_REACH = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,14 @@ class Knn:
 
     def neighbours(self, rows: DataFrame, reach: float = 1.0) -> DataFrame:
         """Each row's neighbours from the nearest on, with the ``prediction`` they vote for."""
-        vote = flag(F.avg("neighbour_label").over(Window.partitionBy("seq")) > 0.5)
-        return self._search(rows, reach).withColumn("prediction", vote)
+        of_row = Window.partitionBy("seq")
+        return self._search(rows, reach).withColumns(
+            {
+                # By the distance as reported; the search treats nearly equal ones as tied.
+                "place": F.row_number().over(of_row.orderBy("distance", "neighbour_seq")),
+                "prediction": flag(F.avg("neighbour_label").over(of_row) > 0.5),
+            }
+        )
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``nearest_seq``, ``positive_votes``, ``probability`` and ``prediction``.

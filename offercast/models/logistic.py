@@ -34,7 +34,7 @@ class LogisticCandidate:
             labelCol=LABEL,
             regParam=1 / (self.c * size),
             standardization=False,
-            tol=1e-9,
+            tol=1e-8,
             maxIter=500,
         )
         model = learner.fit(rows.select(LABEL, feature_vector(features).alias("features")))

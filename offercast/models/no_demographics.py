@@ -6,7 +6,7 @@ behaviour, after which the main model can score them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
@@ -18,9 +18,11 @@ from offercast.campaign import Campaign
 from offercast.functions.columns import all_present, unit_hash
 from offercast.models.dataset import ModelData, feature_vector, lay_out
 from offercast.models.logistic import LogisticCandidate
+from offercast.models.response import ResponseModel
 from offercast.models.scaled import ScaledClassifier
 from offercast.operators.concurrency import map_concurrently
 from offercast.operators.scratch import materialize
+from offercast.operators.sliced import SlicedFrame
 from offercast.operators.small_tables import constant_table
 from offercast.plans import events, features, prepare
 from offercast.plans.prepare import GENDERS, NO_DEMOGRAPHICS
@@ -38,7 +40,7 @@ BEHAVIOUR = (
 
 
 def score_fallback_requests(campaign: Campaign, requests: DataFrame) -> DataFrame:
-    """Score the requests on the fallback route with a logistic regression fitted on their cohort."""
+    """Score the requests on the fallback route by a logistic regression fitted on their cohort."""
     settings = campaign.settings
     receipts, lookups = features.receipts_and_lookups(campaign)
     rows = features.rows_of_cohort(features.cohort_table(receipts, settings), NO_DEMOGRAPHICS)
@@ -51,7 +53,9 @@ def score_fallback_requests(campaign: Campaign, requests: DataFrame) -> DataFram
     )
 
 
-def impute_demographics(profiles: DataFrame, transcript: DataFrame, settings: Settings) -> DataFrame:
+def impute_demographics(
+    profiles: DataFrame, transcript: DataFrame, settings: Settings
+) -> DataFrame:
     """Age, gender and income for every customer with the placeholder age.
 
     Each detail is estimated by a forest that learns from the customers who gave it. A detail that
@@ -75,11 +79,13 @@ def impute_demographics(profiles: DataFrame, transcript: DataFrame, settings: Se
     )
 
 
-def with_imputed(profiles: DataFrame, imputed: DataFrame) -> DataFrame:
-    """The profiles with the result of ``impute_demographics`` filled in."""
-    estimates = imputed.select(F.col("person").alias("id"), F.struct(*DETAILS).alias("imputed"))
-    filled = {name: F.coalesce(f"imputed.{name}", name) for name in DETAILS}
-    return profiles.join(estimates, "id", "left").withColumns(filled).select(*profiles.columns)
+def score_imputed(model: ResponseModel, imputed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Score the requests of the customers in ``imputed`` as if they had given those details."""
+    imputed = materialize(imputed.select("person", *DETAILS))
+    customers = model.lookups.customers.drop(*DETAILS).join(imputed, "person")
+    theirs = SlicedFrame.of(requests, ["person"], ["row_id"]).lookup(imputed, "left_semi").rows
+    completed = replace(model, lookups=replace(model.lookups, customers=customers))
+    return completed.score(materialize(theirs))
 
 
 def imputation_error(profiles: DataFrame, transcript: DataFrame, settings: Settings) -> DataFrame:

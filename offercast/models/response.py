@@ -22,14 +22,12 @@ from offercast.plans import features
 from offercast.plans.features import Lookups
 from offercast.settings import Settings
 from offercast.sources import filesystem
-from offercast.sources.sinks import write_table
+from offercast.sources.sinks import write_tables
 from offercast.sources.versions import latest_path, new_version
 
 # Pass this grid to skip tuning.
 UNTUNED = (ForestCandidate(),)
 
-_LOOKUP_NAMES = [field.name for field in fields(Lookups)]
-
 
 @dataclass(frozen=True)
 class ResponseModel:
@@ -50,21 +48,20 @@ class ResponseModel:
         responded = F.when(F.col("route") == features.FALLBACK, 0).otherwise(F.col("prediction"))
         return scored.select("row_id", "person", "offer_id", "route", responded.alias("responded"))
 
-    def save(self, model_dir: str) -> str:
-        """Add a new version to a model folder and return its path.
+    def save(self, model_dir: str, **reports: DataFrame) -> None:
+        """Add a new version to a model folder, with any ``reports`` as further tables in it.
 
         Until the last file is written, ``load`` keeps returning the earlier version.
         """
         spark = self.lookups.offers.sparkSession
         with new_version(spark, model_dir, "model") as folder:
-            tables = (
-                partial(write_table, getattr(self.lookups, name), f"{folder}/{name}")
-                for name in _LOOKUP_NAMES
+            run_concurrently(
+                spark,
+                lambda: self.forest.write(spark, folder),
+                lambda: write_tables(folder, **self.lookups.tables, **reports),
             )
-            run_concurrently(spark, partial(self.forest.write, spark, folder), *tables)
             settings = json.dumps(self.settings.to_dict())
             filesystem.write_text(spark, f"{folder}/settings.json", settings)
-        return folder
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> ResponseModel:
@@ -73,7 +70,7 @@ class ResponseModel:
         classifier, *tables = run_concurrently(
             spark,
             partial(ScaledClassifier.read, spark, folder),
-            *(partial(spark.read.parquet, f"{folder}/{name}") for name in _LOOKUP_NAMES),
+            *(partial(spark.read.parquet, f"{folder}/{field.name}") for field in fields(Lookups)),
         )
         settings = json.loads(filesystem.read_text(spark, f"{folder}/settings.json"))
         return cls(classifier, Lookups(*tables), Settings.from_dict(settings))

@@ -6,7 +6,6 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offercast.models.dataset import ModelData
 from offercast.models.forest import Forest
@@ -36,8 +35,7 @@ class ScaledClassifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Scale the features and add ``probability`` and ``prediction``; null if unfitted."""
         if self.classifier is None:
-            unknown = {"probability": "double", "prediction": "int"}
-            return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
+            return rows.selectExpr("*", "double(NULL) AS probability", "int(NULL) AS prediction")
         return self.classifier.predict(self.scaler.transform(rows))
 
     def save(self, spark: SparkSession, model_dir: str) -> None:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offercast.functions.columns import population_deviation
 from offercast.operators.small_tables import constant_table
 from offercast.sources.schemas import DOUBLE, LONG, TEXT, record
 from offercast.sources.sinks import write_table
@@ -30,7 +31,7 @@ class Scaler:
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaler:
         moments = [
             F.when(F.min(value) == F.max(value), F.array(F.min(value), F.lit(1.0))).otherwise(
-                F.array(F.avg(value), F.stddev_pop(value))
+                F.array(F.avg(value), population_deviation(value))
             )
             for value in (F.col(name).cast("double") for name in features)
         ]

@@ -58,13 +58,15 @@ def _options(customers: DataFrame, offers: DataFrame) -> DataFrame:
     before. So the work per customer grows with the kinds of offer, not with the catalogue.
     ``offer_id`` is the first offer of a set, and ``offers`` its size.
     """
-    kinds = materialize(offers.groupBy(*OFFER_FEATURES).agg(F.collect_list("offer_id").alias("ids")))
+    ids = F.collect_list("offer_id").alias("ids")
+    kinds = materialize(offers.groupBy(*OFFER_FEATURES).agg(ids))
     each_kind = F.explode(F.sequence(F.lit(0), F.lit(max(kinds.count() - 1, 0))))
-    by_history = "stack(2, 0, array_except(ids, answered), 1, array_intersect(ids, answered))"
+    alike = F.expr("if(prev_resp = 1, array_intersect(ids, answered), array_except(ids, answered))")
     return (
         customers.withColumn("kind", each_kind)
         .join(broadcast_if_small(number_rows(kinds, "kind", OFFER_FEATURES)), "kind")
-        .selectExpr("*", f"{by_history} AS (prev_resp, alike)")
+        .withColumn("prev_resp", F.explode(F.lit([0, 1])))
+        .withColumn("alike", alike)
         .withColumns({"offer_id": F.array_min("alike"), "offers": F.size("alike")})
         .where(F.col("offers") > 0)
         .drop("ids", "answered", "alike")

@@ -1,48 +1,90 @@
-"""Pairwise Pearson correlations."""
+"""Pairwise Pearson correlations of many columns, in one pass.
 
-from collections.abc import Sequence
+Every task reduces its rows to a few moments per pair of columns, and only those are shuffled.
+Spark's own ``corr`` would need an aggregate per pair, and fails on a constant column in ANSI mode.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.operators.small_tables import constant_table
 
-_LARGEST_TO_SQUARE = 1e140
+_MOMENTS = ["size", "mean_x", "spread_x", "mean_y", "spread_y", "r"]
+_SCHEMA = ", ".join(["pair int", *(f"{name} double" for name in _MOMENTS)])
 
 
-def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``pair_count`` and ``r`` for every ordered pair ``column_a``, ``column_b`` of the columns.
+def pairwise_correlations(
+    frame: DataFrame, datasets: Mapping[str, tuple[Column, Sequence[str]]]
+) -> DataFrame:
+    """``pair_count`` and ``r`` for every ordered pair ``column_a``, ``column_b`` of a ``dataset``.
 
-    Each pair uses the rows in which both of its columns are present. ``r`` is null where either
-    is constant on those rows, a case in which Spark's own ``corr`` fails under ANSI mode. The
-    frame is scanned twice.
+    A dataset is a condition on the rows and a list of columns. Each pair uses the rows in which
+    both of its columns are present; ``r`` is null where either is constant on them.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    stacked = ", ".join(f"{index}, `{a}`, `{b}`" for index, (a, b) in enumerate(pairs))
-    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    values, pairs, cells = [], [], set()
+    for dataset, (condition, names) in datasets.items():
+        for (x, a), (y, b) in combinations_with_replacement(enumerate(names, len(values)), 2):
+            cells |= {(len(pairs), dataset, a, b), (len(pairs), dataset, b, a)}
+            pairs.append((x, y))
+        values += [F.when(condition, F.col(name).cast("double")) for name in names]
+
+    def moments_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [[] for _ in pairs]
+        for batch in batches:
+            columns = np.ascontiguousarray(batch.to_numpy(float).T)
+            present = ~np.isnan(columns)
+            for found, (x, y) in zip(parts, pairs, strict=True):
+                if size := np.count_nonzero(both := present[x] & present[y]):
+                    found.append(_pool(np.ones(size), columns[x][both], 0, columns[y][both], 0, 0))
+        pooled = [(pair, *_pool(*np.array(found).T)) for pair, found in enumerate(parts) if found]
+        yield pd.DataFrame(pooled, columns=["pair", *_MOMENTS])
+
+    def moments_of_pair(key: tuple[int], parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *_pool(*parts[_MOMENTS].to_numpy().T))])
+
     measured = (
-        _safe_to_square(frame, columns)
-        .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
-        .dropna()
+        frame.select(*(value.alias(f"value_{index}") for index, value in enumerate(values)))
+        .mapInPandas(moments_of_task, _SCHEMA)
         .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), r.alias("r"))
+        .applyInPandas(moments_of_pair, _SCHEMA)
     )
-    cells = {(index, *cell) for index, (a, b) in enumerate(pairs) for cell in ((a, b), (b, a))}
-    names = constant_table(
-        frame.sparkSession, sorted(cells), "pair int, column_a string, column_b string"
+    matrix = constant_table(
+        frame.sparkSession, cells, "pair int, dataset string, column_a string, column_b string"
     )
-    return names.join(measured, "pair", "left").select(
+    return matrix.join(measured, "pair", "left").select(
+        "dataset",
         "column_a",
         "column_b",
-        F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
-        F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("r"),
+        F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("pair_count"),
+        F.when((F.col("spread_x") > 0) & (F.col("spread_y") > 0), F.col("r")).alias("r"),
     )
 
 
-def _safe_to_square(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns as doubles, scaled down where a sum of squares would overflow."""
-    values = {name: F.col(name).cast("double") for name in columns}
-    peaks = frame.agg(*(F.max(F.abs(value)).alias(name) for name, value in values.items())).first()
-    excess = {name: max(1.0, (peaks[name] or 0) / _LARGEST_TO_SQUARE) for name in columns}
-    return frame.select(*((values[name] / excess[name]).alias(name) for name in columns))
+def _pool(sizes, means_x, spreads_x, means_y, spreads_y, r) -> tuple[float, ...]:
+    """The moments of a whole from those of its parts. A single row is a part without spread."""
+    size = sizes.sum()
+    weights = sizes / size
+    mean_x, spread_x, offsets_x, inner_x = _standardise(weights, means_x, spreads_x)
+    mean_y, spread_y, offsets_y, inner_y = _standardise(weights, means_y, spreads_y)
+    pooled_r = weights @ (offsets_x * offsets_y + r * inner_x * inner_y)
+    return size, mean_x, spread_x, mean_y, spread_y, min(max(pooled_r, -1.0), 1.0)
+
+
+def _standardise(weights, means, spreads) -> tuple:
+    """The overall mean and deviation, and each part's offset and spread in such deviations.
+
+    Shifting by a real value keeps a constant exactly constant, and dividing by the largest
+    magnitude before squaring keeps huge values from overflowing.
+    """
+    mean = means[0] + weights @ (means - means[0])
+    offsets = means - mean
+    peak = max(np.abs(offsets).max(), np.max(spreads))
+    if peak == 0:
+        return mean, 0.0, offsets, spreads
+    spread = peak * np.sqrt(weights @ ((offsets / peak) ** 2 + (spreads / peak) ** 2))
+    return mean, spread, offsets / spread, spreads / spread

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
 
 # Overrides the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.offercast.hotKeyRows"
@@ -26,6 +26,9 @@ MAX_HOT_KEYS = 8_192
 SAMPLES_PER_HOT_KEY = 64
 SLICES_PER_HOT_KEY = 8
 
+# The one slice of a key that is not hot.
+WHOLE_KEY = -1
+
 _KEY_HASH = "_key_hash"
 
 
@@ -42,11 +45,13 @@ class HotKeys:
     def find(cls, frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> HotKeys:
         """Count the rows and scan the key and order columns once. Nothing is shuffled."""
         key, order = tuple(key), tuple(order)
-        fields = [StructField(_KEY_HASH, LongType()), *(frame.schema[name] for name in order)]
+        cut_type = StructType([StructField(_KEY_HASH, LongType())])
+        for name in order:
+            cut_type.add(name, frame.schema[name].dataType)
         rows = frame.count()
         hot_rows = _hot_key_rows(frame.sparkSession, rows)
         if rows <= hot_rows:
-            return cls(key, order, StructType(fields))
+            return cls(key, order, cut_type)
 
         hot_samples = min(SAMPLES_PER_HOT_KEY, hot_rows)
         sample = frame.sample(fraction=hot_samples / hot_rows, seed=0)
@@ -61,7 +66,7 @@ class HotKeys:
             if len(positions[key_hash]) > hot_samples
             for cut in sorted(positions[key_hash], key=_nulls_first)[step::step]
         ]
-        return cls(key, order, StructType(fields), tuple(cuts))
+        return cls(key, order, cut_type, tuple(cuts))
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
@@ -71,28 +76,33 @@ class HotKeys:
         key = ", ".join(f"`{name}`" for name in self.key)
         return F.expr(f"xxhash64({key}) IN ({hashes})")
 
-    def slice_of_row(self) -> Column:
-        """The slice that a row falls in. It rises with the order, and is 0 for ordinary keys."""
-        position = F.struct(F.xxhash64(*self.key).alias(_KEY_HASH), *self.order)
-        return F.when(self.is_hot(), self._count_cuts(lambda cut: cut <= position)).otherwise(0)
+    def sliced_rows(self, frame: DataFrame, name: str) -> DataFrame:
+        """The rows of the hot keys, each with its slice: the number of cuts at or before it.
+
+        That is a binary search, written as one projection per step so that Spark compiles it.
+        """
+        records = [dict(zip(self.cut_type.names, cut, strict=True)) for cut in self.cuts]
+        cuts = _constant(records, ArrayType(self.cut_type))
+        position = F.struct(F.xxhash64(*self.key), *self.order).cast(self.cut_type)
+        rows = frame.where(self.is_hot()).withColumns({name: F.lit(0), "_position": position})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = F.col(name) + 2**power
+            passed = F.get(cuts, further - 1) <= F.col("_position")
+            rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
+        return rows.drop("_position")
 
     def slices_of_key(self) -> Column:
         """All slices in which rows with this row's key can fall."""
-        key_hash = F.xxhash64(*self.key)
-        first = self._count_cuts(lambda cut: cut[_KEY_HASH] < key_hash)
-        last = self._count_cuts(lambda cut: cut[_KEY_HASH] <= key_hash)
-        return F.when(self.is_hot(), F.sequence(first, last)).otherwise(F.array(F.lit(0)))
-
-    def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
-        """The number of leading cuts for which ``precedes`` holds, by binary search."""
-        records = [dict(zip(self.cut_type.names, cut, strict=True)) for cut in self.cuts]
-        cuts = F.from_json(F.lit(json.dumps(records)), ArrayType(self.cut_type))
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        slices = {}
+        for index, cut in enumerate(self.cuts):
+            slices.setdefault(cut[0], [index]).append(index + 1)
+        of_key = _constant(slices, "map<string, array<int>>")[F.xxhash64(*self.key).cast("string")]
+        return F.when(self.is_hot(), of_key).otherwise(F.lit([WHOLE_KEY]))
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return passed + F.when(precedes(F.get(cuts, passed + stride - 1)), stride).otherwise(0)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _constant(value: list | dict, kind: DataType | str) -> Column:
+    """A nested literal, handed over as one text instead of element by element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def _hot_key_rows(spark: SparkSession, rows: int) -> int:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offercast.operators.kd_tree import KdTree
@@ -152,19 +152,14 @@ class _Cells:
 
     def search(self, visits: DataFrame, k: int, reach: float) -> DataFrame:
         """For each visit, the block's ``k`` nearest points within the visit's ``limit``."""
-        spark = visits.sparkSession
-        load = visits.groupBy("cell").agg(F.count("*"), F.max("block") + 1).collect()
-        per_core = sum(count for _, count, _ in load) / spark.sparkContext.defaultParallelism
-        lane_size = max(min(per_core, MAX_LANE_QUERIES), MIN_LANE_QUERIES)
-        lane_counts = {cell: math.ceil(count / blocks / lane_size) for cell, count, blocks in load}
-        tasks = max(1, sum(lane_counts[cell] * blocks for cell, _, blocks in load))
-
-        def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-            lanes = constant_table(spark, lane_counts.items(), "cell long, lanes long")
-            rows = rows.join(F.broadcast(lanes), "cell").withColumn("lane", lane)
+        tasks, task_count = _plan_tasks(visits)
+
+        def by_task(rows: DataFrame, lane: Column) -> GroupedData:
+            rows = rows.join(F.broadcast(tasks), ["cell", "block"]).withColumn("lane", lane)
+            rows = rows.withColumn("task", F.expr("int(first_task + lane)"))
             # Fresh column identities: both sides descend from the same frames.
             rows = rows.select(*(F.col(name).alias(name) for name in rows.columns))
-            return rows.repartition(tasks, "cell", "block", "lane").groupBy("cell", "block", "lane")
+            return rows.repartitionById(task_count, "task").groupBy("task")
 
         def search_block(queries: pa.Table, points: pa.Table) -> pa.Table:
             block = _Block(points)
@@ -172,11 +167,26 @@ class _Cells:
             chunks = (queries.slice(start, _CHUNK_QUERIES) for start in starts)
             return pa.concat_tables(block.nearest(chunk, k, reach) for chunk in chunks)
 
-        points = in_lanes(self.points, _each_of("lanes"))
-        queries = in_lanes(visits, _spread_over("lanes"))
+        points = by_task(self.points, _each_of("lanes"))
+        queries = by_task(visits, _spread_over("lanes"))
         return queries.cogroup(points).applyInArrow(search_block, _MATCHES)
 
 
+def _plan_tasks(visits: DataFrame) -> tuple[DataFrame, int]:
+    """Give each visited block its number of ``lanes``, and that many tasks from ``first_task``."""
+    spark = visits.sparkSession
+    load = visits.dropna(subset="block").groupBy("cell", "block").count().collect()
+    per_core = sum(count for _, _, count in load) / spark.sparkContext.defaultParallelism
+    lane_size = max(min(per_core, MAX_LANE_QUERIES), MIN_LANE_QUERIES)
+    rows, task_count = [], 0
+    for cell, block, count in load:
+        lanes = math.ceil(count / lane_size)
+        rows.append((cell, block, lanes, task_count))
+        task_count += lanes
+    schema = "cell long, block long, lanes long, first_task long"
+    return constant_table(spark, rows, schema), max(task_count, 1)
+
+
 class _Block:
     """The points of one task, searched like the cells: own leaf first, then those within reach."""
 

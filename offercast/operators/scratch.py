@@ -28,6 +28,18 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from the stored rows."""
+    """Compute a frame once and continue from the stored rows.
+
+    They are stored as Parquet, which is several times smaller than a checkpoint, can be read by
+    column, and tells Spark the true size when it plans the next join.
+    """
+    spark = frame.sparkSession
+    folder = scratch_dir(spark, "rows")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeps the partitions and the order of the rows within them."""
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()

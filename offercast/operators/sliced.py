@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from offercast.operators.hot_keys import HotKeys
+from offercast.operators.hot_keys import WHOLE_KEY, HotKeys
 from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import broadcast_if_small
 
@@ -54,7 +54,9 @@ class SlicedFrame:
         """
         hot_keys = HotKeys.find(frame if measured_on is None else measured_on, key, order)
         if hot_keys:
-            frame = frame.withColumn(_SLICE, hot_keys.slice_of_row())
+            # Stored apart, so that the passes over the hot rows do not read the others again.
+            hot = materialize(hot_keys.sliced_rows(frame, _SLICE))
+            frame = frame.where(~hot_keys.is_hot()).withColumn(_SLICE, F.lit(WHOLE_KEY)).union(hot)
         return cls(frame, hot_keys, tuple(within))
 
     @property
@@ -127,6 +129,10 @@ class SlicedFrame:
         carry = self._totals_before(last_of_slice, {name: F.last(name, True) for name in columns})
         return local._mend(carry, {name: F.coalesce(name, F.col(_CARRY)[name]) for name in columns})
 
+    @property
+    def _hot_rows(self) -> DataFrame:
+        return self.frame.where(F.col(_SLICE) != WHOLE_KEY)
+
     @property
     def _sequence_key(self) -> list[str]:
         return [*self.hot_keys.key, *self.within]
@@ -147,11 +153,8 @@ class SlicedFrame:
     def _rows_after(self, columns: Sequence[str], depth: int) -> DataFrame:
         """For each slice that its sequence continues after, the next ``depth`` rows."""
         # Spark applies this limit before the shuffle too, so only a few rows per slice move.
-        heads = (
-            self.frame.where(self.hot_keys.is_hot())
-            .withColumn("_place", F.row_number().over(self._slice_window()))
-            .where(F.col("_place") <= depth)
-        )
+        place = F.row_number().over(self._slice_window())
+        heads = self._hot_rows.withColumn("_place", place).where(F.col("_place") <= depth)
         across = Window.partitionBy(*self._sequence_key).orderBy(_SLICE, "_place")
         after = [F.lead(F.struct(*columns), step).over(across) for step in range(1, depth + 1)]
         ends_slice = F.lead(_SLICE).over(across) != F.col(_SLICE)
@@ -162,10 +165,8 @@ class SlicedFrame:
         self, per_slice: Mapping[str, Column], over_slices: Mapping[str, Column]
     ) -> DataFrame:
         """For each slice but the first of its sequence, aggregates of all earlier slices."""
-        totals = (
-            self.frame.where(self.hot_keys.is_hot())
-            .groupBy(*self._sequence_key, _SLICE)
-            .agg(*(total.alias(name) for name, total in per_slice.items()))
+        totals = self._hot_rows.groupBy(*self._sequence_key, _SLICE).agg(
+            *(total.alias(name) for name, total in per_slice.items())
         )
         earlier = (
             Window.partitionBy(*self._sequence_key)
@@ -185,10 +186,15 @@ class SlicedFrame:
         return replace(self, frame=joined.withColumns(dict(columns)).drop(_CARRY))
 
 
-def number_rows(frame: DataFrame, name: str, order: Sequence[str], start: int = 0) -> DataFrame:
-    """Number all rows in the given order, without gaps and without gathering them in one task.
+def running_total(frame: DataFrame, name: str, value: Column, order: Sequence[str]) -> DataFrame:
+    """A running sum over all rows in the given order, without gathering them in one task.
 
     The frame is scanned several times, so it should be a stored or materialized one.
     """
     whole = SlicedFrame.of(frame.withColumn("_whole", F.lit(0)), ["_whole"], order)
-    return whole.row_number(name).rows.withColumn(name, F.col(name) + (start - 1)).drop("_whole")
+    return whole.running_sum(**{name: value}).rows.drop("_whole")
+
+
+def number_rows(frame: DataFrame, name: str, order: Sequence[str], start: int = 0) -> DataFrame:
+    """Number all rows in the given order, without gaps."""
+    return running_total(frame, name, F.lit(1), order).withColumn(name, F.col(name) + (start - 1))

@@ -1,6 +1,6 @@
 """Tables that fit on every executor: constants, and tables whose size has been measured."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offercast.operators.scratch import materialize
+
 MAX_BROADCAST_BYTES = 32 * 2**20
+# For a broadcast that spares the only shuffle of a far larger table.
+LARGE_BROADCAST_BYTES = 128 * 2**20
 
 
 def constant_table(
@@ -24,6 +28,22 @@ def constant_table(
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table and mark it for broadcast if it is small. A larger one joins by shuffle."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table
+    """Mark a table for broadcast if it is small. A larger one joins by shuffle."""
+    return F.broadcast(table) if _size(table) <= max_bytes else table
+
+
+def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, during the scan, the rows of a table that match none of the ``keys``.
+
+    If the keys are too many to broadcast, the step keeps all rows. So it only saves work, and what
+    follows must give the same result either way.
+    """
+    keys = materialize(keys.distinct())
+    if _size(keys) > LARGE_BROADCAST_BYTES:
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def _size(table: DataFrame) -> int:
+    """The bytes in a table's rows. Unlike Spark's estimate, compression cannot understate it."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

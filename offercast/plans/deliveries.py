@@ -27,7 +27,7 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """JSON lines of the log, given as ``seq``, ``file_name`` and ``line``; redeliveries count once."""
+    """JSON lines of the log, given as ``seq``, ``file_name`` and ``line``; repeats count once."""
     fields = schemas.without(schemas.TRANSCRIPT, "seq")
     return _with_status(parse_json_lines(lines.dropDuplicates(["seq"]), fields), fields.names)
 
@@ -51,5 +51,5 @@ def _with_status(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     if "id" in fields:
         status = status.when(F.col("id").isNull(), NO_ID)
     ok = F.col("status") == OK
-    kept = {"line": F.when(~ok, F.col("line")), **{name: F.when(ok, F.col(name)) for name in fields}}
+    kept = {name: F.when(ok, F.col(name)) for name in fields} | {"line": F.when(~ok, F.col("line"))}
     return parsed.withColumn("status", status.otherwise(OK)).withColumns(kept).drop("malformed")

@@ -127,7 +127,7 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5
 
 
 def confidence_intervals(
-    matches: DataFrame, level: float = 0.95, resamples: int = 20_000, seed: int = 42
+    matches: DataFrame, level: float = 0.95, resamples: int = 200_000, seed: int = 42
 ) -> DataFrame:
     """Bootstrap intervals for accuracy and F1; no rows if there are no matches.
 
@@ -151,11 +151,8 @@ def confidence_intervals(
                 for name, exact in scores(counts).items()
             )
 
-    return (
-        confusion(matches)
-        .where(metrics.evaluated() > 0)
-        .mapInPandas(
-            bootstrap,
-            "metric string, evaluated long, estimate double, lower_bound double, upper_bound double",
-        )
+    counts = confusion(matches).where(metrics.evaluated() > 0)
+    return counts.mapInPandas(
+        bootstrap,
+        "metric string, evaluated long, estimate double, lower_bound double, upper_bound double",
     )

@@ -57,21 +57,19 @@ def incomplete_offer_events(transcript: DataFrame) -> DataFrame:
     )
 
 
-def offer_sequences(transcript: DataFrame) -> SlicedFrame:
-    """The offer events as one ordered sequence per customer and offer.
+def as_sequences(events: DataFrame, measured_on: DataFrame | None = None) -> SlicedFrame:
+    """Rows of ``offer_events`` as one ordered sequence per customer and offer.
 
     They are partitioned by customer alone, so that joins to per-customer tables need no second
-    shuffle. Busy accounts are looked for in the raw log, which spares reading the payload.
+    shuffle.
     """
-    return SlicedFrame.of(
-        offer_events(transcript), ["person"], EVENT_ORDER, ["offer_id"], measured_on=transcript
-    )
+    return SlicedFrame.of(events, ["person"], EVENT_ORDER, ["offer_id"], measured_on)
 
 
-def is_receipt_at(hour: int) -> Column:
-    return F.col("event").eqNullSafe(RECEIVED) & F.col("time").eqNullSafe(hour)
+def offer_sequences(transcript: DataFrame) -> SlicedFrame:
+    """The sequences of a whole log. Busy accounts are found without reading the payload."""
+    return as_sequences(offer_events(transcript), measured_on=transcript)
 
 
-def without_wave(transcript: DataFrame, hour: int) -> DataFrame:
-    """The log without the receipts of one hour. Their views and completions stay."""
-    return transcript.where(~is_receipt_at(hour))
+def is_receipt_at(hour: int) -> Column:
+    return F.col("event").eqNullSafe(RECEIVED) & F.col("time").eqNullSafe(hour)

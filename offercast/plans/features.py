@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from offercast.campaign import Campaign
 from offercast.functions.columns import all_present, flag
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
-from offercast.operators.small_tables import broadcast_if_small
-from offercast.plans import events, labels, prepare
+from offercast.operators.small_tables import broadcast_if_small, prefilter
+from offercast.plans import events, holdout, labels, prepare
 from offercast.plans.labels import LABELLED_RECEIPT
 from offercast.plans.spend import customer_spend
 from offercast.settings import Settings
@@ -61,6 +61,15 @@ class Lookups:
             labels.responders(labels.label_receipts(campaign.transcript)),
         )
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+    def narrowed_to(self, requests: DataFrame) -> Lookups:
+        """Enough to score these requests. A small batch then does not shuffle all customers."""
+        asked_for = prefilter(requests.select("person"))
+        return Lookups(self.offers, *map(asked_for, (self.customers, self.spend, self.responders)))
+
 
 def receipt_history(transcript: DataFrame) -> DataFrame:
     """Labelled receipts with the customer's spend and earlier responses to the same offer."""
@@ -116,11 +125,6 @@ def training_table(receipts: DataFrame, settings: Settings) -> DataFrame:
     return receipts.where(wanted).select(*LABELLED_RECEIPT, *FEATURES)
 
 
-def before_holdout(receipts: DataFrame, settings: Settings) -> DataFrame:
-    """The listed receipts that were sent before the held-out wave."""
-    return receipts.where(F.col("listed") & (F.col("time") < settings.holdout_hour))
-
-
 def cohort_table(receipts: DataFrame, settings: Settings) -> DataFrame:
     """The receipts to choose a model on, each with its ``cohort`` and that cohort's features."""
     gave_them = ~prepare.gave_no_demographics(settings)
@@ -129,7 +133,8 @@ def cohort_table(receipts: DataFrame, settings: Settings) -> DataFrame:
         for name in FEATURES
     ]
     cohort = prepare.cohort(settings).alias("cohort")
-    return before_holdout(receipts, settings).select(*labels.RECEIPT, cohort, "responded", *features)
+    earlier = holdout.before_wave(receipts, settings)
+    return earlier.select(*labels.RECEIPT, cohort, "responded", *features)
 
 
 def rows_of_cohort(cohorts: DataFrame, cohort: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The wave of offers that is kept back to test a model on."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,28 @@ from offercast.plans import events, prepare
 from offercast.settings import Settings
 
 
+def without_wave(campaign: Campaign) -> Campaign:
+    """The campaign without the held-out receipts. Their views and completions stay in the log."""
+    held_out = events.is_receipt_at(campaign.settings.holdout_hour)
+    return replace(campaign, transcript=campaign.transcript.where(~held_out))
+
+
+def split_by_time(receipts: DataFrame, settings: Settings) -> DataFrame:
+    """The listed receipts up to the wave, with ``held_out`` true for those of the wave itself.
+
+    Later receipts belong to neither side.
+    """
+    time, wave = F.col("time"), settings.holdout_hour
+    return receipts.where(F.col("listed") & (time <= wave)).withColumn("held_out", time == wave)
+
+
+def before_wave(receipts: DataFrame, settings: Settings) -> DataFrame:
+    return split_by_time(receipts, settings).where(~F.col("held_out"))
+
+
 def holdout_cases(receipts: DataFrame, settings: Settings) -> DataFrame:
-    """The listed receipts of the held-out hour, with a ``row_id`` from 0 in the order of the log."""
-    wave = receipts.where(F.col("listed") & (F.col("time") == settings.holdout_hour))
+    """The listed receipts of the wave, with a ``row_id`` from 0 in the order of the log."""
+    wave = split_by_time(receipts, settings).where("held_out")
     cases = materialize(wave.select("seq", "person", "offer_id", "responded"))
     numbered = number_rows(cases, "row_id", ["seq"])
     return numbered.select("seq", "row_id", "person", "offer_id", "responded")

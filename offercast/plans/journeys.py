@@ -92,13 +92,8 @@ def offer_window_spend(transcript: DataFrame, portfolio: DataFrame) -> DataFrame
     Every receipt puts an opening and a closing mark among the customer's purchases, and its
     result is the difference between the running totals at the two marks.
     """
-    purchases = events.transactions(transcript.where(all_present(["person", "time"]))).select(
-        "seq", "person", "amount", F.col("time").alias("hour"), F.lit(0).alias("side")
-    )
-    marks = _window_marks(transcript, portfolio)
-    timeline = SlicedFrame.of(
-        marks.unionByName(purchases, allowMissingColumns=True), ["person"], ["hour", "side", "seq"]
-    )
+    marks = _purchases_and_marks(transcript, portfolio)
+    timeline = SlicedFrame.of(marks, ["person"], ["hour", "side", "seq"])
 
     # In floating point, one very large purchase would blur all later differences. So amounts are
     # summed as decimals, and the few that are too large for that are summed apart.
@@ -126,22 +121,31 @@ def offer_window_spend(transcript: DataFrame, portfolio: DataFrame) -> DataFrame
     )
 
 
-def _window_marks(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """Two marks per receipt. ``side`` puts a mark before (-1) or after (1) its hour's purchases."""
+def _purchases_and_marks(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """One row per purchase and two per receipt, each placed at an ``hour``.
+
+    ``side`` puts a mark before (-1) or after (1) the purchases (0) of its hour.
+    """
     durations = portfolio.select(
         F.col("id").alias("offer_id"), finite(F.col("duration")).alias("duration")
-    ).dropna()
+    )
 
-    def mark(hour: Column, side: int, closes: bool) -> Column:
-        return F.struct(hour.alias("hour"), F.lit(side).alias("side"), F.lit(closes).alias("closes"))
+    def at(hour: Column, side: int, closes: bool = False) -> Column:
+        return F.struct(hour, F.lit(side), F.lit(closes)).cast(
+            "struct<hour: long, side: int, closes: boolean>"
+        )
 
-    start, duration = F.col("time"), F.col("duration")
-    last_hour = F.floor(start + HOURS_PER_DAY * duration)
-    closing = F.when(duration >= 0, mark(last_hour, 1, True)).otherwise(mark(start, -1, True))
+    time, duration = F.col("time"), F.col("duration")
+    last_hour = F.floor(time + HOURS_PER_DAY * duration)
+    closing = F.when(duration >= 0, at(last_hour, 1, True)).otherwise(at(time, -1, True))
+    places = F.when(is_event(TRANSACTION), F.array(at(time, 0))).when(
+        duration.isNotNull(), F.array(at(time, -1), closing)
+    )
+    relevant = F.col("event").isin(RECEIVED, TRANSACTION) & all_present(["person", "time"])
     return (
-        events.offer_events(transcript.where(is_event(RECEIVED)))
-        .join(broadcast_if_small(durations), "offer_id")
-        .select(*labels.RECEIPT, F.inline(F.array(mark(start, -1, False), closing)))
+        events.decode(transcript.where(relevant))
+        .join(broadcast_if_small(durations), "offer_id", "left")
+        .select(*labels.RECEIPT, "amount", F.inline(places))
     )
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.functions.columns import HOURS_PER_DAY, flag
+from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
-from offercast.operators.small_tables import broadcast_if_small
+from offercast.operators.small_tables import broadcast_if_small, prefilter
 from offercast.plans import events
 from offercast.plans.events import COMPLETED, RECEIVED, VIEWED, is_event
 from offercast.plans.prepare import prepare_offers
@@ -39,9 +40,16 @@ def label_receipts(transcript: DataFrame) -> DataFrame:
     return receipts_of(events.offer_sequences(transcript)).rows.select(*LABELLED_RECEIPT)
 
 
-def relabel_pairs(transcript: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``label_receipts`` for the customer and offer pairs that occur in ``pairs`` only."""
-    return receipts_of(_sequences_of(transcript, pairs)).rows.select(*LABELLED_RECEIPT)
+def changed_labels(transcript: DataFrame, new_events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The labels that are new or differ from the ``stored`` ones, now that events were added.
+
+    ``transcript`` includes ``new_events``. Only the pairs that these touch are labelled again.
+    """
+    touched_only = prefilter(events.offer_events(new_events).select("person", "offer_id"))
+    history = materialize(touched_only(events.offer_events(transcript)))
+    current = receipts_of(events.as_sequences(history)).rows
+    known = touched_only(stored).select("seq", "responded")
+    return current.join(known, known.columns, "left_anti").select(*LABELLED_RECEIPT)
 
 
 def timed_receipts(transcript: DataFrame) -> DataFrame:
@@ -67,11 +75,11 @@ def response_history(transcript: DataFrame) -> SlicedFrame:
     itself. ``prev_resp`` says that this count exceeds one, so it partly gives away the label;
     ``prev_resp_strict`` looks at earlier receipts only.
     """
-    so_far = F.col("responses_so_far")
+    responded, so_far = F.col("responded"), F.col("responses_so_far")
     return (
         receipts_of(events.offer_sequences(transcript))
-        .running_sum(exposure=F.lit(1), responses_so_far=F.col("responded"))
-        .with_columns(prev_resp=flag(so_far > 1), prev_resp_strict=flag(so_far > F.col("responded")))
+        .running_sum(exposure=F.lit(1), responses_so_far=responded)
+        .with_columns(prev_resp=flag(so_far > 1), prev_resp_strict=flag(so_far > responded))
     )
 
 
@@ -105,16 +113,13 @@ def mask_effect(transcript: DataFrame, hour: int) -> DataFrame:
     of the same offer can inherit them. ``responded_masked`` exceeds ``responded`` where it does.
     """
     masked = events.is_receipt_at(hour)
-    sequences = _sequences_of(transcript, events.offer_events(transcript.where(masked)))
+    wave = events.offer_events(transcript.where(masked))
+    pairs = materialize(wave.select("person", "offer_id").distinct())
+    sequences = events.offer_sequences(transcript).lookup(pairs, "left_semi", also_on=["offer_id"])
     both = with_response(with_response(sequences).where(~masked), "responded_masked")
     return both.rows.where(is_event(RECEIVED)).select(*LABELLED_RECEIPT, "responded_masked")
 
 
-def _sequences_of(transcript: DataFrame, pairs: DataFrame) -> SlicedFrame:
-    wanted = pairs.select("person", "offer_id").distinct()
-    return events.offer_sequences(transcript).lookup(wanted, "left_semi", also_on=["offer_id"])
-
-
 def _with_next_events(sequences: SlicedFrame) -> SlicedFrame:
     return sequences.lead(next_event=("event", 1), second_event=("event", 2))
 

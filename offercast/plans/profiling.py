@@ -133,7 +133,7 @@ def payload_key_counts(transcript: DataFrame) -> DataFrame:
 
 def funnel_shares(transcript: DataFrame) -> DataFrame:
     """Each kind of offer event as a share of all of them, and per received offer."""
-    counts = transcript.where(events.is_offer_event()).groupBy("event").count()
+    counts = materialize(transcript.where(events.is_offer_event()).groupBy("event").count())
     total = counts.agg(F.sum("count")).scalar()
     receipts = counts.agg(F.sum(F.when(events.is_event(events.RECEIVED), F.col("count")))).scalar()
     return counts.where(F.col("event").isNotNull()).select(

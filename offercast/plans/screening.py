@@ -6,10 +6,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offercast.functions.columns import all_present
+from offercast.functions.columns import all_present, population_deviation
 from offercast.operators.correlation import pairwise_correlations
-from offercast.operators.scratch import materialize
-from offercast.plans import features, prepare
+from offercast.plans import features, holdout, prepare
 from offercast.plans.features import COHORT_FEATURES, FEATURES
 from offercast.settings import Settings
 
@@ -27,16 +26,10 @@ WEAK, MODERATE, HIGH = 0.05, 0.4, 0.5
 
 def correlation_matrix(receipts: DataFrame, settings: Settings) -> DataFrame:
     """Correlations of the label and all candidates, per ``dataset``, before the held-out wave."""
-    names = sorted({LABEL}.union(*CANDIDATES.values()))
-    everyone = materialize(features.before_holdout(receipts, settings).select(*names))
-    with_demographics = everyone.where(~prepare.gave_no_demographics(settings))
-
-    def matrix(dataset: str, rows: DataFrame) -> DataFrame:
-        cells = pairwise_correlations(rows, [LABEL, *CANDIDATES[dataset]])
-        return cells.select(F.lit(dataset).alias("dataset"), "*")
-
-    both = matrix("all", everyone).union(matrix(prepare.DEMOGRAPHICS, with_demographics))
-    return both.withColumn("r_rounded", F.bround("r", 2))
+    included = {"all": F.lit(True), prepare.DEMOGRAPHICS: ~prepare.gave_no_demographics(settings)}
+    datasets = {name: (included[name], [LABEL, *columns]) for name, columns in CANDIDATES.items()}
+    matrix = pairwise_correlations(holdout.before_wave(receipts, settings), datasets)
+    return matrix.withColumn("r_rounded", F.bround("r", 2))
 
 
 def correlated_pairs(matrix: DataFrame) -> DataFrame:
@@ -89,7 +82,10 @@ def feature_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
     """
 
     def moments(rows: DataFrame, side: str) -> DataFrame:
-        per_feature = [F.struct(F.lit(name), F.avg(name), F.stddev_pop(name)) for name in FEATURES]
+        per_feature = [
+            F.struct(F.lit(name), F.avg(name), population_deviation(F.col(name)))
+            for name in FEATURES
+        ]
         summary = rows.agg(F.array(*per_feature).alias("moments"))
         return summary.select(F.inline("moments").alias("feature", f"{side}_mean", f"{side}_std"))
 

@@ -33,7 +33,8 @@ def add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def averaged(totals: DataFrame) -> DataFrame:
     """Replace the sum by ``avg_spent``, which is null if no amount is known."""
-    return totals.withColumn("avg_spent", F.try_divide("amount_sum", "amount_cnt")).drop("amount_sum")
+    average = F.try_divide("amount_sum", "amount_cnt")
+    return totals.withColumn("avg_spent", average).drop("amount_sum")
 
 
 def customer_spend(transcript: DataFrame, before: int | None = None) -> DataFrame:

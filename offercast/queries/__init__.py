@@ -20,12 +20,14 @@ from offercast.queries import (
     streams,
 )
 
+_MODULES = (exploration, deliveries, preparation, reports, modelling, predictions, streams)
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: member
-        for module in (exploration, deliveries, preparation, reports, modelling, predictions, streams)
+        for module in _MODULES
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__ and not name.startswith("_")
     }

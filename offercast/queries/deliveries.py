@@ -35,12 +35,15 @@ def ingest_transcript_jsonl(
     """Load a delivery of events from JSON lines, and show how each log position fared."""
     lines = table(spark, data_dir, "transcript_lines")
     parsed = ingest.ingest_transcript(lines, output(spark, out_dir))
-    return events.decode(parsed.withColumn("payload_keys", payload.key_list(F.col("value")))).select(
+    with_keys = parsed.withColumn("payload_keys", payload.key_list(F.col("value")))
+    return events.decode(with_keys).select(
         "seq", "status", "person", "event", "time", "payload_keys", "offer_id", "amount"
     )
 
 
-def ingest_requests_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_requests_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load CSV files of pairs to score, numbering each request within its file."""
     parsed = ingest.ingest_requests(table(spark, data_dir, "request_lines"), output(spark, out_dir))
     return parsed.select("file_name", "row_id", "line_id", "status", "person", "offer_id")

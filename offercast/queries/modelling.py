@@ -66,6 +66,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.threshold_sweep(_data(spark, data_dir))
 
 
+def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's probability and prediction for each validation receipt, beside its label."""
+    return experiments.validation_predictions(_data(spark, data_dir))
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the forest loses without each of five doubtful features."""
     return experiments.feature_ablation(_data(spark, data_dir))

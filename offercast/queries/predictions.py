@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.jobs import scoring
-from offercast.models import no_demographics
+from offercast.models import no_demographics, response
 from offercast.plans import evaluation
 from offercast.queries.folder import (
     SETTINGS,
@@ -39,6 +39,14 @@ def score_without_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_demographics.score_fallback_requests(campaign(spark, data_dir), requests)
 
 
+def score_with_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of customers without demographics, scored by the main model on estimated ones."""
+    inputs = campaign(spark, data_dir)
+    model = response.train(inputs, response.UNTUNED).model
+    imputed = no_demographics.impute_demographics(inputs.profiles, inputs.transcript, SETTINGS)
+    return no_demographics.score_imputed(model, imputed, table(spark, data_dir, "score_requests"))
+
+
 def holdout_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """End to end: hold out the last wave, train, score that wave and measure the result."""
     return scoring.holdout_backtest(campaign(spark, data_dir), output(spark, out_dir))
@@ -50,8 +58,19 @@ def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_predictions(spark, *paths)
 
 
+def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An earlier campaign's predictions beside their outcomes, in the order of the requests."""
+    sides = tables(spark, data_dir, "past_predictions", "past_outcomes")
+    return evaluation.align(*sides).orderBy("row_id")
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix of an earlier campaign's predictions, one row per cell."""
+    return evaluation.confusion_matrix(_matches(spark, data_dir))
+
+
 def evaluation_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those scores per offer and cohort, with the lift from sending only to predicted responders."""
+    """Scores per offer and cohort, with the lift from sending only to predicted responders."""
     dimensions = tables(spark, data_dir, "portfolio", "member_profiles")
     return evaluation.evaluate_by_offer(_matches(spark, data_dir), *dimensions, SETTINGS)
 

@@ -7,7 +7,7 @@ from offercast.jobs import datasets
 from offercast.models.dataset import ModelData
 from offercast.models.experiments import model_data
 from offercast.models.scaling import Scaler
-from offercast.plans import features, labels, prepare, screening, spend
+from offercast.plans import events, features, holdout, labels, prepare, screening, spend
 from offercast.queries.folder import SETTINGS, campaign, output, table, tables
 
 
@@ -72,6 +72,17 @@ def analysis_datasets(spark: SparkSession, data_dir: str, out_dir: str | None =
     return datasets.write_analysis_datasets(campaign(spark, data_dir), output(spark, out_dir))
 
 
+def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts on either side of the split in time: before the last wave, or held out."""
+    receipts = features.receipt_features(campaign(spark, data_dir))
+    return holdout.split_by_time(receipts, SETTINGS).select(*labels.LABELLED_RECEIPT, "held_out")
+
+
+def filter_holdout_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as a backtest trains on it: everything but the last wave's receipts."""
+    return events.decode(holdout.without_wave(campaign(spark, data_dir)).transcript)
+
+
 def export_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The last wave as a test set, written as one CSV of pairs and one of labels."""
     return datasets.export_holdout(campaign(spark, data_dir), output(spark, out_dir))
@@ -132,5 +143,5 @@ def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     receipts, lookups = features.receipts_and_lookups(campaign(spark, data_dir))
-    requests = features.scoring_features(table(spark, data_dir, "score_requests"), lookups, SETTINGS)
-    return features.training_table(receipts, SETTINGS), requests
+    routed = features.scoring_features(table(spark, data_dir, "score_requests"), lookups, SETTINGS)
+    return features.training_table(receipts, SETTINGS), routed

@@ -6,7 +6,8 @@ WITH checked AS (
                AND coalesce(json_type(doc, '$.time'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
                AND ((doc ->> 'time') IS NULL)
                    = (TRY_CAST(doc ->> 'time' AS BIGINT) IS NULL)
-               AND coalesce(json_type(doc, '$.value'), 'NULL') IN ('NULL', 'OBJECT'), doc, NULL) AS ok
+               AND coalesce(json_type(doc, '$.value'), 'NULL') IN ('NULL', 'OBJECT'),
+              doc, NULL) AS ok
     FROM (SELECT DISTINCT seq, TRY_CAST(line AS JSON) AS doc
           FROM transcript_lines WHERE trim(line, ' ') <> '')
 )

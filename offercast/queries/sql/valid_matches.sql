@@ -1,4 +1,2 @@
 -- Predictions with their outcome, where both are 0 or 1.
-SELECT row_id, person, offer_id, p.responded AS predicted, o.responded AS actual
-FROM past_predictions p JOIN past_outcomes o USING (row_id)
-WHERE predicted IN (0, 1) AND actual IN (0, 1)
+SELECT * FROM align_predictions WHERE predicted IN (0, 1) AND actual IN (0, 1)

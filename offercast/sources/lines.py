@@ -6,13 +6,13 @@ between stopping and setting the line aside. Both use built-in expressions only.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from offercast.operators.scratch import materialize
-from offercast.operators.sliced import SlicedFrame
-from offercast.operators.small_tables import broadcast_if_small
+from offercast.operators.sliced import SlicedFrame, running_total
+from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, broadcast_if_small
 from offercast.sources.schemas import LONG, TEXT, record
 
 _STRICT_JSON = {
@@ -39,14 +39,11 @@ def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    so_far = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shift = first_id + F.sum("size").over(so_far) - F.col("size") - F.col("first_tick")
-    shifts = materialize(
-        lines.groupBy(*split)
-        .agg(F.min("tick").alias("first_tick"), F.count("*").alias("size"))
-        .select(*split, shift.alias("shift"))
-    )
-    return lines.join(broadcast_if_small(shifts, max_bytes=512 * 2**20), split).select(
+    splits = lines.groupBy(*split).agg(F.max("tick").alias("last_tick"), F.count("*").alias("size"))
+    ends = running_total(materialize(splits), "lines_so_far", F.col("size"), split)
+    shift = first_id - 1 + F.col("lines_so_far") - F.col("last_tick")
+    shifts = broadcast_if_small(ends.select(*split, shift.alias("shift")), LARGE_BROADCAST_BYTES)
+    return lines.join(shifts, split).select(
         (F.col("tick") + F.col("shift")).alias("line_id"), "file_name", "line"
     )
 
@@ -97,6 +94,7 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     lines = _not_blank(lines)
     header = F.col("header")
     usable = [F.size(header) - F.size(F.array_remove(header, name)) == 1 for name in names]
+    positions = [F.array_position(header, name).cast("int").alias(name) for name in names]
     layouts = (
         lines.groupBy("file_name")
         .agg(F.min_by("line", "line_id").alias("line"))
@@ -104,7 +102,7 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .select(
             "file_name",
             F.when(F.array_min(F.array(*usable)), F.size(header)).alias("_width"),
-            F.struct(*(F.array_position(header, n).cast("int").alias(n) for n in names)).alias("_at"),
+            F.struct(*positions).alias("_at"),
         )
     )
 

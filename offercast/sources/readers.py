@@ -77,10 +77,12 @@ def _read_json_lines(spark: SparkSession, path: str, schema: StructType) -> Data
     lines = read_lines(spark, path)
     records = _well_formed(parse_json_lines(lines, fields), path)
 
+    def is_absent(name: str) -> bool:
+        return lines.where(F.array_contains(F.json_object_keys("line"), name)).isEmpty()
+
     size, *filled = records.agg(F.count("*"), *map(F.count, fields.names)).first()
-    all_null = [name for name, count in zip(fields.names, filled, strict=True) if size and not count]
-    keys = F.json_object_keys("line")
-    _require(path, [name for name in all_null if lines.where(F.array_contains(keys, name)).isEmpty()])
+    all_null = [name for name, count in zip(fields.names, filled, strict=True) if not count]
+    _require(path, [name for name in all_null if size and is_absent(name)])
     return records.withColumnRenamed("line_id", "seq").select(*schema.names)
 
 

@@ -24,10 +24,13 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
-    """Write several tables at once, each to the subfolder of its name, and return them as stored."""
+    """Write several tables at once, each to the subfolder of its name; return them as stored."""
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, write_table(frames[name], f"{folder}/{name}")
+
     spark = next(iter(frames.values())).sparkSession
-    stored = map_concurrently(spark, lambda name: write_table(frames[name], f"{folder}/{name}"), frames)
-    return dict(zip(frames, stored, strict=True))
+    return dict(map_concurrently(spark, write, frames))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

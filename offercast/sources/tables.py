@@ -49,7 +49,7 @@ class LogTable(_VersionedTable):
         return self._scan([v for v in self._versions(upto) if v.number > after])
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add rows that are known to be new, unless an earlier attempt already wrote ``version``."""
+        """Add rows that are known to be new, unless an earlier attempt wrote ``version``."""
         if version > self.version:
             self._write(rows, _DELTA, version)
 

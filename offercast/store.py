@@ -32,7 +32,8 @@ class Store:
 
     @property
     def rejected_profiles(self) -> LogTable:
-        return self._log("rejected_profiles", record(line_id=LONG, status=TEXT, line=TEXT), "line_id")
+        schema = record(line_id=LONG, status=TEXT, line=TEXT)
+        return self._log("rejected_profiles", schema, "line_id")
 
     @property
     def spend(self) -> KeyedTable:

@@ -5,6 +5,7 @@ the store, and writes so that a batch which Spark runs again after a stop change
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def score_requests(requests: DataFrame, model: ResponseModel, store: Store) -> D
     """Score requests as they arrive, and append the results to ``store.predictions``."""
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        store.predictions.append(model.score(batch), version=batch_id + 1)
+        narrowed = replace(model, lookups=model.lookups.narrowed_to(batch))
+        store.predictions.append(narrowed.score(batch), version=batch_id + 1)
 
     return _writer(requests, store, "scores", score)
 

@@ -12,7 +12,14 @@ from tests.support import configured, write_folder
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    config = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
+    config = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny stages never run long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -21,7 +21,7 @@ PORTFOLIO = [
     ('f,"1"', "Informational", 1, 8, 1e300, ["Social", "mobile"]),
     ("unsent", "bogo", 9, 9, math.inf, ["social"]),
 ]
-ODD_PERSONS = [" p1", "P1", "", "two\nlines", 'say "hi", \\', "é", "é"]
+ODD_PERSONS = [" p1", "P1", "", "two\nlines", 'say "hi", \\', "\u00e9", "e\u0301"]
 ODD_AMOUNTS = ["", "NaN", "Infinity", "1e999", "7,40", " 3", "3\n", "+1", "01", "1.", "2d", None]
 ODD_EVENTS = [None, "Offer Viewed", "offer completed ", "TRANSACTION"]
 ODD_DATES = [None, 0, -20200101, 20230229, 15000229, 20241301, 2020101, 202001011, 20240315]

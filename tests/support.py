@@ -28,12 +28,16 @@ def write_folder(folder: Path, **rows: Sequence[tuple]) -> str:
     return str(folder)
 
 
-def sql_table(name: str, data_dir: str) -> pa.Table:
-    """The result of one of the library's SQL statements, computed by DuckDB."""
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(table_path(data_dir, table)).create_view(table)
-        return pa.table(database.sql(statement(name)))
+        return pa.table(database.sql(sql))
+
+
+def sql_table(name: str, data_dir: str) -> pa.Table:
+    """The result of one of the library's SQL statements, computed by DuckDB."""
+    return run_sql(statement(name), data_dir)
 
 
 def sql_frame(name: str, data_dir: str) -> pd.DataFrame:
@@ -44,21 +48,20 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples. Floats decide the order last, as they may differ slightly."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    inexact = [pa.types.is_floating(t) or pa.types.is_nested(t) for t in table.schema.types]
 
     def order(row: tuple) -> tuple:
-        exact = [(v is not None, v) for v, f in zip(row, floating, strict=True) if not f]
+        exact = [(v is not None, v) for v, skip in zip(row, inexact, strict=True) if not skip]
         return exact, repr(row)
 
-    floating = [pa.types.is_floating(kind) or pa.types.is_nested(kind) for kind in table.schema.types]
     return sorted(rows, key=order)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same column names, types and rows, in any row order."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (
-        f"{actual.schema}\nis not\n{expected.schema}"
-    )
+    columns, wanted_columns = ([(f.name, f.type) for f in t.schema] for t in (actual, expected))
+    assert columns == wanted_columns, f"{columns} is not {wanted_columns}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert all(map(_same_value, got, wanted)), f"{got} is not {wanted}"

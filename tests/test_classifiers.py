@@ -175,6 +175,16 @@ def test_every_forest_in_the_grid_is_competitive(spark, sample_dir, tmp_path, fo
     assert (refitted.getNumTrees, refitted.getMaxDepth(), refitted.getImpurity()) == best[:3]
 
 
+def test_the_default_forest_agrees_with_differently_grown_ones(data, train, validation):
+    ours = experiments.validation_predictions(data).orderBy("seq").toPandas()
+    accuracy = (ours["prediction"] == validation["responded"]).mean()
+    assert accuracy > exact_accuracy(train, validation) - 0.03
+    reseeded = replace(data.train, settings=replace(SETTINGS, seed=1))
+    for other in (forest.ForestCandidate(20, 6, "entropy"), forest.ForestCandidate(20, 10, "gini")):
+        theirs = other.fit(reseeded).predict(data.validation).orderBy("seq").toPandas()
+        assert (ours["prediction"] == theirs["prediction"]).mean() > 0.87
+
+
 def test_importance_finds_a_planted_rule(data):
     planted = replace(data, rows=data.rows.withColumn("responded", (data.rows.age > 0).cast("int")))
     ranked = experiments.feature_importance(planted).orderBy("place").collect()
@@ -217,7 +227,8 @@ def test_a_reloaded_classifier_predicts_the_same(spark, table, data, tmp_path, c
     fitted = ScaledClassifier.fit(candidate, data)
     fitted.save(spark, str(tmp_path))
     rows = table.dropna().where("time = 576").checkpoint()
-    assert_same_rows(ScaledClassifier.load(spark, str(tmp_path)).predict(rows), fitted.predict(rows))
+    reloaded = ScaledClassifier.load(spark, str(tmp_path))
+    assert_same_rows(reloaded.predict(rows), fitted.predict(rows))
 
 
 def test_each_cohort_keeps_the_family_with_the_best_f1(spark, messy_dir, tmp_path):

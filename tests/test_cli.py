@@ -71,7 +71,8 @@ def test_a_store_is_seeded_and_takes_a_delivery(spark, run, raw, tmp_path):
 
 
 def test_ingest_counts_lines_by_status(run, raw, tmp_path):
-    assert "|ok    |30   |" in run(f"ingest portfolio --lines {raw}/portfolio.json --out {tmp_path}")
+    report = run(f"ingest portfolio --lines {raw}/portfolio.json --out {tmp_path}")
+    assert "|ok    |30   |" in report
 
 
 def test_a_query_runs_by_name(spark, run, small_dir, tmp_path):

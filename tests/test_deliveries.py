@@ -56,7 +56,7 @@ def test_lines_that_are_not_one_well_typed_object_are_malformed(spark):
 
 def test_well_formed_profiles_keep_their_values(spark):
     lines = [
-        ' {"income": 5, "extra": [{"id": 1}], "id": " \\u00e9\\"\\n", "age": -9223372036854775808} ',
+        ' {"income": 5, "x": [{"id": 1}], "id": " \\u00e9\\"\\n", "age": -9223372036854775808} ',
         '{"id": "", "gender": "null", "income": 1e999, "error": "a field like any other"}',
         '{"id": null, "age": 30}',
         "{}",

@@ -14,6 +14,7 @@ from offercast.sources.readers import read_input
 from tests.support import rows_of
 
 KINDS = {"R": events.RECEIVED, "V": events.VIEWED, "C": events.COMPLETED}
+OFFER_KEYS = {"R": "offer id", "V": "offer id", "C": "offer_id"}
 
 # Per customer and offer, the events in the order of the log: the kind's letter, then the hour.
 SEQUENCES = {
@@ -51,7 +52,7 @@ def campaign(spark):
         ("p5", 40, 20170229, "F", 40_000.0),
     ]
     log = [
-        (person, KINDS[step[0]], int(step[1:]), {"offer_id" if step[0] == "C" else "offer id": offer})
+        (person, KINDS[step[0]], int(step[1:]), {OFFER_KEYS[step[0]]: offer})
         for (person, offer), steps in SEQUENCES.items()
         for step in steps.split()
     ]
@@ -114,9 +115,8 @@ def test_point_in_time_spend_excludes_the_hour_of_the_receipt(campaign):
 def test_every_request_gets_its_features_and_a_route(spark, campaign):
     pairs = ["p3 A", "p1 A", "p2 A", "p1 A", "p4 B", "p9 A", "p1 C", "p5 A"]
     rows = [(index, *pair.split()) for index, pair in enumerate(pairs)]
-    routed = features.scoring_features(
-        constant_table(spark, rows, schemas.REQUESTS), features.Lookups.of(campaign), campaign.settings
-    )
+    requests = constant_table(spark, rows, schemas.REQUESTS)
+    routed = features.scoring_features(requests, features.Lookups.of(campaign), campaign.settings)
     shown = routed.select("row_id", "route", "trans_cnt", "avg_spent", "prev_resp", "gender_m")
     assert rows_of(shown) == [
         (0, "fallback", 0, 0.0, 1, 0),

@@ -1,4 +1,4 @@
-"""Round trips through JSON lines and CSV, and the errors that readers and sinks raise."""
+"""Reading and writing JSON lines and CSV, and the errors that readers and sinks raise."""
 
 import gzip
 import json

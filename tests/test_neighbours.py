@@ -21,8 +21,8 @@ def cloud(size: int, seed: int) -> np.ndarray:
 
 
 def as_frame(spark, ids, vectors, groups):
-    labels = (ids % 2).tolist()
-    return constant_table(spark, zip(ids.tolist(), vectors.tolist(), groups.tolist(), labels), SCHEMA)
+    columns = (column.tolist() for column in (ids, vectors, groups, ids % 2))
+    return constant_table(spark, zip(*columns), SCHEMA)
 
 
 def found_by_query(result) -> dict:
@@ -76,7 +76,8 @@ def test_narrow_search_keeps_its_distance_guarantee(spark):
 @pytest.mark.parametrize(("points", "queries"), [(0, 3), (1, 3), (3, 3), (3, 0)])
 def test_fewer_rows_than_neighbours(spark, points, queries):
     def line(size, group):
-        return as_frame(spark, np.arange(size), np.arange(size)[:, None] * 1.0, np.full(size, group))
+        ids = np.arange(size)
+        return as_frame(spark, ids, ids[:, None] * 1.0, np.full(size, group))
 
     result = neighbours.nearest_neighbours(line(queries, 0), line(points, 1), k=5)
     assert result.count() == points * queries

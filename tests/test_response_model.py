@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from offercast import ResponseModel
 from offercast.functions.columns import unit_hash
 from offercast.jobs import scoring, training
-from offercast.models import no_demographics, response, targeting
+from offercast.models import response, targeting
 from offercast.models.forest import ForestCandidate
 from offercast.operators.small_tables import constant_table
 from offercast.plans import features
+from offercast.plans.prepare import GENDERS
 from offercast.queries import all_queries, modelling, predictions, statements
 from offercast.queries.folder import SETTINGS, campaign, campaign_paths, table, table_path
 from offercast.sources import schemas
@@ -46,7 +47,7 @@ def test_fit_reports_its_split_and_accounts_for_every_receipt(spark, sample_dir,
     report = training.fit_response_model(spark, *paths, SETTINGS, grid).first()
 
     rows = sql_frame("scale_and_split", sample_dir)
-    train, validation = (rows[rows["split"] == side]["responded"] for side in ("train", "validation"))
+    train, validation = (labels for _, labels in rows.groupby("split")["responded"])
     assert report[:6] == (len(train), train.sum(), len(validation), 10, 6, "gini")
     assert report.validation_accuracy > max(validation.mean(), 1 - validation.mean()) + 0.05
 
@@ -56,7 +57,7 @@ def test_fit_reports_its_split_and_accounts_for_every_receipt(spark, sample_dir,
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_saved_model_scores_each_request_by_its_route(spark, messy_dir, model, requests, tmp_path):
+def test_a_saved_model_scores_requests_by_route(spark, messy_dir, model, requests, tmp_path):
     model.save(f"{tmp_path}/model")
     paths = (f"{tmp_path}/model", table_path(messy_dir, "score_requests"), f"{tmp_path}/result")
     scored = scoring.score_pairs(spark, *paths)
@@ -71,7 +72,8 @@ def test_a_saved_model_scores_each_request_by_its_route(spark, messy_dir, model,
 
 def test_a_prediction_does_not_depend_on_the_other_requests(model, requests):
     few = F.col("row_id") < 100
-    assert_same_rows(model.score(requests.where(few)), model.score(requests).checkpoint().where(few))
+    together = model.score(requests).checkpoint()
+    assert_same_rows(model.score(requests.where(few)), together.where(few))
 
 
 def test_a_stopped_save_leaves_the_earlier_model_usable(spark, model, requests, tmp_path):
@@ -79,7 +81,8 @@ def test_a_stopped_save_leaves_the_earlier_model_usable(spark, model, requests,
     failing = model.lookups.spend.withColumn("avg_spent", F.raise_error("stop").cast("double"))
     with pytest.raises(PySparkException):
         replace(model, lookups=replace(model.lookups, spend=failing)).save(str(tmp_path))
-    assert_same_rows(ResponseModel.load(spark, str(tmp_path)).score(requests), model.score(requests))
+    reloaded = ResponseModel.load(spark, str(tmp_path))
+    assert_same_rows(reloaded.score(requests), model.score(requests))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -113,7 +116,8 @@ def test_fallback_requests_get_the_exact_logistic_probability(spark, sample_dir)
     rows = sql_frame("analysis_datasets", sample_dir).query("cohort == 'no_demographics'")
     rows = rows.dropna(subset=columns)
     numeric = [name not in features.FLAG_FEATURES for name in columns]
-    mean, scale = rows[columns].mean().where(numeric, 0), rows[columns].std(ddof=0).where(numeric, 1)
+    mean = rows[columns].mean().where(numeric, 0)
+    scale = rows[columns].std(ddof=0).where(numeric, 1)
     seqs = constant_table(spark, zip(rows["seq"].tolist()), "seq long")
     draws = dict(seqs.select("seq", unit_hash(F.col("seq"), 42)).collect())
     train = rows[rows["seq"].map(draws) >= 0.33]
@@ -128,18 +132,18 @@ def test_fallback_requests_get_the_exact_logistic_probability(spark, sample_dir)
     assert scored["probability"].to_numpy() == pytest.approx(expected, abs=1e-4, nan_ok=True)
 
 
-def test_imputed_customers_become_scorable(spark, messy_dir, requests):
-    inputs = campaign(spark, messy_dir)
+def test_imputed_customers_become_scorable(spark, messy_dir):
     imputed = modelling.impute_demographics(spark, messy_dir)
-    placeholders = inputs.profiles.where("age = 118")
+    placeholders = table(spark, messy_dir, "member_profiles").where("age = 118")
     assert rows_of(imputed.select("person")) == rows_of(placeholders.select("id"))
-    assert imputed.dropna().where("age < 100 AND gender IN ('F', 'M', 'O')").count() == imputed.count()
+    assert all(row.age < 100 and row.gender in GENDERS and row.income for row in imputed.collect())
     given = placeholders.where("income < 1e9").select("id", "income")
     assert set(rows_of(given)) <= set(rows_of(imputed.select("person", "income")))
 
-    completed = replace(inputs, profiles=no_demographics.with_imputed(inputs.profiles, imputed))
-    routed = features.scoring_features(requests, features.Lookups.of(completed), SETTINGS)
-    assert routed.where("route = 'fallback'").count() == 0
+    asked = sql_frame("scoring_features", messy_dir).query("route == 'fallback'")
+    scorable = asked.set_index("row_id")[["reward", "days_registered"]].notna().all(axis=1)
+    scored = predictions.score_with_imputation(spark, messy_dir).collect()
+    assert {row.row_id: row.responded is not None for row in scored} == scorable.to_dict()
 
 
 def test_imputation_beats_the_constant_guess_on_held_back_customers(spark, sample_dir):

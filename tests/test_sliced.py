@@ -33,7 +33,8 @@ def test_windows_equal_plain_windows(spark, rows, hot_key_rows):
     window = Window.partitionBy("key", "part").orderBy("time", "id")
     value = F.col("value")
     expected = (
-        rows.withColumns({"next": F.lead(value).over(window), "third": F.lead("id", 3).over(window)})
+        rows.withColumn("next", F.lead(value).over(window))
+        .withColumn("third", F.lead("id", 3).over(window))
         .where(F.col("id") % 5 > 0)
         .withColumn("total", F.coalesce(F.sum("next").over(window), F.lit(0)))
         .withColumn("latest", F.last(value, True).over(window))
@@ -61,7 +62,7 @@ def test_lookup_equals_plain_join(spark, rows, how):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_follows_text_in_code_point_order(spark):
-    words = [f"{letter}{n}" for letter in ["a", "B", "é", "\U0001f600", "￮", '"'] for n in range(40)]
+    words = [f"{letter}{n}" for letter in 'aBé\U0001f600\uffee"' for n in range(40)]
     numbered = number_rows(constant_table(spark, zip(words), "word string"), "place", ["word"])
     assert dict(numbered.collect()) == {word: place for place, word in enumerate(sorted(words))}
 

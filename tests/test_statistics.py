@@ -1,7 +1,10 @@
 """Summaries, estimates and scores whose results SQL does not state."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from offercast.models.scaling import Scaler
 from offercast.operators import distributions
@@ -46,16 +49,19 @@ def test_equal_values_have_no_density_curve(spark):
 def test_correlation_is_pairwise_and_survives_constant_and_huge_columns(spark):
     rows = [(1.0, 0.1, 1e300), (2.0, 0.1, 2e300), (3.0, 0.1, None), (None, 9.0, 0.0)]
     frame = constant_table(spark, rows, "x double, flat double, huge double")
-    cells = pairwise_correlations(frame, frame.columns).where("column_a = 'x'").collect()
+    matrix = pairwise_correlations(frame, {"all": (F.lit(True), frame.columns)})
+    cells = matrix.where("column_a = 'x'").collect()
     measured = {cell.column_b: (cell.pair_count, cell.r) for cell in cells}
-    assert measured == {"x": (3, pytest.approx(1)), "flat": (3, None), "huge": (2, pytest.approx(1))}
+    perfect = pytest.approx(1)
+    assert measured == {"x": (3, perfect), "flat": (3, None), "huge": (2, perfect)}
 
 
 def test_pruning_lets_only_kept_features_displace_others(spark):
     to_label = {"a": 0.3, "b": -0.3, "c": 0.2, "d": 0.05, "e": 0.04, "f": None}
     between = {"ab": -0.5, "bc": 0.9, "ad": 0.5, "cd": 0.9, "ae": 0.9, "ac": None}
     cells = [("x", name, "responded", r) for name, r in to_label.items()]
-    cells += [("x", a, b, between.get("".join(sorted(a + b)), 0.0)) for a in to_label for b in to_label]
+    for a, b in permutations(to_label, 2):
+        cells.append(("x", a, b, between.get(min(a + b, b + a), 0.0)))
     matrix = constant_table(
         spark, cells, "dataset string, column_a string, column_b string, r_rounded double"
     )
@@ -103,7 +109,8 @@ def test_confidence_intervals_match_a_plain_bootstrap(spark, sample_dir):
     for row in intervals:
         low, high = np.quantile(resampled[row.metric], [0.025, 0.975])
         assert (row.evaluated, row.estimate) == (len(matches), pytest.approx(exact[row.metric]))
-        assert [row.lower_bound, row.upper_bound] == pytest.approx([low, high], abs=(high - low) / 20)
+        bounds = pytest.approx([low, high], abs=(high - low) / 20)
+        assert [row.lower_bound, row.upper_bound] == bounds
     assert intervals == predictions.metric_confidence_intervals(spark, sample_dir).collect()
 
 

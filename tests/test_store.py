@@ -157,8 +157,8 @@ def test_streamed_spend(spark, messy_dir, store, run_with_a_stop):
 
 def test_streamed_funnel(spark, messy_dir, store, run_with_a_stop):
     log, offers = tables(spark, messy_dir, "transcript", "portfolio")
-    counts = run_with_a_stop(lambda s: jobs.daily_funnel(s, offers, store), store.funnel, "seq", log)
-    assert_same_rows(counts, sql_table("stream_daily_funnel", messy_dir))
+    days = run_with_a_stop(lambda s: jobs.daily_funnel(s, offers, store), store.funnel, "seq", log)
+    assert_same_rows(days, sql_table("stream_daily_funnel", messy_dir))
 
 
 def test_streamed_scores(spark, messy_dir, store, run_with_a_stop):
