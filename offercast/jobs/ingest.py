@@ -32,7 +32,7 @@ def ingest_transcript(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def ingest_requests(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Load CSV files of pairs to score. ``row_id`` is a request's position in its file."""
+    """Load CSV files of pairs to score. ``row_id`` counts from 0 in each ``file_name``."""
     origin = ["file_name", "row_id", "line_id"]
     columns = [*origin, "person", "offer_id"]
     return _store(deliveries.parse_requests(lines), out_dir, columns, origin)

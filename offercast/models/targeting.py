@@ -1,4 +1,9 @@
-"""Choose for every customer the offer that they are most likely to respond to."""
+"""Choose for every customer the offer that they are most likely to respond to.
+
+The model sees only an offer's reward and channels, here called its kind, and whether the customer
+has answered it before. So it is asked at most twice per customer and kind, however many offers
+the catalogue holds: for the kind's offers that the customer has answered, and for the others.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +11,7 @@ from pyspark.sql import functions as F
 from offercast.functions.columns import all_present
 from offercast.models.response import ResponseModel
 from offercast.operators.scratch import materialize
-from offercast.operators.sliced import number_rows
+from offercast.operators.sliced import SlicedFrame, number_rows
 from offercast.operators.small_tables import broadcast_if_small
 from offercast.plans import prepare
 from offercast.plans.features import OFFER_FEATURES, SPEND_FEATURES
@@ -16,58 +21,79 @@ def best_offers(model: ResponseModel) -> DataFrame:
     """One row per scorable customer: the best offer, its probability, and how many are likely.
 
     Ties go to the first ``offer_id``. The customers are joined to their history before they are
-    fanned out to the offers, and reduced again in the same task, so the pairs are never shuffled.
+    fanned out to the kinds, and reduced again in the same task, so the pairs are never shuffled.
     """
     offers = model.lookups.offers.where(all_present(OFFER_FEATURES))
-    scored = model.forest.predict(_options(_scorable_customers(model, offers), offers))
+    customers = (
+        model.lookups.customers.where(~prepare.gave_no_demographics(model.settings))
+        .where(all_present(["age", "income", "days_registered"]))
+        .join(model.lookups.spend, "person", "left")
+        .join(_answers_by_kind(model.lookups.responders, offers), "person", "left")
+        .fillna(0, list(SPEND_FEATURES))
+        .withColumns(prepare.gender_flags())
+    )
     ranking = F.struct((-F.col("probability")).alias("doubt"), "offer_id")
-    likely = F.when(F.col("prediction") == 1, F.col("offers")).otherwise(0)
     return (
-        scored.groupBy("person")
+        model.forest.predict(_options(customers, offers))
+        .groupBy("person")
         .agg(
             F.sum("offers").alias("candidates"),
             F.min(ranking)["offer_id"].alias("offer_id"),
             F.max("probability").alias("probability"),
-            F.sum(likely).alias("likely_offers"),
+            F.sum(F.col("prediction") * F.col("offers")).alias("likely_offers"),
         )
         .where(F.col("probability").isNotNull())
     )
 
 
-def _scorable_customers(model: ResponseModel, offers: DataFrame) -> DataFrame:
-    """Customers with all their features, and the catalogue's offers that they have ``answered``."""
-    answered = (
-        model.lookups.responders.join(broadcast_if_small(offers.select("offer_id")), "offer_id")
-        .groupBy("person")
-        .agg(F.collect_list("offer_id").alias("answered"))
+def _answers_by_kind(responders: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per customer, a map ``answers`` from each kind they have answered to three values.
+
+    They are the ``count`` of answered offers, the ``first`` of them, and ``first_other``: the
+    kind's first unanswered offer, or null if that is simply its first offer.
+    """
+    ranked = (
+        SlicedFrame.of(offers, OFFER_FEATURES, ["offer_id"])
+        .row_number("rank")
+        .lead(next_offer=("offer_id", 1))
+        .rows.select("offer_id", "rank", "next_offer", F.struct(*OFFER_FEATURES).alias("kind"))
+    )
+    answered = responders.join(broadcast_if_small(ranked), "offer_id")
+    in_order = SlicedFrame.of(answered, ["person"], ["offer_id"], ["kind"], measured_on=responders)
+    in_leading_run = F.when(F.col("rank") == F.col("nth"), F.col("rank"))
+    summary = F.struct(
+        F.count("*").alias("count"),
+        F.min("offer_id").alias("first"),
+        F.max_by("next_offer", in_leading_run).alias("first_other"),
     )
     return (
-        model.lookups.customers.where(~prepare.gave_no_demographics(model.settings))
-        .where(all_present(["age", "income", "days_registered"]))
-        .join(model.lookups.spend, "person", "left")
-        .join(answered, "person", "left")
-        .fillna(0, list(SPEND_FEATURES))
-        .withColumns({"answered": F.coalesce("answered", F.array()), **prepare.gender_flags()})
+        in_order.row_number("nth")
+        .rows.groupBy("person", "kind")
+        .agg(summary.alias("summary"))
+        .groupBy("person")
+        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "summary"))).alias("answers"))
     )
 
 
 def _options(customers: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per customer and set of offers that the model cannot tell apart for them.
 
-    The model sees only an offer's reward and channels, and whether the customer answered it
-    before. So the work per customer grows with the kinds of offer, not with the catalogue.
-    ``offer_id`` is the first offer of a set, and ``offers`` its size.
+    ``offer_id`` is the first offer of the set, and ``offers`` its size.
     """
-    ids = F.collect_list("offer_id").alias("ids")
-    kinds = materialize(offers.groupBy(*OFFER_FEATURES).agg(ids))
+    kinds = materialize(
+        offers.groupBy(*OFFER_FEATURES).agg(
+            F.count("*").alias("kind_size"), F.min("offer_id").alias("first_offer")
+        )
+    )
     each_kind = F.explode(F.sequence(F.lit(0), F.lit(max(kinds.count() - 1, 0))))
-    alike = F.expr("if(prev_resp = 1, array_intersect(ids, answered), array_except(ids, answered))")
+    answered_and_others = """stack(2,
+        1, answered.count, answered.first,
+        0, kind_size - coalesce(answered.count, 0), coalesce(answered.first_other, first_offer)
+    ) AS (prev_resp, offers, offer_id)"""
     return (
-        customers.withColumn("kind", each_kind)
-        .join(broadcast_if_small(number_rows(kinds, "kind", OFFER_FEATURES)), "kind")
-        .withColumn("prev_resp", F.explode(F.lit([0, 1])))
-        .withColumn("alike", alike)
-        .withColumns({"offer_id": F.array_min("alike"), "offers": F.size("alike")})
+        customers.withColumn("kind_number", each_kind)
+        .join(broadcast_if_small(number_rows(kinds, "kind_number", OFFER_FEATURES)), "kind_number")
+        .withColumn("answered", F.col("answers")[F.struct(*OFFER_FEATURES)])
+        .selectExpr("*", answered_and_others)
         .where(F.col("offers") > 0)
-        .drop("ids", "answered", "alike")
     )

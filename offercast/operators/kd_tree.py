@@ -6,6 +6,7 @@ it within a task. All distances here are squared.
 
 from __future__ import annotations
 
+from collections import deque
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,20 +26,21 @@ class KdTree:
 
     @classmethod
     def grow(cls, points: np.ndarray, leaf_size: int) -> KdTree:
-        """Halve the points along their most spread-out axis until every part is small."""
-        parts, nodes = [points], []
-        while len(nodes) < len(parts):
-            part, parts[len(nodes)] = parts[len(nodes)], None
-            low, high = part.min(axis=0), part.max(axis=0)
-            if len(part) <= leaf_size or (low == high).all():
-                nodes.append((0, 0.0, LEAF, low, high))
-                continue
-            spread = np.abs(part - part.mean(axis=0)).mean(axis=0)
-            axis = np.where(low < high, spread, -1).argmax()
-            values = part[:, axis]
-            threshold = min(np.median(values), values[values < high[axis]].max())
-            nodes.append((axis, threshold, len(parts), low, high))
-            parts += [part[values <= threshold], part[values > threshold]]
+        """Halve the points until no part has more than ``leaf_size``, or it cannot be halved.
+
+        No part gets less than an eighth of that, so a point's own leaf bounds its search well.
+        """
+        pending, nodes = deque([points]), []
+        while pending:
+            part = pending.popleft()
+            box = part.min(axis=0), part.max(axis=0)
+            if len(part) > leaf_size and (split := _best_split(part, max(1, leaf_size // 8))):
+                axis, threshold = split
+                nodes.append((axis, threshold, len(nodes) + len(pending) + 1, *box))
+                goes_left = part[:, axis] <= threshold
+                pending += [part[goes_left], part[~goes_left]]
+            else:
+                nodes.append((0, 0.0, LEAF, *box))
         return cls(*map(np.array, zip(*nodes, strict=True)))
 
     def with_leaf_boxes(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> KdTree:
@@ -70,3 +72,14 @@ class KdTree:
             indices, children = indices[near & ~is_leaf], self.left[nodes[near & ~is_leaf]]
             indices, nodes = np.tile(indices, 2), np.concatenate([children, children + 1])
         return tuple(map(np.concatenate, zip(*reached, strict=True)))
+
+
+def _best_split(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
+    """The most spread-out axis that can leave ``min_side`` points on each side, and where."""
+    spread = np.abs(points - points.mean(axis=0)).mean(axis=0)
+    for axis in np.argsort(-spread):
+        values, counts = np.unique(points[:, axis], return_counts=True)
+        smaller_side = np.minimum(counts.cumsum(), len(points) - counts.cumsum())
+        if smaller_side.max() >= min_side:
+            return axis, values[smaller_side.argmax()]
+    return None

@@ -162,7 +162,7 @@ class _Cells:
             return rows.repartitionById(task_count, "task").groupBy("task")
 
         def search_block(queries: pa.Table, points: pa.Table) -> pa.Table:
-            block = _Block(points)
+            block = _Block(points, max(_LEAF_POINTS, 32 * k))
             starts = range(0, max(queries.num_rows, 1), _CHUNK_QUERIES)
             chunks = (queries.slice(start, _CHUNK_QUERIES) for start in starts)
             return pa.concat_tables(block.nearest(chunk, k, reach) for chunk in chunks)
@@ -190,12 +190,12 @@ def _plan_tasks(visits: DataFrame) -> tuple[DataFrame, int]:
 class _Block:
     """The points of one task, searched like the cells: own leaf first, then those within reach."""
 
-    def __init__(self, points: pa.Table) -> None:
+    def __init__(self, points: pa.Table, leaf_size: int) -> None:
         self.points = points
         self.vectors = _matrix(points["vector"])
         self.groups = points["group"].to_numpy()
         if points.num_rows:
-            self.tree = KdTree.grow(self.vectors, _LEAF_POINTS)
+            self.tree = KdTree.grow(self.vectors, leaf_size)
             self.members = dict(_indices_by_value(self.tree.leaf_of(self.vectors)))
 
     def nearest(self, queries: pa.Table, k: int, reach: float) -> pa.Table:

@@ -1,33 +1,36 @@
-"""Queries that backfill a store through the streaming jobs, and return the table they fill."""
+"""Queries that backfill a new store through the streaming jobs, and return the table they fill."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.models.response import ResponseModel
+from offercast.operators.scratch import scratch_dir
 from offercast.plans import events, spend
-from offercast.queries.folder import output, save_untuned_model, table, tables
+from offercast.queries.folder import save_untuned_model, table, tables
 from offercast.store import Store
 from offercast.streaming import jobs
-from offercast.streaming.files import drain, replay
+from offercast.streaming.files import backfill
 
 
 def stream_ingest_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log, ingested continuously from at-least-once JSON lines."""
     store = _new_store(spark)
-    drain(jobs.ingest_events(replay(table(spark, data_dir, "transcript_lines")), store))
+    backfill(partial(jobs.ingest_events, store=store), table(spark, data_dir, "transcript_lines"))
     return events.decode(store.events.read())
 
 
 def stream_label_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt's label, kept current as views, completions and late events arrive."""
     store = _new_store(spark)
-    drain(jobs.label_receipts(replay(table(spark, data_dir, "transcript")), store))
+    backfill(partial(jobs.label_receipts, store=store), table(spark, data_dir, "transcript"))
     return store.labels.read()
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchases and average spend, kept current from the event stream."""
     store = _new_store(spark)
-    drain(jobs.customer_spend(replay(table(spark, data_dir, "transcript")), store))
+    backfill(partial(jobs.customer_spend, store=store), table(spark, data_dir, "transcript"))
     return spend.averaged(store.spend.read())
 
 
@@ -35,7 +38,7 @@ def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts, views and completions per offer and day of a running campaign."""
     store = _new_store(spark)
     transcript, portfolio = tables(spark, data_dir, "transcript", "portfolio")
-    drain(jobs.daily_funnel(replay(transcript), portfolio, store))
+    backfill(partial(jobs.daily_funnel, portfolio=portfolio, store=store), transcript)
     return store.funnel.read()
 
 
@@ -43,7 +46,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as they arrive, by a model that was saved beforehand."""
     store = _new_store(spark)
     model = ResponseModel.load(spark, save_untuned_model(spark, data_dir, store.root))
-    drain(jobs.score_requests(replay(table(spark, data_dir, "score_requests")), model, store))
+    requests = table(spark, data_dir, "score_requests")
+    backfill(partial(jobs.score_requests, model=model, store=store), requests)
     return store.predictions.read()
 
 
@@ -51,9 +55,9 @@ def stream_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live confusion matrix, from a stream of predictions and a stream of outcomes."""
     store = _new_store(spark)
     sides = tables(spark, data_dir, "past_predictions", "past_outcomes")
-    drain(jobs.prediction_quality(*map(replay, sides), store))
+    backfill(partial(jobs.prediction_quality, store=store), *sides)
     return store.confusion.read()
 
 
 def _new_store(spark: SparkSession) -> Store:
-    return Store(spark, output(spark, None))
+    return Store(spark, scratch_dir(spark, "store"))

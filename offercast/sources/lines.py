@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType, Varia
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame, running_total
 from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, broadcast_if_small
-from offercast.sources.schemas import LONG, TEXT, record
+from offercast.sources.schemas import TEXT, record
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -58,9 +58,9 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     field, so those fields are read as variants and checked. And it ignores whatever follows the
     first object, so the line is parsed inside an array, between two seals that it cannot forge.
     """
-    element = record(_seal=LONG, **{field.name: _unchecked(field.dataType) for field in schema})
-    seal = F.xxhash64("line")
-    seal_json = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    element = record(_seal=TEXT, **{field.name: _unchecked(field.dataType) for field in schema})
+    seal = F.xxhash64("line").cast("string")
+    seal_json = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
     sealed = F.concat(
         F.lit('{"items":['), F.concat_ws(",", seal_json, "line", seal_json), F.lit("]}")
     )

@@ -99,7 +99,8 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     else:
         records = _well_formed(parse_csv_lines(read_lines(spark, path), fields), path)
         rows = number_rows(records.select("line_id", *fields), "row_id", ["line_id"])
-    return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+    values = (F.col(name).try_cast(schema[name].dataType).alias(name) for name in fields)
+    return rows.select(F.col("row_id").cast("long"), *values)
 
 
 def _read_keyed_csv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:

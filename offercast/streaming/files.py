@@ -1,6 +1,7 @@
-"""Streams of Parquet files: a landing folder, or a stored table replayed as a backfill."""
+"""Streams of Parquet files: a landing folder, or stored tables replayed as a backfill."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from offercast.operators.scratch import scratch_dir
 
+ROWS_PER_PARTITION = 250_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -19,18 +24,30 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a table, unchanged, as a stream of about ``batches`` micro-batches.
+def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, batches: int = 3) -> None:
+    """Run a streaming job over all rows of stored tables, each in about ``batches`` batches.
 
-    A file is the smallest unit of a batch, so the table is first copied into small enough files.
+    A stream keeps the shuffle partitions that it starts with, and commits the state of each one
+    in every batch. So it is started with no more of them than its rows and the cores can use.
     """
+    spark = tables[0].sparkSession
+    sizes = [table.count() for table in tables]
+    writer = job(*(_replay(t, size, batches) for t, size in zip(tables, sizes, strict=True)))
+
+    configured = spark.conf.get(_PARTITIONS)
+    useful = max(spark.sparkContext.defaultParallelism, sum(sizes) // ROWS_PER_PARTITION)
+    spark.conf.set(_PARTITIONS, min(int(configured), useful))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+    query.awaitTermination()
+
+
+def _replay(table: DataFrame, size: int, batches: int) -> DataFrame:
+    """A file is the smallest unit of a batch, so the rows are copied into small enough files."""
     spark = table.sparkSession
     folder = scratch_dir(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    table.write.option("maxRecordsPerFile", math.ceil(size / batches)).parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_folder(spark, folder, table.schema, math.ceil(files / batches))
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each returns a writer; choose a trigger and start it, or ``drain`` it.
+"""The streaming jobs. Each returns a writer, for which the caller chooses a trigger.
 
 None of them sets a watermark, because no event is too late to count. Each keeps its progress in
 the store, and writes so that a batch which Spark runs again after a stop changes nothing.

@@ -5,21 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from offercast import build_session
-from offercast.operators.hot_keys import HOT_KEY_ROWS
 from tests import messy
-from tests.support import configured, write_folder
+from tests.support import AS_IF_LARGE, configured, write_folder
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    config = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
-        # Thousands of tiny stages never run long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
-    }
+    config = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -49,6 +41,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the paths of large data: keys are hot, and joins shuffle."""
-    with configured(spark, {HOT_KEY_ROWS: "24", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, AS_IF_LARGE):
         yield

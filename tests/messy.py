@@ -15,6 +15,7 @@ PORTFOLIO = [
     ("a", "bogo", 5, 5, 7.0, ["email", "mobile", "social"]),
     ("b", "discount", 10, 2, 2.5, ["web", "email", "web", None]),
     ("b2", "discount", 12, 2, 0.0, ["web"]),
+    ("b3", "discount", 14, 2, 9.0, ["email"]),
     ("c", "informational", 0, 0, 3.0, ["mobile"]),
     ("d", None, None, 3, math.nan, None),
     ("e", "BOGO", 7, None, -1.0, []),

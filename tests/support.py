@@ -14,9 +14,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from offercast.operators.hot_keys import HOT_KEY_ROWS
 from offercast.queries.folder import TABLES, table_path
 from offercast.queries.statements import statement
 
+# Makes small data take the paths of large data: keys are hot, and joins shuffle.
+AS_IF_LARGE = {HOT_KEY_ROWS: "24", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def write_folder(folder: Path, **rows: Sequence[tuple]) -> str:
     """Write a data folder. Tables that are not given are empty."""

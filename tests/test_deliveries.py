@@ -29,6 +29,7 @@ MALFORMED_PROFILES = [
     "\t",
     '{"id": 7}',
     '{"id": true}',
+    '{"id": {"twice": 1, "twice": 2}}',
     '{"id": "a", "gender": {"is": "F"}}',
     '{"id": "a", "age": 30.0}',
     '{"id": "a", "age": 3e1}',

@@ -1,27 +1,34 @@
 """Every query that SQL can state gives that result, on ordinary, odd, skewed and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from offercast.queries import all_queries, statements
-from tests.support import assert_same_rows, sql_table
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, sql_table
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statements.names()]
+FOLDERS = {"sample_dir": {}, "messy_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_tables(spark, sample_dir, name):
-    expected = sql_table(name, sample_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected)
+@pytest.fixture(scope="module", params=FOLDERS)
+def runs(request, spark):
+    """A folder and the outcome of each selected query on it. Small jobs run faster side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = sorted({item.callspec.params["name"] for item in selected})
 
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED)
-def test_odd_rows_and_hot_keys(spark, messy_dir, name):
-    assert_same_rows(QUERIES[name](spark, messy_dir), sql_table(name, messy_dir))
+    with configured(spark, FOLDERS[request.param]), ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), sql_table(name, empty_dir))
+def test_query_equals_its_sql(runs, empty_dir, name):
+    data_dir, outcomes = runs
+    expected = sql_table(name, data_dir)
+    assert expected.num_rows > 0 or data_dir == empty_dir
+    assert_same_rows(outcomes[name].result(), expected)

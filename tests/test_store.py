@@ -14,8 +14,8 @@ from offercast.plans import events, spend
 from offercast.queries.folder import campaign, table, tables
 from offercast.sources import filesystem
 from offercast.streaming import jobs
-from offercast.streaming.files import drain, replay, watch_folder
-from tests.support import assert_same_rows, rows_of, sql_table
+from offercast.streaming.files import backfill, watch_folder
+from tests.support import assert_same_rows, configured, rows_of, sql_table
 
 
 class Stopped(Exception):
@@ -115,7 +115,7 @@ def run_with_a_stop(request, spark, tmp_path, stop_once):
 
         def resume() -> None:
             streams = (watch_folder(spark, f, rows.schema, 1) for f, rows in zip(folders, inputs))
-            drain(job(*streams))
+            job(*streams).trigger(availableNow=True).start().awaitTermination()
 
         land(0)
         resume()
@@ -178,9 +178,14 @@ def test_streamed_confusion_matrix(spark, messy_dir, store, run_with_a_stop):
     assert_same_rows(matrix, sql_table("stream_prediction_quality", messy_dir))
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark):
+def test_a_backfill_delivers_every_row_once_in_several_batches(spark):
     batches = []
-    stream = replay(spark.range(100, numPartitions=1), batches=4)
-    drain(stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))))
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        backfill(job, spark.range(100, numPartitions=1), batches=4)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     assert len(batches) == 4
     assert sorted(row for batch in batches for row in batch) == rows_of(spark.range(100))
