@@ -1,15 +1,21 @@
 """Fit models and save them. Every run adds a new version to its model folder."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.campaign import Campaign
 from offercast.models import experiments, forest, logistic, response
+from offercast.models.dataset import Examples
 from offercast.models.forest import ForestCandidate
 from offercast.models.scaled import ScaledClassifier
+from offercast.models.tuning import Tuning
 from offercast.plans import features, holdout
 from offercast.settings import Settings
+from offercast.sources.versions import list_versions
+
+log = logging.getLogger(__name__)
 
 
 def fit_response_model(
@@ -25,6 +31,7 @@ def fit_response_model(
     """Train the response model from the raw inputs, save it, and report on it in one row.
 
     The saved version also gets a table ``left_out`` that says why each unused row was not used.
+    If there are too few rows to fit a forest, an earlier model in the folder stays in use.
 
     Args:
         hold_out: Ignore the receipts of the held-out hour, so that they can test the model.
@@ -33,27 +40,22 @@ def fit_response_model(
     if hold_out:
         campaign = holdout.without_wave(campaign)
     training = response.train(campaign, grid)
-    left_out = features.left_out_of_training(
-        training.receipts, campaign.transcript, campaign.settings
-    )
-    training.model.save(model_dir, left_out=left_out)
+    if training.winner is None and list_versions(spark, model_dir):
+        log.warning("Too few rows to fit a forest; keeping the earlier model in %s", model_dir)
+    else:
+        left_out = features.left_out_of_training(training.receipts, campaign)
+        training.model.save(model_dir, left_out=left_out)
     return training.report()
 
 
 def tune_forest(campaign: Campaign, model_dir: str) -> DataFrame:
     """Cross-validate the grid of forests, and save the best one refitted on all train rows."""
-    data = experiments.model_data(campaign)
-    tuning = forest.tune(data.train)
-    ScaledClassifier.fit(tuning.best, data).save(campaign.spark, model_dir)
-    return tuning.report(forest.PARAMETERS)
+    return _tune_and_save(forest.tune, campaign, model_dir).report(forest.PARAMETERS)
 
 
 def tune_logistic(campaign: Campaign, model_dir: str) -> DataFrame:
     """Cross-validate logistic regression, and save the best one refitted on all train rows."""
-    data = experiments.model_data(campaign)
-    tuning = logistic.tune(data.train)
-    ScaledClassifier.fit(tuning.best, data).save(campaign.spark, model_dir)
-    return tuning.report(logistic.PARAMETERS)
+    return _tune_and_save(logistic.tune, campaign, model_dir).report(logistic.PARAMETERS)
 
 
 def compare_models(campaign: Campaign, out_dir: str) -> DataFrame:
@@ -62,3 +64,13 @@ def compare_models(campaign: Campaign, out_dir: str) -> DataFrame:
     for cohort, contenders in ranked.items():
         contenders[0].fitted.save(campaign.spark, f"{out_dir}/{cohort}")
     return experiments.comparison_report(campaign.spark, ranked)
+
+
+def _tune_and_save(
+    tune: Callable[[Examples], Tuning], campaign: Campaign, model_dir: str
+) -> Tuning:
+    data = experiments.model_data(campaign)
+    tuning = tune(data.train)
+    if tuning.best:
+        ScaledClassifier.fit(tuning.best, data).save(campaign.spark, model_dir)
+    return tuning

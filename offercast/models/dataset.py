@@ -130,3 +130,9 @@ def feature_vector(features: Sequence[str]) -> Column:
     """The features as an MLlib vector. A null becomes 0, as MLlib cannot take one."""
     values = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features)
     return array_to_vector(F.array(*values))
+
+
+def class_label(name: str, classes: int) -> Column:
+    """A label that declares its number of classes, which MLlib would otherwise scan for."""
+    declaration = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    return F.col(name).cast("double").alias(name, metadata=declaration)

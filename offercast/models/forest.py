@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.functions.columns import all_present
-from offercast.models.dataset import LABEL, Examples, feature_vector
+from offercast.models.dataset import LABEL, Examples, class_label, feature_vector
 from offercast.models.tuning import Tuning
 from offercast.operators.concurrency import map_concurrently
 from offercast.operators.scratch import scratch_dir
@@ -50,11 +50,8 @@ class ForestCandidate:
             checkpointInterval=-1,
             seed=examples.settings.seed,
         )
-        # Declaring the two classes saves MLlib a pass to count them.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        label = F.col(LABEL).cast("double").alias(LABEL, metadata=classes)
-        vectors = rows.select(label, feature_vector(examples.features).alias("features"))
-        return Forest(learner.fit(vectors), examples.features)
+        vector = feature_vector(examples.features).alias("features")
+        return Forest(learner.fit(rows.select(class_label(LABEL, 2), vector)), examples.features)
 
 
 GRID = tuple(ForestCandidate(*p) for p in product((20, 40), (6, 8, 10), ("gini", "entropy")))
@@ -149,7 +146,8 @@ def _node_table(spark: SparkSession, forest: Forest) -> dict[str, np.ndarray]:
         .selectExpr(
             "treeID",
             "id",
-            "impurityStats[1] / (impurityStats[0] + impurityStats[1]) AS share",
+            # On very few rows a tree's bootstrap sample can be empty; such a tree abstains.
+            "nvl(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D) AS share",
             "greatest(split.featureIndex, 0) AS feature",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
             "if(leftChild < 0, id, leftChild) AS left",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offercast.campaign import Campaign
 from offercast.functions.columns import all_present, unit_hash
-from offercast.models.dataset import ModelData, feature_vector, lay_out
+from offercast.models.dataset import ModelData, class_label, feature_vector, lay_out
 from offercast.models.logistic import LogisticCandidate
 from offercast.models.response import ResponseModel
 from offercast.models.scaled import ScaledClassifier
@@ -121,11 +121,15 @@ class _Estimator:
     detail: str
     model: Model
     typical: float
+    lowest: float
+    highest: float
 
     def estimate(self, customers: DataFrame) -> DataFrame:
+        """Add ``estimate``, which stays within the values that were learned from."""
         customers = customers.drop("estimate")
         scored = self.model.transform(customers.withColumn("features", feature_vector(BEHAVIOUR)))
-        return scored.select(*customers.columns, F.col("prediction").alias("estimate"))
+        bounded = F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))
+        return scored.select(*customers.columns, bounded.alias("estimate"))
 
 
 def _fit_estimators(customers: DataFrame, settings: Settings) -> list[_Estimator]:
@@ -134,9 +138,8 @@ def _fit_estimators(customers: DataFrame, settings: Settings) -> list[_Estimator
     def fit(detail: str) -> _Estimator | None:
         known = customers.where(all_present([detail])).select("person", detail, *BEHAVIOUR)
         is_class = detail == "gender"
-        size, typical = known.agg(
-            F.count("*"), F.mode(detail, deterministic=True) if is_class else F.avg(detail)
-        ).first()
+        typical = F.mode(detail, deterministic=True) if is_class else F.avg(detail)
+        size, *summary = known.agg(F.count("*"), typical, F.min(detail), F.max(detail)).first()
         if not size:
             return None
         learner = (RandomForestClassifier if is_class else RandomForestRegressor)(
@@ -150,8 +153,9 @@ def _fit_estimators(customers: DataFrame, settings: Settings) -> list[_Estimator
             seed=settings.seed,
         )
         rows = lay_out(known, "person", size, len(DETAILS))
-        model = learner.fit(rows.withColumn("features", feature_vector(BEHAVIOUR)))
-        return _Estimator(detail, model, typical)
+        label = class_label(detail, len(GENDERS)) if is_class else detail
+        model = learner.fit(rows.select(label, feature_vector(BEHAVIOUR).alias("features")))
+        return _Estimator(detail, model, *summary)
 
     return [found for found in map_concurrently(customers.sparkSession, fit, DETAILS) if found]
 

@@ -8,13 +8,19 @@ estimated from a sample, so they decide only how evenly work is spread, never wh
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
+
+from offercast.operators.small_tables import constant_table
+
+log = logging.getLogger(__name__)
 
 # Overrides the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.offercast.hotKeyRows"
@@ -45,7 +51,7 @@ class HotKeys:
     def find(cls, frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> HotKeys:
         """Count the rows and scan the key and order columns once. Nothing is shuffled."""
         key, order = tuple(key), tuple(order)
-        cut_type = StructType([StructField(_KEY_HASH, LongType())])
+        cut_type = StructType().add(_KEY_HASH, LongType())
         for name in order:
             cut_type.add(name, frame.schema[name].dataType)
         rows = frame.count()
@@ -55,18 +61,10 @@ class HotKeys:
 
         hot_samples = min(SAMPLES_PER_HOT_KEY, hot_rows)
         sample = frame.sample(fraction=hot_samples / hot_rows, seed=0)
-        positions = defaultdict(list)
-        for position in sample.select(F.xxhash64(*key), *order).collect():
-            positions[position[0]].append(tuple(position))
-
-        step = max(1, hot_samples // SLICES_PER_HOT_KEY)
-        cuts = [
-            cut
-            for key_hash in sorted(positions)
-            if len(positions[key_hash]) > hot_samples
-            for cut in sorted(positions[key_hash], key=_nulls_first)[step::step]
-        ]
-        return cls(key, order, cut_type, tuple(cuts))
+        positions = sample.select(F.xxhash64(*key).alias(_KEY_HASH), *order).toArrow()
+        cuts = _choose_cuts(positions, hot_samples)
+        log.info("%d cuts through values of %s with over %d rows", len(cuts), key, hot_rows)
+        return cls(key, order, cut_type, cuts)
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
@@ -81,8 +79,9 @@ class HotKeys:
 
         That is a binary search, written as one projection per step so that Spark compiles it.
         """
-        records = [dict(zip(self.cut_type.names, cut, strict=True)) for cut in self.cuts]
-        cuts = _constant(records, ArrayType(self.cut_type))
+        # As a subquery the cuts reach each task in binary form; a literal would be slow to unpack.
+        holder = StructType().add("cuts", ArrayType(self.cut_type))
+        cuts = constant_table(frame.sparkSession, [(self.cuts,)], holder).scalar()
         position = F.struct(F.xxhash64(*self.key), *self.order).cast(self.cut_type)
         rows = frame.where(self.is_hot()).withColumns({name: F.lit(0), "_position": position})
         for power in reversed(range(len(self.cuts).bit_length())):
@@ -93,16 +92,13 @@ class HotKeys:
 
     def slices_of_key(self) -> Column:
         """All slices in which rows with this row's key can fall."""
-        slices = {}
+        spans = {}
         for index, cut in enumerate(self.cuts):
-            slices.setdefault(cut[0], [index]).append(index + 1)
-        of_key = _constant(slices, "map<string, array<int>>")[F.xxhash64(*self.key).cast("string")]
-        return F.when(self.is_hot(), of_key).otherwise(F.lit([WHOLE_KEY]))
-
-
-def _constant(value: list | dict, kind: DataType | str) -> Column:
-    """A nested literal, handed over as one text instead of element by element."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+            spans.setdefault(cut[0], {"first": index})["last"] = index + 1
+        by_hash = F.from_json(F.lit(json.dumps(spans)), "map<string, struct<first int, last int>>")
+        span = by_hash[F.xxhash64(*self.key).cast("string")]
+        slices = F.sequence(span["first"], span["last"])
+        return F.when(self.is_hot(), slices).otherwise(F.lit([WHOLE_KEY]))
 
 
 def _hot_key_rows(spark: SparkSession, rows: int) -> int:
@@ -111,5 +107,12 @@ def _hot_key_rows(spark: SparkSession, rows: int) -> int:
     return max(int(wanted), rows // MAX_HOT_KEYS, 1)
 
 
-def _nulls_first(position: tuple) -> list[tuple]:
-    return [(value is not None, value) for value in position]
+def _choose_cuts(sample: pa.Table, hot_samples: int) -> tuple[tuple, ...]:
+    """Evenly spaced positions, in Spark's sort order, of each key that was sampled too often."""
+    ascending = [(name, "ascending") for name in sample.column_names]
+    ordered = sample.sort_by(ascending, null_placement="at_start")
+    _, starts, sizes = np.unique(ordered[_KEY_HASH], return_index=True, return_counts=True)
+    place = np.arange(ordered.num_rows) - np.repeat(starts, sizes)
+    step = max(1, hot_samples // SLICES_PER_HOT_KEY)
+    chosen = np.repeat(sizes > hot_samples, sizes) & (place > 0) & (place % step == 0)
+    return tuple(tuple(cut.values()) for cut in ordered.filter(chosen).to_pylist())

@@ -87,6 +87,7 @@ class SlicedFrame:
 
         depth = max(offset for _, offset in columns.values())
         sources = sorted({source for source, _ in columns.values()})
+        # How many rows are left in the slice, which tells a null value from a missing row.
         left = sum(F.lead(F.lit(1), offset, 0).over(window) for offset in range(1, depth + 1))
         mended = {
             name: F.when(F.col("_left") >= offset, F.col(name)).otherwise(

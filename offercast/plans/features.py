@@ -143,17 +143,15 @@ def rows_of_cohort(cohorts: DataFrame, cohort: str) -> DataFrame:
     return rows.select(*LABELLED_RECEIPT, *COHORT_FEATURES[cohort])
 
 
-def left_out_of_training(
-    receipts: DataFrame, transcript: DataFrame, settings: Settings
-) -> DataFrame:
+def left_out_of_training(receipts: DataFrame, campaign: Campaign) -> DataFrame:
     """The ``seq`` of every offer event or receipt that a fit cannot use, with the ``reason``."""
     missing = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in FEATURES))
     reason = (
         F.when(~F.col("listed"), "unknown customer, or no actionable offer")
-        .when(prepare.gave_no_demographics(settings), "no demographics")
+        .when(prepare.gave_no_demographics(campaign.settings), "no demographics")
         .when(~all_present(FEATURES), F.concat(F.lit("missing feature: "), missing))
     )
-    unplaced = events.incomplete_offer_events(transcript).select(
+    unplaced = events.incomplete_offer_events(campaign.transcript).select(
         "seq", F.concat(F.lit("missing key: "), "lacks").alias("reason")
     )
     return receipts.select("seq", reason.alias("reason")).dropna().union(unplaced)

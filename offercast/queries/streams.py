@@ -31,7 +31,7 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchases and average spend, kept current from the event stream."""
     store = _new_store(spark)
     backfill(partial(jobs.customer_spend, store=store), table(spark, data_dir, "transcript"))
-    return spend.averaged(store.spend.read())
+    return spend.averaged(store.streamed_spend.read())
 
 
 def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ job that stops halfway leaves a folder without marker, which readers ignore. Not
 changed or removed. One job at a time may write below a given root.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from offercast.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 
 
@@ -55,3 +58,4 @@ def new_version(
     path = f"{root}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
     yield path
     filesystem.write_text(spark, f"{path}/{_MARKER}", "")
+    log.info("Completed %s", path)

@@ -9,6 +9,8 @@ from offercast.sources import schemas
 from offercast.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 from offercast.sources.tables import KeyedTable, LogTable
 
+_SPEND_TOTALS = record(person=TEXT, trans_cnt=LONG, amount_cnt=LONG, amount_sum=DOUBLE)
+
 
 @dataclass(frozen=True)
 class Store:
@@ -37,9 +39,13 @@ class Store:
 
     @property
     def spend(self) -> KeyedTable:
-        """Each customer's spend totals."""
-        schema = record(person=TEXT, trans_cnt=LONG, amount_cnt=LONG, amount_sum=DOUBLE)
-        return self._keyed("spend", schema, "person")
+        """Each customer's spend totals over ``events``."""
+        return self._keyed("spend", _SPEND_TOTALS, "person")
+
+    @property
+    def streamed_spend(self) -> KeyedTable:
+        """Each customer's spend totals over a stream, which need not pass through ``events``."""
+        return self._keyed("streamed_spend", _SPEND_TOTALS, "person")
 
     @property
     def labels(self) -> KeyedTable:

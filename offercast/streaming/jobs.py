@@ -42,12 +42,12 @@ def label_receipts(transcript: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def customer_spend(transcript: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``store.spend`` current. The state is three numbers per customer.
+    """Keep ``store.streamed_spend`` current. The state is three numbers per customer."""
 
-    Use either this or ``refresh_spend`` on a given store.
-    """
-    totals = spend.spend_totals(transcript)
-    return _writer(totals, store, "spend", lambda batch, _: store.spend.upsert(batch), "update")
+    def update(batch: DataFrame, _: int) -> None:
+        store.streamed_spend.upsert(batch)
+
+    return _writer(spend.spend_totals(transcript), store, "spend", update, "update")
 
 
 def daily_funnel(transcript: DataFrame, portfolio: DataFrame, store: Store) -> DataStreamWriter:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from offercast.models import experiments, forest, knn, logistic
-from offercast.models.dataset import ModelData
+from offercast.models.dataset import Examples, ModelData
 from offercast.models.scaled import ScaledClassifier
 from offercast.models.tuning import measure
 from offercast.plans import features
@@ -159,6 +159,23 @@ def test_nested_forests_score_like_the_trees_they_consist_of(data, validation):
     assert right[shallow] / len(validation) == pytest.approx(grown_shallow, abs=0.01)
 
 
+def test_trees_with_an_empty_bootstrap_sample_abstain(spark):
+    rows = spark.range(2).selectExpr("id AS seq", "int(id) AS responded", "double(id) AS x")
+    candidate = forest.ForestCandidate(trees=41, max_depth=2)
+    fitted = candidate.fit(Examples.of(rows, ["x"], SETTINGS))
+    scores = measure(fitted, rows)
+    assert forest.score_nested(fitted, [candidate], rows) == [(candidate, scores.tp + scores.tn, 2)]
+
+
+@pytest.mark.parametrize("family", experiments.FAMILIES)
+@pytest.mark.parametrize(("responses", "tuned"), [(4, False), (5, True)])
+def test_tuning_needs_one_row_of_each_label_per_fold(spark, family, responses, tuned):
+    rows = spark.range(10).selectExpr("id AS seq", f"int(id < {responses}) AS responded", "0D AS x")
+    tuning = experiments.FAMILIES[family](Examples.of(rows, ["x"], SETTINGS))
+    assert (tuning.best is not None) == tuned
+    assert all(accuracy == 0.5 for accuracy in tuning.accuracies.values())
+
+
 def test_a_forest_does_not_depend_on_how_its_rows_were_stored(data):
     scattered = replace(data.train, rows=data.train.rows.repartition(7))
     small = forest.ForestCandidate(trees=4, max_depth=4)

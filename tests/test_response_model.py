@@ -153,6 +153,20 @@ def test_imputation_beats_the_constant_guess_on_held_back_customers(spark, sampl
     assert relative["age"] < 1.03 and relative["gender"] < 1.03
 
 
+def test_imputation_copes_with_one_gender_and_no_known_income(spark, tmp_path):
+    profiles = [("given", 30, 20200101, "F", None), ("withheld", 118, None, None, None)]
+    imputed = modelling.impute_demographics(spark, write_folder(tmp_path, member_profiles=profiles))
+    assert rows_of(imputed.select("person", "age", "gender", "income")) == [
+        ("withheld", 30, "F", None)
+    ]
+
+
+def test_a_fit_without_enough_rows_keeps_the_earlier_model(spark, model, empty_dir, tmp_path):
+    model.save(str(tmp_path))
+    training.fit_response_model(spark, *campaign_paths(empty_dir), str(tmp_path))
+    assert ResponseModel.load(spark, str(tmp_path)).forest.classifier is not None
+
+
 def test_without_a_history_only_the_fallback_predicts(spark, tmp_path):
     data_dir = write_folder(tmp_path, **{**messy.tables(), "transcript": []})
     scored = predictions.score_pairs(spark, data_dir).select("route", "responded")

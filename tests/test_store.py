@@ -151,7 +151,8 @@ def test_streamed_labels(spark, messy_dir, store, run_with_a_stop):
 
 def test_streamed_spend(spark, messy_dir, store, run_with_a_stop):
     log = table(spark, messy_dir, "transcript")
-    totals = run_with_a_stop(lambda s: jobs.customer_spend(s, store), store.spend, "seq", log)
+    target = store.streamed_spend
+    totals = run_with_a_stop(lambda s: jobs.customer_spend(s, store), target, "seq", log)
     assert_same_rows(spend.averaged(totals), sql_table("customer_spend", messy_dir))
 
 
