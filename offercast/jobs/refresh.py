@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from offercast.operators.concurrency import run_concurrently
 from offercast.operators.scratch import materialize
 from offercast.plans import deliveries, labels, spend
-from offercast.sources import schemas
 from offercast.store import Store
 
 # The version of each table that reflects the seed, before any delivery.
@@ -76,16 +75,7 @@ def merge_profiles(store: Store, lines: DataFrame) -> None:
     That holds across deliveries too, so one that is sent again cannot undo a later change.
     """
     parsed = materialize(deliveries.parse_profiles(lines))
-    record = F.struct(*schemas.PROFILES.names, "line_id")
-    stored = store.profiles.read().select("id", F.col("line_id").alias("stored_line_id"))
-    newer = (
-        deliveries.accepted(parsed)
-        .groupBy("id")
-        .agg(F.max_by(record, "line_id").alias("latest"))
-        .select("latest.*")
-        .join(stored, "id", "left")
-        .where("stored_line_id IS NULL OR line_id > stored_line_id")
-    )
+    newer = deliveries.newer_profiles(deliveries.accepted(parsed), store.profiles.read())
     run_concurrently(
         store.spark,
         lambda: store.profiles.upsert(newer),

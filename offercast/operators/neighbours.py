@@ -83,7 +83,11 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Cells:
-    """Points assigned to cells and blocks. ``MAX_CELLS`` bounds the tree and all broadcasts."""
+    """Points assigned to cells and blocks.
+
+    ``MAX_CELLS`` bounds the sample and the tree. What is collected and broadcast has one row per
+    cell or block, so it is never longer than the list of tasks.
+    """
 
     tree: KdTree
     points: DataFrame

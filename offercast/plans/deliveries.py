@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offercast.operators.small_tables import prefilter
 from offercast.sources import schemas
 from offercast.sources.lines import parse_csv_lines, parse_json_lines
 
@@ -46,6 +47,20 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK)
 
 
+def newer_profiles(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id's record with the highest ``line_id``, unless a line as recent is stored already."""
+    delivered_only = prefilter(records.select("id"))
+    known = delivered_only(stored).select("id", F.col("line_id").alias("stored_line_id"))
+    return (
+        records.groupBy("id")
+        .agg(F.max_by(F.struct(*schemas.PROFILES.names, "line_id"), "line_id").alias("latest"))
+        .select("latest.*")
+        .join(known, "id", "left")
+        .where("stored_line_id IS NULL OR line_id > stored_line_id")
+        .drop("stored_line_id")
+    )
+
+
 def _with_status(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     status = F.when(F.col("malformed"), MALFORMED)
     if "id" in fields:

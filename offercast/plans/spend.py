@@ -7,6 +7,7 @@ into an average only when it is read.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offercast.operators.small_tables import prefilter
 from offercast.plans import events
 
 
@@ -26,7 +27,8 @@ def spend_totals(transcript: DataFrame) -> DataFrame:
 def add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The totals of the customers in ``new``, with what is stored for them added."""
     totals = ["trans_cnt", "amount_cnt", "amount_sum"]
-    earlier = stored.select("person", F.struct(*totals).alias("earlier"))
+    buyers_only = prefilter(new.select("person"))
+    earlier = buyers_only(stored).select("person", F.struct(*totals).alias("earlier"))
     added = [(F.col(name) + F.coalesce(f"earlier.{name}", F.lit(0))).alias(name) for name in totals]
     return new.join(earlier, "person", "left").select("person", *added)
 
