@@ -68,11 +68,15 @@ class Examples:
         fold = ((F.col("turn") - 1) % self.settings.folds).cast("int")
         return dealt.select(*self.rows.columns, fold.alias("fold"))
 
-    def for_fitting(self, concurrent_fits: int = 1) -> DataFrame:
-        return lay_out(self.rows, "seq", self.size, concurrent_fits)
+    def for_fitting(
+        self, concurrent_fits: int = 1, min_rows: int = MIN_PARTITION_ROWS
+    ) -> DataFrame:
+        return lay_out(self.rows, "seq", self.size, concurrent_fits, min_rows)
 
-    def for_cross_validation(self, concurrent_fits: int = 1) -> DataFrame:
-        return lay_out(self.with_folds(), "seq", self.size, concurrent_fits)
+    def for_cross_validation(
+        self, concurrent_fits: int = 1, min_rows: int = MIN_PARTITION_ROWS
+    ) -> DataFrame:
+        return lay_out(self.with_folds(), "seq", self.size, concurrent_fits, min_rows)
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,9 @@ class ModelData:
         return self.validation.count()
 
 
-def lay_out(rows: DataFrame, key: str, size: int, concurrent_fits: int = 1) -> DataFrame:
+def lay_out(
+    rows: DataFrame, key: str, size: int, concurrent_fits: int, min_rows: int = MIN_PARTITION_ROWS
+) -> DataFrame:
     """Store rows in a layout that follows from their keys and suits MLlib.
 
     MLlib draws its bootstrap samples by position, so a fixed layout makes a fit repeatable and
@@ -117,7 +123,7 @@ def lay_out(rows: DataFrame, key: str, size: int, concurrent_fits: int = 1) -> D
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     share_of_cores = min(cores, 2 * cores / concurrent_fits)
-    partitions = min(size / MIN_PARTITION_ROWS, max(share_of_cores, size / MAX_PARTITION_ROWS))
+    partitions = min(size / min_rows, max(share_of_cores, size / MAX_PARTITION_ROWS))
     spread = rows.repartition(max(1, math.ceil(partitions)), key)
     return checkpoint(spread.sortWithinPartitions(key))
 

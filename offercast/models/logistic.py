@@ -18,6 +18,9 @@ from offercast.sources import filesystem
 
 PARAMETERS = "c int"
 
+# A fit makes about a hundred cheap passes, so small partitions would cost more than they save.
+_MIN_PARTITION_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class LogisticCandidate:
@@ -26,7 +29,8 @@ class LogisticCandidate:
     c: int = 2
 
     def fit(self, examples: Examples) -> Logistic:
-        return self.fit_rows(examples.for_fitting(), examples.size, examples.features)
+        rows = examples.for_fitting(min_rows=_MIN_PARTITION_ROWS)
+        return self.fit_rows(rows, examples.size, examples.features)
 
     def fit_rows(self, rows: DataFrame, size: int, features: Sequence[str]) -> Logistic:
         # MLlib averages the loss instead of summing it, so its penalty depends on the row count.
@@ -73,7 +77,7 @@ def tune(examples: Examples, grid: Sequence[LogisticCandidate] = GRID) -> Tuning
     if not examples.fills_folds:
         return Tuning(examples, {})
     fits = list(product(grid, range(examples.settings.folds)))
-    rows = examples.for_cross_validation(len(fits))
+    rows = examples.for_cross_validation(len(fits), _MIN_PARTITION_ROWS)
     fold_sizes = dict(rows.groupBy("fold").count().collect())
 
     def validate(fit: tuple[LogisticCandidate, int]) -> tuple[LogisticCandidate, int, int]:
