@@ -29,6 +29,13 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
     return None
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, and return a URI that names it on every machine."""
+    store, location = _resolve(spark, path)
+    store.mkdirs(location)
+    return store.resolvePath(location).toUri().toASCIIString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It must not exist yet."""
     store, location = _resolve(spark, path)
