@@ -27,9 +27,14 @@ def constant_table(
     return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def is_small(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a table is within ``max_bytes``, by default the limit for a broadcast."""
+    return _size(table) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Mark a table for broadcast if it is small. A larger one joins by shuffle."""
-    return F.broadcast(table) if _size(table) <= max_bytes else table
+    return F.broadcast(table) if is_small(table, max_bytes) else table
 
 
 def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
