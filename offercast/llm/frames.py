@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offercast.operators.scratch import materialize
-from offercast.operators.small_tables import broadcast_if_small
+from offercast.operators.small_tables import broadcast_if_small, is_small
+
+# A key with more rows is salted. A key that is not among the heaviest has too small a share to hurt.
+ROWS_PER_SALT = 500_000
+HEAVIEST_KEYS = 50_000
 
 
 def unused_name() -> str:
@@ -32,23 +36,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), equal).drop(*renamed.values())
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, max_documents: int
-) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of up to ``max_documents`` ids, chosen by their hash.
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join narrow rows to a table with one row per ``key``, however many of them share a key.
 
-    Labels other than 0 and 1, null ids, and ids that carry both labels are left out.
+    The table is broadcast if its measured size allows. Otherwise the rows of the heaviest keys are
+    salted, and the table's row is repeated for each salt. Both inputs are read more than once.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
-        .select("doc_id", "label")
-    )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    salts, salt = unused_name(), unused_name()
+    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts))
+    heaviest = counted.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(HEAVIEST_KEYS)
+    heaviest = F.broadcast(materialize(heaviest))
+
+    def salted(frame: DataFrame, value: Column) -> DataFrame:
+        return frame.join(heaviest, key, "left").withColumn(salt, value).drop(salts)
+
+    count = F.coalesce(salts, F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(repeated, [key, salt], how).drop(salt)
 
 
 def running_totals(

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.decision_list import Rule, first_match, learn_rules
-from offercast.llm.frames import labelled_sample, unused_name
+from offercast.llm.fitting import labelled_sample
+from offercast.llm.frames import unused_name
 from offercast.llm.text_statistics import COUNTS, text_statistics
 
 MIN_WORDS = 10
