@@ -108,22 +108,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
-def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode ``text`` and decode the ids again, in one visit to the Python worker.
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, packed: bool = False
+) -> DataFrame:
+    """Add ``n_tokens``, ``token_ids`` and ``decoded``, in one visit to the Python worker.
 
-    Adds ``n_tokens``, ``decoded`` and ``packed_ids``: the ids as little-endian unsigned 32-bit
-    integers, which a training job can map into memory as they are.
+    ``packed`` ids are the bytes of little-endian unsigned 32-bit integers instead of an array,
+    which a training job can map into memory as they are.
     """
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 
     def both_ways(texts: pa.Array) -> pa.Array:
         ids, counts = encoder.encode(texts)
-        packed = pack_bytes(ids.astype(PACKED_ID), offsets_of(counts) * PACKED_ID.itemsize)
-        columns = [pa.array(counts), packed, decoder.decode(ids, counts)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "packed_ids", "decoded"])
-
-    result_type = "struct<n_tokens long, packed_ids binary, decoded binary>"
-    return with_fields(documents, text_function(both_ways, result_type)("text"))
+        if packed:
+            token_ids = pack_bytes(ids.astype(PACKED_ID), offsets_of(counts) * PACKED_ID.itemsize)
+        else:
+            token_ids = list_array(ids, counts)
+        columns = [pa.array(counts), token_ids, decoder.decode(ids, counts)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "token_ids", "decoded"])
+
+    fields = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    return with_fields(documents, text_function(both_ways, f"struct<{fields}>")("text"))
 
 
 class Encoder:

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.llm import bpe, mixing, sharding, token_counts, warc
+from offercast.llm.extraction import MainTextExtractor
+from offercast.llm.near_duplicates import duplicate_groups
+from offercast.llm.nearest import nearest_neighbours
 from offercast.llm.quality import QualityRules
+from offercast.llm.toxicity import ToxicityModel
 from offercast.operators.scratch import scratch_dir
 
 RECIPE = mixing.Recipe(mixing.repeating_weights([5, 2, 1]), volume=1.5, max_epochs=2)
 SHARD_BYTES = 16 * 2**20
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,10 +24,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     documents = table(spark, data_dir, "documents")
-    return bpe.encode_and_decode(documents, bpe.Vocabulary.load()).select(
+    return bpe.encode_and_decode(documents, bpe.Vocabulary.load(), packed=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -44,6 +50,15 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter are ``held_out``, to judge the model by."""
+    documents = table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = ToxicityModel.fit(documents, table(spark, data_dir, "labels").where(~held_out))
+    scored = model.assess(documents.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def plan_word_mix(documents: DataFrame) -> DataFrame:
     """The plan for ``RECIPE``, with budgets in words and prose preferred."""
     return mixing.plan_mix(documents, RECIPE, mixing.word_count("text"), mixing.prose_share("text"))
@@ -54,6 +69,19 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_word_mix(table(spark, data_dir, "documents")).drop("fingerprint")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    embeddings = table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(embeddings, queries, NEIGHBOURS)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what stands around it."""
+    pages = table(spark, data_dir, "pages")
+    return MainTextExtractor.fit(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, whether it is kept, and the rule that rejected it if not."""
     documents = table(spark, data_dir, "documents")
@@ -71,6 +99,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return duplicate_groups(table(spark, data_dir, "documents"))
+
+
 def shard_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the documents as shards, and list the shard and size of each as it is read back."""
     documents = table(spark, data_dir, "documents")
