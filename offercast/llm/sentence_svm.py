@@ -7,19 +7,26 @@ So a sentence's margin is a sum of one value per word, and a word has to be valu
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 
 from offercast.llm.sentences import Sentences
-from offercast.llm.string_kernel import Landmarks
+from offercast.llm.string_kernel import Landmarks, word_vectors
 
 COST = 3.0
 RELABELLING_ROUNDS = 3
 # Sentences per class to start with. Each round adds the clean ones that looked most toxic, since
 # those far from the margin have no say in an SVM.
 WORKING_SET = 6_000
+DISGUISED_INSULTS = 1_000
 NEWTON_STEPS = 20
 
+# While landmarks are chosen, subsequences are counted in so many slots. One that occurs in so many
+# texts counts half as much as a very common one with the same share of toxic texts.
+SUBSEQUENCE_SLOTS = 2**21
+HALF_TRUSTED_TEXTS = 5
+
 
 @dataclass(frozen=True)
 class SentenceSvm:
@@ -33,25 +40,32 @@ class SentenceSvm:
 
         Most sentences of a toxic text are harmless. So after each fit only those stay labelled
         toxic that are their text's worst or lie on the toxic side, as in multiple-instance SVMs.
-        A text of one sentence simply keeps its label.
+        A text of one sentence simply keeps its label. The insults found so far are added with a
+        letter inserted, so that the margin leaves room for such spellings.
         """
         chosen = _choose_landmarks(sentences, is_toxic_text, landmarks)
         kernel, whitening = chosen.kernel(sentences.vocabulary), _whitening(chosen)
+        random, disguised = np.random.default_rng(0), []
         in_toxic_text = is_toxic = is_toxic_text[sentences.owners]
-        margins = lots = np.random.default_rng(0).random(len(sentences))
+        margins = lots = random.random(len(sentences))
         clean = _highest(lots, ~in_toxic_text, WORKING_SET)
         for _ in range(RELABELLING_ROUNDS):
             clean = np.union1d(clean, _highest(margins, ~in_toxic_text, WORKING_SET // 2))
             working = sentences.take(np.append(clean, _highest(lots, is_toxic, WORKING_SET)))
             shape = (len(working), len(chosen))
             summed = kernel.sum_rows(working.codes, working.sentence_of_words(), shape)
-            normal, bias = fit_linear_svm(summed @ whitening, is_toxic_text[working.owners])
-            weights = whitening @ normal
-            margins = sentences.total(kernel.times(weights)) + bias
+            normal, bias = fit_linear_svm(
+                np.vstack([summed, chosen.kernel_matrix(disguised)]) @ whitening,
+                np.append(is_toxic_text[working.owners], np.ones(len(disguised), bool)),
+            )
+            word_values = kernel.times(whitening @ normal)
+            margins = sentences.total(word_values) + bias
             worst = np.full(len(is_toxic_text), -np.inf)
             np.maximum.at(worst, sentences.owners, margins)
             is_toxic = in_toxic_text & (margins >= np.minimum(worst[sentences.owners], 0))
-        return cls(chosen, weights, bias)
+            insults = random.permutation(working.codes[word_values[working.codes] > 1])
+            disguised = [_disguise(working.vocabulary[n], random) for n in insults[:DISGUISED_INSULTS]]
+        return cls(chosen, whitening @ normal, bias)
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """Above 0 for a sentence that is taken to be toxic."""
@@ -86,26 +100,49 @@ def _choose_landmarks(sentences: Sentences, is_toxic_text: np.ndarray, count: in
     texts, words = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
     in_all = np.bincount(words, minlength=size)
     in_toxic = np.bincount(words[is_toxic_text[texts]], minlength=size)
-    excess = (in_toxic - in_all * in_toxic.sum() / max(len(words), 1)) / np.sqrt(in_all + 1)
-    typical = _highest(excess, excess > 0, count * 2 // 3)
+    surplus = in_toxic - in_all * in_toxic.sum() / max(len(words), 1)
+    typicality = surplus / np.sqrt(in_all + 1)
+    typicality += _typicality_of_parts(sentences.vocabulary, surplus, in_all)
+    typical = _highest(typicality, surplus > 0, count * 2 // 3)
 
     suspects = Landmarks([sentences.vocabulary[code] for code in typical])
-    likeness = suspects.kernel(sentences.vocabulary).times(excess[typical])
+    likeness = suspects.kernel(sentences.vocabulary).times(typicality[typical])
     likeness[typical] = 0
     confusion = likeness * np.sqrt(in_all - in_toxic)
     alike = _highest(confusion, confusion > 0, count - len(typical))
     return Landmarks(suspects.words + [sentences.vocabulary[code] for code in alike])
 
 
+def _typicality_of_parts(words: list[str], surplus: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How typical of toxic texts a word's subsequences are. Rare forms of one stem add up here."""
+    parts = [
+        ((start + part.rows).astype(np.int32), (part.columns % SUBSEQUENCE_SLOTS).astype(np.int32))
+        for start, part in word_vectors(words)
+    ]
+    slot_surplus, slot_texts = np.zeros((2, SUBSEQUENCE_SLOTS))
+    for rows, slots in parts:
+        np.add.at(slot_surplus, slots, surplus[rows])
+        np.add.at(slot_texts, slots, texts[rows].astype(float))
+    of_slot = np.maximum(slot_surplus, 0) / (1 + slot_texts / HALF_TRUSTED_TEXTS)
+    squares, sizes = np.zeros(len(words)), np.ones(len(words))
+    for rows, slots in parts:
+        np.add.at(squares, rows, of_slot[slots] ** 2)
+        np.add.at(sizes, rows, 1.0)
+    return np.sqrt(squares / sizes)
+
+
 def _whitening(landmarks: Landmarks) -> np.ndarray:
     """The inverse square root of the landmarks' own kernel matrix, where it has one."""
-    each = np.arange(len(landmarks))
-    gram = landmarks.kernel(landmarks.words).sum_rows(each, each, (len(each), len(each)))
-    eigenvalues, eigenvectors = np.linalg.eigh(gram)
+    eigenvalues, eigenvectors = np.linalg.eigh(landmarks.kernel_matrix(landmarks.words))
     usable = eigenvalues > 0.01
     return eigenvectors[:, usable] / np.sqrt(eigenvalues[usable])
 
 
+def _disguise(word: str, random: np.random.Generator) -> str:
+    place, letter = random.integers([len(word) + 1, len(ascii_lowercase)])
+    return word[:place] + ascii_lowercase[letter] + word[place:]
+
+
 def _highest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     places = np.flatnonzero(among)
     return places[np.argsort(-values[places], kind="stable")[:count]]

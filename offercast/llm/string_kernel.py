@@ -8,7 +8,7 @@ vectors to the power ``DEGREE``. Case and everything but letters are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -55,7 +55,7 @@ class Landmarks:
 
     def __init__(self, words: Sequence[str]) -> None:
         self.words = list(words)
-        vectors = [(start, subsequences(self.words[start:stop])) for start, stop in _parts(words)]
+        vectors = list(word_vectors(words))
         keys = _joined([vector.columns for _, vector in vectors], np.uint64)
         order = np.argsort(keys)
         self._keys, self._counts = np.unique(keys, return_counts=True)
@@ -72,14 +72,18 @@ class Landmarks:
     def kernel(self, words: Sequence[str]) -> SparseRows:
         """The kernel between each word (row) and each landmark (column)."""
         cells, values = [], []
-        for start, stop in _parts(words):
-            cosines = self._cosines(subsequences(words[start:stop]))
+        for start, vectors in word_vectors(words):
+            cosines = self._cosines(vectors)
             near = np.flatnonzero(cosines >= NEGLIGIBLE ** (1 / DEGREE))
             cells.append(start * len(self) + near)
             values.append(cosines[near] ** DEGREE)
         rows, columns = np.divmod(_joined(cells, np.int64), max(len(self), 1))
         return SparseRows(rows, columns, _joined(values, float), len(words))
 
+    def kernel_matrix(self, words: Sequence[str]) -> np.ndarray:
+        each = np.arange(len(words))
+        return self.kernel(words).sum_rows(each, each, (len(words), len(self)))
+
     def _cosines(self, vectors: SparseRows) -> np.ndarray:
         asked = np.flatnonzero(self._maybe_known[vectors.columns % len(self._maybe_known)])
         slots = np.searchsorted(self._keys[:-1], vectors.columns[asked])
@@ -89,8 +93,14 @@ class Landmarks:
         return np.bincount(cells, np.repeat(vectors.values[asked], counts) * self._values[shared])
 
 
-def subsequences(words: Sequence[str]) -> SparseRows:
-    """The unit vector of each word, with the hashes of its subsequences as columns."""
+def word_vectors(words: Sequence[str]) -> Iterator[tuple[int, SparseRows]]:
+    """The words' unit vectors, with hashes of subsequences as columns: by parts, and their starts."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    for start, stop in runs(sizes + 2, CHARACTERS_AT_ONCE):
+        yield start, _subsequences(words[start:stop])
+
+
+def _subsequences(words: Sequence[str]) -> SparseRows:
     letters = NOT_A_LETTER.sub("", f" {'  '.join(words)} ".lower())
     characters = np.frombuffer(letters.encode("utf-32-le"), np.uint32)
     is_end = characters == ord(" ")
@@ -117,10 +127,5 @@ def subsequences(words: Sequence[str]) -> SparseRows:
     return SparseRows(rows, keys[is_first] & 2**HASH_BITS - 1, weights / norms[rows], len(words))
 
 
-def _parts(words: Sequence[str]) -> list[tuple[int, int]]:
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    return list(runs(sizes + 2, CHARACTERS_AT_ONCE))
-
-
 def _joined(arrays: list[np.ndarray], dtype: type) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype), *arrays])

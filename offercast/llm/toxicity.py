@@ -108,7 +108,10 @@ def _evidence(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarr
 
 
 def _fit_sigmoid(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a weak pull towards "nothing is toxic"."""
+    """Logistic regression by Newton's method, with a weak pull towards "nothing is toxic".
+
+    Evidence that would get a negative weight is left out, so that no insult can lower a score.
+    """
     prior, pull = np.array([-3.0, 0.0, 0.0]), 0.03
     weights = np.zeros_like(prior)
     for _ in range(60):
@@ -116,7 +119,8 @@ def _fit_sigmoid(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
         gradient = evidence.T @ (fitted - is_toxic) + pull * (weights - prior)
         curvature = (evidence.T * fitted * (1 - fitted)) @ evidence + pull * np.eye(len(prior))
         weights -= np.linalg.solve(curvature, gradient) / 2
-    return weights
+    counts = np.append(True, weights[1:] >= 0)
+    return weights if counts.all() else _fit_sigmoid(evidence * counts, is_toxic)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
