@@ -76,25 +76,24 @@ class _BlockReader(HTMLParser):
             self._in_link = any(name == "href" for name, _ in attrs)
         if tag in INLINE or tag in PAGE:
             return
-        if tag not in NOT_READ:
+        if tag not in NOT_READ and not self._unread:
             self.end_block()
-            if tag in VOID:
-                return
+        if tag in VOID:
+            return
+        if tag not in NOT_READ:
             while self._open[-1][0] == "p" or self._open[-1][0] in ENDS.get(tag, ()):
                 self._close_innermost()
         path = self._open[-1][1]
-        if len(self._open) <= MAX_PATH_DEPTH:
+        self._unread += tag in NOT_READ
+        if len(self._open) <= MAX_PATH_DEPTH and not self._unread:
             path = ".".join([f"{path}/{tag}", *_names(attrs)])
         self._open.append((tag, path))
         self._open_counts[tag] += 1
-        self._unread += tag in NOT_READ
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         elif self._open_counts[tag]:
-            if tag not in NOT_READ:
-                self.end_block()
             while self._close_innermost() != tag:
                 pass
 
@@ -104,7 +103,7 @@ class _BlockReader(HTMLParser):
             self._link_chars += len(data.strip()) if self._in_link else 0
 
     def end_block(self) -> None:
-        if self._unread or not self._pieces:
+        if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
             depth, lowest = len(self._open), self._lowest_depth
@@ -115,6 +114,8 @@ class _BlockReader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def _close_innermost(self) -> str:
+        if not self._unread:
+            self.end_block()
         tag, _ = self._open.pop()
         self._open_counts[tag] -= 1
         self._unread -= tag in NOT_READ
