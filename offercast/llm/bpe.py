@@ -19,13 +19,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +47,16 @@ from offercast.llm.text import (
 
 # The pattern that byte-level vocabularies are made for. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Surely one whole match of that pattern: Latin letters, perhaps after a blank.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 LEAF_BYTES = 4
 DECODE_FAN_IN = 32
 PACKED_ID = np.dtype("<u4")
+INSIDE = -1
 
-Tokens = tuple[int, ...]
+Bytes = Entries = Places = np.ndarray
 
 
 @dataclass(frozen=True)
@@ -132,73 +137,100 @@ def encode_and_decode(
 
 
 class Encoder:
-    """Encodes batches of texts. Words, subtrees and windows that recur are encoded once."""
+    """Encodes batches of texts: each distinct piece once, and all their trees level by level.
+
+    While it is built, an encoding has one entry per byte: the id of the token that starts there,
+    or ``INSIDE``. Re-encoding a window then overwrites its bytes' entries and moves nothing.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
-        self._spellings = vocabulary.spellings()
+        self._spellings = pa.array(vocabulary.spellings(), pa.binary())
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._chunks = Memo(self._encode_chunk)
-        self._subtrees = Memo(self.reduce)
-        self._windows = Memo(self.merge)
+        self._windows = Memo(self._merge)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each text."""
         data, text_offsets = unpack_bytes(texts)
         cuts = _chunk_offsets(data, text_offsets)
         chunks = pack_bytes(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([self._chunks[chunk] for chunk in distinct], pa.large_binary())
+        entries = self._encode_pieces(self._split(chunks.dictionary))
+        tokens_before = offsets_of(entries != INSIDE)[unpack_bytes(chunks.dictionary)[1]]
+        encoded = pack_bytes(entries[entries != INSIDE], tokens_before * entries.itemsize)
         packed, offsets = unpack_bytes(encoded.take(chunks.indices))
-        counts = np.diff(offsets[np.searchsorted(cuts, text_offsets)]) // PACKED_ID.itemsize
-        return packed.view(PACKED_ID).astype(np.int32), counts
-
-    def reduce(self, piece: bytes) -> Tokens:
-        """Encode both halves and join them."""
-        if len(piece) <= LEAF_BYTES:
-            return self._windows[piece]
-        middle = len(piece) // 2
-        return self.join(self._subtrees[piece[:middle]], self._subtrees[piece[middle:]])
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The product of the monoid: the encoding of the bytes of ``left`` and then ``right``."""
-        before = after = 1
-        while True:
-            window = left[-before:] + right[:after]
-            merged = self._windows[b"".join([self._spellings[token] for token in window])]
-            left_stands = before >= len(left) or merged[0] == window[0]
-            right_stands = after >= len(right) or merged[-1] == window[-1]
-            if left_stands and right_stands:
-                return left[:-before] + merged + right[after:]
-            before *= 1 if left_stands else 2
-            after *= 1 if right_stands else 2
-
-    def merge(self, window: bytes) -> Tokens:
-        """Plain BPE: keep merging the neighbours with the lowest rank, leftmost first."""
+        counts = np.diff(offsets[np.searchsorted(cuts, text_offsets)]) // entries.itemsize
+        return packed.view(entries.dtype), counts
+
+    def _split(self, chunks: pa.Array) -> pa.Array:
+        """The same bytes, cut into the matches of the pattern. Most chunks are one plain word."""
+        data, offsets = unpack_bytes(chunks)
+        chunks = chunks.view(pa.string())
+        is_mixed = pc.invert(pc.match_substring_regex(chunks, PLAIN_WORD))
+        mixed = chunks.filter(is_mixed).to_numpy(zero_copy_only=False)
+        matches = pa.array(chain.from_iterable(map(self._pattern.findall, mixed)), pa.string())
+        places = np.flatnonzero(np.repeat(is_mixed.to_numpy(zero_copy_only=False), np.diff(offsets)))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = is_cut[places[unpack_bytes(matches)[1][:-1]]] = True
+        return pack_bytes(data, np.flatnonzero(is_cut))
+
+    def _encode_pieces(self, pieces: pa.Array) -> np.ndarray:
+        """A piece that is itself a token stays whole, even if no merges lead to it."""
+        data, offsets = unpack_bytes(pieces)
+        entries = np.full(len(data), INSIDE, np.int32)
+        entries[offsets[:-1]] = pc.index_in(pieces, self._spellings).fill_null(INSIDE).to_numpy()
+        is_open = entries[offsets[:-1]] == INSIDE
+        self._reduce(data, entries, offsets[:-1][is_open], offsets[1:][is_open])
+        return entries
+
+    def _reduce(self, data: Bytes, entries: Entries, starts: Places, ends: Places) -> None:
+        """Encode both halves of each range, and join them."""
+        is_leaf = ends - starts <= LEAF_BYTES
+        self._encode_windows(data, entries, starts[is_leaf], ends[is_leaf])
+        if not is_leaf.all():
+            starts, ends = starts[~is_leaf], ends[~is_leaf]
+            seams = (starts + ends) // 2
+            self._reduce(data, entries, np.append(starts, seams), np.append(seams, ends))
+            self._join(data, entries, np.stack([starts, seams, ends]))
+
+    def _join(self, data: Bytes, entries: Entries, nodes: Places) -> None:
+        """The product of the monoid, for the rows of start, seam and end in ``nodes``."""
+        is_border = np.append(entries != INSIDE, True)
+        borders, tokens = np.flatnonzero(is_border), entries[is_border[:-1]]
+        first, seam, last = np.cumsum(is_border)[nodes] - 1
+        low, high = seam - 1, seam + 1
+        while len(seam):
+            self._encode_windows(data, entries, borders[low], borders[high])
+            left_changed = (low > first) & (entries[borders[low]] != tokens[low])
+            right_changed = (high < last) & (entries[borders[high - 1]] != tokens[high - 1])
+            low = np.maximum(low - left_changed * (seam - low), first)
+            high = np.minimum(high + right_changed * (high - seam), last)
+            is_open = left_changed | right_changed
+            first, low, seam, high, last = np.stack([first, low, seam, high, last])[:, is_open]
+
+    def _encode_windows(self, data: Bytes, entries: Entries, starts: Places, ends: Places) -> None:
+        places = ranges(starts, ends - starts)
+        windows = pack_bytes(data[places], offsets_of(ends - starts)).dictionary_encode()
+        distinct = windows.dictionary.to_numpy(zero_copy_only=False)
+        merged = pa.array([self._windows[window] for window in distinct], pa.large_binary())
+        entries[places] = unpack_bytes(merged.take(windows.indices))[0].view(entries.dtype)
+
+    def _merge(self, window: bytes) -> bytes:
+        """The entries by plain BPE: keep merging the neighbours of lowest rank, leftmost first."""
         size, rank_of = len(window), self._ranks.get
-        end_of = {start: start + 1 for start in range(size)}
-        start_of = {end: start for start, end in end_of.items()}
+        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
         pairs = ((rank_of(window[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-        queue = sorted(pair for pair in pairs if pair[0] is not None)
+        queue = sorted([pair for pair in pairs if pair[0] is not None])
         while queue:
             _, start, seam, end = heapq.heappop(queue)
-            if end_of.get(start) != seam or end_of.get(seam) != end:
+            if end_of[start] != seam or end_of[seam] != end:
                 continue
-            del end_of[seam]
-            end_of[start], start_of[end] = end, start
+            end_of[seam], end_of[start], start_of[end] = None, end, start
             if start and (rank := rank_of(window[start_of[start] : end])) is not None:
                 heapq.heappush(queue, (rank, start_of[start], start, end))
             if end < size and (rank := rank_of(window[start : end_of[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end, end_of[end]))
-        return tuple([rank_of(window[start:end]) for start, end in end_of.items()])
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = []
-        for match in self._pattern.findall(chunk.decode()):
-            piece = match.encode()
-            # A match that is itself a token stays whole, even if no merges lead to it.
-            ids += (self._ranks[piece],) if piece in self._ranks else self.reduce(piece)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        entries = [rank_of(window[start:end]) if end else INSIDE for start, end in enumerate(end_of)]
+        return array("i", entries).tobytes()
 
 
 class Decoder:
