@@ -6,11 +6,14 @@ Each job writes the usable rows to ``<out_dir>/table`` and the others, with thei
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offercast.operators.concurrency import run_concurrently
 from offercast.operators.scratch import materialize
-from offercast.plans import deliveries
+from offercast.plans import deliveries, evaluation
 from offercast.sources import schemas
+from offercast.sources.readers import read_csv_records
 from offercast.sources.sinks import write_tables
 
 
@@ -38,6 +41,40 @@ def ingest_requests(lines: DataFrame, out_dir: str) -> DataFrame:
     return _store(deliveries.parse_requests(lines), out_dir, columns, origin)
 
 
+def ingest_evaluation(
+    spark: SparkSession, predictions_path: str, outcomes_path: str, out_dir: str
+) -> DataFrame:
+    """Load CSV files of predictions and of outcomes side by side, one row per ``position``.
+
+    Either may have a ``row_id`` column, an unnamed index or no key at all. Without a key, a
+    malformed line keeps its position and moves no other. With one, it has no position and is
+    found in the quarantine alone. Empty ids are null.
+    """
+    predictions, outcomes = run_concurrently(
+        spark,
+        lambda: read_csv_records(spark, predictions_path, schemas.PREDICTIONS),
+        lambda: read_csv_records(spark, outcomes_path, schemas.OUTCOMES),
+    )
+    sides = (
+        predictions.select(*schemas.PREDICTIONS.names, F.col("malformed").alias("bad_guess")),
+        outcomes.select(*schemas.OUTCOMES.names, F.col("malformed").alias("bad_outcome")),
+    )
+    status = F.when(F.col("bad_guess") | F.col("bad_outcome"), deliveries.MALFORMED)
+    aligned = materialize(
+        evaluation.align(*(side.dropna(subset="row_id") for side in sides), "full").select(
+            F.col("row_id").alias("position"),
+            *(F.nullif(name, F.lit("")).alias(name) for name in ("person", "offer_id")),
+            "predicted",
+            "actual",
+            status.otherwise(deliveries.OK).alias("status"),
+        )
+    )
+    both = predictions.unionByName(outcomes, allowMissingColumns=True)
+    quarantine = both.where("malformed").select("file_name", "line_id", "line")
+    write_tables(out_dir, table=deliveries.accepted(aligned).drop("status"), quarantine=quarantine)
+    return aligned
+
+
 def _store(
     parsed: DataFrame, out_dir: str, columns: Sequence[str], origin: Sequence[str]
 ) -> DataFrame:

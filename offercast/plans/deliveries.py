@@ -36,7 +36,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
 def parse_requests(lines: DataFrame) -> DataFrame:
     """CSV lines of pairs to score, given as ``line_id``, ``file_name`` and ``line``."""
     fields = ["person", "offer_id"]
-    return _with_status(parse_csv_lines(lines, fields), fields)
+    return _with_status(parse_csv_lines(lines, {name: name for name in fields}), fields)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The parsers never fail on a bad line. They mark it ``malformed``, so that the ca
 between stopping and setting the line aside. Both use built-in expressions only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,35 +21,79 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+_SPLIT = ["file_path", "file_block_start"]
+
+MAX_RECORD_LINES = 10_000
+
 # A CSV field: quoted with inner quotes doubled, or bare. Possessive, so that length costs no stack.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
-def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
-    """Read text files as ``line_id``, ``file_name`` and ``line``.
+def scan_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """Each ``line`` of text files with its ``file_name``, and what ``with_line_ids`` needs."""
+    return spark.read.text(path, lineSep=separator).select(
+        *(F.col("_metadata")[name].alias(name) for name in (*_SPLIT, "file_name")),
+        F.monotonically_increasing_id().alias("tick"),
+        F.col("value").alias("line"),
+    )
+
+
+def with_line_ids(scanned: DataFrame, first_id: int = 0) -> DataFrame:
+    """Add ``line_id`` to a stored frame that has a row for each row of ``scan_lines``.
 
     Lines are numbered without gaps through the files in name order, however Spark splits them.
     Each split is counted and the counts are added up, so the lines themselves are not shuffled.
     """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            *(F.col("_metadata")[name].alias(name) for name in (*split, "file_name")),
-            F.monotonically_increasing_id().alias("tick"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = lines.groupBy(*split).agg(F.max("tick").alias("last_tick"), F.count("*").alias("size"))
-    ends = running_total(materialize(splits), "lines_so_far", F.col("size"), split)
-    shift = first_id - 1 + F.col("lines_so_far") - F.col("last_tick")
-    shifts = broadcast_if_small(ends.select(*split, shift.alias("shift")), LARGE_BROADCAST_BYTES)
-    return lines.join(shifts, split).select(
-        (F.col("tick") + F.col("shift")).alias("line_id"), "file_name", "line"
+    splits = scanned.groupBy(*_SPLIT).agg(F.max("tick").alias("last"), F.count("*").alias("size"))
+    ends = running_total(materialize(splits), "lines_so_far", F.col("size"), _SPLIT)
+    shift = first_id - 1 + F.col("lines_so_far") - F.col("last")
+    shifts = broadcast_if_small(ends.select(*_SPLIT, shift.alias("shift")), LARGE_BROADCAST_BYTES)
+    numbered = scanned.join(shifts, _SPLIT).withColumn("line_id", F.col("tick") + F.col("shift"))
+    return numbered.drop("file_block_start", "tick", "shift")
+
+
+def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
+    """Read text files as ``line_id``, ``file_name`` and ``line``."""
+    lines = with_line_ids(materialize(scan_lines(spark, path)), first_id)
+    return lines.select("line_id", "file_name", "line")
+
+
+def read_csv_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Like ``read_lines`` with whole paths as names. If ``multiline``, a quoted break ends nothing.
+
+    Such files are split among tasks like any other: a line begins a record if the lines before it
+    hold an even number of quotes. A record whose quote is still open at the end of its file, or
+    after ``MAX_RECORD_LINES``, is returned with that open quote and so is found malformed.
+    """
+    scanned = materialize(scan_lines(spark, path, "\n" if multiline else None))
+    lines = with_line_ids(scanned).select("line_id", F.col("file_path").alias("file_name"), "line")
+    if not multiline:
+        return lines
+    quotes = F.regexp_count("line", F.lit('"'))
+    begins = (F.col("quotes_so_far") - quotes) % 2 == 0
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+    return materialize(
+        SlicedFrame.of(lines, ["file_name"], ["line_id"])
+        .running_sum(quotes_so_far=quotes)
+        .carry_forward(first_line=F.when(begins, F.col("line_id")))
+        .rows.where(F.col("line_id") - F.col("first_line") < MAX_RECORD_LINES)
+        .groupBy("first_line", "file_name")
+        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", ""))
+        .toDF(*lines.columns)
     )
 
 
+def is_blank() -> Column:
+    return F.trim("line") == ""
+
+
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Skip blank lines, and add ``malformed`` and the fields of ``schema`` to the others.
+    """Skip blank lines, and parse the others as ``with_json_fields`` does."""
+    return with_json_fields(lines.where(~is_blank()), schema)
+
+
+def with_json_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``malformed`` and the fields of ``schema`` to each ``line``.
 
     A line is malformed unless it is exactly one JSON object whose known fields have their
     declared types; its fields are then null. Absent fields are null, unknown ones are ignored.
@@ -75,30 +119,32 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     typed = {f.name: F.when(~F.col("malformed"), fields[f.name].cast(f.dataType)) for f in schema}
     return (
-        _not_blank(lines)
-        .withColumn("_parsed", parsed)
+        lines.withColumn("_parsed", parsed)
         .withColumn("malformed", ~valid.eqNullSafe(True))
         .withColumns(typed)
         .drop("_parsed")
     )
 
 
-def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Skip blank lines and headers, and add ``row_id``, ``malformed`` and the named text fields.
+def parse_csv_lines(
+    lines: DataFrame, titles: Mapping[str, str], keep_quoted_empty: bool = False
+) -> DataFrame:
+    """Skip blank lines and headers, and add ``row_id``, ``malformed`` and some text fields.
 
-    The first line of each ``file_name`` is its header, so files may order their columns
-    differently. ``row_id`` counts the later lines from 0 within the file. A line is malformed
-    if a quote is left open, if it has more fields than the header, or if the header does not have
-    each name exactly once. Empty and missing fields are null.
+    ``titles`` says for each field which column of the header it is. The first line of each
+    ``file_name`` is its header, so files may order their columns differently. ``row_id`` counts the
+    later lines from 0 within the file. A line is malformed if a quote is left open, if it has more
+    fields than the header, or if the header does not have each title exactly once. Empty and
+    missing fields are null, except that ``""`` can be kept as the empty text.
     """
-    lines = _not_blank(lines)
+    lines = lines.where(~is_blank())
     header = F.col("header")
-    usable = [F.size(header) - F.size(F.array_remove(header, name)) == 1 for name in names]
-    positions = [F.array_position(header, name).cast("int").alias(name) for name in names]
+    usable = [F.size(header) - F.size(F.array_remove(header, t)) == 1 for t in titles.values()]
+    positions = [F.array_position(header, t).cast("int").alias(name) for name, t in titles.items()]
     layouts = (
         lines.groupBy("file_name")
         .agg(F.min_by("line", "line_id").alias("line"))
-        .select("file_name", _csv_fields(F.col("line")).alias("header"))
+        .select("file_name", _csv_titles(F.col("line")).alias("header"))
         .select(
             "file_name",
             F.when(F.array_min(F.array(*usable)), F.size(header)).alias("_width"),
@@ -107,8 +153,8 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
     def field(name: str) -> Column:
-        text = F.get("_fields", F.col("_at")[name] - 1)
-        return F.when(~F.col("malformed") & (text != ""), text)
+        text = F.when(~F.col("malformed"), F.get("_fields", F.col("_at")[name] - 1))
+        return text if keep_quoted_empty else F.nullif(text, F.lit(""))
 
     fits = F.col("_fields").isNotNull() & (F.size("_fields") <= F.col("_width"))
     return (
@@ -118,13 +164,20 @@ def parse_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .rows.where(F.col("row_id") > 1)
         .withColumns({"row_id": F.col("row_id") - 2, "_fields": _csv_fields(F.col("line"))})
         .withColumn("malformed", ~fits.eqNullSafe(True))
-        .withColumns({name: field(name) for name in names})
+        .withColumns({name: field(name) for name in titles})
         .drop("_width", "_at", "_fields")
     )
 
 
-def _not_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(F.trim("line") != "")
+def first_csv_header(lines: DataFrame) -> list[str]:
+    """The column titles of the first file; none if it has no readable header."""
+    first = lines.where(~is_blank()).orderBy("line_id").limit(1)
+    header = first.select(_csv_titles(F.col("line"))).first()
+    return header and header[0] or []
+
+
+def _csv_titles(line: Column) -> Column:
+    return F.transform(_csv_fields(line), lambda title: F.coalesce(title, F.lit("")))
 
 
 def _unchecked(kind: DataType) -> DataType:
@@ -142,12 +195,12 @@ def _has_type(value: Column, kind: DataType) -> Column:
 
 
 def _csv_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if it is not a sequence of whole fields."""
+    """The unquoted fields of a line, bare empty ones as null; null if a field is not whole."""
 
     def unquote(field: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
         unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
+        return F.when(field.startswith('"'), unescaped).when(field != "", field)
 
     closed = F.concat(line, F.lit(","))
     fields = F.regexp_extract_all(closed, F.lit(f"({_CSV_FIELD}),"))

@@ -4,40 +4,63 @@ The format follows from the file names. These readers stop at a malformed line;
 ``offercast.jobs.ingest`` set such lines aside instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import number_rows
-from offercast.sources import filesystem, schemas
-from offercast.sources.lines import parse_csv_lines, parse_json_lines, read_lines
+from offercast.sources import filesystem, lines, schemas
 
 _FORMATS = {"parquet": "parquet", "json": "json", "jsonl": "json", "ndjson": "json", "csv": "csv"}
 
-# What Spark reads a bare empty field as. Since no field holds it, a quoted empty field stays ''.
-_NULL_MARKER = "<empty CSV field>"
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "nullValue": _NULL_MARKER,
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-}
-
 
 class InputError(ValueError):
     """An input does not have the declared columns, or has a line that cannot be read."""
 
 
-def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_input(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
     """Read a file, folder or glob pattern as exactly the columns of ``schema``.
 
     Text files carry their order only implicitly. Events in JSON lines therefore get their line
-    number as ``seq``, and CSV rows without a ``row_id`` column get their position, both from 0.
+    number as ``seq``, and CSV rows without a key get their position as ``row_id``, both from 0.
+    A CSV record is one line, unless ``multiline`` lets quoted fields hold line breaks.
     """
-    readers = {"parquet": read_table, "json": _read_json_lines, "csv": _read_csv}
-    return readers[file_format(spark, path)](spark, path, schema)
+    form = file_format(spark, path)
+    if form != "csv":
+        return (_read_json_lines if form == "json" else read_table)(spark, path, schema)
+    records = read_csv_records(spark, path, schema, multiline)
+    _reject_malformed(records, path)
+    return records.select(*schema.names)
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
+    """The columns of ``schema``, ``file_name``, ``line_id``, ``malformed``, and if so the ``line``.
+
+    ``row_id`` is the column of that name, else an unnamed first column, which is the index that
+    data frame libraries write, else the record's position. Those libraries also write whole
+    numbers like 1.0 once a column has a gap, so these are read too. Other text in a numeric column
+    is null, and in the key it makes the record malformed.
+    """
+    text = lines.read_csv_lines(spark, path, multiline)
+    header, fields = lines.first_csv_header(text), schemas.without(schema, "row_id").names
+    _require(path, [name for name in fields if name not in header])
+
+    titles = {name: name for name in fields}
+    if "row_id" in header or header[0] == "":
+        titles["key"] = "row_id" if "row_id" in header else ""
+    parsed = lines.parse_csv_lines(text, titles, keep_quoted_empty=True)
+    if "key" in titles:
+        key = _typed("key", schemas.LONG)
+        parsed = parsed.withColumns({"row_id": key, "malformed": key.isNull()}).drop("key")
+    typed = {name: _typed(name, schema[name].dataType) for name in fields}
+    raw_line = {"line": F.when(F.col("malformed"), F.col("line"))}
+    records = materialize(parsed.withColumns(typed | raw_line))
+    return records if "key" in titles else number_rows(records, "row_id", ["line_id"])
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -59,8 +82,8 @@ def read_delivery(
         return read_table(spark, path, schema)
     if first_position is None:
         raise InputError(f"{path} holds text files, so the position of their first line is needed")
-    lines = read_lines(spark, path, first_position)
-    return lines.withColumnRenamed("line_id", schema.names[0]).select(*schema.names)
+    numbered = lines.read_lines(spark, path, first_position)
+    return numbered.withColumnRenamed("line_id", schema.names[0]).select(*schema.names)
 
 
 def file_format(spark: SparkSession, path: str) -> str:
@@ -73,46 +96,34 @@ def file_format(spark: SparkSession, path: str) -> str:
 
 
 def _read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Lines are parsed in the scan and stored once. They are numbered only if that is needed."""
     fields = schemas.without(schema, "seq")
-    lines = read_lines(spark, path)
-    records = _well_formed(parse_json_lines(lines, fields), path)
+    scanned = lines.scan_lines(spark, path)
+    parsed = lines.with_json_fields(scanned, fields)
+    null_if_blank = F.when(~lines.is_blank(), F.col("malformed"))
+    stored = materialize(parsed.withColumn("malformed", null_if_blank).drop("line"))
+
+    counts = (F.count_if("malformed"), *map(F.count, ("malformed", *fields.names)))
+    malformed, size, *filled = stored.agg(*counts).first()
+    if malformed or "seq" in schema.names:
+        stored = lines.with_line_ids(stored)
+    if malformed:
+        _reject_malformed(stored, path)
 
     def is_absent(name: str) -> bool:
-        return lines.where(F.array_contains(F.json_object_keys("line"), name)).isEmpty()
+        return scanned.where(F.array_contains(F.json_object_keys("line"), name)).isEmpty()
 
-    size, *filled = records.agg(F.count("*"), *map(F.count, fields.names)).first()
     all_null = [name for name, count in zip(fields.names, filled, strict=True) if not count]
     _require(path, [name for name in all_null if size and is_absent(name)])
-    return records.withColumnRenamed("line_id", "seq").select(*schema.names)
-
-
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    fields = schemas.without(schema, "row_id").names
-    _require(path, [name for name in fields if name not in header])
-
-    if "row_id" in header:
-        rows = _read_keyed_csv(spark, path, header)
-    elif header[0] == "_c0":
-        # An unnamed first column is the row index that data frame libraries write.
-        rows = _read_keyed_csv(spark, path, [_NULL_MARKER, *header[1:]]).toDF("row_id", *header[1:])
-    else:
-        records = _well_formed(parse_csv_lines(read_lines(spark, path), fields), path)
-        rows = number_rows(records.select("line_id", *fields), "row_id", ["line_id"])
-    values = (F.col(name).try_cast(schema[name].dataType).alias(name) for name in fields)
-    return rows.select(F.col("row_id").cast("long"), *values)
+    return stored.where("NOT malformed").withColumnRenamed("line_id", "seq").select(*schema.names)
 
 
-def _read_keyed_csv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    # Files whose quoted fields span lines cannot be split among tasks, so look before assuming it.
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = spark.read.text(path).where(open_quote).count() > 0
-    as_text = schemas.record(**dict.fromkeys(header, schemas.TEXT))
-    return spark.read.options(**_CSV_OPTIONS).csv(path, schema=as_text, multiLine=spans_lines)
+def _typed(name: str, kind: DataType) -> Column:
+    text = F.regexp_replace(name, r"\.0*$", "") if isinstance(kind, IntegralType) else F.col(name)
+    return text.try_cast(kind)
 
 
-def _well_formed(parsed: DataFrame, path: str) -> DataFrame:
-    records = materialize(parsed.drop("line"))
+def _reject_malformed(records: DataFrame, path: str) -> None:
     malformed = records.where("malformed")
     count, first = malformed.agg(F.count("*"), F.min(F.struct("line_id", "file_name"))).first()
     if count:
@@ -120,7 +131,6 @@ def _well_formed(parsed: DataFrame, path: str) -> DataFrame:
             f"{path} has {count} malformed line(s); the first is line {first.line_id + 1} of the "
             f"input, in {first.file_name}. Ingest the files first to set such lines aside."
         )
-    return records
 
 
 def _require(path: str, absent: list[str]) -> None:

@@ -1,16 +1,20 @@
 """Reading and writing JSON lines and CSV, and the errors that readers and sinks raise."""
 
+import csv
 import gzip
 import json
 
 import pytest
 
+from offercast import evaluate_predictions
+from offercast.jobs.ingest import ingest_evaluation
+from offercast.operators.scratch import checkpoint_root
 from offercast.operators.small_tables import constant_table
-from offercast.sources import schemas
+from offercast.sources import filesystem, schemas
 from offercast.sources.lines import read_lines
 from offercast.sources.readers import InputError, read_delivery, read_input
 from offercast.sources.sinks import write_csv, write_table
-from tests.support import configured, rows_of
+from tests.support import AS_IF_LARGE, configured, rows_of
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
 
@@ -67,7 +71,61 @@ def test_csv_keeps_text_unchanged(spark, tmp_path, extra):
     texts = [None, "", " padded ", "a,b", 'say "hi"', "\\", '\\"', "#1", "null", "\t", "é", *extra]
     rows = [(index, text, texts[-1 - index]) for index, text in enumerate(texts)]
     write_csv(constant_table(spark, rows, schemas.REQUESTS), f"{tmp_path}/pairs")
-    assert rows_of(read_input(spark, f"{tmp_path}/pairs", schemas.REQUESTS)) == rows
+    assert rows_of(read_input(spark, f"{tmp_path}/pairs", schemas.REQUESTS, bool(extra))) == rows
+
+
+def test_records_with_line_breaks_are_read_across_splits(spark, tmp_path):
+    rows = [(n, f"p{n}" + "\n" * (n % 4) + '"' * (n % 3), "a\r\nb") for n in range(600)]
+    path = tmp_path / "pairs.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([schemas.REQUESTS.names, *rows])
+    with configured(spark, SMALL_SPLITS | AS_IF_LARGE):
+        assert rows_of(read_input(spark, str(path), schemas.REQUESTS, multiline=True)) == rows
+    with pytest.raises(InputError, match="malformed"):
+        read_input(spark, str(path), schemas.REQUESTS)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_an_unclosed_quote_stops_an_evaluation(spark, tmp_path, multiline):
+    lines = ["row_id,responded", *(f"{n},1" for n in range(1_000))]
+    (tmp_path / "guesses.csv").write_text("\n".join(lines))
+    # Broken on purpose.
+    lines[11] = '10,"1'
+    (tmp_path / "outcomes.csv").write_text("\n".join(lines))
+    paths = (f"{tmp_path}/guesses.csv", f"{tmp_path}/outcomes.csv")
+    with pytest.raises(InputError, match="1 malformed line.*line 12 .*outcomes.csv"):
+        evaluate_predictions(spark, *paths, multiline)
+
+
+@pytest.mark.parametrize("key", ["row_id,", ",", ""], ids=["keyed", "indexed", "keyless"])
+def test_short_lines_and_float_labels_are_read_and_bad_lines_set_aside(spark, tmp_path, key):
+    def write(name: str, header: str, lines: list[str]) -> str:
+        keyed = [f"{place},{line}" if key else line for place, line in enumerate(lines)]
+        (tmp_path / name).write_text("\n".join([key + header, *keyed]))
+        return f"{tmp_path}/{name}"
+
+    guesses = write("g.csv", "person,offer_id,responded", ["p,a,1.0", "q", '"",b,0', "r,c,-1.0"])
+    # The second outcome is broken on purpose.
+    outcomes = write("o.csv", "responded", ["0.0", '"1.0', "NaN", "1"])
+    assert rows_of(ingest_evaluation(spark, guesses, outcomes, f"{tmp_path}/out")) == [
+        (0, "p", "a", 1, 0, "ok"),
+        (1, "q", None, None, None, "ok" if key else "malformed"),
+        (2, None, "b", 0, None, "ok"),
+        (3, "r", "c", -1, 1, "ok"),
+    ]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_id", "line")
+    assert rows_of(quarantine) == [(2, '1,"1.0' if key else '"1.0')]
+
+
+def test_json_lines_are_stored_once(spark, tmp_path):
+    path = tmp_path / "transcript.jsonl"
+    path.write_text('{"person": "p", "event": "e", "time": 0, "value": {}}\n\n' * 50)
+    root = checkpoint_root(spark)
+    before = set(filesystem.children(spark, root))
+    log = read_input(spark, str(path), schemas.TRANSCRIPT)
+    assert rows_of(log.select("seq")) == [(line,) for line in range(0, 100, 2)]
+    made = set(filesystem.children(spark, root)) - before
+    assert sorted(spark.read.parquet(f"{root}/{name}").count() for name in made) == [1, 100]
 
 
 def test_csv_without_row_ids_is_aligned_by_position(spark, tmp_path):
