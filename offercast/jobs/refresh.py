@@ -4,6 +4,9 @@ The event log is the source of truth. Spend and labels are derived from it, and
 version the version of the log that they reflect. A refresh works through whatever the log has
 gained since, so it can be repeated, skipped for some deliveries, or stopped at any point. The
 first refresh of an empty table builds it.
+
+Any number of jobs may add events at once. If two update the same derived table or the customers at
+once, one of them may raise ConflictError; it has then changed nothing and can be run again.
 """
 
 from pyspark.sql import DataFrame
@@ -11,16 +14,16 @@ from pyspark.sql import functions as F
 
 from offercast.operators.concurrency import run_concurrently
 from offercast.operators.scratch import materialize
-from offercast.plans import deliveries, labels, spend
+from offercast.plans import deliveries, events, labels, spend
 from offercast.store import Store
 
-# The version of each table that reflects the seed, before any delivery.
+# The version of each table that reflects the seed, in a store that was seeded first.
 SEEDED = 1
 
 
 def seed_events(store: Store, transcript: DataFrame) -> None:
-    """Start the stored log from an existing one. Does nothing once it exists."""
-    store.events.append(transcript, SEEDED)
+    """Add an existing log to the store, before or after deliveries. Stored positions stay."""
+    store.events.append_new(transcript)
 
 
 def merge_events(store: Store, lines: DataFrame) -> None:
@@ -38,24 +41,23 @@ def refresh_spend(store: Store) -> None:
     done, latest = store.spend.version, store.events.version
     if latest > done:
         new = spend.spend_totals(store.events.read(after=done, upto=latest))
-        store.spend.upsert(spend.add_totals(store.spend.read(), new) if done else new, latest)
+        store.spend.upsert(spend.add_totals(store.spend.read(done), new) if done else new, latest)
 
 
 def refresh_labels(store: Store) -> None:
-    """Label again the pairs that have new events, and write the labels that are new or differ.
+    """Label the new receipts, and label again those just before a new event.
 
-    A late event takes its place by time, so it can change a stored label either way.
+    A late event takes its place by time, so it can change a stored label either way. Each event is
+    decoded once, when it is new; the past is looked up in ``store.offer_events``.
     """
     done, latest = store.labels.version, store.events.version
     if latest <= done:
         return
-    log = store.events.read(upto=latest)
-    if done:
-        new_events = store.events.read(after=done, upto=latest)
-        changed = labels.changed_labels(log, new_events, store.labels.read())
-    else:
-        changed = labels.label_receipts(log)
-    store.labels.upsert(changed, latest)
+    decoded = store.offer_events
+    for version in range(decoded.version + 1, latest + 1):
+        decoded.append(events.offer_events(store.events.read(version - 1, version)), version)
+    earlier = decoded.read(upto=done) if done else None
+    store.labels.upsert(labels.labels_around(decoded.read(done, latest), earlier), latest)
 
 
 def refresh_all(store: Store) -> None:
@@ -64,9 +66,11 @@ def refresh_all(store: Store) -> None:
 
 
 def seed_profiles(store: Store, profiles: DataFrame) -> None:
-    """Start the stored customers from an existing table. Does nothing once they exist."""
-    if not store.profiles.version:
-        store.profiles.upsert(profiles.withColumn("line_id", F.lit(None)))
+    """Add existing customers to the store, before or after deliveries. Stored records stay."""
+    seen = store.profiles.version
+    if seen:
+        profiles = profiles.join(store.profiles.read(seen), "id", "left_anti")
+    store.profiles.upsert(profiles.withColumn("line_id", F.lit(None)), seen + 1)
 
 
 def merge_profiles(store: Store, lines: DataFrame) -> None:
@@ -75,9 +79,10 @@ def merge_profiles(store: Store, lines: DataFrame) -> None:
     That holds across deliveries too, so one that is sent again cannot undo a later change.
     """
     parsed = materialize(deliveries.parse_profiles(lines))
-    newer = deliveries.newer_profiles(deliveries.accepted(parsed), store.profiles.read())
+    seen = store.profiles.version
+    newer = deliveries.newer_profiles(deliveries.accepted(parsed), store.profiles.read(seen))
     run_concurrently(
         store.spark,
-        lambda: store.profiles.upsert(newer),
+        lambda: store.profiles.upsert(newer, seen + 1),
         lambda: store.rejected_profiles.append_new(deliveries.rejected(parsed)),
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,13 +14,23 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = "spark.offercast.concurrentActions"
 
 
+def concurrent_actions(spark: SparkSession) -> int:
+    return int(spark.conf.get(CONCURRENT_ACTIONS, "10"))
+
+
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
-    """Apply ``action`` to every item. Each call keeps the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_ACTIONS, "10"))) as pool:
+    """Apply ``action`` to every item. Each call keeps the caller's job group, pool and context."""
+    with ThreadPoolExecutor(at_once or concurrent_actions(spark)) as pool:
         # Wrapped per item, so that no two threads share one set of Spark's local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offercast.sources import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_to_release: ContextVar[list[str]] = ContextVar("scratch folders of the current block")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -24,7 +31,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder on shared storage."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _to_release.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes, and no others, when it ends.
+
+    Frames that were materialized within the block cannot be read afterwards.
+    """
+    made = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in made:
+            filesystem.remove_folder(spark, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

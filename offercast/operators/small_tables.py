@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +13,7 @@ from offercast.operators.scratch import materialize
 MAX_BROADCAST_BYTES = 32 * 2**20
 # For a broadcast that spares the only shuffle of a far larger table.
 LARGE_BROADCAST_BYTES = 128 * 2**20
+MAX_LISTED_KEYS = 500
 
 
 def constant_table(
@@ -38,15 +39,26 @@ def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFr
 
 
 def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops, during the scan, the rows of a table that match none of the ``keys``.
+    """A step that drops the rows of a table that match none of the ``keys``, by a semi-join."""
+    keys = materialize(keys.distinct())
+    skip, wanted = within_reach_of(keys, keys.columns[0]), broadcast_keys(keys)
+    return lambda table: table.where(skip).join(wanted, keys.columns, "left_semi")
+
+
+def broadcast_keys(keys: DataFrame) -> DataFrame:
+    """Keys to narrow a far larger table by. If they are too many, both sides shuffle."""
+    return broadcast_if_small(keys, LARGE_BROADCAST_BYTES)
 
-    If the keys are too many to broadcast, the step keeps all rows. So it only saves work, and what
-    follows must give the same result either way.
+
+def within_reach_of(keys: DataFrame, name: str) -> Column:
+    """A filter that passes at least the values of a column, and that Parquet can skip pages by.
+
+    It lists the values if they are few, and gives their range otherwise.
     """
-    keys = materialize(keys.distinct())
-    if _size(keys) > LARGE_BROADCAST_BYTES:
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
+    values = [value for (value,) in keys.select(name).limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(values) <= MAX_LISTED_KEYS:
+        return F.col(name).isin(set(values))
+    return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
 
 
 def _size(table: DataFrame) -> int:

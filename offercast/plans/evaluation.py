@@ -20,7 +20,7 @@ def align(predictions: DataFrame, outcomes: DataFrame, how: str = "inner") -> Da
 
 
 def valid_matches(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The aligned rows in which both values are 0 or 1. Takes two streams as well."""
+    """The aligned rows in which both values are 0 or 1."""
     is_label = F.col("responded").isin(0, 1)
     return align(predictions.where(is_label), outcomes.where(is_label))
 

@@ -5,13 +5,13 @@ by a view and then a completion. Completing an offer without having seen it is n
 the customer would have bought anyway.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offercast.functions.columns import HOURS_PER_DAY, flag
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
-from offercast.operators.small_tables import broadcast_if_small, prefilter
+from offercast.operators.small_tables import broadcast_if_small, broadcast_keys, within_reach_of
 from offercast.plans import events
 from offercast.plans.events import COMPLETED, RECEIVED, VIEWED, is_event
 from offercast.plans.prepare import prepare_offers
@@ -40,16 +40,31 @@ def label_receipts(transcript: DataFrame) -> DataFrame:
     return receipts_of(events.offer_sequences(transcript)).rows.select(*LABELLED_RECEIPT)
 
 
-def changed_labels(transcript: DataFrame, new_events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The labels that are new or differ from the ``stored`` ones, now that events were added.
+def labels_around(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The labels that ``new`` offer events can make or change, given the ``earlier`` ones.
 
-    ``transcript`` includes ``new_events``. Only the pairs that these touch are labelled again.
+    These belong to the new receipts, and to those at most two events before a new one. So however
+    long a pair's past is, only two events from before its first new hour are taken up again.
     """
-    touched_only = prefilter(events.offer_events(new_events).select("person", "offer_id"))
-    history = materialize(touched_only(events.offer_events(transcript)))
-    current = receipts_of(events.as_sequences(history)).rows
-    known = touched_only(stored).select("seq", "responded")
-    return current.join(known, known.columns, "left_anti").select(*LABELLED_RECEIPT)
+    if earlier is None:
+        return receipts_of(events.as_sequences(new)).rows.select(*LABELLED_RECEIPT)
+    pair = ["person", "offer_id"]
+    starts = materialize(new.groupBy(*pair).agg(F.min("time").alias("first_new")))
+    touched = earlier.where(within_reach_of(starts, "person")).join(broadcast_keys(starts), pair)
+    is_past = F.col("time") < F.col("first_new")
+    back = F.row_number().over(Window.partitionBy(*pair).orderBy(*map(F.desc, events.EVENT_ORDER)))
+    last_two = touched.where(is_past).withColumn("back", back).where("back <= 2").drop("back")
+    known = touched.where(~is_past).union(last_two).select(*new.columns, F.lit(False))
+    nearby = materialize(new.withColumn("is_new", F.lit(True)).union(known))
+
+    ahead = events.as_sequences(nearby).lead(
+        next_event=("event", 1),
+        next_is_new=("is_new", 1),
+        second_event=("event", 2),
+        second_is_new=("is_new", 2),
+    )
+    affected = ahead.rows.where(is_event(RECEIVED)).where("is_new OR next_is_new OR second_is_new")
+    return affected.select(*RECEIPT, flag(_is_response()).alias("responded"))
 
 
 def timed_receipts(transcript: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from offercast.operators.scratch import scratch_dir
 from offercast.settings import Settings
 from offercast.sources import schemas
 from offercast.sources.readers import read_table
+from offercast.sources.versions import latest_number
 
 # The campaign in these folders ran through January 2024.
 SETTINGS = Settings(as_of=date(2024, 2, 1))
@@ -57,3 +58,11 @@ def save_untuned_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     model_dir = f"{out_dir}/model"
     response.train(campaign(spark, data_dir), response.UNTUNED).model.save(model_dir)
     return model_dir
+
+
+def saved_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Like ``save_untuned_model``, but a model that an earlier run has left there is kept."""
+    model_dir = f"{out_dir}/model"
+    if not latest_number(spark, model_dir):
+        save_untuned_model(spark, data_dir, out_dir)
+    return model_dir

@@ -1,63 +1,74 @@
-"""Queries that backfill a new store through the streaming jobs, and return the table they fill."""
+"""Queries that backfill a store through the streaming jobs, and return the table they fill.
 
+The store is ``out_dir``. Called again with the same one, a query resumes where it was stopped.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.models.response import ResponseModel
-from offercast.operators.scratch import scratch_dir
 from offercast.plans import events, spend
-from offercast.queries.folder import save_untuned_model, table, tables
+from offercast.queries.folder import output, saved_model, table, tables
 from offercast.store import Store
 from offercast.streaming import jobs
 from offercast.streaming.files import backfill
 
 
-def stream_ingest_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_transcript(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The event log, ingested continuously from at-least-once JSON lines."""
-    store = _new_store(spark)
-    backfill(partial(jobs.ingest_events, store=store), table(spark, data_dir, "transcript_lines"))
+    store = _backfill(spark, data_dir, out_dir, jobs.ingest_events, "transcript_lines")
     return events.decode(store.events.read())
 
 
-def stream_label_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_receipts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each receipt's label, kept current as views, completions and late events arrive."""
-    store = _new_store(spark)
-    backfill(partial(jobs.label_receipts, store=store), table(spark, data_dir, "transcript"))
-    return store.labels.read()
+    return _backfill(spark, data_dir, out_dir, jobs.label_receipts, "transcript").labels.read()
 
 
-def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_spend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each customer's purchases and average spend, kept current from the event stream."""
-    store = _new_store(spark)
-    backfill(partial(jobs.customer_spend, store=store), table(spark, data_dir, "transcript"))
+    store = _backfill(spark, data_dir, out_dir, jobs.customer_spend, "transcript")
     return spend.averaged(store.streamed_spend.read())
 
 
-def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_funnel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Receipts, views and completions per offer and day of a running campaign."""
-    store = _new_store(spark)
-    transcript, portfolio = tables(spark, data_dir, "transcript", "portfolio")
-    backfill(partial(jobs.daily_funnel, portfolio=portfolio, store=store), transcript)
-    return store.funnel.read()
+    job = partial(jobs.daily_funnel, portfolio=table(spark, data_dir, "portfolio"))
+    return _backfill(spark, data_dir, out_dir, job, "transcript").funnel.read()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Requests scored as they arrive, by a model that was saved beforehand."""
-    store = _new_store(spark)
-    model = ResponseModel.load(spark, save_untuned_model(spark, data_dir, store.root))
-    requests = table(spark, data_dir, "score_requests")
-    backfill(partial(jobs.score_requests, model=model, store=store), requests)
-    return store.predictions.read()
+    out_dir = output(spark, out_dir)
+    model = ResponseModel.load(spark, saved_model(spark, data_dir, out_dir))
+    job = partial(jobs.score_requests, model=model)
+    return _backfill(spark, data_dir, out_dir, job, "score_requests").predictions.read()
 
 
-def stream_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prediction_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A live confusion matrix, from a stream of predictions and a stream of outcomes."""
-    store = _new_store(spark)
-    sides = tables(spark, data_dir, "past_predictions", "past_outcomes")
-    backfill(partial(jobs.prediction_quality, store=store), *sides)
-    return store.confusion.read()
+    sides = ("past_predictions", "past_outcomes")
+    return _backfill(spark, data_dir, out_dir, jobs.prediction_quality, *sides).confusion.read()
 
 
-def _new_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_dir(spark, "store"))
+def _backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None, job: Callable, *names: str
+) -> Store:
+    store = Store(spark, output(spark, out_dir))
+    landing = f"{store.root}/landing/{names[0]}"
+    backfill(partial(job, store=store), landing, *tables(spark, data_dir, *names))
+    return store

@@ -1,5 +1,7 @@
 """Listings and small files, through Hadoop so that every path Spark can read works here too."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished file appear at ``path`` in one step, or raise FileExistsError.
+
+    Of several callers with the same path, exactly one succeeds.
+    """
+    store, source = _resolve(spark, draft)
+    _, target = _resolve(spark, path)
+    store.mkdirs(target.getParent())
+    if store.getScheme() == "file":
+        # On a local disk, a rename would replace a file that is there.
+        os.link(*(store.makeQualified(end).toUri().getPath() for end in (source, target)))
+    elif not store.rename(source, target):
+        raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    store, location = _resolve(spark, path)
+    store.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     store, location = _resolve(spark, path)
     stream = store.open(location)

@@ -1,6 +1,7 @@
 """Parquet tables that take deliveries: a write costs the size of the change, not of the table."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offercast.operators.small_tables import constant_table
-from offercast.sources.versions import Version, latest_number, list_versions, new_version
+from offercast.sources.versions import (
+    ConflictError,
+    Version,
+    latest_number,
+    new_version,
+    newest_first,
+)
 
 _FULL, _DELTA = "full", "delta"
 
@@ -24,15 +31,12 @@ class _VersionedTable:
         """The number of the latest write; 0 for a table that was never written."""
         return latest_number(self.spark, self.path)
 
-    def _versions(self, upto: int | None = None) -> list[Version]:
-        return [v for v in list_versions(self.spark, self.path) if upto is None or v.number <= upto]
-
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             return constant_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(v.path for v in versions))
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         with new_version(self.spark, self.path, kind, number) as folder:
             typed.write.parquet(folder)
@@ -40,33 +44,53 @@ class _VersionedTable:
 
 @dataclass(frozen=True)
 class LogTable(_VersionedTable):
-    """An append-only table in which each value of the integer column ``position`` occurs once."""
+    """An append-only table in which each value of the integer column ``position`` occurs once.
+
+    Files are sorted by ``order``, if given, so that a reader of a few keys skips most pages.
+    """
 
     position: str
+    order: tuple[str, ...] = ()
 
     def read(self, after: int = 0, upto: int | None = None) -> DataFrame:
         """All rows, or those added after one version and up to another."""
-        return self._scan([v for v in self._versions(upto) if v.number > after])
+        if not after and (copy := next(newest_first(self.spark, self._copies, 0, upto), None)):
+            return self._scan([copy, *newest_first(self.spark, self.path, copy.number, upto)])
+        return self._scan(list(newest_first(self.spark, self.path, after, upto)))
 
     def append(self, rows: DataFrame, version: int) -> None:
-        """Add rows that are known to be new, unless an earlier attempt wrote ``version``."""
-        if version > self.version:
-            self._write(rows, _DELTA, version)
+        """Add rows that are known to be new. Raises ConflictError if ``version`` is taken."""
+        self._write(rows.sortWithinPartitions(*self.order) if self.order else rows, _DELTA, version)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose position is not stored yet. ``rows`` must not repeat a position.
 
-        Only stored positions within the range of ``rows`` are compared, so Parquet statistics
-        skip the older part of the table.
+        If another writer gets in first, the rows are compared with what it wrote and tried again.
+        """
+        while True:
+            seen = self.version
+            with suppress(ConflictError):
+                return self.append(self._not_stored(rows, seen) if seen else rows, seen + 1)
+
+    def compact(self) -> None:
+        """Copy all rows into few, sorted files, from which later reads start.
+
+        The copy takes no version of its own, so writers can go on meanwhile.
         """
-        versions = self._versions()
-        if versions:
-            low, high = rows.agg(F.min(self.position), F.max(self.position)).first()
-            if low is None:
-                return
-            overlap = self._scan(versions).where(F.col(self.position).between(low, high))
-            rows = rows.join(overlap.select(self.position), self.position, "left_anti")
-        self._write(rows, _DELTA)
+        version, order = self.version, self.order or (self.position,)
+        if version > latest_number(self.spark, self._copies):
+            with new_version(self.spark, self._copies, _FULL, version) as folder:
+                self.read(upto=version).orderBy(*order).write.parquet(folder)
+
+    @property
+    def _copies(self) -> str:
+        return f"{self.path}/compacted"
+
+    def _not_stored(self, rows: DataFrame, version: int) -> DataFrame:
+        """Only positions in the range of ``rows`` are compared, so older files are skipped."""
+        low, high = rows.agg(F.min(self.position), F.max(self.position)).first()
+        overlap = self.read(upto=version).where(F.col(self.position).between(low, high))
+        return rows.join(overlap.select(self.position), self.position, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -89,13 +113,15 @@ class KeyedTable(_VersionedTable):
         """Insert or replace rows, which must not repeat a key.
 
         A table that is derived from another can take that one's ``version`` as its own, and so
-        record in the same step how far it has caught up.
+        record in the same step how far it has caught up. Raises ConflictError if another writer
+        takes the version first.
         """
-        stored = len(self._since_full_copy())
+        version = version or self.version + 1
+        stored = len(self._since_full_copy(version - 1))
         if stored == 0:
             self._write(rows, _FULL, version)
         elif stored > self.max_deltas:
-            self._write(self._overlay(self.read(), rows), _FULL, version)
+            self._write(self._overlay(self.read(version - 1), rows), _FULL, version)
         else:
             self._write(rows, _DELTA, version)
 
@@ -111,9 +137,12 @@ class KeyedTable(_VersionedTable):
         return joined.select(*self.schema.names, action.alias("action"))
 
     def _since_full_copy(self, upto: int | None = None) -> list[Version]:
-        versions = self._versions(upto)
-        start = max((i for i, v in enumerate(versions) if v.kind == _FULL), default=0)
-        return versions[start:]
+        versions = []
+        for version in newest_first(self.spark, self.path, upto=upto):
+            versions.insert(0, version)
+            if version.kind == _FULL:
+                break
+        return versions
 
     def _latest_rows(self, deltas: Sequence[Version]) -> DataFrame:
         rows = self._scan(deltas)

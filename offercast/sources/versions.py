@@ -1,8 +1,8 @@
 """Numbered, write-once folders: how models and growing tables survive a stopped job.
 
-Every write goes to a new folder, which counts only once a marker file has been added to it. A
-job that stops halfway leaves a folder without marker, which readers ignore. Nothing is ever
-changed or removed. One job at a time may write below a given root.
+Every write goes to a new folder. It counts only once the commit file of its number names it, and
+that file can be created only once. So a job that stops halfway leaves a folder that readers
+ignore, and of two writers with the same number one fails. Nothing is ever changed or removed.
 """
 
 import logging
@@ -17,7 +17,11 @@ from offercast.sources import filesystem
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_COMPLETE"
+_COMMITS = "_commits"
+
+
+class ConflictError(RuntimeError):
+    """Another writer has committed the same version first. This write does not count."""
 
 
 @dataclass(frozen=True)
@@ -27,35 +31,51 @@ class Version:
     path: str
 
 
-def list_versions(spark: SparkSession, root: str) -> list[Version]:
-    """The complete versions, oldest first. A number that a retry wrote twice appears once."""
-    versions = {}
-    for marker in filesystem.glob(spark, f"{root}/*/{_MARKER}"):
-        path = marker.removesuffix(f"/{_MARKER}")
-        number, kind, _ = path.rpartition("/")[2].split("-")
-        versions[int(number)] = Version(int(number), kind, path)
-    return list(versions.values())
+def newest_first(
+    spark: SparkSession, root: str, after: int = 0, upto: int | None = None
+) -> Iterator[Version]:
+    """The versions after one number and up to another. Only those asked for are looked up."""
+    for number in sorted(_numbers(spark, root), reverse=True):
+        if after < number and (upto is None or number <= upto):
+            folder = filesystem.read_text(spark, _commit_file(root, number))
+            yield Version(number, folder.split("-")[1], f"{root}/{folder}")
 
 
 def latest_number(spark: SparkSession, root: str) -> int:
-    """The number of the newest complete version, or 0 if there is none."""
-    return max((version.number for version in list_versions(spark, root)), default=0)
+    """The number of the newest version, or 0 if there is none."""
+    return max(_numbers(spark, root), default=0)
 
 
-def latest_path(spark: SparkSession, root: str) -> str:
-    versions = list_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"nothing has been saved completely at {root}")
-    return versions[-1].path
+def latest_path(spark: SparkSession, root: str, upto: int | None = None) -> str:
+    for version in newest_first(spark, root, upto=upto):
+        return version.path
+    raise FileNotFoundError(f"nothing has been saved completely at {root}")
 
 
 @contextmanager
 def new_version(
     spark: SparkSession, root: str, kind: str, number: int | None = None
 ) -> Iterator[str]:
-    """Yield a folder to fill. It becomes a version if the block ends without an error."""
+    """Yield a folder to fill. It becomes a version if the block ends without an error.
+
+    Raises ConflictError if the number has been taken by then.
+    """
     number = latest_number(spark, root) + 1 if number is None else number
-    path = f"{root}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-    yield path
-    filesystem.write_text(spark, f"{path}/{_MARKER}", "")
-    log.info("Completed %s", path)
+    folder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+    yield f"{root}/{folder}"
+    draft = f"{root}/{folder}/_commit"
+    filesystem.write_text(spark, draft, folder)
+    try:
+        filesystem.publish(spark, draft, _commit_file(root, number))
+    except FileExistsError as taken:
+        raise ConflictError(f"another job has written version {number} of {root}") from taken
+    log.info("Committed %s/%s", root, folder)
+
+
+def _numbers(spark: SparkSession, root: str) -> list[int]:
+    names = filesystem.children(spark, f"{root}/{_COMMITS}")
+    return [int(name) for name in names if name.isdecimal()]
+
+
+def _commit_file(root: str, number: int) -> str:
+    return f"{root}/{_COMMITS}/{number:010d}"

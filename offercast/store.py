@@ -22,6 +22,12 @@ class Store:
         """The event log, with each position once."""
         return self._log("events", schemas.TRANSCRIPT, "seq")
 
+    @property
+    def offer_events(self) -> LogTable:
+        """The part of ``events`` that labels depend on, decoded, and sorted by pair and time."""
+        schema = record(seq=LONG, person=TEXT, offer_id=TEXT, time=LONG, event=TEXT)
+        return self._log("offer_events", schema, "seq", ("person", "offer_id", "time", "seq"))
+
     @property
     def rejected_events(self) -> LogTable:
         return self._log("rejected_events", schemas.LOG_LINES, "seq")
@@ -72,8 +78,13 @@ class Store:
         schema = record(actual=INT, predicted=INT, cases=LONG)
         return self._keyed("confusion", schema, "actual", "predicted")
 
-    def _log(self, name: str, schema: StructType, position: str) -> LogTable:
-        return LogTable(self.spark, f"{self.root}/{name}", schema, position)
+    def compact(self) -> None:
+        """Rewrite the tables that gain files with every delivery or batch."""
+        for table in (self.events, self.offer_events, self.predictions):
+            table.compact()
+
+    def _log(self, name: str, schema: StructType, position: str, order: tuple = ()) -> LogTable:
+        return LogTable(self.spark, f"{self.root}/{name}", schema, position, order)
 
     def _keyed(self, name: str, schema: StructType, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key)

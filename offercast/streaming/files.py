@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from offercast.operators.scratch import scratch_dir
+from offercast.sources.versions import latest_number, latest_path, new_version
 
 ROWS_PER_PARTITION = 250_000
 
@@ -24,15 +24,20 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, batches: int = 3) -> None:
+def backfill(
+    job: Callable[..., DataStreamWriter], landing: str, *tables: DataFrame, batches: int = 3
+) -> None:
     """Run a streaming job over all rows of stored tables, each in about ``batches`` batches.
 
+    The rows are copied below ``landing`` once. Called again with that folder, the job resumes from
+    its progress over the same files, and does nothing if it had finished.
+
     A stream keeps the shuffle partitions that it starts with, and commits the state of each one
     in every batch. So it is started with no more of them than its rows and the cores can use.
     """
     spark = tables[0].sparkSession
     sizes = [table.count() for table in tables]
-    writer = job(*(_replay(t, size, batches) for t, size in zip(tables, sizes, strict=True)))
+    writer = job(*(_replay(t, sizes[n], batches, f"{landing}/{n}") for n, t in enumerate(tables)))
 
     configured = spark.conf.get(_PARTITIONS)
     useful = max(spark.sparkContext.defaultParallelism, sum(sizes) // ROWS_PER_PARTITION)
@@ -44,10 +49,12 @@ def backfill(job: Callable[..., DataStreamWriter], *tables: DataFrame, batches:
     query.awaitTermination()
 
 
-def _replay(table: DataFrame, size: int, batches: int) -> DataFrame:
+def _replay(table: DataFrame, size: int, batches: int, landing: str) -> DataFrame:
     """A file is the smallest unit of a batch, so the rows are copied into small enough files."""
     spark = table.sparkSession
-    folder = scratch_dir(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(size / batches)).parquet(folder)
+    if not latest_number(spark, landing):
+        with new_version(spark, landing, "files", 1) as folder:
+            table.write.option("maxRecordsPerFile", math.ceil(size / batches)).parquet(folder)
+    folder = latest_path(spark, landing)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_folder(spark, folder, table.schema, math.ceil(files / batches))

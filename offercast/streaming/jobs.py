@@ -1,7 +1,8 @@
 """The streaming jobs. Each returns a writer, for which the caller chooses a trigger.
 
 None of them sets a watermark, because no event is too late to count. Each keeps its progress in
-the store, and writes so that a batch which Spark runs again after a stop changes nothing.
+the store, and writes so that a batch which Spark runs again after a stop changes nothing. A batch
+removes its intermediate results when it ends.
 """
 
 from collections.abc import Callable
@@ -14,8 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from offercast.functions.columns import all_present, campaign_day
 from offercast.jobs import refresh
 from offercast.models.response import ResponseModel
+from offercast.operators.scratch import materialize, temporary_scratch
 from offercast.plans import evaluation, events, spend
 from offercast.store import Store
+from offercast.streaming.matching import match_streams
 
 
 def ingest_events(lines: DataFrame, store: Store) -> DataStreamWriter:
@@ -30,8 +33,8 @@ def label_receipts(transcript: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``store.labels`` current as receipts, views and completions arrive in any order.
 
     A late event can fall anywhere in its pair's past, and one pair can be very long. So the past
-    is kept in ``store.events`` rather than in per-key state, and each batch labels again the pairs
-    that it touches.
+    is kept in the store rather than in per-key state, and each batch labels only the receipts
+    around its own events.
     """
 
     def relabel(batch: DataFrame, _: int) -> None:
@@ -70,9 +73,9 @@ def daily_funnel(transcript: DataFrame, portfolio: DataFrame, store: Store) -> D
 def score_requests(requests: DataFrame, model: ResponseModel, store: Store) -> DataStreamWriter:
     """Score requests as they arrive, and append the results to ``store.predictions``."""
 
-    def score(batch: DataFrame, batch_id: int) -> None:
+    def score(batch: DataFrame, _: int) -> None:
         narrowed = replace(model, lookups=model.lookups.narrowed_to(batch))
-        store.predictions.append(narrowed.score(batch), version=batch_id + 1)
+        store.predictions.append_new(materialize(narrowed.score(batch)))
 
     return _writer(requests, store, "scores", score)
 
@@ -82,16 +85,18 @@ def prediction_quality(
 ) -> DataStreamWriter:
     """Match two streams by ``row_id``, and add the matches to ``store.confusion``.
 
-    Either side may come first by any delay; the join keeps each row's id and label in its state.
+    Either side may come first by any delay. The state holds the rows that still await a partner.
     """
 
     def add(matches: DataFrame, batch_id: int) -> None:
-        cells = evaluation.confusion_matrix(matches).union(store.confusion.read(upto=batch_id))
-        totals = cells.groupBy("actual", "predicted").agg(F.sum("cases").alias("cases"))
-        store.confusion.upsert(totals, version=batch_id + 1)
+        # A batch that is run again must still be computed, for that is what updates the state.
+        cells = materialize(evaluation.confusion_matrix(matches))
+        if store.confusion.version != batch_id + 1:
+            cells = cells.union(store.confusion.read(upto=batch_id))
+            totals = cells.groupBy("actual", "predicted").agg(F.sum("cases").alias("cases"))
+            store.confusion.upsert(totals, version=batch_id + 1)
 
-    sides = (side.select("row_id", "responded") for side in (predictions, outcomes))
-    return _writer(evaluation.valid_matches(*sides), store, "quality", add)
+    return _writer(match_streams(predictions, outcomes), store, "quality", add)
 
 
 def _writer(
@@ -101,5 +106,9 @@ def _writer(
     write_batch: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> DataStreamWriter:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+    def write_and_release(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(store.spark):
+            write_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_release)
     return writer.option("checkpointLocation", f"{store.root}/progress/{name}")

@@ -1,18 +1,24 @@
 """Stored tables end up the same however deliveries are cut, ordered, repeated or interrupted."""
 
 from dataclasses import replace
+from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from offercast import Store
+from offercast import ResponseModel, Store
 from offercast.jobs import refresh
 from offercast.models import response
+from offercast.operators import small_tables
+from offercast.operators.scratch import checkpoint_root
 from offercast.operators.small_tables import constant_table
 from offercast.plans import events, spend
+from offercast.queries import all_queries
 from offercast.queries.folder import campaign, table, tables
-from offercast.sources import filesystem
+from offercast.sources import filesystem, schemas
+from offercast.sources.versions import ConflictError, latest_path
 from offercast.streaming import jobs
 from offercast.streaming.files import backfill, watch_folder
 from tests.support import assert_same_rows, configured, rows_of, sql_table
@@ -28,20 +34,34 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def stop_once(monkeypatch):
-    """Make the next write to a table fail just before, or just after, it becomes visible."""
-    write_text = filesystem.write_text
-
-    def arm(table_path: str, visible: bool) -> None:
-        def failing(spark, path, text):
-            if not path.startswith(f"{table_path}/"):
-                return write_text(spark, path, text)
-            monkeypatch.setattr(filesystem, "write_text", write_text)
+def before_commit(monkeypatch):
+    """Let an action take the place of a table's next commit, or of a later one."""
+    publish = filesystem.publish
+
+    def arm(table_path: str, action, commits_first: int = 0) -> None:
+        turns = count()
+
+        def intercepted(spark, draft, path):
+            if path.startswith(f"{table_path}/") and next(turns) == commits_first:
+                return action(partial(publish, spark, draft, path))
+            return publish(spark, draft, path)
+
+        monkeypatch.setattr(filesystem, "publish", intercepted)
+
+    return arm
+
+
+@pytest.fixture
+def stop_once(before_commit):
+    """Make a write to a table fail just before, or just after, it becomes visible."""
+
+    def arm(table_path: str, visible: bool, commits_first: int = 0) -> None:
+        def stop(commit):
             if visible:
-                write_text(spark, path, text)
+                commit()
             raise Stopped
 
-        monkeypatch.setattr(filesystem, "write_text", failing)
+        before_commit(table_path, stop, commits_first)
 
     return arm
 
@@ -101,6 +121,79 @@ def test_an_old_profile_delivery_cannot_undo_a_newer_one(spark, messy_dir, store
     assert store.rejected_profiles.read().count() == len(statuses) - statuses.count("ok")
 
 
+def test_seeding_after_a_delivery_keeps_both(spark, messy_dir, store):
+    refresh.merge_events(store, table(spark, messy_dir, "transcript_lines"))
+    refresh.merge_profiles(store, table(spark, messy_dir, "profile_lines"))
+    for _ in range(2):
+        refresh.seed_events(store, table(spark, messy_dir, "transcript"))
+        refresh.seed_profiles(store, table(spark, messy_dir, "member_profiles"))
+    merged = sql_table("merge_transcript_delivery", messy_dir)
+    assert_same_rows(store.events.read().select("seq"), merged.select(["seq"]))
+    expected = sql_table("upsert_profiles", messy_dir).drop_columns("action")
+    assert_same_rows(store.profiles.read().drop("line_id"), expected)
+
+
+def test_overlapping_writers_of_the_log_lose_nothing(spark, messy_dir, store, before_commit):
+    log = table(spark, messy_dir, "transcript")
+    first, shared, second = pieces(log, "seq", 3)
+
+    def overtake(commit):
+        store.events.append_new(second.union(shared))
+        commit()
+
+    before_commit(store.events.path, overtake)
+    store.events.append_new(first.union(shared))
+    assert_same_rows(events.decode(store.events.read()), events.decode(log))
+
+
+def test_the_slower_of_two_upserts_fails_and_changes_nothing(spark, store, before_commit):
+    def upsert(cases: int) -> None:
+        store.confusion.upsert(constant_table(spark, [(0, 0, cases)], store.confusion.schema))
+
+    before_commit(store.confusion.path, lambda commit: (upsert(1), commit()))
+    with pytest.raises(ConflictError):
+        upsert(2)
+    assert rows_of(store.confusion.read()) == [(0, 0, 1)]
+
+
+def test_a_compacted_log_has_the_same_rows_and_history(spark, messy_dir, store):
+    log = table(spark, messy_dir, "transcript")
+    *earlier, last = pieces(log, "seq", 4)
+    for piece in earlier:
+        store.events.append_new(piece)
+    store.compact()
+    store.events.append_new(last)
+    assert len({path.split("/")[-2] for path in store.events.read().inputFiles()}) == 2
+    assert_same_rows(events.decode(store.events.read()), events.decode(log))
+    assert_same_rows(store.events.read(after=1, upto=2).select("seq"), earlier[1].select("seq"))
+
+
+@pytest.mark.parametrize("listed_keys", [0, 500])
+def test_a_refresh_relabels_only_around_new_events(spark, store, monkeypatch, listed_keys):
+    monkeypatch.setattr(small_tables, "LARGE_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(small_tables, "MAX_LISTED_KEYS", listed_keys)
+
+    def add(*rows: tuple) -> None:
+        with_offer = [(*row, {"offer id": "a"}) for row in rows]
+        store.events.append_new(spark.createDataFrame(with_offer, schemas.TRANSCRIPT))
+        refresh.refresh_labels(store)
+
+    add(*((seq, "pqr"[seq % 3], events.RECEIVED, seq) for seq in range(60)))
+    scanned, decode = [], events.offer_events
+    monkeypatch.setattr(events, "offer_events", lambda log: scanned.append(log) or decode(log))
+    add((100, "p", events.VIEWED, 30), (101, "p", events.COMPLETED, 31), (102, "r", "other", 99))
+
+    written = spark.read.parquet(latest_path(spark, store.labels.path)).select("seq", "responded")
+    assert rows_of(written) == [(27, 0), (30, 1), (56, 0), (59, 0)]
+    assert [log.count() for log in scanned] == [3]
+
+
+def test_a_prefilter_also_filters_by_keys_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(small_tables, "LARGE_BROADCAST_BYTES", 0)
+    keys = spark.range(0, 3_000, 3)
+    assert rows_of(small_tables.prefilter(keys)(spark.range(5_000))) == rows_of(keys)
+
+
 @pytest.fixture(params=[False, True], ids=["stopped before a write", "stopped after a write"])
 def run_with_a_stop(request, spark, tmp_path, stop_once):
     """Stream tables in three unordered batches, failing in the second and then resuming."""
@@ -179,14 +272,60 @@ def test_streamed_confusion_matrix(spark, messy_dir, store, run_with_a_stop):
     assert_same_rows(matrix, sql_table("stream_prediction_quality", messy_dir))
 
 
-def test_a_backfill_delivers_every_row_once_in_several_batches(spark):
+def test_matched_rows_leave_the_state_and_batches_leave_no_scratch(spark, tmp_path, store):
+    def state_after(side: int, ids: range) -> int:
+        rows = constant_table(spark, [(n << 20, 1) for n in ids], schemas.OUTCOMES)
+        rows.write.mode("append").parquet(f"{tmp_path}/{side}")
+        streams = (watch_folder(spark, f"{tmp_path}/{n}", schemas.OUTCOMES) for n in range(2))
+        query = jobs.prediction_quality(*streams, store).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    (tmp_path / "1").mkdir()
+    scratch = set(filesystem.children(spark, checkpoint_root(spark)))
+    assert [state_after(0, range(10)), state_after(1, range(3, 12))] == [10, 5]
+    assert rows_of(store.confusion.read().where("cases > 0")) == [(1, 1, 7)]
+    assert set(filesystem.children(spark, checkpoint_root(spark))) <= scratch
+
+
+STREAMED_TABLES = {
+    "stream_ingest_transcript": "events",
+    "stream_label_receipts": "labels",
+    "stream_customer_spend": "streamed_spend",
+    "stream_daily_funnel": "funnel",
+    "stream_score_requests": "predictions",
+    "stream_prediction_quality": "confusion",
+}
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_stream_query_resumes_in_its_second_batch(spark, messy_dir, store, stop_once, name):
+    run = partial(all_queries()[name], spark, messy_dir, store.root)
+    target = getattr(store, STREAMED_TABLES[name])
+    stop_once(target.path, visible=False, commits_first=1)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+    assert target.version == 1
+
+    if name == "stream_score_requests":
+        model = ResponseModel.load(spark, f"{store.root}/model")
+        expected = model.score(table(spark, messy_dir, "score_requests")).toArrow()
+    else:
+        expected = sql_table(name, messy_dir)
+    assert_same_rows(run(), expected)
+    finished = target.version
+    assert_same_rows(run(), expected)
+    assert target.version == finished
+
+
+def test_a_backfill_delivers_every_row_once_in_several_batches(spark, tmp_path):
     batches = []
 
     def job(stream):
         return stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
 
     with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        backfill(job, spark.range(100, numPartitions=1), batches=4)
+        backfill(job, str(tmp_path), spark.range(100, numPartitions=1), batches=4)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     assert len(batches) == 4
     assert sorted(row for batch in batches for row in batch) == rows_of(spark.range(100))
