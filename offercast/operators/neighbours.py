@@ -1,13 +1,14 @@
 """A k-nearest-neighbour join that never compares all pairs.
 
 1. Identical points are reduced to the ``k`` that could ever be chosen.
-2. Space is cut into cells of similar size, and each query is searched in its own cell. Its
+2. Space is cut into blocks of similar size, and each query is searched in its own block. Its
    ``k``-th distance there bounds how far away its true neighbours can be.
-3. The query then visits only those other cells whose bounding box lies within that distance.
+3. The query then visits only those other blocks whose bounding box lies within that distance.
 4. The few candidates from all visits are ranked.
 
-A task holds one block of points and one lane of queries, both of bounded size: an overfull cell
-is divided into blocks, and a cell that many queries visit is repeated across lanes.
+A task holds one block of points and one lane of queries, both of bounded size. The first cuts come
+from a sample and make cells; an overfull cell is halved further on the executors. A block that
+many queries visit is repeated across lanes.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from offercast.functions.columns import flag
 from offercast.operators.kd_tree import KdTree
 from offercast.operators.scratch import materialize
-from offercast.operators.small_tables import constant_table
+from offercast.operators.sliced import running_total
+from offercast.operators.small_tables import broadcast_if_small, constant_table
 
 MIN_CELL_POINTS = 2_000
 MAX_CELL_POINTS = 250_000
@@ -39,6 +42,7 @@ DISTANCE_DECIMALS = 9
 _TIE = 2 * 10.0**-DISTANCE_DECIMALS
 _LEAF_POINTS = 384
 _CHUNK_QUERIES = 16_384
+_BLOCK = ["cell", "block"]
 _MATCHES = "id long, neighbour_id long, neighbour_label int, distance double, closeness double"
 
 
@@ -83,15 +87,14 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Cells:
-    """Points assigned to cells and blocks.
+    """Points assigned to cells and blocks, and for each cell the ``boxes`` of its blocks.
 
-    ``MAX_CELLS`` bounds the sample and the tree. What is collected and broadcast has one row per
-    cell or block, so it is never longer than the list of tasks.
+    ``MAX_CELLS`` bounds the sample, the tree and all that is collected.
     """
 
     tree: KdTree
     points: DataFrame
-    blocks: DataFrame
+    boxes: DataFrame
 
     @classmethod
     def build(cls, points: DataFrame, size: int, k: int) -> _Cells:
@@ -111,28 +114,24 @@ class _Cells:
             .where(F.col("copy") <= k)
             .select("id", "vector", "group", "label", _cell_of(tree).alias("cell"))
         )
-        axes = [F.col("vector")[axis] for axis in range(tree.low.shape[1])]
-        extents = (
-            placed.groupBy("cell")
-            .agg(
-                F.ceil(F.count("*") / MAX_BLOCK_POINTS).alias("blocks"),
-                F.array(*map(F.min, axes)).alias("low"),
-                F.array(*map(F.max, axes)).alias("high"),
+        axes = range(tree.low.shape[1])
+        placed, blocks = _halve_until_small(placed.withColumn("block", F.lit(0).cast("long")), axes)
+        cells = materialize(
+            blocks.groupBy("cell").agg(
+                F.collect_list(F.struct("block", "low", "high")).alias("boxes"),
+                F.array(*(F.min(F.col("low")[axis]) for axis in axes)).alias("low"),
+                F.array(*(F.max(F.col("high")[axis]) for axis in axes)).alias("high"),
             )
-            .toArrow()
-        )
-        low, high = _matrix(extents["low"]), _matrix(extents["high"])
-        blocks = F.broadcast(spark.createDataFrame(extents.select(["cell", "blocks"])))
-        return cls(
-            tree.with_leaf_boxes(extents["cell"].to_numpy(), low, high),
-            placed.join(blocks, "cell").withColumn("block", _spread_over("blocks")).drop("blocks"),
-            blocks,
         )
+        cell, low, high = cells.drop("boxes").toArrow().columns
+        tree = tree.with_leaf_boxes(cell.to_numpy(), _matrix(low), _matrix(high))
+        return cls(tree, placed, broadcast_if_small(cells.select("cell", "boxes")))
 
     def with_home(self, queries: DataFrame) -> DataFrame:
-        """Add the ``cell`` that each query lies in, and one ``block`` of it."""
-        placed = queries.withColumn("cell", _cell_of(self.tree)).join(self.blocks, "cell", "left")
-        return materialize(placed.withColumn("block", _spread_over("blocks")).drop("blocks"))
+        """Add the ``cell`` that each query lies in, and its nearest ``block``."""
+        by_gap = F.transform("boxes", lambda box: F.struct(self._gap(box), box.alias("box")))
+        placed = queries.withColumn("cell", _cell_of(self.tree)).join(self.boxes, "cell", "left")
+        return materialize(placed.withColumn("block", F.array_min(by_gap).box.block).drop("boxes"))
 
     def other_visits(self, queries: DataFrame, reach: float) -> DataFrame:
         """One row per query and further block that may hold a point within its ``limit``."""
@@ -148,9 +147,11 @@ class _Cells:
         visits = (
             queries.withColumnsRenamed({"cell": "home_cell", "block": "home_block"})
             .withColumn("cell", F.explode(cells_within("vector", "limit")))
-            .join(self.blocks, "cell")
-            .withColumn("block", _each_of("blocks"))
+            .join(self.boxes, "cell")
+            .withColumn("box", F.explode("boxes"))
+            .withColumn("block", F.col("box.block"))
             .where("cell != home_cell OR block != home_block")
+            .where(self._gap(F.col("box")) <= F.col("limit") * (reach**2 + 1e-12))
         )
         return materialize(visits.select("id", "vector", "group", "limit", "cell", "block"))
 
@@ -159,7 +160,7 @@ class _Cells:
         tasks, task_count = _plan_tasks(visits)
 
         def by_task(rows: DataFrame, lane: Column) -> GroupedData:
-            rows = rows.join(F.broadcast(tasks), ["cell", "block"]).withColumn("lane", lane)
+            rows = rows.join(tasks, _BLOCK).withColumn("lane", lane)
             rows = rows.withColumn("task", F.expr("int(first_task + lane)"))
             # Fresh column identities: both sides descend from the same frames.
             rows = rows.select(*(F.col(name).alias(name) for name in rows.columns))
@@ -175,20 +176,51 @@ class _Cells:
         queries = by_task(visits, _spread_over("lanes"))
         return queries.cogroup(points).applyInArrow(search_block, _MATCHES)
 
+    def _gap(self, box: Column) -> Column:
+        """The squared distance from a row's vector to a box."""
+        at, zero = F.col("vector"), F.lit(0.0)
+        axes = range(self.tree.low.shape[1])
+        return sum(F.greatest(box.low[n] - at[n], at[n] - box.high[n], zero) ** 2 for n in axes)
+
+
+def _halve_until_small(points: DataFrame, axes: range) -> tuple[DataFrame, DataFrame]:
+    """Cut overfull blocks at the median of their widest axis. Returns the points and the blocks."""
+    values = [F.col("vector")[axis] for axis in axes]
+    spreads = F.array(*(F.when(F.min(v) < F.max(v), F.var_pop(v)) for v in values))
+    while True:
+        blocks = materialize(
+            points.groupBy(*_BLOCK).agg(
+                F.count("*").alias("size"),
+                F.array(*map(F.min, values)).alias("low"),
+                F.array(*map(F.max, values)).alias("high"),
+                (F.array_position(spreads, F.array_max(spreads)) - 1).alias("axis"),
+            )
+        )
+        overfull = blocks.where(F.col("size") > MAX_BLOCK_POINTS).dropna()
+        if overfull.isEmpty():
+            return points, blocks
+        cut_axes = broadcast_if_small(overfull.selectExpr(*_BLOCK, "axis", "high[axis] AS top"))
+        valued = points.join(cut_axes, _BLOCK, "left").withColumn("value", F.expr("vector[axis]"))
+        median = F.percentile_approx("value", 0.5).alias("median")
+        medians = materialize(valued.where("value < top").groupBy(*_BLOCK).agg(median))
+        half = 2 * F.col("block") + flag(F.col("value") > F.col("median"))
+        halved = valued.join(broadcast_if_small(medians), _BLOCK, "left").withColumn("block", half)
+        points = materialize(halved.select(*points.columns))
+
 
 def _plan_tasks(visits: DataFrame) -> tuple[DataFrame, int]:
-    """Give each visited block its number of ``lanes``, and that many tasks from ``first_task``."""
-    spark = visits.sparkSession
-    load = visits.dropna(subset="block").groupBy("cell", "block").count().collect()
-    per_core = sum(count for _, _, count in load) / spark.sparkContext.defaultParallelism
+    """Give each visited block its number of ``lanes``, and that many tasks from ``first_task``.
+
+    Also returns a number of tasks that is enough for all of them.
+    """
+    load = materialize(visits.dropna(subset="block").groupBy(*_BLOCK).count())
+    blocks, total = load.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    per_core = total / visits.sparkSession.sparkContext.defaultParallelism
     lane_size = max(min(per_core, MAX_LANE_QUERIES), MIN_LANE_QUERIES)
-    rows, task_count = [], 0
-    for cell, block, count in load:
-        lanes = math.ceil(count / lane_size)
-        rows.append((cell, block, lanes, task_count))
-        task_count += lanes
-    schema = "cell long, block long, lanes long, first_task long"
-    return constant_table(spark, rows, schema), max(task_count, 1)
+    lanes = load.withColumn("lanes", F.ceil(F.col("count") / lane_size))
+    tasks = running_total(lanes, "next_task", F.col("lanes"), _BLOCK)
+    tasks = tasks.selectExpr(*_BLOCK, "lanes", "next_task - lanes AS first_task")
+    return broadcast_if_small(tasks), blocks + int(total / lane_size) + 1
 
 
 class _Block:

@@ -81,3 +81,20 @@ def test_fewer_rows_than_neighbours(spark, points, queries):
 
     result = neighbours.nearest_neighbours(line(queries, 0), line(points, 1), k=5)
     assert result.count() == points * queries
+
+
+def test_an_overfull_cell_is_cut_so_that_a_query_visits_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 1)
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_POINTS", 200)
+    searches, plan_tasks = [], neighbours._plan_tasks
+    monkeypatch.setattr(neighbours, "_plan_tasks", lambda v: searches.append(v) or plan_tasks(v))
+    ids, vectors = np.arange(3_000), np.random.default_rng(5).normal(size=(3_000, 3))
+    rows = as_frame(spark, ids, vectors, ids)
+
+    found = found_by_query(neighbours.nearest_neighbours(rows.where("id < 400"), rows, k=5))
+
+    for query_id, vector in enumerate(vectors[:400]):
+        nearest, _ = brute_force_nearest(vector, vectors, ids, 6)
+        assert found[query_id]["neighbour_id"].tolist() == nearest[1:].tolist()
+    blocks = searches[0].select("cell", "block").distinct().count()
+    assert blocks >= 15 and sum(visits.count() for visits in searches) < 400 * blocks / 5
