@@ -1,5 +1,8 @@
 """Use a saved model, and measure its predictions."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from offercast.functions import metrics
 from offercast.jobs import datasets
 from offercast.models import response, targeting
 from offercast.models.response import ResponseModel
-from offercast.operators.concurrency import run_concurrently
+from offercast.operators.concurrency import map_concurrently, run_concurrently
 from offercast.operators.scratch import materialize
 from offercast.plans import evaluation, holdout
 from offercast.plans.features import FALLBACK, UNSCORABLE
@@ -18,10 +21,21 @@ from offercast.sources.sinks import write_csv, write_table
 
 
 def score_pairs(
-    spark: SparkSession, model_dir: str, pairs_path: str, result_path: str
+    spark: SparkSession,
+    model_dir: str,
+    pairs_path: str,
+    result_path: str,
+    multiline: bool = False,
+    details: Sequence[str] = ("route",),
 ) -> DataFrame:
-    """Predict a response for every pair in a CSV file or table, and write the result as CSV."""
-    return _score_file(spark, ResponseModel.load(spark, model_dir), pairs_path, result_path)
+    """Predict a response for every pair in a CSV file or table, and write the result as CSV.
+
+    Args:
+        multiline: Let quoted fields of a CSV file hold line breaks.
+        details: The columns of ``ResponseModel.score_in_detail`` to return with the predictions.
+    """
+    requests = read_input(spark, pairs_path, schemas.REQUESTS, multiline)
+    return _score_to_file(ResponseModel.load(spark, model_dir), requests, result_path, details)
 
 
 def write_send_list(spark: SparkSession, model_dir: str, result_path: str) -> DataFrame:
@@ -30,10 +44,10 @@ def write_send_list(spark: SparkSession, model_dir: str, result_path: str) -> Da
 
 
 def evaluate_predictions(
-    spark: SparkSession, predictions_path: str, outcomes_path: str
+    spark: SparkSession, predictions_path: str, outcomes_path: str, multiline: bool = False
 ) -> DataFrame:
     """Report the confusion counts, accuracy and F1 of predictions, given as CSV or tables."""
-    return evaluation.evaluate(*_read_results(spark, predictions_path, outcomes_path))
+    return evaluation.evaluate(*_read_results(spark, predictions_path, outcomes_path, multiline))
 
 
 def holdout_backtest(campaign: Campaign, out_dir: str) -> DataFrame:
@@ -42,14 +56,17 @@ def holdout_backtest(campaign: Campaign, out_dir: str) -> DataFrame:
     Unscorable cases are counted but not evaluated. Without a fitted forest there are no scores.
     """
     spark = campaign.spark
-    _, training = run_concurrently(
-        spark,
-        lambda: datasets.export_holdout(campaign, out_dir),
-        lambda: response.train(holdout.without_wave(campaign), response.UNTUNED),
-    )
-    result_path = f"{out_dir}/predictions"
-    scored = _score_file(spark, training.model, f"{out_dir}/{datasets.HOLDOUT_PAIRS}", result_path)
-    results = _read_results(spark, result_path, f"{out_dir}/{datasets.HOLDOUT_LABELS}")
+    names = (datasets.HOLDOUT_PAIRS, datasets.HOLDOUT_LABELS, "predictions")
+    pairs_path, labels_path, result_path = (f"{out_dir}/{name}" for name in names)
+
+    def export_pairs() -> DataFrame:
+        datasets.export_holdout(campaign, out_dir)
+        return read_input(spark, pairs_path, schemas.REQUESTS, multiline=True)
+
+    train = partial(response.train, holdout.without_wave(campaign), response.UNTUNED)
+    pairs, training = run_concurrently(spark, export_pairs, train)
+    scored = _score_to_file(training.model, pairs, result_path, ["route"])
+    results = _read_results(spark, result_path, labels_path, multiline=True)
 
     route = F.col("route")
     cases = evaluation.align(*results).join(scored.select("row_id", "route"), "row_id")
@@ -67,13 +84,19 @@ def holdout_backtest(campaign: Campaign, out_dir: str) -> DataFrame:
     return report.withColumns({name: F.when(fitted, F.col(name)) for name in scores})
 
 
-def _score_file(
-    spark: SparkSession, model: ResponseModel, pairs_path: str, result_path: str
+def _score_to_file(
+    model: ResponseModel, requests: DataFrame, result_path: str, details: Sequence[str]
 ) -> DataFrame:
-    scored = materialize(model.score(read_input(spark, pairs_path, schemas.REQUESTS)))
+    scored = model.score_in_detail(requests).select(*schemas.REQUESTS.names, *details, "responded")
+    scored = materialize(scored)
     write_csv(scored.select(*schemas.PREDICTIONS.names), result_path)
     return scored
 
 
-def _read_results(spark: SparkSession, *paths: str) -> list[DataFrame]:
-    return [read_input(spark, path, schemas.OUTCOMES) for path in paths]
+def _read_results(
+    spark: SparkSession, predictions_path: str, outcomes_path: str, multiline: bool
+) -> list[DataFrame]:
+    def read(path: str) -> DataFrame:
+        return read_input(spark, path, schemas.OUTCOMES, multiline)
+
+    return map_concurrently(spark, read, [predictions_path, outcomes_path])

@@ -1,4 +1,4 @@
-"""Fit models and save them. Every run adds a new version to its model folder."""
+"""Fit models and save them, ready to score. Every run adds a new version to its model folder."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offercast.campaign import Campaign
 from offercast.models import experiments, forest, logistic, response
-from offercast.models.dataset import Examples
+from offercast.models.dataset import Examples, ModelData
 from offercast.models.forest import ForestCandidate
+from offercast.models.response import ResponseModel
 from offercast.models.scaled import ScaledClassifier
 from offercast.models.tuning import Tuning
 from offercast.plans import features, holdout
 from offercast.settings import Settings
-from offercast.sources.versions import list_versions
+from offercast.sources.versions import latest_number
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def fit_response_model(
     if hold_out:
         campaign = holdout.without_wave(campaign)
     training = response.train(campaign, grid)
-    if training.winner is None and list_versions(spark, model_dir):
+    if training.winner is None and latest_number(spark, model_dir):
         log.warning("Too few rows to fit a forest; keeping the earlier model in %s", model_dir)
     else:
         left_out = features.left_out_of_training(training.receipts, campaign)
@@ -58,19 +59,21 @@ def tune_logistic(campaign: Campaign, model_dir: str) -> DataFrame:
     return _tune_and_save(logistic.tune, campaign, model_dir).report(logistic.PARAMETERS)
 
 
-def compare_models(campaign: Campaign, out_dir: str) -> DataFrame:
-    """Compare three families of classifier, and save a cohort's best to ``<out_dir>/<cohort>``."""
-    ranked = experiments.compare_families(campaign)
-    for cohort, contenders in ranked.items():
-        contenders[0].fitted.save(campaign.spark, f"{out_dir}/{cohort}")
+def compare_models(campaign: Campaign, model_dir: str) -> DataFrame:
+    """Compare three families of classifier, and save a model made of each cohort's best."""
+    ranked, winners = experiments.compare_families(campaign)
+    if any(ranked.values()) or not latest_number(campaign.spark, model_dir):
+        winners.save(model_dir)
     return experiments.comparison_report(campaign.spark, ranked)
 
 
 def _tune_and_save(
     tune: Callable[[Examples], Tuning], campaign: Campaign, model_dir: str
 ) -> Tuning:
-    data = experiments.model_data(campaign)
+    settings = campaign.settings
+    receipts, lookups = features.receipts_and_lookups(campaign)
+    data = ModelData.of(features.training_table(receipts, settings), settings)
     tuning = tune(data.train)
     if tuning.best:
-        ScaledClassifier.fit(tuning.best, data).save(campaign.spark, model_dir)
+        ResponseModel(ScaledClassifier.fit(tuning.best, data), lookups, settings).save(model_dir)
     return tuning

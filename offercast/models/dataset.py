@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from offercast.functions.columns import all_present, unit_hash
 from offercast.models.scaling import Scaler
+from offercast.operators.concurrency import concurrent_actions
 from offercast.operators.scratch import checkpoint, materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.plans.features import FEATURES, FLAG_FEATURES
@@ -28,6 +29,8 @@ TRAIN, VALIDATION = "train", "validation"
 # MLlib's learners pay a fixed price per partition and iteration, so partitions should be large.
 MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 2_000_000
+# Every running fit caches a copy of its rows.
+CACHED_ROWS_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,11 @@ class Examples:
         """Whether every fold gets both labels. With fewer rows, nothing is tuned or trained."""
         return min(self.responses, self.size - self.responses) >= self.settings.folds
 
+    def fits_at_once(self) -> int:
+        """How many fits may run side by side. Rows that fill the cluster are fitted one by one."""
+        room = CACHED_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return max(1, min(room // max(self.size, 1), concurrent_actions(self.spark)))
+
     def without(self, feature: str) -> Examples:
         return replace(self, features=tuple(name for name in self.features if name != feature))
 
@@ -84,6 +92,7 @@ class ModelData:
     """The complete rows of a feature table, standardised and marked with their ``split``."""
 
     rows: DataFrame
+    unscaled: DataFrame
     features: tuple[str, ...]
     settings: Settings
     scaler: Scaler
@@ -98,7 +107,7 @@ class ModelData:
         rows = materialize(complete.select("seq", split, LABEL, *features))
         basis = rows.where(F.col("split") == TRAIN) if settings.scale_on_train else rows
         scaler = Scaler.fit(basis, [name for name in features if name not in FLAG_FEATURES])
-        return cls(scaler.transform(rows), tuple(features), settings, scaler)
+        return cls(scaler.transform(rows), rows, tuple(features), settings, scaler)
 
     @cached_property
     def train(self) -> Examples:

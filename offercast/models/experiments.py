@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from offercast.campaign import Campaign
 from offercast.functions.columns import all_present
-from offercast.models import forest, knn, logistic
 from offercast.models.dataset import LABEL, Examples, ModelData
 from offercast.models.forest import ForestCandidate
 from offercast.models.logistic import LogisticCandidate
-from offercast.models.scaled import ScaledClassifier
-from offercast.models.tuning import Candidate, measure
+from offercast.models.response import ResponseModel
+from offercast.models.scaled import FAMILIES, ScaledClassifier
+from offercast.models.tuning import measure
 from offercast.operators.concurrency import map_concurrently
 from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import constant_table
 from offercast.plans import evaluation, features
 from offercast.plans.features import COHORT_FEATURES, FEATURES
+from offercast.plans.prepare import DEMOGRAPHICS, NO_DEMOGRAPHICS
 from offercast.sources.schemas import DOUBLE, INT, LONG, record
 
-FAMILIES = {"knn": knn.tune, "log_reg": logistic.tune, "rfc": forest.tune}
-
 # Features that say little about the label, or overlap with one that says more.
 DOUBTFUL_FEATURES = ("days_registered", "income", "mobile", "reward", "age")
 
@@ -34,8 +33,6 @@ HOURS_PER_WEEK = 168
 class Contender:
     """A family's best candidate for one cohort, refitted and measured on the validation rows."""
 
-    family: str
-    candidate: Candidate
     fitted: ScaledClassifier
     data: ModelData
     accuracy: float
@@ -44,46 +41,48 @@ class Contender:
 
 def model_data(campaign: Campaign) -> ModelData:
     """The training table of a campaign, scaled and split."""
-    table = features.training_table(features.receipt_features(campaign), campaign.settings)
-    return ModelData.of(table, campaign.settings)
+    receipts = features.receipt_features(features.without_busy_anonymous(campaign))
+    return ModelData.of(features.training_table(receipts, campaign.settings), campaign.settings)
 
 
-def compare_families(campaign: Campaign) -> dict[str, list[Contender]]:
-    """Tune every family in each cohort. A cohort's contenders come best first, by F1.
+def compare_families(campaign: Campaign) -> tuple[dict[str, list[Contender]], ResponseModel]:
+    """Tune every family in each cohort: its contenders, best first, and a model of the winners.
 
     Parameters are chosen by accuracy, but the family by F1: with few responders, accuracy would
-    favour a model that never predicts a response. Cohorts with too few rows are left out.
+    favour a model that never predicts a response. A cohort with too few rows has no contenders.
     """
     spark, settings = campaign.spark, campaign.settings
-    cohorts = materialize(features.cohort_table(features.receipt_features(campaign), settings))
+    receipts, lookups = features.receipts_and_lookups(campaign)
+    cohorts = features.cohort_table(receipts, settings)
 
-    def compare(cohort: str) -> list[Contender]:
+    def compare(cohort: str) -> tuple[list[Contender], ScaledClassifier]:
         rows = features.rows_of_cohort(cohorts, cohort)
         data = ModelData.of(rows, settings, COHORT_FEATURES[cohort])
         if not (data.train.fills_folds and data.validation_size):
-            return []
+            return [], ScaledClassifier.fit(None, data)
 
         def contender(family: str) -> Contender:
-            best = FAMILIES[family](data.train).best
-            fitted = ScaledClassifier.fit(best, data)
+            fitted = ScaledClassifier.fit(FAMILIES[family].tune(data.train).best, data)
             scores = measure(fitted.classifier, data.validation)
-            return Contender(family, best, fitted, data, scores.accuracy, scores.f1)
+            return Contender(fitted, data, scores.accuracy, scores.f1)
 
-        contenders = map_concurrently(spark, contender, FAMILIES)
-        return sorted(contenders, key=lambda entry: (-entry.f1, entry.family))
+        contenders = map_concurrently(spark, contender, FAMILIES, data.train.fits_at_once())
+        contenders.sort(key=lambda entry: (-entry.f1, entry.fitted.family))
+        return contenders, contenders[0].fitted
 
-    ranked = zip(COHORT_FEATURES, map_concurrently(spark, compare, COHORT_FEATURES), strict=True)
-    return {cohort: contenders for cohort, contenders in ranked if contenders}
+    names = (DEMOGRAPHICS, NO_DEMOGRAPHICS)
+    ranked, (main, fallback) = zip(*map_concurrently(spark, compare, names), strict=True)
+    return dict(zip(names, ranked, strict=True)), ResponseModel(main, lookups, settings, fallback)
 
 
 def comparison_report(spark: SparkSession, ranked: dict[str, list[Contender]]) -> DataFrame:
     rows = [
         (
             cohort,
-            entry.family,
+            entry.fitted.family,
             entry.data.train.size,
             entry.data.validation_size,
-            ", ".join(f"{name}={value}" for name, value in asdict(entry.candidate).items()),
+            ", ".join(f"{key}={value}" for key, value in asdict(entry.fitted.candidate).items()),
             entry.accuracy,
             entry.f1,
             entry is contenders[0],

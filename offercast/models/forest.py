@@ -1,19 +1,12 @@
-"""Random forests on MLlib, and a grid search that fits only the largest of them.
-
-Trees grow level by level and independently of each other. The first 20 trees of a 40-tree forest,
-cut off at depth 6, are therefore a forest of 20 trees of depth 6. The search fits one forest per
-criterion and fold and scores all smaller candidates from it: 10 fits instead of 60.
-"""
+"""Random forests on MLlib, and the grid search over their size, depth and criterion."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +14,8 @@ from pyspark.sql import functions as F
 
 from offercast.functions.columns import all_present
 from offercast.models.dataset import LABEL, Examples, class_label, feature_vector
-from offercast.models.tuning import Tuning
+from offercast.models.tuning import Tuning, measure
 from offercast.operators.concurrency import map_concurrently
-from offercast.operators.scratch import scratch_dir
 
 PARAMETERS = "trees int, max_depth int, criterion string"
 
@@ -85,78 +77,19 @@ class Forest:
 
 
 def tune(examples: Examples, grid: Sequence[ForestCandidate] = GRID) -> Tuning:
-    """Cross-validate every candidate of the grid."""
+    """Cross-validate the grid: every candidate is fitted once per fold, on the other folds."""
     if not examples.fills_folds:
         return Tuning(examples, {})
-    criteria = sorted({candidate.criterion for candidate in grid})
-    fits = list(product(criteria, range(examples.settings.folds)))
-    rows = examples.for_cross_validation(len(fits))
-
-    def validate(fit: tuple[str, int]) -> list[tuple[ForestCandidate, int, int]]:
-        criterion, fold = fit
-        nested = [candidate for candidate in grid if candidate.criterion == criterion]
-        trees, max_depth = max(c.trees for c in nested), max(c.max_depth for c in nested)
-        largest = ForestCandidate(trees, max_depth, criterion)
-        forest = largest.fit(examples, rows.where(F.col("fold") != fold))
-        return score_nested(forest, nested, rows.where(F.col("fold") == fold))
-
-    results = map_concurrently(examples.spark, validate, fits)
-    return Tuning.of(examples, grid, (result for of_fit in results for result in of_fit))
-
-
-def score_nested(
-    forest: Forest, candidates: Sequence[ForestCandidate], rows: DataFrame
-) -> list[tuple[ForestCandidate, int, int]]:
-    """(candidate, right predictions, rows) for candidates that are contained in ``forest``."""
-    nodes = _node_table(rows.sparkSession, forest)
-    sizes = [(candidate.trees, candidate.max_depth) for candidate in candidates]
-    names = [f"right_{index}" for index in range(len(sizes))]
-
-    def count_right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels, *columns = (column.to_numpy() for column in batch.columns)
-            values = np.column_stack(columns)
-            at = np.tile(nodes["roots"], (len(values), 1))
-            shares = [nodes["share"][at]]
-            for _ in range(max(depth for _, depth in sizes)):
-                tested = np.take_along_axis(values, nodes["feature"][at], axis=1)
-                goes_left = tested <= nodes["threshold"][at]
-                at = np.where(goes_left, nodes["left"][at], nodes["right"][at])
-                shares.append(nodes["share"][at])
-            votes = (shares[depth][:, :trees].mean(axis=1) > 0.5 for trees, depth in sizes)
-            right = [[int((vote == labels).sum())] for vote in votes]
-            yield pa.record_batch([[len(values)], *right], names=["size", *names])
-
-    schema = ", ".join(f"{name} long" for name in ("size", *names))
-    counts = rows.select(LABEL, *forest.features).mapInArrow(count_right, schema)
-    size, *right = counts.groupBy().sum().first()
-    return [(candidate, count, size) for candidate, count in zip(candidates, right, strict=True)]
-
-
-def _node_table(spark: SparkSession, forest: Forest) -> dict[str, np.ndarray]:
-    """All nodes as flat arrays, in which a leaf leads to itself. Trees and depth bound the size.
-
-    Python can get at the class shares of inner nodes only through the saved form of the model.
-    """
-    folder = scratch_dir(spark, "forest")
-    forest.save(spark, folder)
-    table = (
-        spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID",
-            "id",
-            # On very few rows a tree's bootstrap sample can be empty; such a tree abstains.
-            "nvl(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D) AS share",
-            "greatest(split.featureIndex, 0) AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "if(leftChild < 0, id, leftChild) AS left",
-            "if(rightChild < 0, id, rightChild) AS right",
-        )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-    )
-    nodes = {name: table[name].to_numpy() for name in table.column_names}
-    root_of_node = np.arange(table.num_rows) - nodes["id"]
-    children = {side: nodes[side] + root_of_node for side in ("left", "right")}
-    return {**nodes, **children, "roots": np.unique(root_of_node)}
+    at_once = examples.fits_at_once()
+    rows = examples.for_cross_validation(at_once)
+
+    def validate(fit: tuple[ForestCandidate, int]) -> tuple[ForestCandidate, int, int]:
+        candidate, fold = fit
+        held_out = F.col("fold") == fold
+        scores = measure(candidate.fit(examples, rows.where(~held_out)), rows.where(held_out))
+        right = scores.tp + scores.tn
+        return candidate, right, right + scores.fp + scores.fn
+
+    # The largest come first, so that none of them is left to run alone at the end.
+    fits = product(reversed(grid), range(examples.settings.folds))
+    return Tuning.of(examples, grid, map_concurrently(examples.spark, validate, fits, at_once))

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offercast.functions.columns import flag
+from offercast.functions.columns import all_present, flag
 from offercast.models.dataset import LABEL, Examples, feature_array
 from offercast.models.tuning import Tuning
 from offercast.operators.neighbours import nearest_neighbours
+from offercast.operators.scratch import materialize
 from offercast.sources import filesystem
 from offercast.sources.sinks import write_table
 
@@ -35,14 +36,17 @@ GRID = (KnnCandidate(5), KnnCandidate(10))
 
 @dataclass(frozen=True)
 class Knn:
-    """The model is its training rows. Rows to classify need a unique ``seq`` and all features."""
+    """The model is its training rows."""
 
     examples: DataFrame
     features: tuple[str, ...]
     k: int
 
     def neighbours(self, rows: DataFrame, reach: float = 1.0) -> DataFrame:
-        """Each row's neighbours from the nearest on, with the ``prediction`` they vote for."""
+        """Each row's neighbours from the nearest on, with the ``prediction`` they vote for.
+
+        The rows need a unique ``seq`` and all features.
+        """
         of_row = Window.partitionBy("seq")
         return self._search(rows, reach).withColumns(
             {
@@ -55,19 +59,21 @@ class Knn:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``nearest_seq``, ``positive_votes``, ``probability`` and ``prediction``.
 
-        A tied vote gives 0, and so does a model without training rows.
+        A tied vote gives 0, and so does a model without training rows. A null feature gives null.
         """
+        keyed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        is_complete = all_present(self.features)
         votes = (
-            self._search(rows, reach=1.0)
-            .groupBy("seq")
+            self._search(keyed.where(is_complete).withColumn("seq", F.col("_row")), reach=1.0)
+            .groupBy(F.col("seq").alias("_row"))
             .agg(
                 F.min_by("neighbour_seq", "place").alias("nearest_seq"),
                 F.sum("neighbour_label").cast("int").alias("positive_votes"),
                 F.avg("neighbour_label").alias("probability"),
             )
         )
-        voted = rows.join(votes, "seq", "left").fillna(0, "positive_votes")
-        return voted.withColumn("prediction", flag(F.col("probability") > 0.5))
+        voted = keyed.join(votes, "_row", "left").fillna(0, "positive_votes").drop("_row")
+        return voted.withColumn("prediction", F.when(is_complete, flag(F.col("probability") > 0.5)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_table(self.examples, f"{path}/examples")

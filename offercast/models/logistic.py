@@ -17,11 +17,16 @@ from offercast.operators.concurrency import map_concurrently
 from offercast.sources import filesystem
 
 PARAMETERS = "c int"
+MAX_ITERATIONS = 500
 
 # A fit makes about a hundred cheap passes, so small partitions would cost more than they save.
 _MIN_PARTITION_ROWS = 20_000
 
 
+class ConvergenceError(RuntimeError):
+    """A fit has stopped short of its minimum, so its coefficients would mislead."""
+
+
 @dataclass(frozen=True)
 class LogisticCandidate:
     """Minimises half the squared coefficients plus ``c`` times the log loss summed over rows."""
@@ -39,9 +44,11 @@ class LogisticCandidate:
             regParam=1 / (self.c * size),
             standardization=False,
             tol=1e-8,
-            maxIter=500,
+            maxIter=MAX_ITERATIONS,
         )
         model = learner.fit(rows.select(LABEL, feature_vector(features).alias("features")))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"{self} has not converged in {MAX_ITERATIONS} iterations")
         weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
         return Logistic(weights, model.intercept)
 
@@ -77,7 +84,8 @@ def tune(examples: Examples, grid: Sequence[LogisticCandidate] = GRID) -> Tuning
     if not examples.fills_folds:
         return Tuning(examples, {})
     fits = list(product(grid, range(examples.settings.folds)))
-    rows = examples.for_cross_validation(len(fits), _MIN_PARTITION_ROWS)
+    at_once = examples.fits_at_once()
+    rows = examples.for_cross_validation(at_once, _MIN_PARTITION_ROWS)
     fold_sizes = dict(rows.groupBy("fold").count().collect())
 
     def validate(fit: tuple[LogisticCandidate, int]) -> tuple[LogisticCandidate, int, int]:
@@ -88,4 +96,4 @@ def tune(examples: Examples, grid: Sequence[LogisticCandidate] = GRID) -> Tuning
         right = model.predict(rows.where(held_out)).where(F.col("prediction") == F.col(LABEL))
         return candidate, right.count(), fold_sizes[fold]
 
-    return Tuning.of(examples, grid, map_concurrently(examples.spark, validate, fits))
+    return Tuning.of(examples, grid, map_concurrently(examples.spark, validate, fits, at_once))

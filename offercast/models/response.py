@@ -1,4 +1,4 @@
-"""The response model: a forest, with everything needed to score a customer and offer pair."""
+"""The response model: a classifier, with everything needed to score a customer and offer pair."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.campaign import Campaign
@@ -15,10 +15,11 @@ from offercast.models import forest
 from offercast.models.dataset import ModelData
 from offercast.models.forest import ForestCandidate
 from offercast.models.scaled import ScaledClassifier
-from offercast.models.tuning import measure
+from offercast.models.tuning import Candidate, measure
 from offercast.operators.concurrency import run_concurrently
+from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import constant_table
-from offercast.plans import features
+from offercast.plans import features, prepare
 from offercast.plans.features import Lookups
 from offercast.settings import Settings
 from offercast.sources import filesystem
@@ -28,25 +29,47 @@ from offercast.sources.versions import latest_path, new_version
 # Pass this grid to skip tuning.
 UNTUNED = (ForestCandidate(),)
 
+_REQUEST = ("row_id", "person", "offer_id")
+_ROLES = ("main", "fallback")
+
 
 @dataclass(frozen=True)
 class ResponseModel:
-    """Holds the history as it was at training time, so scoring never reads the event log."""
+    """Holds the customers' history as tables, so scoring never reads the event log.
+
+    ``main`` is of any family and scores the customers who gave demographics. The others are
+    scored by ``fallback``; without one they get 0, since they rarely respond.
+    """
 
-    forest: ScaledClassifier
+    main: ScaledClassifier
     lookups: Lookups
     settings: Settings
+    fallback: ScaledClassifier | None = None
 
     def score(self, requests: DataFrame) -> DataFrame:
         """One row per request, with its ``route`` and the prediction ``responded``.
 
-        Customers without demographics rarely respond and get 0. Unscorable requests get null.
+        That is null if a feature is missing or the classifier could not be fitted.
         """
-        scored = self.forest.predict(
-            features.scoring_features(requests, self.lookups, self.settings)
+        return self.score_in_detail(requests).select(*_REQUEST, "route", "responded")
+
+    def score_in_detail(self, requests: DataFrame) -> DataFrame:
+        """``score`` with the ``cohort``, the family of its ``model`` and the raw ``inputs``."""
+        routed = features.scoring_features(requests, self.lookups, self.settings).withColumns(
+            {"cohort": prepare.cohort(self.settings), "inputs": F.struct(*features.FEATURES)}
         )
-        responded = F.when(F.col("route") == features.FALLBACK, 0).otherwise(F.col("prediction"))
-        return scored.select("row_id", "person", "offer_id", "route", responded.alias("responded"))
+        is_fallback, prediction = F.col("route") == features.FALLBACK, F.col("prediction")
+
+        def scored(by: ScaledClassifier, rows: DataFrame, responded: Column) -> DataFrame:
+            family = F.lit(by.family).cast("string").alias("model")
+            details = ("route", "cohort", family, "inputs", responded.alias("responded"))
+            return by.predict(rows).select(*_REQUEST, *details)
+
+        if self.fallback is None:
+            return scored(self.main, routed, F.when(is_fallback, 0).otherwise(prediction))
+        routed = materialize(routed)
+        with_demographics = scored(self.main, routed.where(~is_fallback), prediction)
+        return with_demographics.union(scored(self.fallback, routed.where(is_fallback), prediction))
 
     def save(self, model_dir: str, **reports: DataFrame) -> None:
         """Add a new version to a model folder, with any ``reports`` as further tables in it.
@@ -54,26 +77,30 @@ class ResponseModel:
         Until the last file is written, ``load`` keeps returning the earlier version.
         """
         spark = self.lookups.offers.sparkSession
+        roles = [role for role in _ROLES if getattr(self, role)]
         with new_version(spark, model_dir, "model") as folder:
             run_concurrently(
                 spark,
-                lambda: self.forest.write(spark, folder),
-                lambda: write_tables(folder, **self.lookups.tables, **reports),
+                partial(write_tables, folder, **self.lookups.sorted_tables, **reports),
+                *(partial(getattr(self, role).save, spark, f"{folder}/{role}") for role in roles),
             )
             settings = json.dumps(self.settings.to_dict())
             filesystem.write_text(spark, f"{folder}/settings.json", settings)
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> ResponseModel:
-        """The newest complete version in a model folder."""
-        folder = latest_path(spark, model_dir)
-        classifier, *tables = run_concurrently(
+    def load(cls, spark: SparkSession, model_dir: str, version: int | None = None) -> ResponseModel:
+        """The newest complete version in a model folder, or an earlier one."""
+        folder = latest_path(spark, model_dir, version)
+        roles = [role for role in _ROLES if role in filesystem.children(spark, folder)]
+        tables = [field.name for field in fields(Lookups)]
+        loaded = run_concurrently(
             spark,
-            partial(ScaledClassifier.read, spark, folder),
-            *(partial(spark.read.parquet, f"{folder}/{field.name}") for field in fields(Lookups)),
+            *(partial(spark.read.parquet, f"{folder}/{table}") for table in tables),
+            *(partial(ScaledClassifier.load, spark, f"{folder}/{role}") for role in roles),
         )
         settings = json.loads(filesystem.read_text(spark, f"{folder}/settings.json"))
-        return cls(classifier, Lookups(*tables), Settings.from_dict(settings))
+        main, *fallback = loaded[len(tables) :]
+        return cls(main, Lookups(*loaded[: len(tables)]), Settings.from_dict(settings), *fallback)
 
 
 @dataclass(frozen=True)
@@ -83,12 +110,12 @@ class Training:
     model: ResponseModel
     receipts: DataFrame
     data: ModelData
-    winner: ForestCandidate | None
+    winner: Candidate | None
     cv_accuracy: float | None
 
     def report(self) -> DataFrame:
         """One row: the sizes of the split, the winning candidate and its accuracies."""
-        train, fitted = self.data.train, self.model.forest.classifier
+        train, fitted = self.data.train, self.model.main.classifier
         sizes = (train.size, train.responses, self.data.validation_size)
         winner = astuple(self.winner) if self.winner else (None, None, None)
         accuracy = fitted and measure(fitted, self.data.validation).accuracy
@@ -100,10 +127,10 @@ class Training:
         )
 
 
-def train(campaign: Campaign, grid: Sequence[ForestCandidate] = forest.GRID) -> Training:
+def train(campaign: Campaign, grid: Sequence[Candidate] = forest.GRID) -> Training:
     """Label, build features, choose a forest by cross-validation and fit it on the train rows.
 
-    A grid with a single candidate is not cross-validated.
+    A grid with a single candidate is not cross-validated, and that one may be of any family.
     """
     receipts, lookups = features.receipts_and_lookups(campaign)
     data = ModelData.of(features.training_table(receipts, campaign.settings), campaign.settings)

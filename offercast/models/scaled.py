@@ -3,34 +3,52 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offercast.models.dataset import ModelData
-from offercast.models.forest import Forest
-from offercast.models.knn import Knn
-from offercast.models.logistic import Logistic
+from offercast.models import forest, knn, logistic
+from offercast.models.dataset import Examples, ModelData
 from offercast.models.scaling import Scaler
-from offercast.models.tuning import Candidate, Classifier
+from offercast.models.tuning import Candidate, Classifier, Tuning
 from offercast.sources import filesystem
-from offercast.sources.versions import latest_path, new_version
 
-_KINDS = {kind.__name__: kind for kind in (Forest, Logistic, Knn)}
+
+class Family(NamedTuple):
+    candidate: type
+    classifier: type
+    tune: Callable[[Examples], Tuning]
+
+
+FAMILIES = {
+    "knn": Family(knn.KnnCandidate, knn.Knn, knn.tune),
+    "log_reg": Family(logistic.LogisticCandidate, logistic.Logistic, logistic.tune),
+    "rfc": Family(forest.ForestCandidate, forest.Forest, forest.tune),
+}
 
 
 @dataclass(frozen=True)
 class ScaledClassifier:
-    """Predicts from unscaled features. ``classifier`` is ``None`` if nothing could be fitted."""
+    """Predicts from unscaled features. If nothing could be fitted, it has no ``candidate``."""
 
+    candidate: Candidate | None
     classifier: Classifier | None
     scaler: Scaler
     features: tuple[str, ...]
+    train_rows: int
 
     @classmethod
     def fit(cls, candidate: Candidate | None, data: ModelData) -> ScaledClassifier:
         """Fit a candidate on all train rows."""
-        return cls(candidate and candidate.fit(data.train), data.scaler, data.features)
+        classifier = candidate and candidate.fit(data.train)
+        return cls(candidate, classifier, data.scaler, data.features, data.train.size)
+
+    @property
+    def family(self) -> str | None:
+        names = {family.candidate: name for name, family in FAMILIES.items()}
+        return names.get(type(self.candidate))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Scale the features and add ``probability`` and ``prediction``; null if unfitted."""
@@ -38,27 +56,26 @@ class ScaledClassifier:
             return rows.selectExpr("*", "double(NULL) AS probability", "int(NULL) AS prediction")
         return self.classifier.predict(self.scaler.transform(rows))
 
-    def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Add a new version to a model folder. Earlier ones stay usable until it is complete."""
-        with new_version(spark, model_dir, "classifier") as folder:
-            self.write(spark, folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> ScaledClassifier:
-        return cls.read(spark, latest_path(spark, model_dir))
-
-    def write(self, spark: SparkSession, folder: str) -> None:
-        """Write into a version that the caller has opened."""
-        self.scaler.save(spark, f"{folder}/scaler")
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.scaler.save(spark, f"{path}/scaler")
         if self.classifier:
-            self.classifier.save(spark, f"{folder}/classifier")
-        kind = self.classifier and type(self.classifier).__name__
-        manifest = json.dumps({"kind": kind, "features": self.features})
-        filesystem.write_text(spark, f"{folder}/classifier.json", manifest)
+            self.classifier.save(spark, f"{path}/classifier")
+        manifest = {
+            "family": self.family,
+            "candidate": self.candidate and asdict(self.candidate),
+            "features": self.features,
+            "train_rows": self.train_rows,
+        }
+        filesystem.write_text(spark, f"{path}/classifier.json", json.dumps(manifest))
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> ScaledClassifier:
-        manifest = json.loads(filesystem.read_text(spark, f"{folder}/classifier.json"))
-        kind, features = manifest["kind"], tuple(manifest["features"])
-        classifier = kind and _KINDS[kind].load(spark, f"{folder}/classifier", features)
-        return cls(classifier, Scaler.load(spark, f"{folder}/scaler"), features)
+    def load(cls, spark: SparkSession, path: str) -> ScaledClassifier:
+        manifest = json.loads(filesystem.read_text(spark, f"{path}/classifier.json"))
+        family, features = FAMILIES.get(manifest["family"]), tuple(manifest["features"])
+        return cls(
+            family and family.candidate(**manifest["candidate"]),
+            family and family.classifier.load(spark, f"{path}/classifier", features),
+            Scaler.load(spark, f"{path}/scaler"),
+            features,
+            manifest["train_rows"],
+        )

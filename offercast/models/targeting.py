@@ -34,7 +34,7 @@ def best_offers(model: ResponseModel) -> DataFrame:
     )
     ranking = F.struct((-F.col("probability")).alias("doubt"), "offer_id")
     return (
-        model.forest.predict(_options(customers, offers))
+        model.main.predict(_options(customers, offers))
         .groupBy("person")
         .agg(
             F.sum("offers").alias("candidates"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.campaign import Campaign
 from offercast.functions.columns import all_present, flag
+from offercast.operators.hot_keys import HotKeys
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.operators.small_tables import broadcast_if_small, prefilter
@@ -62,8 +63,10 @@ class Lookups:
         )
 
     @property
-    def tables(self) -> dict[str, DataFrame]:
-        return {field.name: getattr(self, field.name) for field in fields(self)}
+    def sorted_tables(self) -> dict[str, DataFrame]:
+        """The tables as they are stored: by their key, so that a few requests read few pages."""
+        tables = {field.name: getattr(self, field.name) for field in fields(self)}
+        return {name: rows.sortWithinPartitions(rows.columns[0]) for name, rows in tables.items()}
 
     def narrowed_to(self, requests: DataFrame) -> Lookups:
         """Enough to score these requests. A small batch then does not shuffle all customers."""
@@ -99,6 +102,21 @@ def receipt_features(campaign: Campaign, spend: DataFrame | None = None) -> Data
     return _with_customer_and_offer(history, campaign)
 
 
+def without_busy_anonymous(campaign: Campaign) -> Campaign:
+    """The campaign without the events of very busy accounts that gave no demographics.
+
+    These never reach the training table, and a shared walk-in account can be a tenth of the log.
+    There is a fixed limit on how many accounts can count as busy.
+    """
+    busy = HotKeys.find(campaign.transcript, ["person"], [])
+    if not busy:
+        return campaign
+    anonymous = campaign.profiles.where(prepare.gave_no_demographics(campaign.settings))
+    accounts = materialize(anonymous.select(F.col("id").alias("person")).where(busy.is_hot()))
+    transcript = campaign.transcript.join(F.broadcast(accounts), "person", "left_anti")
+    return replace(campaign, transcript=transcript)
+
+
 def point_in_time_features(campaign: Campaign) -> DataFrame:
     """``receipt_features`` with a history that holds nothing from after the receipt."""
     return _with_customer_and_offer(_history_at_receipt(campaign.transcript), campaign)

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offercast.jobs import scoring
+from offercast.jobs import refresh, scoring, training, upkeep
 from offercast.models import no_demographics, response
+from offercast.models.response import ResponseModel
+from offercast.operators.concurrency import run_concurrently
 from offercast.plans import evaluation
 from offercast.queries.folder import (
     SETTINGS,
     campaign,
     output,
     save_untuned_model,
+    saved_model,
     table,
     table_path,
     tables,
 )
+from offercast.store import Store
 
 
 def score_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,6 +28,40 @@ def score_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return scoring.score_pairs(spark, model_dir, pairs_path, f"{out_dir}/predictions")
 
 
+def score_with_best_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every request scored by the model that wins its cohort's comparison, whatever its family."""
+    out_dir = output(spark, out_dir)
+    training.compare_models(campaign(spark, data_dir), f"{out_dir}/model")
+    paths = (f"{out_dir}/model", table_path(data_dir, "score_requests"), f"{out_dir}/predictions")
+    return scoring.score_pairs(spark, *paths, details=["cohort", "model"])
+
+
+def rescore_after_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each request's prediction before and after new events and customers, by the same forest."""
+    store, model_dir = _model_and_later_deliveries(spark, data_dir, output(spark, out_dir))
+    upkeep.refresh_lookups(store, model_dir)
+    history = ("trans_cnt", "avg_spent", "prev_resp")
+    paths = (model_dir, table_path(data_dir, "score_requests"), f"{store.root}/rescored")
+    after = scoring.score_pairs(spark, *paths, details=["route", *(f"inputs.{n}" for n in history)])
+
+    as_fitted = ResponseModel.load(spark, model_dir, version=1)
+    before = as_fitted.score(table(spark, data_dir, "score_requests"))
+    before = before.withColumnsRenamed({"route": "route_before", "responded": "responded_before"})
+    return before.join(after.drop("person", "offer_id"), "row_id")
+
+
+def retrain_after_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The saved forest against one fitted after new deliveries; the better by F1 stays in use."""
+    store, model_dir = _model_and_later_deliveries(spark, data_dir, output(spark, out_dir))
+    return upkeep.retrain(store, table(spark, data_dir, "portfolio"), model_dir)
+
+
 def best_offer_per_customer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -80,5 +118,25 @@ def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluation.confidence_intervals(_matches(spark, data_dir))
 
 
+def _model_and_later_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str
+) -> tuple[Store, str]:
+    """A store with both deliveries merged, and the folder of a model that has seen neither."""
+    store = Store(spark, out_dir)
+
+    def deliver_events() -> None:
+        refresh.seed_events(store, table(spark, data_dir, "transcript"))
+        refresh.merge_events(store, table(spark, data_dir, "transcript_lines"))
+
+    def deliver_profiles() -> None:
+        refresh.seed_profiles(store, table(spark, data_dir, "member_profiles"))
+        refresh.merge_profiles(store, table(spark, data_dir, "profile_lines"))
+
+    model_dir, *_ = run_concurrently(
+        spark, lambda: saved_model(spark, data_dir, out_dir), deliver_events, deliver_profiles
+    )
+    return store, model_dir
+
+
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.valid_matches(*tables(spark, data_dir, "past_predictions", "past_outcomes"))

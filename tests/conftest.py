@@ -21,12 +21,12 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A campaign with a few thousand customers, enough for a model to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +43,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with configured(spark, AS_IF_LARGE):
         yield
+
+
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

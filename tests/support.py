@@ -4,6 +4,7 @@ import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from hashlib import md5
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offercast.operators.hot_keys import HOT_KEY_ROWS
+from offercast.plans.features import FEATURES, FLAG_FEATURES
 from offercast.queries.folder import TABLES, table_path
 from offercast.queries.statements import statement
 
@@ -32,6 +34,17 @@ def write_folder(folder: Path, **rows: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def changed(data_dir: str, folder: Path, **tables: str | pa.Table) -> str:
+    """A data folder like another, except for tables that are given as rows or as SQL over it."""
+    for name in TABLES:
+        path, rows = table_path(str(folder), name), tables.get(name)
+        if rows is None:
+            Path(path).symlink_to(table_path(data_dir, name))
+        else:
+            pq.write_table(run_sql(rows, data_dir) if isinstance(rows, str) else rows, path)
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
@@ -120,3 +133,27 @@ def brute_force_nearest(query: np.ndarray, points: np.ndarray, ids: np.ndarray,
     squared = ((points - query) ** 2).sum(axis=1)
     nearest = np.lexsort((ids, squared.round(9)))[:k]
     return nearest, np.sqrt(squared[nearest])
+
+
+def matrix(rows: pd.DataFrame, columns: Sequence[str] = FEATURES) -> np.ndarray:
+    return rows[list(columns)].to_numpy(float)
+
+
+def exact_probability(train: pd.DataFrame, test: pd.DataFrame, c=2, columns=FEATURES) -> np.ndarray:
+    weights = newton_logistic(matrix(train, columns), train["responded"].to_numpy(), c)
+    return logistic_probability(matrix(test, columns), weights)
+
+
+def exact_accuracy(train: pd.DataFrame, test: pd.DataFrame, c=2, columns=FEATURES) -> float:
+    return ((exact_probability(train, test, c, columns) > 0.5) == test["responded"]).mean()
+
+
+def standardised(rows: pd.DataFrame, basis: pd.DataFrame, columns=FEATURES) -> pd.DataFrame:
+    """The rows with their numeric features as z-scores among the rows of ``basis``."""
+    numeric = [name for name in columns if name not in FLAG_FEATURES]
+    return rows.assign(**(rows[numeric] - basis[numeric].mean()) / basis[numeric].std(ddof=0))
+
+
+def train_and_validation(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    draws = np.array([int(md5(f"42:{seq}".encode()).hexdigest()[:8], 16) for seq in rows["seq"]])
+    return rows[draws / 2**32 >= 0.33], rows[draws / 2**32 < 0.33]

@@ -5,41 +5,35 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.linalg import Vectors
 
+from offercast import ResponseModel
+from offercast.jobs import scoring
 from offercast.models import experiments, forest, knn, logistic
 from offercast.models.dataset import Examples, ModelData
-from offercast.models.scaled import ScaledClassifier
-from offercast.models.tuning import measure
+from offercast.models.scaled import FAMILIES, ScaledClassifier
 from offercast.plans import features
 from offercast.plans.features import FEATURES
-from offercast.queries import modelling
-from offercast.queries.folder import SETTINGS, campaign
+from offercast.queries import modelling, predictions
+from offercast.queries.folder import SETTINGS, campaign, table_path
+from tests import messy
 from tests.support import (
     assert_same_rows,
     brute_force_nearest,
-    logistic_probability,
+    exact_accuracy,
+    exact_probability,
+    matrix,
     newton_logistic,
+    rows_of,
     sql_frame,
+    standardised,
+    train_and_validation,
+    write_folder,
 )
 
 
-def matrix(rows: pd.DataFrame, columns=FEATURES) -> np.ndarray:
-    return rows[list(columns)].to_numpy(float)
-
-
-def exact_probability(train: pd.DataFrame, test: pd.DataFrame, c=2, columns=FEATURES) -> np.ndarray:
-    weights = newton_logistic(matrix(train, columns), train["responded"].to_numpy(), c)
-    return logistic_probability(matrix(test, columns), weights)
-
-
-def exact_accuracy(train: pd.DataFrame, test: pd.DataFrame, c=2, columns=FEATURES) -> float:
-    return ((exact_probability(train, test, c, columns) > 0.5) == test["responded"]).mean()
-
-
-def nearest_rows(train: pd.DataFrame, test: pd.DataFrame, k: int) -> tuple[np.ndarray, ...]:
-    points, ids = matrix(train), train["seq"].to_numpy()
-    found = [brute_force_nearest(query, points, ids, k) for query in matrix(test)]
+def nearest_rows(train: pd.DataFrame, test: pd.DataFrame, k: int, columns=FEATURES) -> tuple:
+    points, ids = matrix(train, columns), train["seq"].to_numpy()
+    found = [brute_force_nearest(query, points, ids, k) for query in matrix(test, columns)]
     return tuple(map(np.array, zip(*found, strict=True)))
 
 
@@ -144,34 +138,33 @@ def test_neighbour_tuning_equals_brute_force(data, folds):
     assert [row.k for row in report if row.best] == [max(expected, key=expected.get)]
 
 
-def test_nested_forests_score_like_the_trees_they_consist_of(data, validation):
-    sizes = [(6, 5), (1, 5), (6, 2)]
-    whole, first_tree, shallow = candidates = [forest.ForestCandidate(*size) for size in sizes]
-    fitted = whole.fit(data.train)
-    right = {c: count for c, count, _ in forest.score_nested(fitted, candidates, data.validation)}
+def test_every_forest_candidate_scores_as_its_own_fits_do(data):
+    small, _ = grid = [forest.ForestCandidate(3, 3), forest.ForestCandidate(8, 6)]
+    rows = data.train.for_cross_validation(data.train.fits_at_once())
+    accuracies = []
+    for fold in range(5):
+        fitted = small.fit(data.train, rows.where(rows.fold != fold))
+        held_out = fitted.predict(rows.where(rows.fold == fold)).toPandas()
+        accuracies.append((held_out["prediction"] == held_out["responded"]).mean())
+    tuned = forest.tune(data.train, grid).accuracies[small]
+    assert float(tuned) == pytest.approx(np.mean(accuracies), abs=1e-12)
 
-    scores = measure(fitted, data.validation)
-    assert right[whole] == scores.tp + scores.tn
-    tree = fitted.model.trees[0]
-    guesses = [tree.predict(Vectors.dense(row)) for row in matrix(validation)]
-    assert right[first_tree] == (guesses == validation["responded"]).sum()
-    grown_shallow = measure(shallow.fit(data.train), data.validation).accuracy
-    assert right[shallow] / len(validation) == pytest.approx(grown_shallow, abs=0.01)
 
+def test_fewer_fits_run_at_once_as_the_rows_grow(data):
+    assert data.train.fits_at_once() > replace(data.train, size=10**10).fits_at_once() == 1
 
-def test_trees_with_an_empty_bootstrap_sample_abstain(spark):
-    rows = spark.range(2).selectExpr("id AS seq", "int(id) AS responded", "double(id) AS x")
-    candidate = forest.ForestCandidate(trees=41, max_depth=2)
-    fitted = candidate.fit(Examples.of(rows, ["x"], SETTINGS))
-    scores = measure(fitted, rows)
-    assert forest.score_nested(fitted, [candidate], rows) == [(candidate, scores.tp + scores.tn, 2)]
 
+def test_logistic_regression_that_has_not_converged_is_an_error(data, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(logistic.ConvergenceError):
+        logistic.LogisticCandidate().fit(data.train)
 
-@pytest.mark.parametrize("family", experiments.FAMILIES)
+
+@pytest.mark.parametrize("family", FAMILIES)
 @pytest.mark.parametrize(("responses", "tuned"), [(4, False), (5, True)])
 def test_tuning_needs_one_row_of_each_label_per_fold(spark, family, responses, tuned):
     rows = spark.range(10).selectExpr("id AS seq", f"int(id < {responses}) AS responded", "0D AS x")
-    tuning = experiments.FAMILIES[family](Examples.of(rows, ["x"], SETTINGS))
+    tuning = FAMILIES[family].tune(Examples.of(rows, ["x"], SETTINGS))
     assert (tuning.best is not None) == tuned
     assert all(accuracy == 0.5 for accuracy in tuning.accuracies.values())
 
@@ -188,7 +181,7 @@ def test_every_forest_in_the_grid_is_competitive(spark, sample_dir, tmp_path, fo
     linear = np.mean([exact_accuracy(*fold) for fold in folds])
     assert len({row[:3] for row in report}) == 12
     assert all(linear - 0.03 < row.cv_accuracy <= best.cv_accuracy for row in report)
-    refitted = ScaledClassifier.load(spark, str(tmp_path)).classifier.model
+    refitted = ResponseModel.load(spark, str(tmp_path)).main.classifier.model
     assert (refitted.getNumTrees, refitted.getMaxDepth(), refitted.getImpurity()) == best[:3]
 
 
@@ -240,24 +233,57 @@ def test_walk_forward_trains_on_the_past_only(spark, sample_dir):
     [forest.ForestCandidate(3, 3), logistic.LogisticCandidate(), knn.KnnCandidate()],
     ids=lambda candidate: type(candidate).__name__,
 )
-def test_a_reloaded_classifier_predicts_the_same(spark, table, data, tmp_path, candidate):
-    fitted = ScaledClassifier.fit(candidate, data)
-    fitted.save(spark, str(tmp_path))
-    rows = table.dropna().where("time = 576").checkpoint()
-    reloaded = ScaledClassifier.load(spark, str(tmp_path))
-    assert_same_rows(reloaded.predict(rows), fitted.predict(rows))
-
-
-def test_each_cohort_keeps_the_family_with_the_best_f1(spark, messy_dir, tmp_path):
-    report = modelling.compare_models(spark, messy_dir, str(tmp_path)).toPandas()
-    cohorts = sql_frame("analysis_datasets", messy_dir)
-    kinds = {"knn": knn.Knn, "log_reg": logistic.Logistic, "rfc": forest.Forest}
+def test_any_family_scores_requests_as_before_saving(spark, sample_dir, data, tmp_path, candidate):
+    lookups = features.Lookups.of(campaign(spark, sample_dir))
+    model = ResponseModel(ScaledClassifier.fit(candidate, data), lookups, SETTINGS)
+    model.save(f"{tmp_path}/model")
+    pairs = table_path(sample_dir, "score_requests")
+    scored = scoring.score_pairs(spark, f"{tmp_path}/model", pairs, f"{tmp_path}/result")
+    assert_same_rows(scored, model.score(spark.read.parquet(pairs)))
+    outcomes = {tuple(row) for row in scored.select("route", "responded").distinct().collect()}
+    assert outcomes == {("fallback", 0), ("unscorable", None), ("model", 0), ("model", 1)}
+
+
+def independent_guesses(entry, train: pd.DataFrame, test: pd.DataFrame, columns) -> np.ndarray:
+    """What NumPy predicts with the logistic or neighbour candidate that a report's row names."""
+    setting = int(entry.params.partition("=")[2])
+    if entry.model == "log_reg":
+        return exact_probability(train, test, setting, columns) > 0.5
+    nearest, _ = nearest_rows(train, test, setting, columns)
+    return train["responded"].to_numpy()[nearest].mean(axis=1) > 0.5
+
+
+def test_the_comparison_reports_true_scores_and_its_winners_score(spark, sample_dir, tmp_path):
+    report = modelling.compare_models(spark, sample_dir, f"{tmp_path}/model").collect()
+    paths = (f"{tmp_path}/model", table_path(sample_dir, "score_requests"), f"{tmp_path}/result")
+    scored = scoring.score_pairs(spark, *paths, details=["cohort", "model"]).toPandas()
+    requests = sql_frame("scoring_features", sample_dir).merge(scored, on="row_id")
+    cohorts = sql_frame("analysis_datasets", sample_dir)
+
     for cohort, columns in features.COHORT_FEATURES.items():
-        ranked = report[report["cohort"] == cohort].sort_values("model")
-        ranked = ranked.sort_values("f1", ascending=False, kind="stable")
-        complete = cohorts[cohorts["cohort"] == cohort].dropna(subset=list(columns))
-        assert ranked["best"].tolist() == [True, False, False]
-        assert (ranked["train_rows"] + ranked["validation_rows"] == len(complete)).all()
-        kept = ScaledClassifier.load(spark, f"{tmp_path}/{cohort}")
-        assert isinstance(kept.classifier, kinds[ranked["model"].iloc[0]])
-        assert kept.features == columns
+        rows = cohorts[cohorts["cohort"] == cohort].dropna(subset=list(columns))
+        train, validation = train_and_validation(standardised(rows, rows, columns))
+        entries, truth = {e.model: e for e in report if e.cohort == cohort}, validation["responded"]
+        for entry in (entries["log_reg"], entries["knn"]):
+            guesses = independent_guesses(entry, train, validation, columns)
+            assert (entry.train_rows, entry.validation_rows) == (len(train), len(validation))
+            assert entry.accuracy == pytest.approx((guesses == truth).mean(), abs=2e-3)
+            f1 = 2 * truth[guesses].sum() / (guesses.sum() + truth.sum())
+            assert entry.f1 == pytest.approx(f1, abs=5e-3)
+        assert entries["rfc"].accuracy >= entries["log_reg"].accuracy - 0.05
+        winner = min(entries.values(), key=lambda entry: (-entry.f1, entry.model))
+        assert [entry for entry in entries.values() if entry.best] == [winner]
+
+        asked = requests[requests["cohort"] == cohort]
+        assert set(asked["model"]) == {winner.model}
+        assert asked["responded"].isna().equals(asked[list(columns)].isna().any(axis=1))
+        asked = standardised(asked.dropna(subset="responded"), rows, columns)
+        alike, share = (entries["log_reg"], 0.75) if winner.model == "rfc" else (winner, 0.98)
+        guesses = independent_guesses(alike, train, asked, columns)
+        assert (guesses == asked["responded"]).mean() > share
+
+
+def test_without_a_winner_no_request_gets_a_prediction(spark, tmp_path):
+    data_dir = write_folder(tmp_path, **{**messy.tables(), "transcript": []})
+    scored = predictions.score_with_best_model(spark, data_dir).drop("row_id", "person", "offer_id")
+    assert set(rows_of(scored)) == {("demographics", None, None), ("no_demographics", None, None)}

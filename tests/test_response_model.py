@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from offercast import ResponseModel
-from offercast.functions.columns import unit_hash
+from offercast import ResponseModel, Store
 from offercast.jobs import scoring, training
 from offercast.models import response, targeting
 from offercast.models.forest import ForestCandidate
@@ -15,18 +14,21 @@ from offercast.operators.small_tables import constant_table
 from offercast.plans import features
 from offercast.plans.prepare import GENDERS
 from offercast.queries import all_queries, modelling, predictions, statements
-from offercast.queries.folder import SETTINGS, campaign, campaign_paths, table, table_path
+from offercast.queries.folder import campaign, campaign_paths, table, table_path
 from offercast.sources import schemas
-from offercast.sources.readers import read_input
+from offercast.sources.readers import InputError, read_input
 from offercast.sources.versions import latest_path
 from tests import messy
 from tests.support import (
     assert_same_rows,
-    logistic_probability,
-    newton_logistic,
+    changed,
+    exact_accuracy,
+    exact_probability,
     rows_of,
     sql_frame,
     sql_table,
+    standardised,
+    train_and_validation,
     write_folder,
 )
 
@@ -42,14 +44,14 @@ def requests(spark, messy_dir):
 
 
 def test_fit_reports_its_split_and_accounts_for_every_receipt(spark, sample_dir, tmp_path):
-    grid = [ForestCandidate(5, 1), ForestCandidate(10, 6)]
-    paths = (*campaign_paths(sample_dir), str(tmp_path))
-    report = training.fit_response_model(spark, *paths, SETTINGS, grid).first()
+    report = modelling.fit_response_model(spark, sample_dir, str(tmp_path)).first()
 
     rows = sql_frame("scale_and_split", sample_dir)
-    train, validation = (labels for _, labels in rows.groupby("split")["responded"])
-    assert report[:6] == (len(train), train.sum(), len(validation), 10, 6, "gini")
-    assert report.validation_accuracy > max(validation.mean(), 1 - validation.mean()) + 0.05
+    train, validation = train_and_validation(rows)
+    assert report[:3] == (len(train), train["responded"].sum(), len(validation))
+    assert ResponseModel.load(spark, str(tmp_path)).main.candidate == ForestCandidate(*report[3:6])
+    assert report.validation_accuracy >= exact_accuracy(train, validation) - 0.05
+    assert report.validation_accuracy > validation["responded"].value_counts(True).max() + 0.05
 
     left_out = spark.read.parquet(f"{latest_path(spark, str(tmp_path))}/left_out")
     unused_receipts = left_out.where(~F.col("reason").startswith("missing key")).count()
@@ -67,7 +69,8 @@ def test_a_saved_model_scores_requests_by_route(spark, messy_dir, model, request
     assert_same_rows(scored.drop("responded"), routes)
     outcomes = set(rows_of(scored.select("route", "responded")))
     assert outcomes == {("fallback", 0), ("unscorable", None), ("model", 0), ("model", 1)}
-    assert_same_rows(read_input(spark, paths[-1], schemas.PREDICTIONS), scored.drop("route"))
+    written = read_input(spark, paths[-1], schemas.PREDICTIONS, multiline=True)
+    assert_same_rows(written, scored.drop("route"))
 
 
 def test_a_prediction_does_not_depend_on_the_other_requests(model, requests):
@@ -91,7 +94,7 @@ def test_best_offers_equal_scoring_every_pair(spark, model):
     pairs = [(person, offer[0]) for person in persons for offer in messy.PORTFOLIO]
     every_pair = constant_table(spark, [(n, *p) for n, p in enumerate(pairs)], schemas.REQUESTS)
     routed = features.scoring_features(every_pair, model.lookups, model.settings)
-    scored = model.forest.predict(routed.where("route = 'model'")).toPandas()
+    scored = model.main.predict(routed.where("route = 'model'")).toPandas()
 
     ranked = scored.sort_values(["probability", "offer_id"], ascending=[False, True])
     expected = [
@@ -101,7 +104,7 @@ def test_best_offers_equal_scoring_every_pair(spark, model):
     assert rows_of(targeting.best_offers(model)) == expected
 
 
-def test_the_backtest_accounts_for_every_case_and_beats_guessing(spark, sample_dir):
+def test_the_backtest_accounts_for_every_case_and_beats_guessing(spark, sample_dir, tmp_path):
     cases = sql_frame("listed_receipts", sample_dir).query("time == 576")
     unscorable = ~cases["is_sentinel"] & cases[list(features.FEATURES)].isna().any(axis=1)
     truth = cases["responded"][~unscorable]
@@ -110,24 +113,77 @@ def test_the_backtest_accounts_for_every_case_and_beats_guessing(spark, sample_d
     assert (report.tp + report.fn, report.tn + report.fp) == (truth.sum(), (truth == 0).sum())
     assert report.accuracy > max(truth.mean(), 1 - truth.mean())
 
+    masked = "FROM transcript WHERE (event, time) IS DISTINCT FROM ('offer received', 576)"
+    history = sql_frame("complete_training_rows", changed(sample_dir, tmp_path, transcript=masked))
+    train, _ = train_and_validation(standardised(history, history))
+    linear = (exact_probability(train, standardised(cases, history)) > 0.5) & ~cases["is_sentinel"]
+    assert report.accuracy >= (linear[~unscorable] == truth).mean() - 0.05
+
+
+def test_an_unclosed_quote_stops_scoring(spark, model, tmp_path):
+    model.save(f"{tmp_path}/model")
+    # The line of request 10 is broken on purpose.
+    lines = ['10,p10,"a' if n == 10 else f"{n},p{n},a" for n in range(1_000)]
+    (tmp_path / "pairs.csv").write_text("\n".join(["row_id,person,offer_id", *lines]))
+    with pytest.raises(InputError, match="1 malformed line"):
+        scoring.score_pairs(spark, *(f"{tmp_path}/{n}" for n in ("model", "pairs.csv", "result")))
+
+
+@pytest.fixture(scope="module")
+def delivered(spark, sample_dir, tmp_path_factory):
+    """The rescored requests, their working folder, and a data folder with the deliveries merged."""
+    store = Store(spark, str(tmp_path_factory.mktemp("store")))
+    rescored = predictions.rescore_after_delivery(spark, sample_dir, store.root).toArrow()
+    merged = {
+        "transcript": store.events.read().toArrow(),
+        "member_profiles": store.profiles.read().drop("line_id").toArrow(),
+    }
+    return rescored, store.root, changed(sample_dir, tmp_path_factory.mktemp("merged"), **merged)
+
+
+def test_rescoring_takes_new_features_to_the_old_forest(spark, sample_dir, delivered):
+    rescored, out_dir, merged_dir = delivered
+    columns = ["row_id", "person", "offer_id", "route", "trans_cnt", "avg_spent", "prev_resp"]
+    expected = sql_table("scoring_features", merged_dir)
+    assert_same_rows(rescored.select(columns), expected.select(columns))
+
+    fitted = ResponseModel.load(spark, f"{out_dir}/model", version=1)
+    requests = table(spark, sample_dir, "score_requests")
+    for data_dir, suffix in ((sample_dir, "_before"), (merged_dir, "")):
+        model = replace(fitted, lookups=features.Lookups.of(campaign(spark, data_dir)))
+        scored = model.score(requests).select("row_id", "route", "responded")
+        shown = rescored.select(["row_id", f"route{suffix}", f"responded{suffix}"])
+        assert rows_of(shown) == rows_of(scored)
+    assert rescored["responded"] != rescored["responded_before"]
+    assert_same_rows(predictions.rescore_after_delivery(spark, sample_dir, out_dir), rescored)
+
+
+def test_retraining_keeps_the_model_with_the_higher_f1(spark, sample_dir, delivered, tmp_path):
+    report = predictions.retrain_after_delivery(spark, sample_dir, str(tmp_path)).collect()
+    updated = sql_frame("complete_training_rows", delivered[2])
+    histories = {"current": sql_frame("complete_training_rows", sample_dir), "retrained": updated}
+    assert [row.model for row in report] == list(histories)
+    for row, history in zip(report, histories.values(), strict=True):
+        train, _ = train_and_validation(standardised(history, history))
+        _, validation = train_and_validation(standardised(updated, history))
+        assert row[1:4] == (len(train), len(validation), validation["responded"].sum())
+        assert row.accuracy >= exact_accuracy(train, validation) - 0.05
+
+    (active,) = [row for row in report if row.active]
+    assert active is max(report, key=lambda row: row.f1)
+    saved = ResponseModel.load(spark, f"{tmp_path}/model")
+    assert saved.main.train_rows == active.train_rows
+    assert_same_rows(saved.lookups.spend, sql_table("customer_spend", delivered[2]))
+
 
 def test_fallback_requests_get_the_exact_logistic_probability(spark, sample_dir):
     columns = list(features.COHORT_FEATURES["no_demographics"])
     rows = sql_frame("analysis_datasets", sample_dir).query("cohort == 'no_demographics'")
     rows = rows.dropna(subset=columns)
-    numeric = [name not in features.FLAG_FEATURES for name in columns]
-    mean = rows[columns].mean().where(numeric, 0)
-    scale = rows[columns].std(ddof=0).where(numeric, 1)
-    seqs = constant_table(spark, zip(rows["seq"].tolist()), "seq long")
-    draws = dict(seqs.select("seq", unit_hash(F.col("seq"), 42)).collect())
-    train = rows[rows["seq"].map(draws) >= 0.33]
-
-    def standardised(frame):
-        return ((frame[columns] - mean) / scale).to_numpy(float)
-
-    weights = newton_logistic(standardised(train), train["responded"].to_numpy(), c=2)
+    train, _ = train_and_validation(standardised(rows, rows, columns))
     asked = sql_frame("scoring_features", sample_dir).query("route == 'fallback'")
-    expected = logistic_probability(standardised(asked.sort_values("row_id")), weights)
+    asked = standardised(asked.sort_values("row_id"), rows, columns)
+    expected = exact_probability(train, asked, columns=columns)
     scored = predictions.score_without_demographics(spark, sample_dir).orderBy("row_id").toPandas()
     assert scored["probability"].to_numpy() == pytest.approx(expected, abs=1e-4, nan_ok=True)
 
@@ -150,7 +206,17 @@ def test_imputation_beats_the_constant_guess_on_held_back_customers(spark, sampl
     errors = modelling.imputation_error(spark, sample_dir).collect()
     relative = {row.detail: row.error / row.baseline_error for row in errors}
     assert relative["income"] < 0.95
-    assert relative["age"] < 1.03 and relative["gender"] < 1.03
+    assert relative["age"] < 1
+    # These customers' behaviour says nothing about their gender, so it can only do little harm.
+    assert relative["gender"] < 1.03
+
+
+def test_imputation_finds_details_that_behaviour_gives_away(spark, tmp_path):
+    profiles = [(f"p{n}", 20 + n // 12, 20200101, "FM"[n > 300], 100.0 * n) for n in range(600)]
+    purchases = [(n, f"p{n}", "transaction", 0, {"amount": str(n + 1)}) for n in range(600)]
+    data_dir = write_folder(tmp_path, member_profiles=profiles, transcript=purchases)
+    errors = modelling.imputation_error(spark, data_dir).collect()
+    assert len(errors) == 3 and all(row.error < row.baseline_error / 2 for row in errors)
 
 
 def test_imputation_copes_with_one_gender_and_no_known_income(spark, tmp_path):
@@ -164,7 +230,7 @@ def test_imputation_copes_with_one_gender_and_no_known_income(spark, tmp_path):
 def test_a_fit_without_enough_rows_keeps_the_earlier_model(spark, model, empty_dir, tmp_path):
     model.save(str(tmp_path))
     training.fit_response_model(spark, *campaign_paths(empty_dir), str(tmp_path))
-    assert ResponseModel.load(spark, str(tmp_path)).forest.classifier is not None
+    assert ResponseModel.load(spark, str(tmp_path)).main.classifier is not None
 
 
 def test_without_a_history_only_the_fallback_predicts(spark, tmp_path):
@@ -177,6 +243,10 @@ def test_without_a_history_only_the_fallback_predicts(spark, tmp_path):
 ONLY_COUNTS = {
     "fit_response_model": [(0, 0, 0, *[None] * 5)],
     "holdout_backtest": [(0, 0, 0, 0, *[None] * 6)],
+    "retrain_after_delivery": [
+        ("current", 0, 0, 0, None, None, True),
+        ("retrained", 0, 0, 0, None, None, False),
+    ],
     "walk_forward_backtest": [(cutoff, 0, 0, 0, None, None) for cutoff in (168, 336, 504)],
 }
 UNSTATED = sorted(all_queries().keys() - {*statements.names(), "prune_correlated_features"})
