@@ -10,14 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.campaign import Campaign
-from offercast.jobs import datasets, ingest, inspection, refresh, scoring, training
+from offercast.jobs import datasets, ingest, inspection, refresh, scoring, training, upkeep
 from offercast.models import forest, response
+from offercast.plans import profiling
 from offercast.queries import all_queries
 from offercast.session import build_session
 from offercast.settings import Settings
 from offercast.sources import schemas
 from offercast.sources.readers import InputError, read_delivery, read_input
 from offercast.sources.sinks import write_table
+from offercast.sources.versions import ConflictError
 from offercast.store import Store
 
 _INGESTERS = {
@@ -33,7 +35,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         report = args.run(spark or build_session(), args)
-    except (InputError, FileExistsError, FileNotFoundError) as problem:
+    except (InputError, ConflictError, FileExistsError, FileNotFoundError) as problem:
         print(f"offercast: {problem}", file=sys.stderr)
         return 1
     if report is not None:
@@ -46,6 +48,11 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return inspection.profile_inputs(spark, args.portfolio, args.profiles, args.transcript)
 
 
+def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Summarise the numeric columns of any Parquet table."""
+    return profiling.describe(spark.read.parquet(args.table))
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count and list the input rows that break a rule."""
     return inspection.validate_inputs(_campaign(spark, args), args.out)
@@ -62,8 +69,8 @@ def _datasets(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Tune three families of classifier per cohort, and save each cohort's best."""
-    return training.compare_models(_campaign(spark, args), args.out)
+    """Tune three families of classifier per cohort, and save a model made of each cohort's best."""
+    return training.compare_models(_campaign(spark, args), args.model)
 
 
 def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -80,7 +87,7 @@ def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Predict a response for customer and offer pairs, and write them as CSV."""
-    return scoring.score_pairs(spark, args.model, args.pairs, args.result)
+    return scoring.score_pairs(spark, args.model, args.pairs, args.result, args.multiline)
 
 
 def _send_list(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,7 +97,7 @@ def _send_list(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure predictions against outcomes."""
-    return scoring.evaluate_predictions(spark, args.predictions, args.outcomes)
+    return scoring.evaluate_predictions(spark, args.predictions, args.outcomes, args.multiline)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,8 +107,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(lines, args.out).groupBy("status").count()
 
 
+def _ingest_results(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load CSV files of predictions and outcomes side by side, and quarantine the bad lines."""
+    aligned = ingest.ingest_evaluation(spark, args.predictions, args.outcomes, args.out)
+    return aligned.groupBy("status").count()
+
+
 def _seed(spark: SparkSession, args: Namespace) -> None:
-    """Start a store from existing customers and events."""
+    """Add existing customers and events to a store."""
     store = Store(spark, args.store)
     refresh.seed_profiles(store, read_input(spark, args.profiles, schemas.PROFILES))
     refresh.seed_events(store, read_input(spark, args.transcript, schemas.TRANSCRIPT))
@@ -117,6 +130,22 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh_all(store)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the growing tables of a store into few, sorted files."""
+    Store(spark, args.store).compact()
+
+
+def _refresh_model(spark: SparkSession, args: Namespace) -> None:
+    """Give a saved model the customers and history of a store, without refitting it."""
+    upkeep.refresh_lookups(Store(spark, args.store), args.model)
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit a saved model again on a store, and replace it if the new one has the higher F1."""
+    portfolio = read_input(spark, args.portfolio, schemas.PORTFOLIO)
+    return upkeep.retrain(Store(spark, args.store), portfolio, args.model)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -138,10 +167,11 @@ def _parser() -> ArgumentParser:
 
     inputs = ("portfolio", "profiles", "transcript")
     command("profile", _profile, *inputs)
+    command("describe", _describe, "table")
     _add_settings(command("validate", _validate, *inputs, "out"))
     _add_settings(command("training-table", _training_table, *inputs, "out"))
     _add_settings(command("datasets", _datasets, *inputs, "out"))
-    _add_settings(command("compare", _compare, *inputs, "out"))
+    _add_settings(command("compare", _compare, *inputs, "model"))
     _add_settings(command("backtest", _backtest, *inputs, "out"))
 
     fit = command("fit", _fit, *inputs, "model")
@@ -149,9 +179,11 @@ def _parser() -> ArgumentParser:
     fit.add_argument("--no-tuning", action="store_true", help="fit the default forest only")
     _add_settings(fit)
 
-    command("score", _score, "model", "pairs", "result")
+    breaks = {"action": "store_true", "help": "let quoted CSV fields hold line breaks"}
+    command("score", _score, "model", "pairs", "result").add_argument("--multiline", **breaks)
     command("send-list", _send_list, "model", "result")
-    command("evaluate", _evaluate, "predictions", "outcomes")
+    command("evaluate", _evaluate, "predictions", "outcomes").add_argument("--multiline", **breaks)
+    command("ingest-results", _ingest_results, "predictions", "outcomes", "out")
 
     numbering = {"type": int, "metavar": "N", "help": "the number of the first line of text files"}
     load = command("ingest", _ingest, "lines", "out")
@@ -162,6 +194,9 @@ def _parser() -> ArgumentParser:
     deliver = command("deliver", _deliver, "lines", "store")
     deliver.add_argument("kind", choices=["profiles", "transcript"])
     deliver.add_argument("--first-position", **numbering)
+    command("compact", _compact, "store")
+    command("refresh-model", _refresh_model, "store", "model")
+    command("retrain", _retrain, "portfolio", "store", "model")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -1,7 +1,7 @@
 """General expressions for flags, numbers and dates."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -30,10 +30,17 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def population_deviation(number: Column) -> Column:
-    """The aggregate ``stddev_pop``, also for values so large that their squares overflow."""
+def without_overflow(statistic: Callable[[float], Column]) -> Column:
+    """A statistic that scales with its values, also where a sum or square of them overflows.
+
+    ``statistic`` is given the factor to multiply the values by.
+    """
     shrink = 2.0**-600
-    return F.coalesce(finite(F.stddev_pop(number)), F.stddev_pop(number * shrink) / shrink)
+    return F.coalesce(finite(statistic(1.0)), statistic(shrink) / shrink)
+
+
+def population_deviation(number: Column) -> Column:
+    return without_overflow(lambda unit: F.stddev_pop(number * unit))
 
 
 def is_missing(field: StructField) -> Column:

@@ -65,7 +65,7 @@ def write_analysis_datasets(campaign: Campaign, out_dir: str) -> DataFrame:
 
 def export_holdout(campaign: Campaign, out_dir: str) -> DataFrame:
     """Write the held-out wave as two CSV outputs that share ``row_id``: pairs, and true labels."""
-    return _write_holdout(features.receipt_features(campaign), out_dir, campaign.settings)
+    return _write_holdout(holdout.listed_receipts(campaign), out_dir, campaign.settings)
 
 
 def _write_holdout(receipts: DataFrame, out_dir: str, settings: Settings) -> DataFrame:

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from offercast.functions.columns import without_overflow
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.operators.small_tables import constant_table
@@ -31,10 +32,11 @@ def summarize(
 
     Quantiles interpolate linearly between neighbouring values. Spark's ``percentile`` gives the
     same numbers, but holds all distinct values of a group in the memory of one task.
+    Sums that overflow are taken again over shrunken values, so a result is finite if it can be.
     """
     value, weight, size = F.col("value").cast("double"), F.col("weight"), F.col("value_count")
-    constant = F.min(value) == F.max(value)
-    mean = F.when(constant, F.min(value)).otherwise(F.sum(value * weight) / F.sum(weight))
+    average = without_overflow(lambda unit: F.sum(value * unit * weight) / F.sum(weight))
+    mean = F.greatest(F.min(value), F.least(F.max(value), average))
     totals = counts.groupBy(*by).agg(F.sum(weight).alias("value_count"), mean.alias("mean"))
     ranked = SlicedFrame.of(counts, by, ["value"]).running_sum(reached=weight).lookup(totals).rows
 
@@ -44,11 +46,15 @@ def summarize(
     def quantile(share: float) -> Column:
         position = (size - 1) * share
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (position - F.floor(position)) * (above - below)
+        part = position - F.floor(position)
+        return without_overflow(lambda unit: below * unit + part * (above * unit - below * unit))
+
+    def deviation(unit: float) -> Column:
+        squares = F.sum(weight * (value * unit - F.col("mean") * unit) ** 2)
+        return F.sqrt(F.try_divide(squares, size - 1))
 
-    squares = F.sum(weight * (value - F.col("mean")) ** 2)
     return ranked.groupBy(*by, "value_count", "mean").agg(
-        F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
+        without_overflow(deviation).alias("std"),
         F.min("value").alias("min_value"),
         *(quantile(share).alias(name) for name, share in quantiles.items()),
         F.max("value").alias("max_value"),

@@ -102,9 +102,17 @@ class HotKeys:
 
 
 def _hot_key_rows(spark: SparkSession, rows: int) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = spark.conf.get(HOT_KEY_ROWS, None) or max(MIN_HOT_KEY_ROWS, rows // partitions)
-    return max(int(wanted), rows // MAX_HOT_KEYS, 1)
+    fewest = max(rows // MAX_HOT_KEYS, 1)
+    setting = spark.conf.get(HOT_KEY_ROWS, None)
+    if setting is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(MIN_HOT_KEY_ROWS, rows // partitions, fewest)
+    if int(setting) < fewest:
+        raise ValueError(
+            f"{HOT_KEY_ROWS} is {setting}, but must be at least {fewest} for a table of {rows} "
+            "rows; the sample that finds hot keys would not be bounded otherwise"
+        )
+    return int(setting)
 
 
 def _choose_cuts(sample: pa.Table, hot_samples: int) -> tuple[tuple, ...]:

@@ -9,7 +9,7 @@ from offercast.campaign import Campaign
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import number_rows
 from offercast.operators.small_tables import broadcast_if_small
-from offercast.plans import events, prepare
+from offercast.plans import events, labels, prepare
 from offercast.settings import Settings
 
 
@@ -19,6 +19,18 @@ def without_wave(campaign: Campaign) -> Campaign:
     return replace(campaign, transcript=campaign.transcript.where(~held_out))
 
 
+def listed_receipts(campaign: Campaign) -> DataFrame:
+    """The labelled receipts of known customers and actionable offers, without any features."""
+    members = campaign.profiles.select(F.col("id").alias("person"))
+    offers = broadcast_if_small(prepare.actionable_offers(campaign.portfolio).select("offer_id"))
+    return (
+        labels.receipts_of(events.offer_sequences(campaign.transcript))
+        .lookup(members, "left_semi")
+        .rows.join(offers, "offer_id", "left_semi")
+        .select(*labels.LABELLED_RECEIPT, F.lit(True).alias("listed"))
+    )
+
+
 def split_by_time(receipts: DataFrame, settings: Settings) -> DataFrame:
     """The listed receipts up to the wave, with ``held_out`` true for those of the wave itself.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.functions.columns import HOURS_PER_DAY, all_present, finite, flag
+from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.operators.small_tables import broadcast_if_small
 from offercast.plans import events, labels
@@ -96,29 +97,35 @@ def offer_window_spend(transcript: DataFrame, portfolio: DataFrame) -> DataFrame
     timeline = SlicedFrame.of(marks, ["person"], ["hour", "side", "seq"])
 
     # In floating point, one very large purchase would blur all later differences. So amounts are
-    # summed as decimals, and the few that are too large for that are summed apart.
+    # summed as decimals, and the few that are too large for that are added to each window directly.
     exact = F.col("amount").try_cast("decimal(28, 10)")
-    outsized = F.when(exact.isNull(), F.col("amount"))
-    totals = timeline.running_sum(
-        purchases=flag(F.col("side") == 0),
-        exact_sum=exact,
-        outsized_count=flag(outsized.isNotNull()),
-        outsized_sum=outsized,
-    )
+    totals = timeline.running_sum(purchases=flag(F.col("side") == 0), exact_sum=exact)
 
     def within_window(total: str) -> Column:
         at_close = F.max(F.when(F.col("closes"), F.col(total)))
         return at_close - F.max(F.when(~F.col("closes"), F.col(total)))
 
-    rest = F.when(within_window("outsized_count") > 0, within_window("outsized_sum")).otherwise(0)
-    return (
+    windows = (
         totals.rows.where(F.col("side") != 0)
         .groupBy(*labels.RECEIPT)
         .agg(
             within_window("purchases").alias("window_transactions"),
-            (within_window("exact_sum").cast("double") + rest).alias("window_spend"),
+            within_window("exact_sum").cast("double").alias("exact_spend"),
+            F.max(F.when(F.col("side") == 1, F.col("hour"))).alias("last_hour"),
         )
     )
+    outsized = materialize(
+        events.transactions(transcript)
+        .where(F.col("amount").isNotNull() & exact.isNull())
+        .groupBy(F.col("person").alias("buyer"), F.col("time").alias("hour"))
+        .agg(F.sum("amount").alias("outsized"))
+    )
+    is_inside = F.expr("buyer = person AND hour BETWEEN time AND last_hour")
+    return (
+        windows.join(broadcast_if_small(outsized), is_inside, "left")
+        .groupBy(*labels.RECEIPT, "window_transactions")
+        .agg((F.max("exact_spend") + F.zeroifnull(F.sum("outsized"))).alias("window_spend"))
+    )
 
 
 def _purchases_and_marks(transcript: DataFrame, portfolio: DataFrame) -> DataFrame:

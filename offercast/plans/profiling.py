@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from offercast.campaign import Campaign
 from offercast.functions import payload
@@ -47,25 +48,40 @@ def preview(transcript: DataFrame, rows: int = 5) -> DataFrame:
     return transcript.orderBy("seq").limit(rows).select("seq", "person", "event", "time", keys)
 
 
+def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column of any tables.
+
+    Null, NaN and infinite values are left out. A column without others has only its count of 0.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    measures, stacked = [], [constant_table(spark, [], "measure int, value double")]
+    for table_name, table in tables.items():
+        # By position, since a name may hold any character and occur twice.
+        places = [f"_{place}" for place in range(len(table.columns))]
+        values = []
+        for place, field in zip(places, table.schema, strict=True):
+            if isinstance(field.dataType, NumericType):
+                number = finite(F.col(place).cast("double"))
+                values.append(F.struct(F.lit(len(measures)), number.alias("value")))
+                measures.append((len(measures), table_name, field.name))
+        if values:
+            stacked.append(table.toDF(*places).select(F.inline(F.array(*values))))
+
+    counts = distributions.value_counts(reduce(DataFrame.union, stacked), ["measure"])
+    named = constant_table(spark, measures, "measure int, table_name string, column_name string")
+    summaries = named.join(distributions.summarize(counts, ["measure"]), "measure", "left")
+    return summaries.fillna(0, "value_count").drop("measure")
+
+
+def describe(table: DataFrame) -> DataFrame:
+    """``describe_tables`` for one table."""
+    return describe_tables({"": table}).drop("table_name")
+
+
 def numeric_summary(campaign: Campaign) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of the finite values of each measure."""
-    names = ["table_name", "column_name"]
-    stacked = [
-        campaign.tables[table]
-        .select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
-        .unpivot([], list(columns), "column_name", "value")
-        .withColumn("table_name", F.lit(table))
-        for table, columns in MEASURES.items()
-    ]
-    counts = distributions.value_counts(reduce(DataFrame.union, stacked), names)
-    measures = constant_table(
-        campaign.spark,
-        [(table, name) for table, columns in MEASURES.items() for name in columns],
-        "table_name string, column_name string",
-    )
-    return measures.join(distributions.summarize(counts, names), names, "left").fillna(
-        0, "value_count"
-    )
+    """``describe_tables`` for the measures in the three inputs."""
+    measured = {name: campaign.tables[name].select(*columns) for name, columns in MEASURES.items()}
+    return describe_tables(measured)
 
 
 def age_histogram(profiles: DataFrame) -> DataFrame:

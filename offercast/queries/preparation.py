@@ -7,7 +7,7 @@ from offercast.jobs import datasets
 from offercast.models.dataset import ModelData
 from offercast.models.experiments import model_data
 from offercast.models.scaling import Scaler
-from offercast.plans import events, features, holdout, labels, prepare, screening, spend
+from offercast.plans import events, features, holdout, labels, prepare, profiling, screening, spend
 from offercast.queries.folder import SETTINGS, campaign, output, table, tables
 
 
@@ -67,6 +67,12 @@ def training_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     return datasets.write_training_table(campaign(spark, data_dir), output(spark, out_dir))
 
 
+def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the training table's numeric columns."""
+    receipts = features.receipt_features(features.without_busy_anonymous(campaign(spark, data_dir)))
+    return profiling.describe(features.training_table(receipts, SETTINGS))
+
+
 def analysis_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The modelling tables for customers with and without demographics, before the last wave."""
     return datasets.write_analysis_datasets(campaign(spark, data_dir), output(spark, out_dir))
@@ -74,7 +80,7 @@ def analysis_datasets(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts on either side of the split in time: before the last wave, or held out."""
-    receipts = features.receipt_features(campaign(spark, data_dir))
+    receipts = holdout.listed_receipts(campaign(spark, data_dir))
     return holdout.split_by_time(receipts, SETTINGS).select(*labels.LABELLED_RECEIPT, "held_out")
 
 

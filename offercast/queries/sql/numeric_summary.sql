@@ -9,7 +9,9 @@ WITH numbers (table_name, column_name, xs) AS (
     UNION ALL
     SELECT 'transcript', 'time', list(time::DOUBLE) FROM transcript
 )
-SELECT table_name, column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std,
+SELECT table_name, column_name, count(x) AS value_count, avg(x) AS mean,
+       if(max(abs(x)) < 1e150, stddev_samp(x) FILTER (abs(x) < 1e150),
+          stddev_samp(x / 1e200) * 1e200) AS std,
        min(x) AS min_value, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
        quantile_cont(x, 0.75) AS p75, max(x) AS max_value
 FROM (SELECT table_name, column_name, unnest(list_append([v FOR v IN xs IF isfinite(v)], NULL)) AS x

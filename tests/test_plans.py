@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from offercast.operators.hot_keys import HOT_KEY_ROWS
+from offercast.operators.hot_keys import HOT_KEY_ROWS, HotKeys
 from offercast.plans import features
 from offercast.queries import all_queries
 from offercast.queries.folder import SETTINGS, campaign
-from tests.support import configured, physical_plan
+from tests.support import assert_same_rows, configured, physical_plan, sql_table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -54,3 +55,33 @@ def test_analyses_use_neither_python_nor_nested_loops_nor_a_single_task(spark, s
     with configured(spark, NO_AUTOMATIC_BROADCAST):
         plan = physical_plan(all_queries()[name](spark, small_dir))
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", ["split_by_time", "export_holdout"])
+def test_the_split_in_time_reads_no_purchases(spark, messy_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(physical_plan(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    with configured(spark, {HOT_KEY_ROWS: "200"}):
+        plans.append(physical_plan(all_queries()[name](spark, messy_dir), "formatted"))
+    assert any("_slice" in plan for plan in plans)
+    assert not any("EqualTo(event,transaction)" in plan or "amount" in plan for plan in plans)
+
+
+def test_a_busy_account_without_demographics_is_left_out_before_labelling(spark, sample_dir):
+    whole = campaign(spark, sample_dir)
+    with configured(spark, {HOT_KEY_ROWS: "1000"}):
+        lighter = features.without_busy_anonymous(whole)
+        table = features.training_table(features.receipt_features(lighter), SETTINGS)
+    assert lighter.transcript.count() < 0.95 * whole.transcript.count()
+    assert "_slice" not in physical_plan(table)
+    assert_same_rows(table, sql_table("training_features", sample_dir))
+
+
+def test_a_hot_key_threshold_that_cannot_be_honoured_is_refused(spark):
+    with configured(spark, {HOT_KEY_ROWS: "2"}), pytest.raises(ValueError, match="at least 12"):
+        HotKeys.find(spark.range(100_000), ["id"], [])

@@ -1,5 +1,6 @@
 """Summaries, estimates and scores whose results SQL does not state."""
 
+import math
 from itertools import permutations
 
 import numpy as np
@@ -10,9 +11,9 @@ from offercast.models.scaling import Scaler
 from offercast.operators import distributions
 from offercast.operators.correlation import pairwise_correlations
 from offercast.operators.small_tables import constant_table
-from offercast.plans import evaluation, events, screening
-from offercast.queries import exploration, predictions, preparation
-from tests.support import rows_of, sql_frame
+from offercast.plans import evaluation, events, profiling, screening
+from offercast.queries import exploration, predictions, preparation, reports
+from tests.support import rows_of, sql_frame, write_folder
 
 
 def values(spark, numbers):
@@ -75,6 +76,48 @@ def test_pruning_lets_only_kept_features_displace_others(spark):
     ]
 
 
+def test_the_pruned_features_follow_from_the_true_correlations(spark, sample_dir):
+    r = sql_frame("correlation_matrix", sample_dir).set_index(["dataset", "column_a", "column_b"])
+    steps = preparation.prune_correlated_features(spark, sample_dir).orderBy("step").collect()
+    assert len(steps) == 21
+    for step in steps:
+        earlier = [s for s in steps if s.dataset == step.dataset and s.step < step.step]
+        own = r["r_rounded"].sort_index()[step.dataset, step.feature]
+        rivals = [s.feature for s in earlier if s.decision == "kept" and abs(own[s.feature]) >= 0.5]
+        decision = ("redundant", rivals[0]) if rivals else ("kept", None)
+        assert step.label_r == pytest.approx(own["responded"])
+        assert all(abs(s.label_r) >= abs(step.label_r) for s in earlier)
+        assert step[-2:] == (("weak", None) if abs(step.label_r) < 0.05 else decision)
+
+
+def test_any_table_is_described_and_huge_values_stay_finite(spark):
+    rows = [
+        ("a", 1, 1e300, 1.5e308, None),
+        ("b", 2, 0.0, 1.5e308, math.nan),
+        ("c", 6, 0.0, -1.5e308, math.inf),
+    ]
+    table = constant_table(spark, rows, "a string, b int, c double, d double, e double")
+    described = profiling.describe(table.toDF("text", "value", "one.huge", "all huge", "none"))
+    assert {name: rest for name, *rest in described.collect()} == {
+        "value": pytest.approx([3, 3, 7**0.5, 1, 1.5, 2, 4, 6]),
+        "one.huge": pytest.approx([3, 1e300 / 3, 1e300 / 3**0.5, 0, 0, 0, 5e299, 1e300]),
+        "all huge": pytest.approx([3, 5e307, 3**0.5 * 1e308, -1.5e308, 0, *[1.5e308] * 3]),
+        "none": [0, *[None] * 7],
+    }
+    assert profiling.describe(table.select("a")).count() == 0
+
+
+def test_a_huge_purchase_before_a_window_does_not_erase_one_inside(spark, tmp_path):
+    log = [
+        (1, "p", "transaction", 0, {"amount": "1e40"}),
+        (2, "p", "offer received", 5, {"offer id": "a"}),
+        (3, "p", "transaction", 29, {"amount": "2e18"}),
+        (4, "p", "transaction", 30, {"amount": "3e30"}),
+    ]
+    data_dir = write_folder(tmp_path, transcript=log, portfolio=[("a", "bogo", 1, 1, 1.0, [])])
+    assert rows_of(reports.offer_window_spend(spark, data_dir)) == [(2, "p", "a", 5, 1, 2e18)]
+
+
 def test_without_receipts_every_feature_is_weak(spark, empty_dir):
     decisions = preparation.prune_correlated_features(spark, empty_dir).collect()
     assert [row.decision for row in decisions] == ["weak"] * 21
