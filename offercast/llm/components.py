@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.frames import look_up
+from offercast.llm.frames import Store, look_up
 from offercast.operators.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """The ``root``, or smallest reachable node, of each ``node`` that is not a root itself.
 
     ``links`` has two columns of nodes. The number of links never grows, the rounds are logarithmic
@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low = F.greatest(*links.columns), F.least(*links.columns)
     edges = links.where(high != low).select(high.alias("node"), low.alias("root"))
     while True:
-        edges = materialize(edges.distinct())
-        lowest = materialize(
+        edges = store(edges.distinct())
+        lowest = store(
             edges.union(edges.select("root", "node"))
             .groupBy("node")
             .agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if lowest.isEmpty():
             return edges
-        edges = _small_star(materialize(_large_star(edges, lowest)))
+        edges = _small_star(_large_star(edges, lowest), store)
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     return look_up(edges, lowest, "root", "left").select("node", handed_on)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the lowest of those."""
-    lowest = materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+    lowest = store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return look_up(edges, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))

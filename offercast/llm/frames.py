@@ -1,11 +1,11 @@
 """DataFrame steps that several corpus operators share. None of them runs Python on executors."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offercast.operators.scratch import materialize
@@ -14,6 +14,9 @@ from offercast.operators.small_tables import broadcast_if_small, is_small
 # A key with more rows is salted. A key that is not among the heaviest has too small a share to hurt.
 ROWS_PER_SALT = 500_000
 HEAVIEST_KEYS = 50_000
+ROWS_PER_FILE = 200_000
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def unused_name() -> str:
@@ -36,6 +39,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), equal).drop(*renamed.values())
 
 
+def narrow_store(spark: SparkSession, rows: int) -> Store:
+    """``materialize`` for tables of a few numbers for each of at most about so many ``rows``.
+
+    They get as many files as these rows or the cores call for, and not one per shuffle partition,
+    since those are sized for the texts. A loop over thousands of tiny files does little else.
+    """
+    files = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_FILE)
+    return lambda table: materialize(table.coalesce(files))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join narrow rows to a table with one row per ``key``, however many of them share a key.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.frames import join_null_safe, look_up, repeat_rows
+from offercast.llm.frames import Store, join_null_safe, look_up, narrow_store, repeat_rows
 from offercast.llm.sketches import ShingleSets
 from offercast.llm.text import list_array, text_function
 from offercast.llm.verification import confirmed_components
@@ -74,21 +74,25 @@ def _with_groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
     sketches = texts.withColumn("sketch", _sketch("text", likeness))
     sketches = materialize(sketches.select("doc_id", "fingerprint", "sketch.*"))
 
+    store = narrow_store(documents.sparkSession, sketches.count())
     rank = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "fingerprint")
-    nodes = materialize(
+    nodes = store(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles", "bands")
-        .agg(F.min(rank).alias("first"))
+        .agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialize(_cells(nodes))
-    sets = materialize(_full_sets(texts, nodes.join(members, "node", "left_semi"), likeness))
-    roots = confirmed_components(members, sets, likeness.percent)
-
-    rooted = nodes.join(roots, "node", "left")
-    rooted = materialize(rooted.select("digest", "first", F.coalesce("root", "node").alias("root")))
-    firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    groups = materialize(look_up(rooted.drop("first"), firsts, "root").drop("root"))
+    members = store(_cells(nodes, store))
+    candidates = store(nodes.join(members, "node", "left_semi").select("node", "first.*"))
+    sets = materialize(_full_sets(texts, candidates, likeness))
+    roots = confirmed_components(members, sets, likeness.percent, store)
+
+    # Only rows that have a copy or a link go on from here; each of the others is its own first.
+    roots = roots.union(roots.select("root", "root").distinct())
+    grouped = nodes.join(roots, "node", "left").where("rows > 1 OR root IS NOT NULL")
+    grouped = store(grouped.select("digest", "first", F.coalesce("root", "node").alias("root")))
+    firsts = store(grouped.groupBy("root").agg(F.min("first").alias("first")))
+    groups = materialize(look_up(grouped.drop("first"), firsts, "root").drop("root"))
     return look_up(sketches.drop("bands"), groups, "digest", "left").select(
         "doc_id",
         "fingerprint",
@@ -98,14 +102,14 @@ def _with_groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _cells(nodes: DataFrame) -> DataFrame:
+def _cells(nodes: DataFrame, store: Store) -> DataFrame:
     """The nodes of every bucket of two or more, under the lowest of them as their ``cell``.
 
     Similar nodes share many buckets, most with the same lowest node. Those merge into one cell.
     """
     placed = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("cell"), F.count("*").alias("nodes"))
-    buckets = materialize(buckets.where(F.col("nodes") > 1).drop("nodes"))
+    buckets = store(buckets.where(F.col("nodes") > 1).drop("nodes"))
     return look_up(placed, buckets, "bucket").select("cell", "node", "n_shingles").distinct()
 
 
@@ -114,8 +118,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
         sets = ShingleSets.of(batch, likeness.shingle_words)
         return list_array(sets.hashes.view(np.int64), sets.sizes)
 
-    wanted = materialize(nodes.select("first.doc_id", "first.fingerprint", "node"))
-    found = join_null_safe(texts, broadcast_if_small(wanted), ["doc_id", "fingerprint"])
+    found = join_null_safe(texts, broadcast_if_small(nodes), ["doc_id", "fingerprint"])
     full_set = text_function(shingles, "array<long>")("text")
     return found.select("node", "text").distinct().select("node", full_set.alias("shingles"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.components import connected_components
-from offercast.llm.frames import look_up
+from offercast.llm.frames import Store, look_up
 from offercast.llm.text import ranges, scramble
 from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import broadcast_if_small
@@ -29,22 +29,25 @@ BLOCK_SHINGLES = 1_000_000
 COLUMNS_AT_ONCE = 2_048
 
 
-def confirmed_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed_components(
+    members: DataFrame, sets: DataFrame, percent: int, store: Store = materialize
+) -> DataFrame:
     """``node`` and ``root`` under the links between sets that share a cell and ``percent``.
 
     ``members`` has ``cell``, ``node`` and ``n_shingles``; ``sets`` has ``node`` and ``shingles``.
     """
-    cells = materialize(members.groupBy("cell").agg(_blocks_needed().alias("blocks")))
+    cells = store(members.groupBy("cell").agg(_blocks_needed().alias("blocks")))
     dealt = look_up(members, cells, "cell").withColumn("block", _block(F.ceil("blocks")))
-    roots = connected_components(_link_tiles(dealt, ["cell", "block"], sets, percent))
+    roots = connected_components(_link_tiles(dealt, ["cell", "block"], sets, percent), store)
     if cells.where(F.col("blocks") > 1).isEmpty():
         return roots
 
     in_large_cells = dealt.where(F.col("blocks") > 1).join(roots, "node", "left")
     rooted = in_large_cells.select(*members.columns, F.coalesce("root", "node").alias("root"))
-    unsettled = materialize(_able_to_link(materialize(rooted), sets, percent))
-    links = _link_tiles(_pair_blocks(unsettled), ["cell", "block", "other_block"], sets, percent)
-    return connected_components(roots.union(links))
+    unsettled = store(_able_to_link(store(rooted), sets, percent, store))
+    tile = ["cell", "block", "other_block"]
+    links = _link_tiles(_pair_blocks(unsettled, store), tile, sets, percent)
+    return connected_components(roots.union(links), store)
 
 
 def intersection_sizes(sets: pa.Array) -> np.ndarray:
@@ -90,19 +93,19 @@ def _link_tiles(placed: DataFrame, tile: Sequence[str], sets: DataFrame, percent
     return tiles.applyInArrow(link, "node long, root long")
 
 
-def _able_to_link(rooted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _able_to_link(rooted: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Leave out sets that have less than ``percent`` of their shingles in any other component."""
-    nodes = rooted.select("node", "root").distinct()
+    nodes = store(rooted.select("node", "root").distinct())
     held = sets.join(broadcast_if_small(nodes), "node")
     held = held.select("node", "root", F.explode("shingles").alias("shingle"))
     is_shared = F.min("root") != F.max("root")
     shared = held.groupBy("shingle").agg(is_shared.alias("is_shared")).where("is_shared")
-    shared_per_set = look_up(held, materialize(shared), "shingle").groupBy("node").count()
+    shared_per_set = look_up(held, store(shared), "shingle").groupBy("node").count()
     is_able = 100 * F.col("count") >= percent * F.col("n_shingles")
     return rooted.join(shared_per_set, "node").where(is_able).drop("count")
 
 
-def _pair_blocks(unsettled: DataFrame) -> DataFrame:
+def _pair_blocks(unsettled: DataFrame, store: Store) -> DataFrame:
     """Deal a cell anew so that every two sets meet, unless both are in its largest component.
 
     That component fills the last blocks, which meet only the first ``outer_blocks``.
@@ -118,7 +121,7 @@ def _pair_blocks(unsettled: DataFrame) -> DataFrame:
     own = F.when(is_inner, outer + _block(inner)).otherwise(_block(outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
-        look_up(unsettled, materialize(cells.where(outer > 0)), "cell")
+        look_up(unsettled, store(cells.where(outer > 0)), "cell")
         .select("cell", "node", own.alias("own"), F.explode(partners).alias("partner"))
         .withColumn("block", F.least("own", "partner"))
         .withColumn("other_block", F.greatest("own", "partner"))
