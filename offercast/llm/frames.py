@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offercast.operators.scratch import materialize
-from offercast.operators.small_tables import broadcast_if_small, is_small
+from offercast.operators.small_tables import is_small
 
 # A key with more rows is salted. A key that is not among the heaviest has too small a share to hurt.
 ROWS_PER_SALT = 500_000
@@ -108,16 +108,19 @@ def running_totals(
 def repeat_rows(documents: DataFrame, fingerprint: Column, decisions: DataFrame) -> DataFrame:
     """Each document as often as ``decisions`` say, with its columns unchanged.
 
-    ``decisions`` has one row per ``doc_id`` and ``fingerprint``, with the number of ``rows`` that
-    share them and the ``times`` that one of those shall appear. Texts are not shuffled if the
-    decisions are small enough to broadcast and no row is repeated.
+    ``decisions`` has one row per ``doc_id`` and ``fingerprint``, with the ``times`` that one of the
+    rows which share them shall appear. Repeats are dropped before the one shuffle of the texts.
     """
-    decisions = materialize(decisions.where(F.col("times") > 0))
     key, times, copy = unused_name(), unused_name(), unused_name()
-    rows = documents.withColumn(key, fingerprint)
-    if not decisions.where(F.col("rows") > 1).isEmpty():
-        twins = Window.partitionBy("doc_id", key).orderBy(key)
-        rows = rows.withColumn(copy, F.row_number().over(twins)).where(F.col(copy) == 1)
-    wanted = broadcast_if_small(decisions.select("doc_id", "fingerprint", "times"))
-    rows = join_null_safe(rows, wanted.toDF("doc_id", key, times), ["doc_id", key])
-    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).drop(key, times, copy)
+    # Structs are equal also where both ids are null. With one type for both, no cast reshuffles.
+    key_type = decisions.select("doc_id", "fingerprint").schema.simpleString()
+    identity = F.struct("doc_id", "fingerprint").cast(key_type)
+    wanted = decisions.select(identity, "times").toDF(key, times)
+    return (
+        documents.withColumn(key, F.struct("doc_id", fingerprint).cast(key_type))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        .where(F.col(copy) == 1)
+        .join(wanted.where(F.col(times) > 0), key)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), times)))
+        .drop(key, times, copy)
+    )

@@ -111,9 +111,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe, size: Column, quality: Column
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each document as often as the plan takes it, with its columns unchanged."""
-    decisions = plan.groupBy("doc_id", "fingerprint").agg(
-        F.count("*").alias("rows"), F.sum("copies").alias("times")
-    )
+    decisions = plan.groupBy("doc_id", "fingerprint").agg(F.sum("copies").alias("times"))
     return repeat_rows(documents, _fingerprint(), decisions)
 
 

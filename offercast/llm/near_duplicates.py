@@ -59,13 +59,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = DEFAULT_LIKE
     """One row of each group, the one with the smallest id, with its columns unchanged."""
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     is_first &= F.col("fingerprint") == F.col("component_fingerprint")
-    decisions = (
-        _with_groups(documents, likeness)
-        .where(is_first)
-        .groupBy("doc_id", "fingerprint")
-        .agg(F.count("*").alias("rows"), F.lit(1).alias("times"))
-    )
-    return repeat_rows(documents, _fingerprint(), decisions)
+    firsts = _with_groups(documents, likeness).where(is_first).select("doc_id", "fingerprint")
+    return repeat_rows(documents, _fingerprint(), firsts.distinct().withColumn("times", F.lit(1)))
 
 
 def _with_groups(documents: DataFrame, likeness: Likeness) -> DataFrame:
