@@ -5,19 +5,23 @@ the next begins. All but the last return the columns that they were given, extra
 empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offercast import build_session
 from offercast.llm import bpe, mixing
 from offercast.llm.near_duplicates import drop_near_duplicates
 from offercast.llm.quality import QualityRules
 from offercast.llm.queries import plan_word_mix, table
 from offercast.llm.toxicity import ToxicityModel
-from offercast.operators.scratch import materialize
+from offercast.operators.scratch import scratch_dir, temporary_scratch
+from offercast.sources.sinks import write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it. Repeats are judged alike."""
+    """Drop what the rules reject, null and empty texts among it. Repeats are judged alike."""
     return QualityRules.fit(*_labelled(spark, sf_dir)).keep_good(docs)
 
 
@@ -59,13 +63,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder. Only the stages' results stay stored."""
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_dir(spark, name)
+        with temporary_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), result)
     return docs
 
 
 def _labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """Models learn from the texts that the labels were given for, whatever a stage is to judge."""
     return table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="where to write the tokenized mix")
+    args = parser.parse_args()
+    write_table(run(build_session(), args.data), args.result)
