@@ -97,11 +97,10 @@ class BlockLabeller(NamedTuple):
     @classmethod
     def fit(cls, examples: Sequence[Example], seed: int = 0) -> BlockLabeller:
         """Minimise the logistic loss over the labelled blocks with Adam."""
-        on_pages = Counter(
-            token
-            for page in examples
-            for token in sorted({t for path in {b.path for b in page.blocks} for t in _tokens(path)})
-        )
+        on_pages = Counter()
+        for page in examples:
+            paths = {block.path for block in page.blocks}
+            on_pages.update(sorted({token for path in paths for token in _tokens(path)}))
         path_tokens = {token: n for n, (token, _) in enumerate(on_pages.most_common(PATH_TOKENS))}
 
         random = np.random.default_rng(seed)

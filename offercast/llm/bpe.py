@@ -168,7 +168,7 @@ class Encoder:
         is_mixed = pc.invert(pc.match_substring_regex(chunks, PLAIN_WORD))
         mixed = chunks.filter(is_mixed).to_numpy(zero_copy_only=False)
         matches = pa.array(chain.from_iterable(map(self._pattern.findall, mixed)), pa.string())
-        places = np.flatnonzero(np.repeat(is_mixed.to_numpy(zero_copy_only=False), np.diff(offsets)))
+        places = np.flatnonzero(np.repeat(np.array(is_mixed), np.diff(offsets)))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = is_cut[places[unpack_bytes(matches)[1][:-1]]] = True
         return pack_bytes(data, np.flatnonzero(is_cut))
@@ -229,7 +229,7 @@ class Encoder:
                 heapq.heappush(queue, (rank, start_of[start], start, end))
             if end < size and (rank := rank_of(window[start : end_of[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end, end_of[end]))
-        entries = [rank_of(window[start:end]) if end else INSIDE for start, end in enumerate(end_of)]
+        entries = [rank_of(window[at:end]) if end else INSIDE for at, end in enumerate(end_of)]
         return array("i", entries).tobytes()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import is_small
 
-# A key with more rows is salted. A key that is not among the heaviest has too small a share to hurt.
+# A key with more rows is salted. One that is not among the heaviest has too small a share to hurt.
 ROWS_PER_SALT = 500_000
 HEAVIEST_KEYS = 50_000
 ROWS_PER_FILE = 200_000

@@ -30,6 +30,7 @@ ENDS = {
 # Elements below this depth share the path of their parent, as in browsers. Their text is kept.
 MAX_PATH_DEPTH = 256
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
@@ -50,11 +51,11 @@ def leaf_blocks(html: str) -> list[Block]:
     """The blocks that hold text, in page order, with references decoded and white space collapsed.
 
     Markup may be broken in any way: open elements end with their parents or the page, and end tags
-    without a start are ignored.
+    without a start close nothing.
     """
     reader = _BlockReader()
-    # To browsers a marked section is a comment. Python's parser rejects those it does not know.
-    reader.feed(html.replace("<![", "<!-["))
+    # Python's parser raises on two things that browsers read as a comment and as U+FFFD.
+    reader.feed(ENDLESS_REFERENCE.sub("&#0;", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -96,6 +97,8 @@ class _BlockReader(HTMLParser):
         elif self._open_counts[tag]:
             while self._close_innermost() != tag:
                 pass
+        elif tag in ("p", "br"):
+            self.end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._unread:

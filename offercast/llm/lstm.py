@@ -54,7 +54,9 @@ def logits(weights: Weights, trace: Iterable[Step], items: int) -> np.ndarray:
     return by_direction.sum(axis=0)
 
 
-def gradients(weights: Weights, trace: list[Step], errors: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, trace: list[Step], errors: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """Carry the gradient of a loss by the logits back through time, to the weights and inputs."""
     hidden = weights["output"].shape[1]
     by_weights = {name: np.zeros_like(weights[name]) for name in ("gates", "output")}

@@ -31,6 +31,8 @@ BLOCK_BYTES = 64 * 2**20
 BYTES_PER_TREE_ENTRY = 12
 BYTES_PER_ANSWER = 32
 
+_ANSWER = "vec_id long, score double"
+
 # From a shard, query ids and their vectors: the columns of each query's answers.
 Search = Callable[["_Shard", np.ndarray, np.ndarray], Iterator[dict[str, np.ndarray]]]
 
@@ -71,7 +73,7 @@ class ForestIndex:
                 rows, scores = shard.best(own_id, vector, rows, k)
                 yield {"vec_id": shard.ids[rows], "score": scores}
 
-        ranked = self._visit_shards(_usable(queries), k, among_candidates)
+        ranked = self._visit_shards(_usable(queries), k, among_candidates, _ANSWER)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
     def recall_curve(self, queries: DataFrame, k: int, max_queries: int = 256) -> np.ndarray:
@@ -87,10 +89,10 @@ class ForestIndex:
                 yield {"vec_id": shard.ids[rows], "score": scores, "budget": budgets}
 
         sample = _usable(queries).orderBy(F.xxhash64("vec_id", "embedding")).limit(max_queries)
-        true_best = self._visit_shards(sample, k, by_brute_force, ", budget long")
+        true_best = self._visit_shards(sample, k, by_brute_force, f"{_ANSWER}, budget long")
         return np.sort(true_best.select("budget").toArrow()["budget"].to_numpy())
 
-    def _visit_shards(self, queries: DataFrame, k: int, search: Search, more: str = "") -> DataFrame:
+    def _visit_shards(self, queries: DataFrame, k: int, search: Search, columns: str) -> DataFrame:
         """Let every block of queries search every shard, and rank each query's best ``k``."""
         trees, seed = self.trees, self.seed
 
@@ -110,10 +112,11 @@ class ForestIndex:
         found = (
             asking.groupBy(*tile)
             .cogroup(answering.groupBy(*tile))
-            .applyInArrow(visit, "query_id long, vec_id long, score double" + more)
+            .applyInArrow(visit, f"query_id long, {columns}")
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= k)
 
 
 def nearest_neighbours(

@@ -88,18 +88,20 @@ def composed(words: Sequence[str], seed: int) -> Example:
 
 
 def _label_by_markup(block: Block) -> int | None:
-    in_article = is_plain = False
-    for tag, *names in (element.split(".") for element in block.path.split("/")):
-        if tag in FURNITURE_TAGS or FURNITURE_NAMES.intersection(names):
-            return 0
-        is_plain = is_plain and not names and tag != "article" if in_article else True
-        in_article |= tag == "article"
-    if not in_article:
+    """Within an article, links and the insides of elements with unknown names could be anything."""
+    elements = [element.split(".") for element in block.path.split("/")]
+    tags = [tag for tag, *_ in elements]
+    names = {name for _, *names in elements for name in names}
+    if "article" not in tags or FURNITURE_TAGS.intersection(tags) or FURNITURE_NAMES & names:
         return 0
+    inside = elements[tags.index("article") + 1 :]
+    is_plain = not any(names or tag == "article" for tag, *names in inside)
     return 1 if is_plain and block.link_share < 0.5 else None
 
 
 class _Layout:
+    """One site's habits: how often it uses the proper tag for a part, and a telling name."""
+
     def __init__(self, words: Sequence[str], random: Random) -> None:
         self._words, self._random, self._one_of = words, random, random.choice
         styles = [(1, 0.3), (1, 1), (0, 1), (0, 1), (0.5, 0.7), (0, 0)]
@@ -121,10 +123,12 @@ class _Layout:
         for _ in range(self._one_of([1, 2, 3, 4, 6, 9, 14, 30])):
             pieces.append(self._passage(paragraph))
             if self._named and self._chance(0.08):
-                pieces.append(self._part(self._one_of(["advert", "sidebar", "form", "notice"]), True))
+                inserted = self._one_of(["advert", "sidebar", "form", "notice"])
+                pieces.append(self._part(inserted, is_named=True))
         body = self._plain("".join(pieces))
         if self._named and self._chance(0.2):
-            body += self._part(self._one_of(["comments", "comments", "footer", "menu"]), True)
+            appended = self._one_of(["comments", "comments", "footer", "menu"])
+            body += self._part(appended, is_named=True)
         return self._wrap(title + body, self._one_of(["article"] * 3 + ["main"]), ARTICLE_NAMES)
 
     def _passage(self, paragraph: str) -> str:
@@ -180,7 +184,8 @@ class _Layout:
     def _wrap(self, inside: str, tag: str, names: Sequence[str], is_named: bool = False) -> str:
         tag = tag if self._chance(self._tagged * 0.8) else self._one_of(["div"] * 6 + ["td"])
         name = self._one_of(names) if is_named or self._chance(self._named) else ""
-        name += f" {self._one_of(PLAIN_NAMES + ARTICLE_NAMES)}" if name and self._chance(0.3) else ""
+        if name and self._chance(0.3):
+            name += f" {self._one_of(PLAIN_NAMES + ARTICLE_NAMES)}"
         element = f'<{tag} class="{name}">{inside}</{tag}>'
         return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 

@@ -63,8 +63,9 @@ class SentenceSvm:
             worst = np.full(len(is_toxic_text), -np.inf)
             np.maximum.at(worst, sentences.owners, margins)
             is_toxic = in_toxic_text & (margins >= np.minimum(worst[sentences.owners], 0))
-            insults = random.permutation(working.codes[word_values[working.codes] > 1])
-            disguised = [_disguise(working.vocabulary[n], random) for n in insults[:DISGUISED_INSULTS]]
+            insults = working.codes[word_values[working.codes] > 1]
+            insults = random.permutation(insults)[:DISGUISED_INSULTS]
+            disguised = [_disguise(sentences.vocabulary[code], random) for code in insults]
         return cls(chosen, whitening @ normal, bias)
 
     def margins(self, sentences: Sentences) -> np.ndarray:

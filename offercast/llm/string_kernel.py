@@ -94,7 +94,7 @@ class Landmarks:
 
 
 def word_vectors(words: Sequence[str]) -> Iterator[tuple[int, SparseRows]]:
-    """The words' unit vectors, with hashes of subsequences as columns: by parts, and their starts."""
+    """Runs of the words by their start, as unit vectors with hashes of subsequences as columns."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     for start, stop in runs(sizes + 2, CHARACTERS_AT_ONCE):
         yield start, _subsequences(words[start:stop])

@@ -82,7 +82,7 @@ def truncated_totals(
 def length_quantiles(
     histogram: DataFrame, shares: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and ``share``: the least occurring ``n_tokens`` that such a share does not exceed."""
+    """Per group and ``share``: the least ``n_tokens`` that such a share does not exceed."""
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("shares must lie between 0 and 1")
     # As decimals, so that 0.07 of 100 documents is 7 and not a little more.

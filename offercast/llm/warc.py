@@ -25,7 +25,9 @@ from offercast.operators.small_tables import broadcast_if_small
 from offercast.sources import filesystem
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The format requires a target, so this stands in for a null url.
 NO_URL = "urn:offercast:no-url"
 UNSAFE_IN_HEADER = regex.compile(r"[\x00-\x20\x7f]")

@@ -38,7 +38,8 @@ def gzip_record(headers: Mapping[str, object], block: bytes, level: int) -> byte
         "WARC-Block-Digest": sha1_label(hashlib.sha1(block).digest()),
         "Content-Length": len(block),
     }
-    fields = [f"{key}: {value}" for key, value in {**headers, **framing}.items() if value is not None]
+    given = {**headers, **framing}
+    fields = [f"{key}: {value}" for key, value in given.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *fields]).encode()
     return zlib.compress(head + BLANK_LINE + block + BLANK_LINE, level, GZIP_FRAMING)
 
@@ -140,5 +141,6 @@ def _verify(label: str | None, data: bytes, offset: int) -> None:
     if algorithm not in DIGEST_ALGORITHMS:
         raise WarcError(f"the record at byte {offset} has a digest of unknown kind: {label}")
     digest = hashlib.new(algorithm, data).digest()
-    if stated.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    if stated.rstrip("=") not in (in_base32, digest.hex()):
         raise WarcError(f"the record at byte {offset} does not match its digest {label}")

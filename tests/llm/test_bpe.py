@@ -15,7 +15,7 @@ from offercast.operators.small_tables import constant_table
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import physical_plan, rows_of
 
-TRICKY = "aaeeinthrsdl'  \n\n\t\r.,!01éß×÷ɏ\x85\xa0\x1c 　漢😀\x00"
+TRICKY = "aaeeinthrsdl'  \n\n\t\r.,!01éß×÷ɏ\x85\xa0\x1c \u3000漢😀\x00"
 REPEATABLE = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -48,7 +48,7 @@ def test_windows_grow_far_enough_whatever_the_order_of_ranks(seed):
     tokens = [bytes([byte]) for byte in range(256)] + dice.sample(merged, len(merged))
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(dice.choices("ab", k=dice.randint(1, 90))) for _ in range(200)]
-    other = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding("", pat_str="[ab]+", mergeable_ranks=ranks, special_tokens={})
     assert encoded(bpe.Encoder(bpe.Vocabulary(ranks)), texts) == other.encode_ordinary_batch(texts)
 
 

@@ -15,7 +15,7 @@ from tests.support import rows_of
 
 # A made-up article and reader comment, in made-up layouts.
 TITLE = "Bridge delayed"
-FIRST = "The committee met on Tuesday to discuss the bridge, and asked for more studies before work."
+FIRST = "The committee met on Tuesday to discuss the bridge, and asked for more studies."
 SECOND = "Residents have waited for nearly a decade, and many say that they have lost all patience."
 COMMENT = "I think this is a terrible idea, and the council should be ashamed of how long it takes."
 LAYOUTS = [
@@ -55,9 +55,10 @@ def extractor(spark, small_dir):
         ("</div>a < b<![if x]><![bogus[ c ]]><ul><li>d<li>e</ul>f", ["a < b", "d", "e", "f"]),
         ("<p>a<button><div>press</div></button>b<svg><text>c</svg>", ["ab"]),
         ("<div>a<select><option>b</div>c", ["a", "c"]),
+        (f"a</p>b&#{'9' * 5_000};c", ["a", "b\N{REPLACEMENT CHARACTER}c"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["inline", "unread", "broken", "controls", "unclosed control", "deep"],
+    ids=["inline", "unread", "broken", "controls", "unclosed control", "stray", "deep"],
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts

@@ -48,7 +48,8 @@ def test_components_of_a_chain_a_star_and_odd_links(spark):
 def test_a_sample_skips_unusable_labels_and_keeps_its_bounds(spark):
     documents = corpus(spark, ["x" * 10] * 50 + ["x" * 1_000])
     rows = [(0, 1), (0, 0), (1, None), (2, 7), (None, 1), *((n, 1) for n in [3, *range(3, 51)])]
-    labelled = labelled_sample(documents, constant_table(spark, rows, "doc_id long, y int"), "y", 99)
+    labels = constant_table(spark, rows, "doc_id long, y int")
+    labelled = labelled_sample(documents, labels, "y", max_documents=99)
     assert rows_of(labelled.select("doc_id")) == [(n,) for n in range(3, 51)]
     assert collect_sample(labelled, "doc_id", "text", max_rows=7, max_bytes=10**6).num_rows == 7
     assert collect_sample(labelled, "doc_id", "text", max_rows=99, max_bytes=205).num_rows == 20

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from offercast.llm import nearest, queries
 from offercast.llm.prefix_forest import PrefixForest
@@ -24,8 +23,9 @@ def recall(result, ids: np.ndarray, vectors: np.ndarray, k: int = 20) -> float:
     for query_id, rows in found.items():
         scores = dict(zip(ids, vectors @ vectors[ids == query_id][0], strict=True))
         del scores[query_id]
-        assert rows["rank"].tolist() == list(range(1, k + 1)) and rows["score"].is_monotonic_decreasing
-        assert rows["score"].tolist() == pytest.approx([scores[n] for n in rows["vec_id"]], rel=1e-12)
+        assert rows["rank"].tolist() == list(range(1, k + 1))
+        assert rows["score"].is_monotonic_decreasing
+        assert np.allclose(rows["score"], rows["vec_id"].map(scores), rtol=1e-12, atol=0)
         hits.append(rows["vec_id"].isin(sorted(scores, key=scores.get)[-k:]).mean())
     return np.mean(hits)
 

@@ -22,7 +22,7 @@ def statistics(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {n + i for n, window in enumerate(windows) if seen[window] > 1 for i in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     counts = (len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated))
     return *counts, len(words) < 10 or 100 * len(repeated) > 20 * len(words)

@@ -4,7 +4,6 @@ import math
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from offercast.llm import queries, token_counts
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
@@ -55,7 +54,7 @@ def test_quantiles_are_lengths_that_occur(histogram, true_ids):
 
 
 def test_null_is_a_group_and_an_empty_table_has_no_rows(spark, vocabulary):
-    documents = corpus(spark, ["a", "a b", None]).withColumn("lang", F.expr("nullif(doc_id, 0) > 0"))
+    documents = corpus(spark, ["a", "a b", None]).selectExpr("*", "nullif(doc_id, 0) > 0 AS lang")
     grouped = token_counts.length_histogram(documents, vocabulary, ["lang"])
     totals = grouped.select("lang", "total_documents", "total_tokens").distinct()
     assert rows_of(totals) == [(None, 1, 1), (True, 2, 2)]

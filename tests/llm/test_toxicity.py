@@ -100,7 +100,7 @@ def test_labels_that_teach_nothing_do_not_crash(spark, known):
     assert all(0 <= row.score <= (1 if 1 in known else 0.1) for row in scores)
 
 
-def test_held_out_documents_are_classified_well_and_their_labels_unused(spark, sample_dir, tmp_path):
+def test_held_out_labels_are_predicted_well_and_never_used(spark, sample_dir, tmp_path):
     scored = queries.toxicity_scores(spark, sample_dir)
     known = queries.table(spark, sample_dir, "labels")
     rows = scored.join(known, "doc_id").toPandas()
