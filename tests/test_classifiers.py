@@ -11,6 +11,7 @@ from offercast.jobs import scoring
 from offercast.models import experiments, forest, knn, logistic
 from offercast.models.dataset import Examples, ModelData
 from offercast.models.scaled import FAMILIES, ScaledClassifier
+from offercast.operators import neighbours
 from offercast.plans import features
 from offercast.plans.features import FEATURES
 from offercast.queries import modelling, predictions
@@ -126,6 +127,17 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample_dir, trai
     assert (found["prediction"] == majority).all()
 
 
+def test_the_approximate_search_visits_far_fewer_blocks(data, monkeypatch):
+    searches, plan_tasks = [], neighbours._plan_tasks
+    monkeypatch.setattr(neighbours, "_plan_tasks", lambda v: searches.append(v) or plan_tasks(v))
+    monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 300)
+    monkeypatch.setattr(neighbours, "MAX_CELL_POINTS", 300)
+    for reach in (1, knn.APPROXIMATE_REACH):
+        knn.KnnCandidate().fit(data.train).neighbours(data.validation, reach)
+    _, exact, _, approximate = (visits.count() for visits in searches)
+    assert approximate < exact / 2
+
+
 def test_neighbour_tuning_equals_brute_force(data, folds):
     accuracies = {5: [], 10: []}
     for others, held_out in folds:
