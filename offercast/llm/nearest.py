@@ -63,12 +63,9 @@ class ForestIndex:
         In each shard a query gathers at least ``budget`` entries from the trees. It never finds its
         own id, and equal scores rank by id. It gets fewer than ``k`` only if there are no more.
         """
-        trees = self.trees
 
         def among_candidates(shard: _Shard, ids: np.ndarray, vectors: np.ndarray) -> Iterator[dict]:
-            # A row is an entry of every tree, so this many entries are more than k rows.
-            enough = max(budget, (k + shard.most_rows_per_id) * trees)
-            found = shard.forest.candidates(vectors, enough)
+            found = shard.forest.candidates(vectors, budget, k + shard.most_rows_per_id)
             for own_id, vector, rows in zip(ids, vectors, found, strict=True):
                 rows, scores = shard.best(own_id, vector, rows, k)
                 yield {"vec_id": shard.ids[rows], "score": scores}

@@ -35,11 +35,12 @@ class PrefixForest:
         self._rows = order.astype(np.int32).ravel()
         self._sorted = np.take_along_axis(strings, order, axis=1).ravel()
 
-    def candidates(self, queries: np.ndarray, budget: int) -> Iterator[np.ndarray]:
+    def candidates(self, queries: np.ndarray, budget: int, fewest: int = 0) -> Iterator[np.ndarray]:
         """The candidate rows of each query, in rising order.
 
         A query descends to the longest prefix that it shares with any vector. From there all trees
-        ascend together, a bit at a time, until their nodes hold ``budget`` entries between them.
+        ascend together, a bit at a time, until their nodes hold ``budget`` entries between them,
+        and these are at least ``fewest`` different rows.
         """
         for start in range(0, len(queries), VECTORS_AT_ONCE):
             strings = self._query_strings(queries[start : start + VECTORS_AT_ONCE])
@@ -48,8 +49,12 @@ class PrefixForest:
             while (rising := np.flatnonzero((counts.sum(axis=1) < budget) & (depths > 0))).size:
                 depths[rising] -= 1
                 starts[rising], counts[rising] = self._nodes(strings[rising], depths[rising])
-            for own_starts, own_counts in zip(starts, counts, strict=True):
-                yield np.flatnonzero(self._is_below(own_starts, own_counts))
+            for one in np.arange(len(strings))[:, None]:
+                is_below = self._is_below(starts[one], counts[one])
+                while np.count_nonzero(is_below) < min(fewest, self._size):
+                    depths[one] -= 1
+                    is_below = self._is_below(*self._nodes(strings[one], depths[one]))
+                yield np.flatnonzero(is_below)
 
     def budgets_needed(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """For each of ``rows``, the least budget at which it is a candidate of the query."""
@@ -78,7 +83,7 @@ class PrefixForest:
 
     def _is_below(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         is_below = np.zeros(self._size, bool)
-        is_below[self._rows[ranges(starts, counts)]] = True
+        is_below[self._rows[ranges(starts.ravel(), counts.ravel())]] = True
         return is_below
 
     def _query_strings(self, queries: np.ndarray) -> np.ndarray:
