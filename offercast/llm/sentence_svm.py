@@ -14,14 +14,18 @@ import numpy as np
 from offercast.llm.sentences import Sentences
 from offercast.llm.string_kernel import Landmarks, word_vectors
 
-COST = 3.0
+COST = 1.5
 RELABELLING_ROUNDS = 3
 # Sentences per class to start with. Each round adds the clean ones that looked most toxic, since
 # those far from the margin have no say in an SVM.
 WORKING_SET = 6_000
-DISGUISED_INSULTS = 1_000
 NEWTON_STEPS = 20
 
+# A rarer word may look like an insult by chance, and disguises would only confirm the mistake.
+MIN_INSULT_COUNT = 5
+DISGUISES_PER_INSULT = 3
+MAX_DISGUISES = 1_000
+
 # While landmarks are chosen, subsequences are counted in so many slots. One that occurs in so many
 # texts counts half as much as a very common one with the same share of toxic texts.
 SUBSEQUENCE_SLOTS = 2**21
@@ -64,7 +68,8 @@ class SentenceSvm:
             np.maximum.at(worst, sentences.owners, margins)
             is_toxic = in_toxic_text & (margins >= np.minimum(worst[sentences.owners], 0))
             insults = working.codes[word_values[working.codes] > 1]
-            insults = random.permutation(insults)[:DISGUISED_INSULTS]
+            insults = insults[np.bincount(insults)[insults] >= MIN_INSULT_COUNT]
+            insults = random.permutation(insults.repeat(DISGUISES_PER_INSULT))[:MAX_DISGUISES]
             disguised = [_disguise(sentences.vocabulary[code], random) for code in insults]
         return cls(chosen, whitening @ normal, bias)
 

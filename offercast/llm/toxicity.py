@@ -26,6 +26,10 @@ THRESHOLD = 0.3
 CALIBRATION_FOLDS = 3
 # Added to a text's words when its density is taken, so that one doubtful word in five is not 20 %.
 DENSITY_SMOOTHING = 50
+# Where the labels are too few to say otherwise, one offending sentence in 100 words makes a text
+# likely to be toxic.
+PRIOR_CALIBRATION = (-4.0, 0.5, 5.0)
+PULL = 0.2
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,8 @@ class ToxicityModel:
         margins = np.zeros(len(sentences))
         for fold, (unseen, *_) in enumerate(fits):
             margins[folds == fold] = unseen
-        calibration = _fit_sigmoid(_evidence(sentences, margins, len(is_toxic)), is_toxic)
+        evidence = _evidence(sentences, margins, len(is_toxic))
+        calibration = _fit_sigmoid(evidence, is_toxic, np.array(PRIOR_CALIBRATION))
         _, words, weights, bias = fits[-1]
         return cls(SentenceSvm(Landmarks(words), weights, bias), calibration)
 
@@ -107,20 +112,19 @@ def _evidence(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarr
     return np.column_stack([np.ones(texts), worst, np.sqrt(density)])
 
 
-def _fit_sigmoid(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a weak pull towards "nothing is toxic".
+def _fit_sigmoid(evidence: np.ndarray, is_toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, with a weak pull towards the ``prior`` weights.
 
     Evidence that would get a negative weight is left out, so that no insult can lower a score.
     """
-    prior, pull = np.array([-3.0, 0.0, 0.0]), 0.03
     weights = np.zeros_like(prior)
     for _ in range(60):
         fitted = _sigmoid(evidence @ weights)
-        gradient = evidence.T @ (fitted - is_toxic) + pull * (weights - prior)
-        curvature = (evidence.T * fitted * (1 - fitted)) @ evidence + pull * np.eye(len(prior))
+        gradient = evidence.T @ (fitted - is_toxic) + PULL * (weights - prior)
+        curvature = (evidence.T * fitted * (1 - fitted)) @ evidence + PULL * np.eye(len(prior))
         weights -= np.linalg.solve(curvature, gradient) / 2
     counts = np.append(True, weights[1:] >= 0)
-    return weights if counts.all() else _fit_sigmoid(evidence * counts, is_toxic)
+    return weights if counts.all() else _fit_sigmoid(evidence * counts, is_toxic, prior * counts)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
