@@ -76,7 +76,8 @@ class ToxicityModel:
         for fold, (unseen, *_) in enumerate(fits):
             margins[folds == fold] = unseen
         evidence = _evidence(sentences, margins, len(is_toxic))
-        calibration = _fit_sigmoid(evidence, is_toxic, np.array(PRIOR_CALIBRATION))
+        prior = np.where([True, is_toxic.any(), is_toxic.any()], PRIOR_CALIBRATION, 0)
+        calibration = _fit_sigmoid(evidence, is_toxic, prior)
         _, words, weights, bias = fits[-1]
         return cls(SentenceSvm(Landmarks(words), weights, bias), calibration)
 
