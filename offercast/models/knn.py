@@ -20,8 +20,8 @@ from offercast.sources.sinks import write_table
 PARAMETERS = "k int"
 
 # The share of the exact search radius that the approximate search explores. With ten features it
-# finds about 95 % of the true neighbours, for a third to a half of the distance computations.
-APPROXIMATE_REACH = 1 / 2
+# finds about 96 % of the true neighbours, for at most about half of the distance computations.
+APPROXIMATE_REACH = 0.55
 
 
 @dataclass(frozen=True)
