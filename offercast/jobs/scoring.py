@@ -47,7 +47,8 @@ def evaluate_predictions(
     spark: SparkSession, predictions_path: str, outcomes_path: str, multiline: bool = False
 ) -> DataFrame:
     """Report the confusion counts, accuracy and F1 of predictions, given as CSV or tables."""
-    return evaluation.evaluate(*_read_results(spark, predictions_path, outcomes_path, multiline))
+    read = partial(read_input, spark, schema=schemas.OUTCOMES, multiline=multiline)
+    return evaluation.evaluate(*map_concurrently(spark, read, [predictions_path, outcomes_path]))
 
 
 def holdout_backtest(campaign: Campaign, out_dir: str) -> DataFrame:
@@ -59,17 +60,21 @@ def holdout_backtest(campaign: Campaign, out_dir: str) -> DataFrame:
     names = (datasets.HOLDOUT_PAIRS, datasets.HOLDOUT_LABELS, "predictions")
     pairs_path, labels_path, result_path = (f"{out_dir}/{name}" for name in names)
 
-    def export_pairs() -> DataFrame:
+    def export_and_read() -> list[DataFrame]:
         datasets.export_holdout(campaign, out_dir)
-        return read_input(spark, pairs_path, schemas.REQUESTS, multiline=True)
+        return run_concurrently(
+            spark,
+            lambda: read_input(spark, pairs_path, schemas.REQUESTS, multiline=True),
+            lambda: read_input(spark, labels_path, schemas.OUTCOMES),
+        )
 
     train = partial(response.train, holdout.without_wave(campaign), response.UNTUNED)
-    pairs, training = run_concurrently(spark, export_pairs, train)
+    (pairs, labels), training = run_concurrently(spark, export_and_read, train)
     scored = _score_to_file(training.model, pairs, result_path, ["route"])
-    results = _read_results(spark, result_path, labels_path, multiline=True)
+    written = read_input(spark, result_path, schemas.OUTCOMES, multiline=True)
 
     route = F.col("route")
-    cases = evaluation.align(*results).join(scored.select("row_id", "route"), "row_id")
+    cases = evaluation.align(written, labels).join(scored.select("row_id", "route"), "row_id")
     report = evaluation.with_scores(
         cases.agg(
             F.count("*").alias("cases"),
@@ -91,12 +96,3 @@ def _score_to_file(
     scored = materialize(scored)
     write_csv(scored.select(*schemas.PREDICTIONS.names), result_path)
     return scored
-
-
-def _read_results(
-    spark: SparkSession, predictions_path: str, outcomes_path: str, multiline: bool
-) -> list[DataFrame]:
-    def read(path: str) -> DataFrame:
-        return read_input(spark, path, schemas.OUTCOMES, multiline)
-
-    return map_concurrently(spark, read, [predictions_path, outcomes_path])
