@@ -43,6 +43,7 @@ from offercast.llm.text import (
     runs,
     text_function,
     unpack_bytes,
+    word_cuts,
 )
 
 # The pattern that byte-level vocabularies are made for. No token spans two of its matches.
@@ -152,7 +153,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each text."""
         data, text_offsets = unpack_bytes(texts)
-        cuts = _chunk_offsets(data, text_offsets)
+        cuts = word_cuts(data, text_offsets)
         chunks = pack_bytes(data, cuts).dictionary_encode()
         entries = self._encode_pieces(self._split(chunks.dictionary))
         tokens_before = offsets_of(entries != INSIDE)[unpack_bytes(chunks.dictionary)[1]]
@@ -258,17 +259,3 @@ class Decoder:
             return roots
         gaps = offsets_of(leaves.is_null().to_numpy(zero_copy_only=False))[offsets_of(counts)]
         return roots.take(pa.array(np.arange(len(roots)), mask=np.diff(gaps) > 0))
-
-
-def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts that no match of the split pattern spans or looks across.
-
-    These are the ends of texts, and blanks and line feeds that follow a character which is surely
-    not white space: visible ASCII, or U+00C0 to U+07FF.
-    """
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)

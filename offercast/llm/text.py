@@ -75,6 +75,20 @@ def pack_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Cuts that the split pattern of byte-level vocabularies neither spans nor looks across.
+
+    These are the ends of texts, and blanks and line feeds that follow a character which is surely
+    not white space: visible ASCII, or U+00C0 to U+07FF.
+    """
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed bijection of 64-bit integers; the constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -130,6 +144,27 @@ class Words:
         return starts, hashes[starts]
 
 
+class Lexicon:
+    """Numbers byte strings in the order in which they are first seen, over many batches."""
+
+    def __init__(self) -> None:
+        self.entries = pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self.entries)
+
+    def add(self, distinct: pa.Array) -> np.ndarray:
+        """The number of each of these strings. New ones are appended to ``entries``."""
+        # The known entries probe the batch, whose hash table is the smaller one to build.
+        places = pc.index_in(self.entries, distinct)
+        numbers = np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        is_new = numbers < 0
+        numbers[is_new] = len(self) + np.arange(np.count_nonzero(is_new))
+        self.entries = pa.concat_arrays([self.entries, distinct.filter(is_new)])
+        return numbers
+
+
 class Memo(dict):
     """Remembers a function of short strings, and forgets everything when it is full."""
 
