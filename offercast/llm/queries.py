@@ -4,17 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.llm import bpe, mixing, sharding, token_counts, warc
+from offercast.llm.divergence import audit_sources
 from offercast.llm.extraction import MainTextExtractor
 from offercast.llm.near_duplicates import duplicate_groups
 from offercast.llm.nearest import nearest_neighbours
+from offercast.llm.product_codes import Codebooks, with_group_errors
 from offercast.llm.quality import QualityRules
+from offercast.llm.token_store import TokenStore, with_checksums
+from offercast.llm.tokenizer_file import TokenizerFile
 from offercast.llm.toxicity import ToxicityModel
-from offercast.operators.scratch import scratch_dir
+from offercast.operators.scratch import materialize, scratch_dir
 
 RECIPE = mixing.Recipe(mixing.repeating_weights([5, 2, 1]), volume=1.5, max_epochs=2)
 SHARD_BYTES = 16 * 2**20
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+END_OF_DOCUMENT_ID = 2
+
+# The result of ``source_divergences``, stated independently for DuckDB.
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counted AS (
+    SELECT lang, source, term, coalesce(used.n, 0) AS n, kept.n AS n_in_lang
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) AS used
+        USING (lang, source, term)
+), shares AS (
+    SELECT lang, source, term, n,
+        1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER own AS p,
+        1 + 1000000000::HUGEINT * (n_in_lang + 5) // sum(n_in_lang + 5) OVER own AS q
+    FROM counted WINDOW own AS (PARTITION BY lang, source)
+), listed AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        coalesce(sum(abs(x.p - y.p)), 0) AS value
+    FROM sources AS a JOIN sources AS b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN shares AS x ON x.lang = a.lang AND x.source = a.source
+    LEFT JOIN shares AS y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM listed QUALIFY part = 'pair' OR rank <= 50
+"""
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +157,31 @@ def shard_documents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     stored = sharding.write_shards(assigned, out_dir or scratch_dir(spark, "shards"))
     n_bytes = F.zeroifnull(sharding.text_bytes()).cast("long")
     return stored.select("doc_id", "shard", n_bytes.alias("n_bytes"))
+
+
+def token_store_round_trip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store all documents as token ids in ORC, and give each one's place and checksum as read."""
+    documents, folder = table(spark, data_dir, "documents"), out_dir or scratch_dir(spark, "tokens")
+    store = TokenStore.write(documents, folder, TokenizerFile.load(), END_OF_DOCUMENT_ID)
+    return with_checksums(store.read()).drop("token_ids")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return audit_sources(table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as four bytes, with what that loses of it and of all vectors with its label."""
+    embeddings = table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = Codebooks.fit(embeddings)
+    coded = materialize(codebooks.encode(embeddings).drop("embedding"))
+    return with_group_errors(coded, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
