@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from offercast.operators.small_tables import prefilter
 from offercast.sources import schemas
-from offercast.sources.lines import parse_csv_lines, parse_json_lines
+from offercast.sources.csv_fields import parse_csv_lines
+from offercast.sources.lines import parse_json_lines
 
 OK, MALFORMED, NO_ID = "ok", "malformed", "no_id"
 
@@ -36,7 +37,7 @@ def parse_events(lines: DataFrame) -> DataFrame:
 def parse_requests(lines: DataFrame) -> DataFrame:
     """CSV lines of pairs to score, given as ``line_id``, ``file_name`` and ``line``."""
     fields = ["person", "offer_id"]
-    return _with_status(parse_csv_lines(lines, {name: name for name in fields}), fields)
+    return _with_status(parse_csv_lines(lines, fields), fields)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

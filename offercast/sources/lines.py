@@ -1,17 +1,15 @@
-"""Text files as numbered lines, and strict parsers for JSON and CSV lines.
+"""Text files as numbered lines, and a strict parser for JSON lines.
 
-The parsers never fail on a bad line. They mark it ``malformed``, so that the caller can choose
-between stopping and setting the line aside. Both use built-in expressions only.
+The parser never fails on a bad line. It marks it ``malformed``, so that the caller can choose
+between stopping and setting the line aside. It uses built-in expressions only.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from offercast.operators.scratch import materialize
-from offercast.operators.sliced import SlicedFrame, running_total
+from offercast.operators.sliced import running_total
 from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, broadcast_if_small
 from offercast.sources.schemas import TEXT, record
 
@@ -23,19 +21,19 @@ _STRICT_JSON = {
 
 _SPLIT = ["file_path", "file_block_start"]
 
-MAX_RECORD_LINES = 10_000
-
-# A CSV field: quoted with inner quotes doubled, or bare. Possessive, so that length costs no stack.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
+def scan_lines(spark: SparkSession, path: str, keep_ends: bool = False) -> DataFrame:
+    """Each ``line`` of text files with its ``file_name``, and what ``with_line_ids`` needs.
 
-def scan_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """Each ``line`` of text files with its ``file_name``, and what ``with_line_ids`` needs."""
-    return spark.read.text(path, lineSep=separator).select(
-        *(F.col("_metadata")[name].alias(name) for name in (*_SPLIT, "file_name")),
-        F.monotonically_increasing_id().alias("tick"),
-        F.col("value").alias("line"),
-    )
+    A line ends with CR, LF or both. With ``keep_ends`` it includes these, and a last line gets LF.
+    """
+    line = F.col("value")
+    if keep_ends:
+        line = F.explode(F.split(F.concat(line, F.lit("\n")), r"(?<=\r)(?!\n)"))
+    origin = (F.col("_metadata")[name].alias(name) for name in (*_SPLIT, "file_name"))
+    text = spark.read.text(path, lineSep="\n" if keep_ends else None)
+    lines = text.select(*origin, line.alias("line"))
+    return lines.withColumn("tick", F.monotonically_increasing_id())
 
 
 def with_line_ids(scanned: DataFrame, first_id: int = 0) -> DataFrame:
@@ -58,31 +56,6 @@ def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
     return lines.select("line_id", "file_name", "line")
 
 
-def read_csv_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Like ``read_lines`` with whole paths as names. If ``multiline``, a quoted break ends nothing.
-
-    Such files are split among tasks like any other: a line begins a record if the lines before it
-    hold an even number of quotes. A record whose quote is still open at the end of its file, or
-    after ``MAX_RECORD_LINES``, is returned with that open quote and so is found malformed.
-    """
-    scanned = materialize(scan_lines(spark, path, "\n" if multiline else None))
-    lines = with_line_ids(scanned).select("line_id", F.col("file_path").alias("file_name"), "line")
-    if not multiline:
-        return lines
-    quotes = F.regexp_count("line", F.lit('"'))
-    begins = (F.col("quotes_so_far") - quotes) % 2 == 0
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
-    return materialize(
-        SlicedFrame.of(lines, ["file_name"], ["line_id"])
-        .running_sum(quotes_so_far=quotes)
-        .carry_forward(first_line=F.when(begins, F.col("line_id")))
-        .rows.where(F.col("line_id") - F.col("first_line") < MAX_RECORD_LINES)
-        .groupBy("first_line", "file_name")
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", ""))
-        .toDF(*lines.columns)
-    )
-
-
 def is_blank() -> Column:
     return F.trim("line") == ""
 
@@ -126,60 +99,6 @@ def with_json_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def parse_csv_lines(
-    lines: DataFrame, titles: Mapping[str, str], keep_quoted_empty: bool = False
-) -> DataFrame:
-    """Skip blank lines and headers, and add ``row_id``, ``malformed`` and some text fields.
-
-    ``titles`` says for each field which column of the header it is. The first line of each
-    ``file_name`` is its header, so files may order their columns differently. ``row_id`` counts the
-    later lines from 0 within the file. A line is malformed if a quote is left open, if it has more
-    fields than the header, or if the header does not have each title exactly once. Empty and
-    missing fields are null, except that ``""`` can be kept as the empty text.
-    """
-    lines = lines.where(~is_blank())
-    header = F.col("header")
-    usable = [F.size(header) - F.size(F.array_remove(header, t)) == 1 for t in titles.values()]
-    positions = [F.array_position(header, t).cast("int").alias(name) for name, t in titles.items()]
-    layouts = (
-        lines.groupBy("file_name")
-        .agg(F.min_by("line", "line_id").alias("line"))
-        .select("file_name", _csv_titles(F.col("line")).alias("header"))
-        .select(
-            "file_name",
-            F.when(F.array_min(F.array(*usable)), F.size(header)).alias("_width"),
-            F.struct(*positions).alias("_at"),
-        )
-    )
-
-    def field(name: str) -> Column:
-        text = F.when(~F.col("malformed"), F.get("_fields", F.col("_at")[name] - 1))
-        return text if keep_quoted_empty else F.nullif(text, F.lit(""))
-
-    fits = F.col("_fields").isNotNull() & (F.size("_fields") <= F.col("_width"))
-    return (
-        SlicedFrame.of(lines, ["file_name"], ["line_id"])
-        .row_number("row_id")
-        .lookup(layouts)
-        .rows.where(F.col("row_id") > 1)
-        .withColumns({"row_id": F.col("row_id") - 2, "_fields": _csv_fields(F.col("line"))})
-        .withColumn("malformed", ~fits.eqNullSafe(True))
-        .withColumns({name: field(name) for name in titles})
-        .drop("_width", "_at", "_fields")
-    )
-
-
-def first_csv_header(lines: DataFrame) -> list[str]:
-    """The column titles of the first file; none if it has no readable header."""
-    first = lines.where(~is_blank()).orderBy("line_id").limit(1)
-    header = first.select(_csv_titles(F.col("line"))).first()
-    return header and header[0] or []
-
-
-def _csv_titles(line: Column) -> Column:
-    return F.transform(_csv_fields(line), lambda title: F.coalesce(title, F.lit("")))
-
-
 def _unchecked(kind: DataType) -> DataType:
     if isinstance(kind, ArrayType):
         return ArrayType(_unchecked(kind.elementType))
@@ -192,16 +111,3 @@ def _has_type(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
     return F.lit(True)
-
-
-def _csv_fields(line: Column) -> Column:
-    """The unquoted fields of a line, bare empty ones as null; null if a field is not whole."""
-
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).when(field != "", field)
-
-    closed = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(closed, F.lit(f"({_CSV_FIELD}),"))
-    return F.when(closed.rlike(rf"\A(?:{_CSV_FIELD},)++\z"), F.transform(fields, unquote))

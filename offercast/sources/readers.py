@@ -10,9 +10,12 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import number_rows
-from offercast.sources import filesystem, lines, schemas
+from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, broadcast_if_small
+from offercast.sources import csv_fields, csv_records, filesystem, lines, schemas
+from offercast.sources.csv_records import MAX_RECORD_LINES
 
 _FORMATS = {"parquet": "parquet", "json": "json", "jsonl": "json", "ndjson": "json", "csv": "csv"}
+_KEY_KINDS = _NAMED, _INDEX, _POSITION = "named", "index", "position"
 
 
 class InputError(ValueError):
@@ -20,47 +23,76 @@ class InputError(ValueError):
 
 
 def read_input(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    multiline: bool = False,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> DataFrame:
     """Read a file, folder or glob pattern as exactly the columns of ``schema``.
 
     Text files carry their order only implicitly. Events in JSON lines therefore get their line
     number as ``seq``, and CSV rows without a key get their position as ``row_id``, both from 0.
-    A CSV record is one line, unless ``multiline`` lets quoted fields hold line breaks.
+    A CSV record is one line, unless ``multiline`` lets quoted fields hold line breaks. It is
+    malformed if it then has more than ``max_record_lines``.
     """
     form = file_format(spark, path)
     if form != "csv":
         return (_read_json_lines if form == "json" else read_table)(spark, path, schema)
-    records = read_csv_records(spark, path, schema, multiline)
+    records = read_csv_records(spark, path, schema, multiline, max_record_lines)
     _reject_malformed(records, path)
     return records.select(*schema.names)
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    multiline: bool = False,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> DataFrame:
     """The columns of ``schema``, ``file_name``, ``line_id``, ``malformed``, and if so the ``line``.
 
-    ``row_id`` is the column of that name, else an unnamed first column, which is the index that
-    data frame libraries write, else the record's position. Those libraries also write whole
-    numbers like 1.0 once a column has a gap, so these are read too. Other text in a numeric column
-    is null, and in the key it makes the record malformed.
+    Each file has its own header and its own kind of key. Its ``row_id`` is the column of that
+    name, else an unnamed first column, which is the index that data frame libraries write, else
+    the record's position among all files in name order. Those libraries also write whole numbers
+    like 1.0 once a column has a gap, so these are read too. Other text in a numeric column is null,
+    and in the key it makes the record malformed. Records that have a key are not shuffled.
+
+    Raises:
+        InputError: A file lacks a column. Or the files' keys do not go together: records without a
+            key follow some that have one, or an index or position is also another file's id.
     """
-    text = lines.read_csv_lines(spark, path, multiline)
-    header, fields = lines.first_csv_header(text), schemas.without(schema, "row_id").names
-    _require(path, [name for name in fields if name not in header])
-
-    titles = {name: name for name in fields}
-    if "row_id" in header or header[0] == "":
-        titles["key"] = "row_id" if "row_id" in header else ""
-    parsed = lines.parse_csv_lines(text, titles, keep_quoted_empty=True)
-    if "key" in titles:
-        key = _typed("key", schemas.LONG)
-        parsed = parsed.withColumns({"row_id": key, "malformed": key.isNull()}).drop("key")
-    typed = {name: _typed(name, schema[name].dataType) for name in fields}
-    raw_line = {"line": F.when(F.col("malformed"), F.col("line"))}
-    records = materialize(parsed.withColumns(typed | raw_line))
-    return records if "key" in titles else number_rows(records, "row_id", ["line_id"])
+    text = csv_records.read_records(spark, path, multiline, max_record_lines)
+    fields = schemas.without(schema, "row_id").names
+    files = materialize(csv_fields.headers(text).withColumn("key_kind", _key_kind()))
+    kinds = _check_headers(files, fields, path)
+
+    kind = F.col("key_kind")
+    key = F.when(kind == _NAMED, csv_fields.place_of("row_id")).when(kind == _INDEX, 0)
+    places = {name: csv_fields.place_of(name) for name in fields} | {"row_id": key}
+    layout = csv_fields.layout(places, fields).alias("layout")
+    layouts = files.select("file_name", "header_id", kind, layout)
+    parsed = csv_fields.with_fields(
+        text.where(~lines.is_blank() | F.col("is_cut"))
+        .join(broadcast_if_small(layouts, LARGE_BROADCAST_BYTES), "file_name")
+        .where(F.col("line_id") > F.col("header_id"))
+        .withColumn("layout", F.when(~F.col("is_cut"), F.col("layout"))),
+        keep_quoted_empty=True,
+    )
+    records = materialize(
+        parsed.withColumns({name: _typed(name, schema[name].dataType) for name in fields})
+        .withColumn("row_id", _typed("row_id", schemas.LONG))
+        .withColumn("malformed", F.col("malformed") | (kind != _POSITION) & F.isnull("row_id"))
+        .withColumn("line", F.when(F.col("malformed"), F.col("line")))
+        .select("row_id", *fields, "file_name", "line_id", "malformed", "line", kind)
+    )
+    if _POSITION in kinds:
+        numbered = number_rows(records.where(kind == _POSITION), "row_id", ["line_id"])
+        records = records.where(kind != _POSITION).unionByName(numbered)
+    if len(kinds) > 1 or kinds.get(_INDEX, 0) > 1:
+        _reject_shared_ids(records, path)
+    return records.drop("key_kind")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -118,6 +150,45 @@ def _read_json_lines(spark: SparkSession, path: str, schema: StructType) -> Data
     return stored.where("NOT malformed").withColumnRenamed("line_id", "seq").select(*schema.names)
 
 
+def _key_kind() -> Column:
+    """Where the file of a header takes its ``row_id`` from."""
+    named = F.when(F.array_contains("titles", "row_id"), _NAMED)
+    return named.when(F.get("titles", 0) == "", _INDEX).otherwise(_POSITION)
+
+
+def _check_headers(files: DataFrame, fields: list[str], path: str) -> dict[str, int]:
+    """Refuse files that cannot be read together. Returns how many with records have each key."""
+    absent = F.array_except(F.lit(fields), F.coalesce("titles", F.array().cast("array<string>")))
+    lacking = F.when(F.size(absent) > 0, F.struct("header_id", "file_name", absent.alias("absent")))
+    kind, file = F.when(F.col("records") > 0, F.col("key_kind")), F.struct("header_id", "file_name")
+    count, lacking, first_keyed, last_keyless, *per_kind = files.agg(
+        F.count("*"),
+        F.min(lacking),
+        F.min(F.when(kind != _POSITION, file)),
+        F.max(F.when(kind == _POSITION, file)),
+        *(F.count_if(kind == name) for name in _KEY_KINDS),
+    ).first()
+    _require(path, [] if count else fields)
+    if lacking:
+        _require(lacking.file_name, lacking.absent)
+    if first_keyed and last_keyless and first_keyed < last_keyless:
+        raise InputError(
+            f"{last_keyless.file_name} has no row_id but follows {first_keyed.file_name}, which "
+            "has one, so the positions of its records are ambiguous"
+        )
+    return {name: number for name, number in zip(_KEY_KINDS, per_kind, strict=True) if number}
+
+
+def _reject_shared_ids(records: DataFrame, path: str) -> None:
+    """An index starts again in every export, so rows of different files would pass for one."""
+    one, other = F.min("file_name").alias("one"), F.max("file_name").alias("other")
+    holders = records.dropna(subset="row_id").groupBy("row_id").agg(one, other)
+    if shared := holders.where("one != other").orderBy("row_id").first():
+        raise InputError(
+            f"{path} gives row_id {shared.row_id} to records of {shared.one} and {shared.other}"
+        )
+
+
 def _typed(name: str, kind: DataType) -> Column:
     text = F.regexp_replace(name, r"\.0*$", "") if isinstance(kind, IntegralType) else F.col(name)
     return text.try_cast(kind)

@@ -44,6 +44,9 @@ REQUESTS = record(row_id=LONG, person=TEXT, offer_id=TEXT)
 PREDICTIONS = record(row_id=LONG, person=TEXT, offer_id=TEXT, responded=INT)
 OUTCOMES = record(row_id=LONG, responded=INT)
 
+# How often each offer may be sent in a wave.
+QUOTAS = record(offer_id=TEXT, quota=LONG)
+
 # Raw deliveries that were landed as one row per line.
 LINES = record(line_id=LONG, line=TEXT)
 FILE_LINES = record(line_id=LONG, file_name=TEXT, line=TEXT)

@@ -12,7 +12,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offercast.operators.hot_keys import HOT_KEY_ROWS
@@ -22,6 +23,7 @@ from offercast.queries.statements import statement
 
 # Makes small data take the paths of large data: keys are hot, and joins shuffle.
 AS_IF_LARGE = {HOT_KEY_ROWS: "24", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
 
 
 def write_folder(folder: Path, **rows: Sequence[tuple]) -> str:
@@ -97,6 +99,33 @@ def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def executed_steps(frame: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a query whose plan is not adaptive, and give each of its steps with its metrics."""
+    frame.collect()
+    as_java = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(as_java(node.children()))
+    return [
+        (node.simpleString(100), {name: m.value() for name, m in as_java(node.metrics()).items()})
+        for node in nodes
+    ]
+
+
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Collects the plans of all frames that a block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df, "formatted"))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded)
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in settings}
@@ -128,6 +157,30 @@ def logistic_probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1])))
 
 
+def forest_probability(x: np.ndarray, y: np.ndarray, asked: np.ndarray, depth: int) -> np.ndarray:
+    """What a plain random forest of 20 trees with exact Gini splits says about the asked rows."""
+    dice = np.random.default_rng(0)
+
+    def tree(rows: np.ndarray, asked: np.ndarray, levels: int) -> np.ndarray:
+        splits, chance = [], np.full(len(asked), y[rows].mean())
+        drawn = dice.permutation(x.shape[1])[: math.isqrt(x.shape[1])]
+        for feature in drawn if levels and 0 < y[rows].mean() < 1 else ():
+            ordered = rows[np.argsort(x[rows, feature])]
+            sizes = np.flatnonzero(np.diff(x[ordered, feature])) + 1
+            left = np.cumsum(y[ordered])[sizes - 1]
+            purity = left**2 / sizes + (y[rows].sum() - left) ** 2 / (len(rows) - sizes)
+            if len(sizes):
+                splits.append((purity.max(), feature, ordered[sizes[purity.argmax()]]))
+        if splits:
+            _, feature, first_right = max(splits)
+            known, unknown = (v[:, feature] < x[first_right, feature] for v in (x[rows], asked))
+            chance[unknown] = tree(rows[known], asked[unknown], levels - 1)
+            chance[~unknown] = tree(rows[~known], asked[~unknown], levels - 1)
+        return chance
+
+    return np.mean([tree(dice.integers(len(x), size=len(x)), asked, depth) for _ in range(20)], 0)
+
+
 def brute_force_nearest(query: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple:
     """The indices of a query's nearest points, and their distances."""
     squared = ((points - query) ** 2).sum(axis=1)

@@ -14,9 +14,7 @@ from offercast.sources import filesystem, schemas
 from offercast.sources.lines import read_lines
 from offercast.sources.readers import InputError, read_delivery, read_input
 from offercast.sources.sinks import write_csv, write_table
-from tests.support import AS_IF_LARGE, configured, rows_of
-
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+from tests.support import AS_IF_LARGE, SMALL_SPLITS, configured, rows_of
 
 
 def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
