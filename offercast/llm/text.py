@@ -78,13 +78,16 @@ def pack_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cuts that the split pattern of byte-level vocabularies neither spans nor looks across.
 
-    These are the ends of texts, and blanks and line feeds that follow a character which is surely
-    not white space: visible ASCII, or U+00C0 to U+07FF.
+    These are the ends of texts, commas and full stops that follow a small ASCII letter, and blanks
+    and line feeds that follow a character which is surely not white space: visible ASCII, or U+00C0
+    to U+07FF.
     """
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[marks + 1] = (data[marks] >= ord("a")) & (data[marks] <= ord("z"))
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 

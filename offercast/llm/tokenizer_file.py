@@ -11,7 +11,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from offercast.llm.text import Lexicon, offsets_of, pack_bytes, unpack_bytes, word_cuts
 
@@ -19,7 +21,9 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 # A task remembers the ids of so many bytes of words, and passes on so many new words in one string.
 REMEMBERED_BYTES = 32 * 2**20
-WORDS_AT_ONCE = 2_000
+WORDS_AT_ONCE = 128
+# A blank and a run of these letters is surely one match of the byte-level split pattern.
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x250)])))
 
 # From texts: the ids of all of them in a row, and how many belong to each.
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -34,12 +38,14 @@ class TokenizerFile:
     """
 
     definition: str
+    is_word_by_word: bool
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> TokenizerFile:
         """By default, the byte-level BPE file in TOKENIZER_DIR."""
         path = path or Path(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)
-        return cls(Path(path).read_text("utf-8"))
+        definition = Path(path).read_text("utf-8")
+        return cls(definition, _encodes_word_by_word(json.loads(definition)))
 
     def encoder(self) -> Encode:
         """A function for one task to encode its batches with. It uses only that task's core."""
@@ -48,16 +54,21 @@ class TokenizerFile:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _encodes_word_by_word(json.loads(self.definition)):
+        if self.is_word_by_word:
             return _WordEncoder(tokenizer)
         return partial(_encode_whole, tokenizer)
 
 
 class _WordEncoder:
-    """Gives the library each distinct word once, which is several times faster than all texts."""
+    """Gives the library each distinct word once, which is several times faster than all texts.
+
+    Plain words also skip the library's split pattern. It would only cut them apart at their blanks,
+    and no token reaches across those.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._without_pattern = tokenizer, Tokenizer(tokenizer.model)
+        self._without_pattern.pre_tokenizer = _as_bytes()
         vocabulary = tokenizer.get_vocab()
         # A byte-level token is spelt with one character per byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -82,12 +93,19 @@ class _WordEncoder:
         self._words, self._packed_ids = Lexicon(), pa.array([], pa.binary())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Each word's ids as bytes. Words go in one string if that splits into the same words."""
+        """Each word's ids as bytes."""
+        is_plain = pc.match_substring_regex(words.view(pa.string()), f"^ [{LATIN_LETTERS}]+$")
+        others = self._encode_joined(self._tokenizer, words.filter(pc.invert(is_plain)))
+        plain = self._encode_joined(self._without_pattern, words.filter(is_plain))
+        return pa.concat_arrays([others, plain]).take(pc.rank(is_plain).to_numpy() - 1)
+
+    def _encode_joined(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+        """Words go in one string wherever that would be cut into the same words again."""
         data, offsets = unpack_bytes(words)
         starts_string = ~np.isin(offsets, word_cuts(data, offsets[:0]), kind="table")
         starts_string[::WORDS_AT_ONCE] = True
         strings = pack_bytes(data, offsets[starts_string]).view(pa.string())
-        ids, _ = _encode_whole(self._tokenizer, strings)
+        ids, _ = _encode_whole(tokenizer, strings)
         first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pack_bytes(ids, first_ids * ids.itemsize)
 
@@ -105,12 +123,24 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 def _encodes_word_by_word(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, where a word's ids do not depend on its neighbours."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    affixes = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    in_plain_words = set(_as_bytes().pre_tokenize_str(LATIN_LETTERS)[0][0])
+    blank = _as_bytes().pre_tokenize_str(" ")[0][0]
+
+    def spans_plain_words(token: str) -> bool:
+        return blank in token.lstrip(blank) and set(token) - {blank} <= in_plain_words
+
     return (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not any(map(model.get, affixes))
+        and not any(map(model.get, extras))
+        and not any(map(spans_plain_words, model["vocab"]))
         and all(token["special"] for token in definition["added_tokens"])
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
     )
+
+
+def _as_bytes() -> ByteLevel:
+    """Spells a text with one character per byte, and leaves it in one piece."""
+    return ByteLevel(add_prefix_space=False, use_regex=False)

@@ -1,5 +1,6 @@
 """The ORC token store against the tokenizers library, and what its files let a reader skip."""
 
+import json
 import os
 import zlib
 from pathlib import Path
@@ -63,7 +64,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, ids_of, mo
     monkeypatch.setattr(tokenizer_file, "REMEMBERED_BYTES", 2_000)
     monkeypatch.setattr(tokenizer_file, "WORDS_AT_ONCE", 5)
     encode = tokenizer.encoder()
-    pieces = st.sampled_from([*" \n\t\xa0\x85 'sat1.é漢😀\x00", "  ", "<|endoftext|>"])
+    pieces = st.sampled_from([*" \n\t\xa0\x85 'sat1.,àé漢😀\x00", "  ", "<|endoftext|>"])
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.lists(pieces).map("".join) | st.text(), max_size=6))
@@ -81,6 +82,15 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts():
     assert encoded.to_pylist() == list(map(library_ids(file), texts))
 
 
+def test_a_token_that_spans_two_words_makes_texts_go_whole(tokenizer, tmp_path):
+    definition = json.loads(tokenizer.definition)
+    definition["model"]["vocab"]["aĠ"] = 50_257
+    definition["model"]["merges"].insert(0, ["a", "Ġ"])
+    (tmp_path / "spanning.json").write_text(json.dumps(definition))
+    assert not TokenizerFile.load(tmp_path / "spanning.json").is_word_by_word
+    assert tokenizer.is_word_by_word
+
+
 def test_the_query_equals_encoding_one_document_after_the_other(spark, sample_dir, ids_of):
     texts = rows_of(queries.table(spark, sample_dir, "documents").select("doc_id", "text"))
     expected = [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in laid_out(texts, ids_of)]
