@@ -1,15 +1,15 @@
 """Label the blocks of pages as main text or not, each in the context of its whole page.
 
 A block is read as three vectors: the sum of learnt vectors for the tags and names on its path, the
-mean of learnt vectors for its hashed words, and a few measures of its shape.
+mean of learnt vectors for its hashed words, and a few measures of the line that it is part of.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from offercast.llm import lstm
-from offercast.llm.html_blocks import Block
+from offercast.llm.html_blocks import Block, Element
 from offercast.llm.page_examples import Example
 from offercast.llm.text import Words
 
 PATH_TOKENS, PATH_WIDTH = 2_048, 24
 WORD_BUCKETS, WORD_WIDTH = 8_192, 4
-SHAPE_WIDTH = 8
+SHAPE_WIDTH = 9
 HIDDEN = 24
 
 PAGES_PER_BATCH = 32
@@ -57,22 +57,19 @@ class Batch:
 
     @classmethod
     def of(cls, pages: Sequence[list[Block]], path_tokens: dict[str, int]) -> Batch:
-        texts, paths, link_shares, closed, opened = zip(*chain.from_iterable(pages), strict=True)
-        known = {
-            path: [path_tokens[token] for token in _tokens(path) if token in path_tokens]
-            for path in set(paths)
-        }
-        on_path = pa.array([known[path] for path in paths], pa.list_(pa.int64()))
-        texts = pa.array(texts, pa.string())
-        words = Words.of(pc.ascii_lower(texts))
+        leaves, elements, lines, closed, opened = zip(*chain.from_iterable(pages), strict=True)
+        on_path = pa.array(_PathTokens(path_tokens).columns(elements), pa.list_(pa.int64()))
+        words = Words.of(pc.ascii_lower(pa.array(leaves, pa.string())))
         buckets = (words.hashes() % WORD_BUCKETS).astype(np.int64)
+        line_of = np.cumsum([line is not before for before, line in pairwise((None, *lines))])
         shapes = [
-            np.ones(len(texts)),
-            np.log1p(np.minimum(words.counts, 200)) / 2 - 1,
-            2 * np.array(link_shares),
-            pc.ends_with(texts, ".").to_numpy(zero_copy_only=False),
+            np.ones(len(leaves)),
+            np.log1p(np.minimum(np.bincount(line_of, words.counts)[line_of], 200)) / 2 - 1,
+            2 * np.array([line.link_share for line in lines]),
+            np.array([line.text.endswith(".") for line in lines]),
             *(np.minimum(moves, 5) / 2 for moves in (closed, opened)),
             *(np.greater(moves, 1) for moves in (closed, opened)),
+            np.diff(line_of, prepend=0) == 0,
         ]
         return cls(
             Bag(on_path.flatten().to_numpy(), on_path.value_parent_indices().to_numpy(), 1.0),
@@ -99,9 +96,13 @@ class BlockLabeller(NamedTuple):
         """Minimise the logistic loss over the labelled blocks with Adam."""
         on_pages = Counter()
         for page in examples:
-            paths = {block.path for block in page.blocks}
-            on_pages.update(sorted({token for path in paths for token in _tokens(path)}))
-        path_tokens = {token: n for n, (token, _) in enumerate(on_pages.most_common(PATH_TOKENS))}
+            seen = {}
+            for block in page.blocks:
+                seen |= dict.fromkeys(block.element.path_after(seen))
+            tokens = {_innermost(block.element) for block in page.blocks}.union(*map(_tokens, seen))
+            on_pages.update(sorted(tokens))
+        common = [token for token, pages in on_pages.most_common(PATH_TOKENS) if pages > 1]
+        path_tokens = {token: number for number, token in enumerate(common)}
 
         random = np.random.default_rng(seed)
         batches, order = [], random.permutation(len(examples))
@@ -148,9 +149,32 @@ def loss_gradients(weights: lstm.Weights, batch: Batch, labels: np.ndarray) -> l
     }
 
 
-def _tokens(path: str) -> list[str]:
-    """Each tag and name on a path once, and the innermost tag as a token of its own."""
-    elements = [element.split(".") for element in path.split("/")]
-    tags = {f"<{tag}" for tag, *_ in elements}
-    names = {name for _, *names in elements for name in names}
-    return sorted({f">{elements[-1][0]}", *tags, *names})
+class _PathTokens:
+    """The known tokens on paths. Each element only adds to those of its parent."""
+
+    def __init__(self, known: dict[str, int]) -> None:
+        self._known = known
+        self._on_path: dict[Element | None, frozenset[int]] = {None: frozenset()}
+
+    def columns(self, elements: Iterable[Element]) -> list[list[int]]:
+        """For each element, every token on its path once, and one for its innermost block."""
+        return [sorted(self._of_path(e) | self._numbers([_innermost(e)])) for e in elements]
+
+    def _of_path(self, element: Element) -> frozenset[int]:
+        for step in element.path_after(self._on_path):
+            outer, own = self._on_path[step.parent], self._numbers(_tokens(step))
+            self._on_path[step] = outer if own <= outer else outer | own
+        return self._on_path[element]
+
+    def _numbers(self, tokens: list[str]) -> set[int]:
+        return {self._known[token] for token in tokens if token in self._known}
+
+
+def _tokens(element: Element) -> list[str]:
+    """An element's tag and names. They mean other things on a frame and within a line."""
+    role = "^" if element.is_frame else "+" if element.is_inline else ""
+    return [f"{role}<{element.tag}", *(role + name for name in element.names)]
+
+
+def _innermost(element: Element) -> str:
+    return f">{element.block_tag}"

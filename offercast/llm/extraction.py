@@ -7,7 +7,6 @@ shuffles nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import compress, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from offercast.llm import page_examples
 from offercast.llm.block_labeller import BlockLabeller
 from offercast.llm.fitting import collect_sample, fit_in_tasks
-from offercast.llm.html_blocks import leaf_blocks
+from offercast.llm.html_blocks import joined_text, leaf_blocks
 from offercast.llm.text import text_function
 
 # Fills the composed layouts where the sample has too few words.
@@ -27,9 +26,9 @@ FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit.".split() * 10
 class MainTextExtractor:
     """Keeps the article, and drops menus, headers, footers, adverts, forms, comments and the like.
 
-    Null or empty html, and a page without main text, give the empty text. A long page is read to
-    its end. Every row is treated on its own, so repeated rows get the same text, and an empty table
-    gives no rows.
+    Null or empty html, and a page without main text, give the empty text. A page is read to its
+    end, however long or deeply nested it is. Every row is treated on its own, so a null ``page_id``
+    does no harm, repeated rows get the same text, and an empty table gives no rows.
     """
 
     labeller: BlockLabeller
@@ -77,5 +76,4 @@ class MainTextExtractor:
     def _main_texts(self, htmls: pa.Array) -> pa.Array:
         pages = [leaf_blocks(html) for html in htmls.to_pylist()]
         verdicts = iter(self.labeller.is_main(pages).tolist())
-        kept = (compress(blocks, islice(verdicts, len(blocks))) for blocks in pages)
-        return pa.array(["\n".join(block.text for block in main) for main in kept], pa.string())
+        return pa.array([joined_text(blocks, verdicts) for blocks in pages], pa.string())

@@ -1,20 +1,39 @@
-"""Cut a page into its leaf blocks: runs of text, each with the path of tags that leads to it."""
+"""Cut a page into its leaves: runs of text, each with the path of elements that leads to it.
+
+A leaf is a whole line of the page, unless inline elements within the line have a class, id or role.
+Each of those is a leaf of its own, so that an advert can be taken out of the middle of a sentence.
+"""
+
+from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterable
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 # Kinds of element, as the HTML standard has them.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
-    "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark math nobr "
+    "picture q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
-VOID = frozenset("area base br col embed hr input link meta param track".split())
+BLOCK = frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
+    "pre search section summary table tbody td tfoot th thead tr ul".split()
+)
+ARTICLES = frozenset(["article", "main"])
+BREAKS = frozenset(["br", "hr"])
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NOT_READ = frozenset(
-    "audio button canvas iframe noembed noframes noscript object script select style svg template "
-    "textarea title video".split()
+    "annotation annotation-xml audio button canvas iframe noembed noframes noscript object script "
+    "select style svg template textarea title video".split()
 )
+# An unknown element is inline within one of these or within a running line, and a block elsewhere.
+HOLDS_ONLY_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
 # The whole page is inside these, and browsers do not let their end tags end anything.
 PAGE = frozenset(["html", "head", "body"])
 # What a start tag ends, besides an open paragraph.
@@ -27,28 +46,69 @@ ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements below this depth share the path of their parent, as in browsers. Their text is kept.
-MAX_PATH_DEPTH = 256
+# An element with a headline and so much of the text, or with all of so many lines, frames a page.
+FRAME_TEXT_SHARE = 0.3
+FRAME_LINES = 5
+
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
-class Block(NamedTuple):
-    """``path`` reads like ``/div.side.bar/ul/li``, with the words of class, id and role.
+@dataclass(eq=False, repr=False)
+class Element:
+    """``names`` are the words of class, id and role. Elements share their paths, however deep.
 
-    ``closed`` and ``opened`` are the levels up and down the tree from the block before.
+    An element ``is_frame`` if it stands around the page's content rather than beside it. Its names
+    then tend to describe the layout or the topic, as "has-sidebar" and "category-legal" do.
     """
 
+    parent: Element | None
+    tag: str
+    names: list[str]
+    block_tag: str
+    has_headline: bool = False
+    has_article: bool = False
+    chars: int = 0
+    is_frame: bool = False
+
+    @property
+    def is_inline(self) -> bool:
+        return self.tag != self.block_tag
+
+    def path_after(self, seen: Container[Element]) -> list[Element]:
+        """The elements on the way down to this one, without those that have been ``seen``."""
+        path, element = [], self
+        while element and element not in seen:
+            path.append(element)
+            element = element.parent
+        return path[::-1]
+
+
+class Line(NamedTuple):
+    """``text`` has its references decoded and its white space collapsed."""
+
+    number: int
     text: str
-    path: str
     link_share: float
+
+
+class Block(NamedTuple):
+    """A leaf: its part of a ``line``, and the levels ``closed`` and ``opened`` since the last."""
+
+    raw_text: str
+    element: Element
+    line: Line
     closed: int
     opened: int
 
+    @property
+    def text(self) -> str:
+        return _collapsed(self.raw_text)
+
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The blocks that hold text, in page order, with references decoded and white space collapsed.
+    """The leaves that hold text, in page order.
 
     Markup may be broken in any way: open elements end with their parents or the page, and end tags
     without a start close nothing.
@@ -57,75 +117,141 @@ def leaf_blocks(html: str) -> list[Block]:
     # Python's parser raises on two things that browsers read as a comment and as U+FFFD.
     reader.feed(ENDLESS_REFERENCE.sub("&#0;", html.replace("<![", "<!-[")))
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
+def joined_text(blocks: Iterable[Block], is_kept: Iterable[bool]) -> str:
+    """The lines that the kept leaves make. A dropped leaf still parts the words around it."""
+    verdicts, lines = iter(is_kept), []
+    for _, leaves in groupby(blocks, attrgetter("line.number")):
+        lines.append(_collapsed("".join(b.raw_text if next(verdicts) else " " for b in leaves)))
+    return "\n".join(filter(None, lines))
+
+
+class _Open(NamedTuple):
+    """An open tag. An inline one without names has no ``element`` of its own."""
+
+    tag: str
+    element: Element
+    depth: int
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks = []
-        self._open = [("", "")]
+        self._elements = [Element(None, "", [], "")]
+        self._open = [_Open("", self._elements[0], 0)]
         self._open_counts = Counter()
-        self._unread = 0
-        self._pieces = []
+        self._unread = self._lines = 0
+        self._pieces: list[tuple[Element, list[str]]] = []
         self._in_link, self._link_chars = False, 0
-        self._last_depth = self._lowest_depth = 1
+        self._last_depth = self._lowest_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
-        if tag in INLINE or tag in PAGE:
+        if tag in BREAKS and not self._unread:
+            self._end_line()
+        if tag in VOID or tag in PAGE:
             return
-        if tag not in NOT_READ and not self._unread:
-            self.end_block()
-        if tag in VOID:
-            return
-        if tag not in NOT_READ:
-            while self._open[-1][0] == "p" or self._open[-1][0] in ENDS.get(tag, ()):
+        is_custom = not (tag in BLOCK or tag in INLINE or tag in NOT_READ)
+        is_block = tag in BLOCK or (is_custom and not self._is_within_text())
+        if is_block and not self._unread:
+            self._end_line()
+            while self._block_tag == "p" or self._block_tag in ENDS.get(tag, ()):
                 self._close_innermost()
-        path = self._open[-1][1]
         self._unread += tag in NOT_READ
-        if len(self._open) <= MAX_PATH_DEPTH and not self._unread:
-            path = ".".join([f"{path}/{tag}", *_names(attrs)])
-        self._open.append((tag, path))
+        _, element, depth = self._open[-1]
+        if not self._unread:
+            names = _names(attrs) + (tag.split("-") if "-" in tag else [])
+            if is_block or names:
+                block_tag = tag if is_block else element.block_tag
+                element = Element(element, tag, names, block_tag, tag == "h1", tag in ARTICLES)
+                self._elements.append(element)
+            depth += is_block
+        self._open.append(_Open(tag, element, depth))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif self._open_counts[tag]:
+        if tag in INLINE and not self._is_open_in_this_block(tag):
+            return
+        if self._open_counts[tag]:
             while self._close_innermost() != tag:
                 pass
         elif tag in ("p", "br"):
-            self.end_block()
+            self._end_line()
 
     def handle_data(self, data: str) -> None:
-        if not self._unread:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+        if self._unread:
+            return
+        element, visible = self._open[-1].element, data.strip()
+        if visible and not (self._pieces and self._pieces[-1][0] is element):
+            self._pieces.append((element, []))
+        if self._pieces:
+            self._pieces[-1][1].append(data)
+        self._link_chars += len(visible) if self._in_link else 0
+
+    def close(self) -> None:
+        super().close()
+        self._end_line()
+        page, *inner = self._elements
+        for element in reversed(inner):
+            element.parent.chars += element.chars
+            element.parent.has_headline |= element.has_headline
+            element.parent.has_article |= element.has_article
+        for element in inner:
+            is_weighty = element.has_article or element.chars >= FRAME_TEXT_SHARE * page.chars
+            is_whole = element.chars == page.chars and self._lines >= FRAME_LINES
+            element.is_frame = is_whole or (element.has_headline and is_weighty)
+
+    @property
+    def _block_tag(self) -> str:
+        return self._open[-1].element.block_tag
+
+    def _is_within_text(self) -> bool:
+        return bool(self._pieces or self._block_tag in HOLDS_ONLY_TEXT or self._open_counts["math"])
 
-    def end_block(self) -> None:
+    def _is_open_in_this_block(self, tag: str) -> bool:
+        """An inline end tag ends no block, however the tags are nested."""
+        for entry in reversed(self._open) if self._open_counts[tag] else ():
+            if entry.depth < self._open[-1].depth:
+                break
+            if entry.tag == tag:
+                return True
+        return False
+
+    def _end_line(self) -> None:
         if not self._pieces:
             return
-        if text := " ".join("".join(self._pieces).split()):
-            depth, lowest = len(self._open), self._lowest_depth
-            link_share = min(self._link_chars / len(text), 1.0)
-            moves = self._last_depth - lowest, depth - lowest
-            self.blocks.append(Block(text, self._open[-1][1], link_share, *moves))
-            self._last_depth = self._lowest_depth = depth
-        self._pieces, self._link_chars = [], 0
+        leaves = [("".join(parts), element) for element, parts in self._pieces]
+        text = _collapsed("".join(raw_text for raw_text, _ in leaves))
+        line = Line(self._lines, text, min(self._link_chars / len(text), 1.0))
+        depth, lowest = self._open[-1].depth, self._lowest_depth
+        moves = self._last_depth - lowest, depth - lowest
+        for raw_text, element in leaves:
+            self.blocks.append(Block(raw_text, element, line, *moves))
+            moves = 0, 0
+        element.chars += len(text)
+        self._last_depth = self._lowest_depth = depth
+        self._pieces, self._link_chars, self._lines = [], 0, self._lines + 1
 
     def _close_innermost(self) -> str:
-        if not self._unread:
-            self.end_block()
-        tag, _ = self._open.pop()
+        if self._open[-1].depth > self._open[-2].depth:
+            self._end_line()
+        tag = self._open.pop().tag
         self._open_counts[tag] -= 1
         self._unread -= tag in NOT_READ
-        self._lowest_depth = min(self._lowest_depth, len(self._open))
+        self._lowest_depth = min(self._lowest_depth, self._open[-1].depth)
         return tag
 
 
+def _collapsed(text: str) -> str:
+    return " ".join(text.split())
+
+
 def _names(attrs: list[tuple[str, str | None]]) -> list[str]:
     names = []
     for name, value in attrs:

@@ -5,12 +5,15 @@ layouts, with and without telling tags and names, so that the labeller learns to
 markup gives nothing away.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from html import escape
 from random import Random
+from string import ascii_lowercase
 from typing import NamedTuple
 
-from offercast.llm.html_blocks import Block, leaf_blocks
+from offercast.llm.html_blocks import Block, Element, leaf_blocks
 
 
 class Part(NamedTuple):
@@ -60,10 +63,16 @@ FURNITURE = {
 }
 ARTICLE_NAMES = "article content main post entry story text body".split()
 PLAIN_NAMES = "container wrapper wrap row col inner box block page layout site item content".split()
+# On a frame, the name of some furniture follows such a word and only describes the page.
+QUALIFIERS = "has no with without show is layout template category tag".split()
+# Inline elements within a sentence: those that belong to it, and those that do not.
+INLINE_TAGS = "span span span a a em strong code ins small".split()
+INLINE_NAMES = "highlight link term name date ref note keyword comment search legal".split()
+INLINE_FURNITURE_NAMES = [*FURNITURE["advert"].names.split(), "hidden"]
 
 FURNITURE_TAGS = {"nav", "aside", "footer", "form", "dialog"}
 FURNITURE_NAMES = {name for part in FURNITURE.values() for name in part.names.split()}
-# Begins the article's blocks in a composed page. It is a private-use character.
+# Marks the article's leaves in a composed page. It is a private-use character.
 MARK = chr(0xE000)
 
 
@@ -76,27 +85,45 @@ class Example(NamedTuple):
 
 def self_labelled(html: str) -> Example:
     """What the markup of a page says about its blocks. Without an article, none is labelled 1."""
-    blocks = leaf_blocks(html)
-    return Example(blocks, [_label_by_markup(block) for block in blocks])
+    blocks, places, labels = leaf_blocks(html), {None: _Place()}, []
+    for block in blocks:
+        for element in block.element.path_after(places):
+            places[element] = places[element.parent].enter(element)
+        label = places[block.element].label
+        labels.append(None if label and block.line.link_share >= 0.5 else label)
+    return Example(blocks, labels)
 
 
 def composed(words: Sequence[str], seed: int) -> Example:
     """A page of random layout, whose texts are runs of ``words``."""
     blocks = leaf_blocks(_Layout(words, Random(seed)).page())
-    unmarked = [block._replace(text=block.text.removeprefix(MARK)) for block in blocks]
-    return Example(unmarked, [int(block.text.startswith(MARK)) for block in blocks])
+    unmarked = [block._replace(raw_text=block.raw_text.replace(MARK, "")) for block in blocks]
+    return Example(unmarked, [int(MARK in block.raw_text) for block in blocks])
+
+
+class _Place(NamedTuple):
+    """Where an element lies. ``label`` is what its path says about the text directly in it."""
+
+    in_article: bool = False
+    in_furniture: bool = False
+    label: int | None = 0
 
+    def enter(self, element: Element) -> _Place:
+        """Only what lies between an article and a block can rule the block out.
 
-def _label_by_markup(block: Block) -> int | None:
-    """Within an article, links and the insides of elements with unknown names could be anything."""
-    elements = [element.split(".") for element in block.path.split("/")]
-    tags = [tag for tag, *_ in elements]
-    names = {name for _, *names in elements for name in names}
-    if "article" not in tags or FURNITURE_TAGS.intersection(tags) or FURNITURE_NAMES & names:
-        return 0
-    inside = elements[tags.index("article") + 1 :]
-    is_plain = not any(names or tag == "article" for tag, *names in inside)
-    return 1 if is_plain and block.link_share < 0.5 else None
+        An article within furniture, and elements with unknown names in one, could be anything.
+        """
+        is_named_so = not FURNITURE_NAMES.isdisjoint(element.names)
+        is_furniture = (element.tag in FURNITURE_TAGS or is_named_so) and not element.is_frame
+        if not self.in_article:
+            in_furniture = self.in_furniture or is_furniture
+            if element.tag != "article":
+                return _Place(False, in_furniture, 0)
+            return _Place(True, in_furniture, None if in_furniture else 1)
+        if self.label == 0 or (is_furniture and not element.is_inline):
+            return self._replace(label=0)
+        is_plain = element.is_frame or not (element.names or element.tag == "article")
+        return self if is_plain else self._replace(label=None)
 
 
 class _Layout:
@@ -108,12 +135,13 @@ class _Layout:
         self._tagged, self._named = self._one_of(styles)
 
     def page(self) -> str:
-        middle = self._some("menu advert", 0.15) + self._article()
+        middle = self._some("menu advert", 0.15) + self._framed(self._article())
         middle += self._some("comments", 0.5) + self._some("sidebar advert form", 0.2)
         middle = self._wrap(middle, "main", ARTICLE_NAMES) if self._chance(0.5) else middle
         middle = self._plain(self._some("sidebar", 0.25) + middle + self._some("sidebar", 0.4))
         top = self._some("header menu", 0.75) + self._some("notice advert form", 0.3)
-        return self._plain(top + middle + self._some("footer", 0.85) + self._some("notice", 0.2))
+        bottom = self._some("footer", 0.85) + self._some("notice", 0.2)
+        return self._framed(self._plain(top + self._framed(middle) + bottom))
 
     def _article(self) -> str:
         title = f"<h1>{MARK}{self._text(2, 14)}</h1>" if self._chance(0.85) else ""
@@ -129,7 +157,29 @@ class _Layout:
         if self._named and self._chance(0.2):
             appended = self._one_of(["comments", "comments", "footer", "menu"])
             body += self._part(appended, is_named=True)
-        return self._wrap(title + body, self._one_of(["article"] * 3 + ["main"]), ARTICLE_NAMES)
+        names = [f"post {self._description()}"] if title and self._chance(0.2) else ARTICLE_NAMES
+        return self._wrap(title + body, self._one_of(["article"] * 3 + ["main"]), names)
+
+    def _framed(self, inside: str) -> str:
+        """Sometimes, a wrapper that looks like furniture around content that has a headline."""
+        if f"<h1>{MARK}" not in inside or not self._chance(0.15):
+            return inside
+        tag = self._one_of(["div", "div", "section", "form"])
+        name = self._description() if tag != "form" or self._chance(0.3) else ""
+        return f'<{tag} class="{name}">{inside}</{tag}>'
+
+    def _description(self) -> str:
+        return f"{self._one_of(QUALIFIERS)}-{self._one_of(sorted(FURNITURE_NAMES))}"
+
+    def _inline(self) -> str:
+        """An element with a name in the middle of a paragraph, and the rest of the paragraph."""
+        is_furniture, tag = self._chance(0.5), self._one_of(INLINE_TAGS)
+        name = self._one_of(INLINE_FURNITURE_NAMES if is_furniture else INLINE_NAMES + [""] * 10)
+        # A name that occurs on one page only teaches that an unknown name is harmless.
+        name = name or "".join(self._random.choices(ascii_lowercase, k=6))
+        text = ("" if is_furniture else MARK) + self._text(1, 8)
+        rest = f" {MARK}{self._text(1, 30)}" if self._chance(0.8) else ""
+        return f' <{tag} class="{name}" href="/">{text}</{tag}>{rest}'
 
     def _passage(self, paragraph: str) -> str:
         def items(tag: str, longest: int) -> str:
@@ -138,6 +188,11 @@ class _Layout:
 
         link = f" {self._link()} {self._text(3, 30)}" if self._chance(0.25) else ""
         prose = MARK + self._text(1, self._one_of([8, 40, 80, 160])) + link
+        while self._named and self._chance(0.12):
+            prose += self._inline()
+        if self._named and self._chance(0.02):
+            own_line = self._one_of(["{}<br>", "<p>{}</p>"]).format(self._inline())
+            return paragraph.format(prose) + own_line
         if self._chance(0.72):
             return paragraph.format(prose)
         level = self._one_of("234")

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from offercast.llm import block_labeller, lstm, queries
 from offercast.llm.extraction import MainTextExtractor
@@ -57,8 +58,10 @@ def extractor(spark, small_dir):
         ("<div>a<select><option>b</div>c", ["a", "c"]),
         (f"a</p>b&#{'9' * 5_000};c", ["a", "b\N{REPLACEMENT CHARACTER}c"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<p>So <math><mi>x</mi><annotation>y</annotation></math> is <o:p>odd", ["So x is odd"]),
+        ("<b><p>a</b>b<i class=x>c<p>d", ["ab", "c", "d"]),
     ],
-    ids=["inline", "unread", "broken", "controls", "unclosed control", "stray", "deep"],
+    ids="inline unread broken controls unclosed stray deep unknown misnested".split(),
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
@@ -84,6 +87,26 @@ def test_gradients_equal_finite_differences():
         assert (above - below) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
+def test_pages_in_a_batch_get_the_logits_of_a_plain_lstm():
+    dice, lengths = np.random.default_rng(1), np.array([3, 0, 7, 1, 7])
+    weights, inputs = lstm.initial_weights(4, 5, dice), dice.normal(size=(lengths.sum(), 4))
+
+    def one_direction(rows: np.ndarray, direction: int) -> np.ndarray:
+        state, cell, outputs = np.zeros(5), np.zeros(5), []
+        for row in rows:
+            *gates, news = np.split(np.append(row, state) @ weights["gates"][direction], 4)
+            forget, write, show = (1 / (1 + np.exp(-2 * gate)) for gate in gates)
+            cell = forget * cell + write * np.tanh(news)
+            state = show * np.tanh(cell)
+            outputs.append(state @ weights["output"][direction, :, 0])
+        return np.array(outputs)
+
+    sequences = np.split(inputs, np.cumsum(lengths)[:-1])
+    expected = [one_direction(rows, 0) + one_direction(rows[::-1], 1)[::-1] for rows in sequences]
+    logits = lstm.logits(weights, lstm.steps(weights, inputs, lengths), len(inputs))
+    assert logits == pytest.approx(np.concatenate(expected))
+
+
 def test_every_page_gives_exactly_its_article(spark, sample_dir):
     def article(page: str) -> tuple[str, int]:
         runs = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
@@ -100,11 +123,55 @@ def test_layouts_that_the_corpus_does_not_have(spark, extractor):
     assert found == [(n, f"{TITLE}\n{FIRST}\n{SECOND}") for n in range(len(LAYOUTS))]
 
 
+# The last two use names that no example in training has on a wrapper.
+WRAPPERS = [
+    ('<div class="layout has-sidebar">', ""),
+    ('<div class="no-sidebar">', ""),
+    ('<form id="aspnetForm">', ""),
+    ("", ' class="post category-legal"'),
+    ("", ' class="post tag-social comments-open"'),
+    ('<div class="sticky-footer offcanvas-menu"><section id="modalRoot">', ""),
+    ('<app-shell class="cookie-wall-off">', ' class="recipe cookies popular"'),
+]
+
+
+@pytest.mark.parametrize(("wrapper", "names"), WRAPPERS)
+def test_wrappers_named_like_furniture_do_no_harm(spark, sample_dir, extractor, wrapper, names):
+    plain = queries.table(spark, sample_dir, "pages")
+    wrapped = F.replace("html", F.lit("<body>"), F.lit(f"<body>{wrapper}"))
+    wrapped = F.replace(wrapped, F.lit("<article>"), F.lit(f"<article{names}>"))
+    texts = plain.select(extractor.main_text("html"), extractor.main_text(wrapped)).collect()
+    assert all(text and text == same for text, same in texts)
+
+
+def test_inline_adverts_go_and_other_inline_elements_split_no_sentence(spark, extractor):
+    insertions = {
+        '<span class="ad">Buy shoes today</span>': "",
+        '<ins class="advertisement">Cheap flights, <b>book</b> now</ins>': "",
+        '<span style="display: none">filler for search engines</span>': "",
+        '<span class="weekday">wet</span> <a class="glossary" href="/g">Shrove</a>': "wet Shrove ",
+        "<math><mi>x</mi><mo>+</mo><mn>1</mn></math>": "x+1 ",
+        "<tool-tip>last</tool-tip>": "last ",
+    }
+    page = f"<nav><a href=/>Home</a></nav><article><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}</article>"
+    htmls = [page.replace("Tuesday", f"{markup} Tuesday") for markup in insertions]
+    texts = [text for _, text in rows_of(extractor.extract(pages(spark, htmls))["page_id", "text"])]
+    whole = f"{TITLE}\n{FIRST}\n{SECOND}"
+    assert texts == [whole.replace("Tuesday", f"{kept}Tuesday") for kept in insertions.values()]
+
+
+@pytest.mark.parametrize("depth", [300, 20_000])
+def test_furniture_is_recognised_at_any_depth(spark, extractor, depth):
+    page = "<div>" * depth + f"<nav><p>{COMMENT}</nav><article><h1>{TITLE}</h1><p>{FIRST}</article>"
+    found = extractor.extract(pages(spark, [f"{page}<footer><p>{SECOND}</footer>"]))
+    assert found.first().text == f"{TITLE}\n{FIRST}"
+
+
 def test_odd_and_very_long_pages(spark, extractor):
     lines = prose(300_000, seed=0).split("\n")
     long = f"<nav><a href=/>Home</a></nav><article><p>{'<p>'.join(lines)}</article><footer>End"
     table = pages(spark, [None, "", "<script>1</script>", "<nav><a href=/>Home</a></nav>", long])
-    table = with_clashes(table.union(table), "text n_chars")
+    table = with_clashes(table.union(table.withColumn("page_id", F.lit(None))), "text n_chars")
     expected = [("", 0)] * 8 + [("\n".join(lines), len("\n".join(lines)))] * 2
     assert rows_of(extractor.extract(table).select("text", "n_chars")) == expected
 
