@@ -25,7 +25,6 @@ BLOCK = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre search section summary table tbody td tfoot th thead tr ul".split()
 )
-ARTICLES = frozenset(["article", "main"])
 BREAKS = frozenset(["br", "hr"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NOT_READ = frozenset(
@@ -49,6 +48,9 @@ ENDS = {
 # An element with a headline and so much of the text, or with all of so many lines, frames a page.
 FRAME_TEXT_SHARE = 0.3
 FRAME_LINES = 5
+# The text before the leading article, as a multiple of its own, if it has a headline and if not.
+MAX_TEXT_BEFORE_HEADLINE = 5
+MAX_TEXT_BEFORE_ARTICLE = 0.5
 
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -59,6 +61,7 @@ HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 class Element:
     """``names`` are the words of class, id and role. Elements share their paths, however deep.
 
+    ``chars`` counts the text within the element and ``chars_before`` that before it, without links.
     An element ``is_frame`` if it stands around the page's content rather than beside it. Its names
     then tend to describe the layout or the topic, as "has-sidebar" and "category-legal" do.
     """
@@ -68,7 +71,7 @@ class Element:
     names: list[str]
     block_tag: str
     has_headline: bool = False
-    has_article: bool = False
+    chars_before: int = 0
     chars: int = 0
     is_frame: bool = False
 
@@ -143,7 +146,7 @@ class _BlockReader(HTMLParser):
         self._elements = [Element(None, "", [], "")]
         self._open = [_Open("", self._elements[0], 0)]
         self._open_counts = Counter()
-        self._unread = self._lines = 0
+        self._unread = self._lines = self._chars = 0
         self._pieces: list[tuple[Element, list[str]]] = []
         self._in_link, self._link_chars = False, 0
         self._last_depth = self._lowest_depth = 0
@@ -167,7 +170,7 @@ class _BlockReader(HTMLParser):
             names = _names(attrs) + (tag.split("-") if "-" in tag else [])
             if is_block or names:
                 block_tag = tag if is_block else element.block_tag
-                element = Element(element, tag, names, block_tag, tag == "h1", tag in ARTICLES)
+                element = Element(element, tag, names, block_tag, tag == "h1", self._chars)
                 self._elements.append(element)
             depth += is_block
         self._open.append(_Open(tag, element, depth))
@@ -197,15 +200,7 @@ class _BlockReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
-        page, *inner = self._elements
-        for element in reversed(inner):
-            element.parent.chars += element.chars
-            element.parent.has_headline |= element.has_headline
-            element.parent.has_article |= element.has_article
-        for element in inner:
-            is_weighty = element.has_article or element.chars >= FRAME_TEXT_SHARE * page.chars
-            is_whole = element.chars == page.chars and self._lines >= FRAME_LINES
-            element.is_frame = is_whole or (element.has_headline and is_weighty)
+        _mark_frames(self._elements, self._lines)
 
     @property
     def _block_tag(self) -> str:
@@ -234,7 +229,8 @@ class _BlockReader(HTMLParser):
         for raw_text, element in leaves:
             self.blocks.append(Block(raw_text, element, line, *moves))
             moves = 0, 0
-        element.chars += len(text)
+        chars = max(len(text) - self._link_chars, 1)
+        element.chars, self._chars = element.chars + chars, self._chars + chars
         self._last_depth = self._lowest_depth = depth
         self._pieces, self._link_chars, self._lines = [], 0, self._lines + 1
 
@@ -248,6 +244,29 @@ class _BlockReader(HTMLParser):
         return tag
 
 
+def _mark_frames(elements: list[Element], lines: int) -> None:
+    """Frames hold the leading ``<article>``, the whole page, or a headline with much of the text.
+
+    An article leads if little text comes before it, unlike before a comment or a teaser.
+    """
+    page, *inner = elements
+    for element in reversed(inner):
+        element.parent.chars += element.chars
+        element.parent.has_headline |= element.has_headline
+
+    def may_lead(element: Element) -> bool:
+        allowed = MAX_TEXT_BEFORE_HEADLINE if element.has_headline else MAX_TEXT_BEFORE_ARTICLE
+        return element.tag == "article" and element.chars_before < allowed * element.chars
+
+    lead = max(filter(may_lead, inner), key=attrgetter("has_headline", "chars"), default=None)
+    around_lead = set(lead.path_after([page]) if lead else ())
+    is_settled = lead is not None and lead.has_headline
+    for element in inner:
+        is_whole = element.chars == page.chars and lines >= FRAME_LINES
+        is_weighty = element.has_headline and element.chars >= FRAME_TEXT_SHARE * page.chars
+        element.is_frame = element in around_lead or is_whole or (is_weighty and not is_settled)
+
+
 def _collapsed(text: str) -> str:
     return " ".join(text.split())
 

@@ -144,25 +144,27 @@ class _Layout:
         return self._framed(self._plain(top + self._framed(middle) + bottom))
 
     def _article(self) -> str:
-        title = f"<h1>{MARK}{self._text(2, 14)}</h1>" if self._chance(0.85) else ""
+        level = self._one_of("1111112")
+        title = f"<h{level}>{MARK}{self._text(2, 14)}</h{level}>" if self._chance(0.88) else ""
         title = self._wrap(title, "header", ["title", "headline"]) if self._chance(0.2) else title
         paragraph = self._one_of(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>"])
         pieces = []
         for _ in range(self._one_of([1, 2, 3, 4, 6, 9, 14, 30])):
             pieces.append(self._passage(paragraph))
-            if self._named and self._chance(0.08):
-                inserted = self._one_of(["advert", "sidebar", "form", "notice"])
-                pieces.append(self._part(inserted, is_named=True))
+            if self._named and self._chance(0.1):
+                inserted = self._one_of(["advert", "sidebar", "sidebar", "form", "notice"])
+                pieces.append(self._part(inserted, is_marked=True))
         body = self._plain("".join(pieces))
         if self._named and self._chance(0.2):
             appended = self._one_of(["comments", "comments", "footer", "menu"])
-            body += self._part(appended, is_named=True)
+            body += self._part(appended, is_marked=True)
         names = [f"post {self._description()}"] if title and self._chance(0.2) else ARTICLE_NAMES
         return self._wrap(title + body, self._one_of(["article"] * 3 + ["main"]), names)
 
     def _framed(self, inside: str) -> str:
-        """Sometimes, a wrapper that looks like furniture around content that has a headline."""
-        if f"<h1>{MARK}" not in inside or not self._chance(0.15):
+        """Sometimes, a wrapper that looks like furniture around a headline or an article."""
+        is_telling = f"<h1>{MARK}" in inside or inside.startswith("<article")
+        if not (is_telling and self._chance(0.15)):
             return inside
         tag = self._one_of(["div", "div", "section", "form"])
         name = self._description() if tag != "form" or self._chance(0.3) else ""
@@ -210,7 +212,7 @@ class _Layout:
         self._random.shuffle(chosen)
         return "".join(map(self._part, chosen))
 
-    def _part(self, kind: str, is_named: bool = False) -> str:
+    def _part(self, kind: str, is_marked: bool = False) -> str:
         part = FURNITURE[kind]
 
         def said(tags: str, longest: int) -> str:
@@ -234,11 +236,13 @@ class _Layout:
             inside += said("p div span", self._one_of([6, 15, 30, 70]))
             inside += self._links() if self._chance(0.7 if kind == "sidebar" else 0.25) else ""
         names = part.names.split() + ["header"] * (3 if kind == "header" else 0)
-        return self._wrap(self._plain(inside), part.tag, names, is_named)
+        return self._wrap(self._plain(inside), part.tag, names, is_marked)
 
-    def _wrap(self, inside: str, tag: str, names: Sequence[str], is_named: bool = False) -> str:
+    def _wrap(self, inside: str, tag: str, names: Sequence[str], is_marked: bool = False) -> str:
+        """If the element ``is_marked``, its tag or else its name tells what it is."""
         tag = tag if self._chance(self._tagged * 0.8) else self._one_of(["div"] * 6 + ["td"])
-        name = self._one_of(names) if is_named or self._chance(self._named) else ""
+        needs_name = is_marked and tag not in FURNITURE_TAGS
+        name = self._one_of(names) if needs_name or self._chance(self._named) else ""
         if name and self._chance(0.3):
             name += f" {self._one_of(PLAIN_NAMES + ARTICLE_NAMES)}"
         element = f'<{tag} class="{name}">{inside}</{tag}>'

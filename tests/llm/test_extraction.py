@@ -36,6 +36,18 @@ LAYOUTS = [
     f"""<table><tr><td><a href="/">Home</a><br><a href="/s">Sport</a>
     <td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<tr><td class="footer">&copy; 2020</table>""",
 ]
+MENU, ARTICLE = "<nav><a href=/>Home</a></nav>", f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
+TEASER = f"<article><h1>Other story</h1><p>{COMMENT}</p></article>"
+LAYOUTS += [
+    f"""<div class="has-sidebar">{MENU}<article>{ARTICLE.replace("h1", "h2")}</article>
+    <aside><p>{COMMENT}</p></aside></div><footer>Imprint""",
+    f"""<form>{MENU}<div class="content">{ARTICLE}</div><div class="sidebar"><p>{COMMENT}</div>""",
+    f"{MENU}<article>{ARTICLE}</article><aside>{TEASER * 3}</aside><footer>Imprint",
+    f"""{MENU}<article>{ARTICLE}</article><section id="comments"><h1>Comments</h1>
+    {f"<article><p>{COMMENT}</p></article>" * 30}</section>""",
+    f"""<site-header>News of the day</site-header><cookie-banner>We use cookies.</cookie-banner>
+    <article>{ARTICLE}</article><site-footer>Imprint and more</site-footer>""",
+]
 
 
 def pages(spark, htmls):
@@ -123,7 +135,7 @@ def test_layouts_that_the_corpus_does_not_have(spark, extractor):
     assert found == [(n, f"{TITLE}\n{FIRST}\n{SECOND}") for n in range(len(LAYOUTS))]
 
 
-# The last two use names that no example in training has on a wrapper.
+# The last two have names that training has seen nowhere, beside those of furniture.
 WRAPPERS = [
     ('<div class="layout has-sidebar">', ""),
     ('<div class="no-sidebar">', ""),
@@ -153,7 +165,7 @@ def test_inline_adverts_go_and_other_inline_elements_split_no_sentence(spark, ex
         "<math><mi>x</mi><mo>+</mo><mn>1</mn></math>": "x+1 ",
         "<tool-tip>last</tool-tip>": "last ",
     }
-    page = f"<nav><a href=/>Home</a></nav><article><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}</article>"
+    page = f"{MENU}<article>{ARTICLE}</article>"
     htmls = [page.replace("Tuesday", f"{markup} Tuesday") for markup in insertions]
     texts = [text for _, text in rows_of(extractor.extract(pages(spark, htmls))["page_id", "text"])]
     whole = f"{TITLE}\n{FIRST}\n{SECOND}"
