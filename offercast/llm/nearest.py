@@ -1,9 +1,11 @@
 """Approximate search for the largest inner products, with hash-prefix forests.
 
-Every vector goes to one shard by its hash, so copies of a common vector spread like all others. A
-task sorts the forest of one shard, walks it for one block of queries and scores the candidates
-exactly. Only each query's best per shard are shuffled. How far a query ascends is not guessed: it
-is measured against brute force for a sample of the queries, over all vectors.
+The vectors are sharded by the leading bits of a hash string, and a query is sent only to the shards
+near its own string (see ``prefix_routing``). A task sorts the forest of one shard, walks it for one
+lane of that shard's visitors and scores the candidates exactly. Only each query's best per shard
+are shuffled. How far a query ascends, among the shards and within them, is not guessed: it is
+measured against brute force for a sample of the queries, over all vectors. Clustered vectors then
+need few shards, and vectors without any structure need most.
 
 Null ids take no part, nor do vectors that are null, zero, or hold a null or non-finite component.
 Vectors meet only vectors of their own length. Rows that are equal in id and vector count once. An
@@ -16,16 +18,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offercast.llm.prefix_forest import MAX_TREES, PrefixForest
+from offercast.llm.prefix_routing import Router, sort_key
 from offercast.operators.scratch import materialize
+from offercast.operators.small_tables import broadcast_if_small
 
-# The memory that a shard with its forest, or a block of queries with its answers, takes in a task.
+# The memory that a shard with its forest, or a lane of queries with its answers, takes in a task.
 SHARD_BYTES = 128 * 2**20
 BLOCK_BYTES = 64 * 2**20
 BYTES_PER_TREE_ENTRY = 12
@@ -33,119 +38,172 @@ BYTES_PER_ANSWER = 32
 
 _ANSWER = "vec_id long, score double"
 
-# From a shard, query ids and their vectors: the columns of each query's answers.
-Search = Callable[["_Shard", np.ndarray, np.ndarray], Iterator[dict[str, np.ndarray]]]
+# From a shard and a table of queries: the columns of each query's answers.
+Search = Callable[["_Shard", pa.Table], Iterator[dict[str, np.ndarray]]]
+
+
+class Effort(NamedTuple):
+    """The ``detour`` within which a query visits shards, and the entries it gathers in each."""
+
+    detour: float
+    budget: int
 
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """All usable vectors, stored with their shard. The forests follow from these and the seed."""
+    """All usable vectors with their shard. The forests follow from these and the router's seed."""
 
     vectors: DataFrame
-    shards: int
+    router: Router
     trees: int
-    seed: int
 
     @classmethod
     def build(cls, embeddings: DataFrame, trees: int = 128, seed: int = 0) -> ForestIndex:
         if not 0 < trees <= MAX_TREES:
             raise ValueError(f"trees must be between 1 and {MAX_TREES}")
-        vectors = materialize(_usable(embeddings))
-        shards = max(
-            _parts_needed(vectors, BYTES_PER_TREE_ENTRY * trees, SHARD_BYTES),
-            embeddings.sparkSession.sparkContext.defaultParallelism,
-        )
-        return cls(vectors.withColumn("shard", _part(shards)), shards, trees, seed)
-
-    def search(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
+        keyed = materialize(_usable(embeddings).withColumn("key", _key(seed)))
+        memory = keyed.agg(F.sum(_bytes(BYTES_PER_TREE_ENTRY * trees))).first()[0] or 0
+        cores = embeddings.sparkSession.sparkContext.defaultParallelism
+        router = Router.fit(keyed, max(math.ceil(memory / SHARD_BYTES), cores), seed)
+        return cls(keyed.withColumn("shard", router.shard_of("key")).drop("key"), router, trees)
+
+    def effort_for(
+        self, queries: DataFrame, k: int, recall: float, max_queries: int = 256
+    ) -> Effort:
+        """An effort at which up to ``max_queries`` just find that share of their true best ``k``.
+
+        Half of the misses are granted to the choice of shards, and the rest to the forests.
+        """
+        router = self.router
+
+        def by_brute_force(shard: _Shard, asking: pa.Table) -> Iterator[dict]:
+            detours = router.detours_to(shard.number, asking["embedding"].combine_chunks())
+            ids, vectors = asking["vec_id"].to_numpy(), _matrix(asking)
+            best = shard.best(ids, vectors, shard.forest.root_masks(len(ids)), k)
+            for vector, detour, (rows, scores) in zip(vectors, detours, best, strict=True):
+                needs = {"detour": detour.repeat(len(rows))}
+                needs["budget"] = shard.forest.budgets_needed(vector, rows)
+                yield {"vec_id": shard.ids[rows], "score": scores} | needs
+
+        sample = _usable(queries).orderBy(_hash()).limit(max_queries)
+        columns = f"{_ANSWER}, detour double, budget long"
+        found = self._visit(self._everywhere(sample), k, by_brute_force, columns)
+        detours, budgets = map(np.asarray, _top(found, k).select(*Effort._fields).toArrow().columns)
+        if not len(detours):
+            return Effort(0.0, 0)
+        detour = np.sort(detours)[math.ceil((1 + recall) / 2 * len(detours)) - 1]
+        budget = np.sort(budgets[detours <= detour])[math.ceil(recall * len(detours)) - 1]
+        return Effort(float(detour), int(budget))
+
+    def visits(self, queries: DataFrame, detour: float) -> DataFrame:
+        """A row for each usable query and ``shard`` that it is sent to."""
+        near = self.router.shards_within("embedding", detour)
+        return _usable(queries).withColumn("shard", F.explode(near))
+
+    def search(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the best ``k`` found per query.
 
-        In each shard a query gathers at least ``budget`` entries from the trees. It never finds its
-        own id, and equal scores rank by id. It gets fewer than ``k`` only if there are no more.
+        A query never finds its own id, and equal scores rank by id. One that finds fewer than ``k``
+        ascends to the root and visits all shards, so it gets fewer only if there are no more.
         """
 
-        def among_candidates(shard: _Shard, ids: np.ndarray, vectors: np.ndarray) -> Iterator[dict]:
-            found = shard.forest.candidates(vectors, budget, k + shard.most_rows_per_id)
-            for own_id, vector, rows in zip(ids, vectors, found, strict=True):
-                rows, scores = shard.best(own_id, vector, rows, k)
+        def among_candidates(shard: _Shard, asking: pa.Table) -> Iterator[dict]:
+            vectors = _matrix(asking)
+            found = shard.forest.candidate_masks(vectors, effort.budget, k + shard.most_rows_per_id)
+            for rows, scores in shard.best(asking["vec_id"].to_numpy(), vectors, found, k):
                 yield {"vec_id": shard.ids[rows], "score": scores}
 
-        ranked = self._visit_shards(_usable(queries), k, among_candidates, _ANSWER)
-        return ranked.select("query_id", "rank", "vec_id", "score")
+        def answers(visits: DataFrame) -> DataFrame:
+            ranked = _top(self._visit(visits, k, among_candidates, _ANSWER), k)
+            return ranked.select("query_id", "rank", "vec_id", "score")
 
-    def recall_curve(self, queries: DataFrame, k: int, max_queries: int = 256) -> np.ndarray:
-        """The budgets at which the true best ``k`` of up to ``max_queries`` are found, sorted.
+        nearby = materialize(answers(self.visits(queries, effort.detour)))
+        served = nearby.where(F.col("rank") == k).select("query_id")
+        wanting = _usable(queries).join(served, F.col("vec_id") == F.col("query_id"), "anti")
+        if wanting.isEmpty():
+            return nearby
+        return nearby.join(served, "query_id", "semi").union(answers(self._everywhere(wanting)))
 
-        The share of them that does not exceed a budget is the recall at that budget.
-        """
+    def _everywhere(self, queries: DataFrame) -> DataFrame:
+        every_shard = F.sequence(F.lit(0), F.lit(self.router.shards - 1)).cast("array<long>")
+        return queries.withColumn("shard", F.explode(every_shard))
 
-        def by_brute_force(shard: _Shard, ids: np.ndarray, vectors: np.ndarray) -> Iterator[dict]:
-            for own_id, vector in zip(ids, vectors, strict=True):
-                rows, scores = shard.best(own_id, vector, np.arange(len(shard.ids)), k)
-                budgets = shard.forest.budgets_needed(vector, rows)
-                yield {"vec_id": shard.ids[rows], "score": scores, "budget": budgets}
+    def _visit(self, visits: DataFrame, k: int, search: Search, columns: str) -> DataFrame:
+        """Search each visited shard. One with too many visitors for a task is copied to lanes."""
+        trees, seed = self.trees, self.router.seed
 
-        sample = _usable(queries).orderBy(F.xxhash64("vec_id", "embedding")).limit(max_queries)
-        true_best = self._visit_shards(sample, k, by_brute_force, f"{_ANSWER}, budget long")
-        return np.sort(true_best.select("budget").toArrow()["budget"].to_numpy())
+        def visit(asking: pa.Table, rows: pa.Table) -> pa.Table:
+            if not asking.num_rows or not rows.num_rows:
+                return pa.table({})
+            found = list(search(_Shard(rows, trees, seed), asking))
+            ids = np.repeat(asking["vec_id"].to_numpy(), [len(one["vec_id"]) for one in found])
+            answers = {name: np.concatenate([one[name] for one in found]) for name in found[0]}
+            return pa.table({"query_id": ids} | answers)
 
-    def _visit_shards(self, queries: DataFrame, k: int, search: Search, columns: str) -> DataFrame:
-        """Let every block of queries search every shard, and rank each query's best ``k``."""
-        trees, seed = self.trees, self.seed
+        visits = materialize(visits)
+        needed = F.ceil(F.sum(_bytes(BYTES_PER_ANSWER * k)) / BLOCK_BYTES).alias("lanes")
+        lanes = materialize(visits.groupBy("shard").agg(needed))
+        tasks = lanes.agg(F.sum("lanes")).first()[0] or 1
+        lanes, tile = broadcast_if_small(lanes), ["length", "shard", "lane"]
 
-        def visit(block: pa.Table, rows: pa.Table) -> pa.Table:
-            if not block.num_rows or not rows.num_rows:
-                return pa.table({})
-            ids = block["vec_id"].to_numpy()
-            found = list(search(_Shard(rows, trees, seed), ids, _matrix(block)))
-            asked = {"query_id": np.repeat(ids, [len(one["vec_id"]) for one in found])}
-            return pa.table(asked | {c: np.concatenate([f[c] for f in found]) for c in found[0]})
-
-        queries = materialize(queries)
-        blocks = _parts_needed(queries, BYTES_PER_ANSWER * k, BLOCK_BYTES)
-        asking = queries.withColumns({"block": _part(blocks), "shard": _each(self.shards)})
-        answering = self.vectors.withColumn("block", _each(blocks))
-        tile = ["length", "shard", "block"]
-        found = (
-            asking.groupBy(*tile)
-            .cogroup(answering.groupBy(*tile))
-            .applyInArrow(visit, f"query_id long, {columns}")
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k)
+        def in_tiles(rows: DataFrame, lane: Column) -> GroupedData:
+            rows = rows.join(lanes, "shard").withColumn("lane", lane)
+            # Fresh column identities: both sides descend from the same frames.
+            rows = rows.select(*(F.col(name).alias(name) for name in rows.columns))
+            # A tile is much work for its bytes, so Spark must not merge partitions by their size.
+            return rows.repartition(2 * tasks, *tile).groupBy(*tile)
+
+        asking = in_tiles(visits, F.pmod(_hash(), "lanes"))
+        answering = in_tiles(self.vectors, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        return asking.cogroup(answering).applyInArrow(visit, f"query_id long, {columns}")
 
 
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, recall: float = 0.96
 ) -> DataFrame:
-    """Index the embeddings, and search at the least budget whose measured recall is ``recall``."""
+    """Index the embeddings, and search with just the effort that gives a measured ``recall``."""
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     index = ForestIndex.build(embeddings)
-    curve = index.recall_curve(queries, k)
-    budget = int(curve[math.ceil(recall * len(curve)) - 1]) if len(curve) else 0
-    return index.search(queries, k, budget)
+    return index.search(queries, k, index.effort_for(queries, k, recall))
 
 
 class _Shard:
     def __init__(self, rows: pa.Table, trees: int, seed: int) -> None:
         rows = rows.sort_by("vec_id")
+        self.number = rows["shard"][0].as_py()
         self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows)
         self.most_rows_per_id = np.unique(self.ids, return_counts=True)[1].max()
         self.forest = PrefixForest(self.vectors, trees, seed)
 
     def best(
-        self, own_id: int, query: np.ndarray, rows: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` of some rows and their scores. Equal vectors get the very same score."""
-        rows = rows[self.ids[rows] != own_id]
-        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-        if len(rows) > k:
-            high = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-            best = high[np.argsort(-scores[high], kind="stable")[:k]]
-            return rows[best], scores[best]
-        return rows, scores
+        self, ids: np.ndarray, queries: np.ndarray, masks: Iterator[np.ndarray], k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each query's best ``k`` candidates and their scores. A mask covers the next few queries.
+
+        One matrix product per mask gives a short list. That is scored again row by row, because
+        only then do equal vectors get the very same score.
+        """
+        peak, done = np.abs(self.vectors).max(), 0
+        for is_candidate in masks:
+            asking = slice(done, done := done + len(is_candidate))
+            rows = np.flatnonzero(is_candidate.any(axis=0))
+            is_listed = is_candidate.take(rows, axis=1) & (self.ids[rows] != ids[asking, None])
+            if len(rows) > k:
+                units = queries[asking] / np.abs(queries[asking]).max(axis=1, keepdims=True)
+                # All rough scores are at least 1, so that 0 can stand for a row that is not listed.
+                rough = (units @ (self.vectors[rows] / peak).T + (units.shape[1] + 1)) * is_listed
+                rounding = 1e-15 * units.shape[1] ** 2
+                is_listed &= rough >= np.partition(rough, -k, axis=1)[:, -k, None] - rounding
+            for query, listed in zip(queries[asking], is_listed, strict=True):
+                scores = np.einsum("ij,j->i", self.vectors[short_list := rows[listed]], query)
+                order = np.argsort(-scores, kind="stable")[:k]
+                yield short_list[order], scores[order]
+
+
+def _top(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -158,17 +216,16 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _parts_needed(vectors: DataFrame, bytes_per_row: int, part_bytes: int) -> int:
-    total = vectors.agg(F.sum(8 * F.col("length") + bytes_per_row)).first()[0] or 1
-    return math.ceil(total / part_bytes)
+def _bytes(beside_the_vector: int) -> Column:
+    return 8 * F.col("length") + beside_the_vector
 
 
-def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("embedding", "vec_id"), F.lit(parts)).cast("int")
+def _hash() -> Column:
+    return F.xxhash64("vec_id", "embedding")
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _key(seed: int) -> Column:
+    return sort_key("embedding", _hash(), seed)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

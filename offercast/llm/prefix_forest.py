@@ -15,6 +15,7 @@ from offercast.llm.text import ranges
 BITS = 56
 MAX_TREES = 256
 VECTORS_AT_ONCE = 512
+MASK_CELLS = 2**20
 
 
 class PrefixForest:
@@ -29,51 +30,67 @@ class PrefixForest:
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         scaled = vectors / np.abs(vectors).max()
         squares = np.square(scaled).sum(axis=1)
-        strings = self._strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).T
+        lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
+        self._points = lifted.astype(np.float32)
+        strings = self._strings(self._points).T
         order = np.argsort(strings, axis=1)
         self._size = len(vectors)
         self._rows = order.astype(np.int32).ravel()
         self._sorted = np.take_along_axis(strings, order, axis=1).ravel()
 
-    def candidates(self, queries: np.ndarray, budget: int, fewest: int = 0) -> Iterator[np.ndarray]:
-        """The candidate rows of each query, in rising order.
+    def candidate_masks(
+        self, queries: np.ndarray, budget: int, fewest: int = 0
+    ) -> Iterator[np.ndarray]:
+        """Which rows are candidates: boolean matrices, with a row for each of the next few queries.
 
         A query descends to the longest prefix that it shares with any vector. From there all trees
-        ascend together, a bit at a time, until their nodes hold ``budget`` entries between them,
-        and these are at least ``fewest`` different rows.
+        ascend together until their nodes hold ``budget`` entries between them, and these are at
+        least ``fewest`` different rows.
         """
-        for start in range(0, len(queries), VECTORS_AT_ONCE):
-            strings = self._query_strings(queries[start : start + VECTORS_AT_ONCE])
-            depths = self._descend(strings)
-            starts, counts = self._nodes(strings, depths)
-            while (rising := np.flatnonzero((counts.sum(axis=1) < budget) & (depths > 0))).size:
-                depths[rising] -= 1
-                starts[rising], counts[rising] = self._nodes(strings[rising], depths[rising])
-            for one in np.arange(len(strings))[:, None]:
-                is_below = self._is_below(starts[one], counts[one])
-                while np.count_nonzero(is_below) < min(fewest, self._size):
-                    depths[one] -= 1
-                    is_below = self._is_below(*self._nodes(strings[one], depths[one]))
-                yield np.flatnonzero(is_below)
+        for part in self._batches(len(queries)):
+            strings = self._query_strings(queries[part])
+            depths = self._ascend(strings, budget)
+            is_below = self._is_below(strings, depths)
+            while (short := np.count_nonzero(is_below, axis=1) < min(fewest, self._size)).any():
+                depths[short] -= 1
+                is_below[short] = self._is_below(strings[short], depths[short])
+            yield is_below
+
+    def root_masks(self, queries: int) -> Iterator[np.ndarray]:
+        """The masks of so many queries that have ascended to the root, where all rows are."""
+        for part in self._batches(queries):
+            yield np.ones((part.stop - part.start, self._size), bool)
 
     def budgets_needed(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """For each of ``rows``, the least budget at which it is a candidate of the query."""
+        """For each of ``rows``, the least budget at which it is a candidate of the query.
+
+        A row appears at the longest prefix that it shares with the query in any tree. The budget
+        must exceed what the nodes one level further down hold.
+        """
         strings = self._query_strings(query[None, :])
-        needed, gathered = np.zeros(len(rows), np.int64), 0
-        levels = np.arange(self._descend(strings)[0], -1, -1)
-        for starts, counts in zip(*self._nodes(strings, levels), strict=True):
-            needed[self._is_below(starts, counts)[rows] & (needed == 0)] = gathered + 1
-            if needed.all():
-                break
-            gathered = counts.sum()
-        return needed
+        shared = _shared_bits((self._strings(self._points[rows]) ^ strings).min(axis=1))
+        depths, of_row = np.unique(shared, return_inverse=True)
+        gathered = self._nodes(strings, np.minimum(depths + 1, BITS))[1].sum(axis=1)
+        return np.where(depths < BITS, gathered, 0)[of_row] + 1
+
+    def _batches(self, queries: int) -> Iterator[slice]:
+        step = min(max(MASK_CELLS // self._size, 1), VECTORS_AT_ONCE)
+        return (slice(start, min(start + step, queries)) for start in range(0, queries, step))
+
+    def _ascend(self, strings: np.ndarray, budget: int) -> np.ndarray:
+        """The deepest level that fills each query's budget, by bisection: nodes grow upwards."""
+        enough, deepest = np.zeros(len(strings), np.int64), self._descend(strings)
+        while (rising := np.flatnonzero(enough < deepest)).size:
+            middle = (enough[rising] + deepest[rising] + 1) // 2
+            fills = self._nodes(strings[rising], middle)[1].sum(axis=1) >= budget
+            enough[rising[fills]], deepest[rising[~fills]] = middle[fills], middle[~fills] - 1
+        return enough
 
     def _descend(self, strings: np.ndarray) -> np.ndarray:
         """Each query's longest match in any tree. It is with a neighbour in sorted order."""
         after = np.searchsorted(self._sorted[:-1], strings)
         differing = np.minimum(strings ^ self._sorted[after], strings ^ self._sorted[after - 1])
-        powers = np.uint64(1) << np.arange(BITS, dtype=np.uint64)
-        return BITS - np.searchsorted(powers, differing.min(axis=1), side="right")
+        return _shared_bits(differing.min(axis=1))
 
     def _nodes(self, strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of the node at a depth on each string's path."""
@@ -81,9 +98,10 @@ class PrefixForest:
         starts = np.searchsorted(self._sorted, (strings & ~rest).T).T
         return starts, np.searchsorted(self._sorted, (strings | rest).T, side="right").T - starts
 
-    def _is_below(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        is_below = np.zeros(self._size, bool)
-        is_below[self._rows[ranges(starts.ravel(), counts.ravel())]] = True
+    def _is_below(self, strings: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        is_below = np.zeros((len(strings), self._size), bool)
+        for of_query, starts, counts in zip(is_below, *self._nodes(strings, depths), strict=True):
+            of_query[self._rows[ranges(starts, counts)]] = True
         return is_below
 
     def _query_strings(self, queries: np.ndarray) -> np.ndarray:
@@ -99,3 +117,9 @@ class PrefixForest:
             sides = points[part].astype(np.float32) @ self._planes > 0
             packed[part, :, 1:] = np.packbits(sides).reshape(-1, trees, BITS // 8)
         return packed.view(">u8")[:, :, 0].astype(np.uint64)
+
+
+def _shared_bits(differing: np.ndarray) -> np.ndarray:
+    """The length of the common prefix of two strings, from the bits in which they differ."""
+    powers = np.uint64(1) << np.arange(BITS, dtype=np.uint64)
+    return BITS - np.searchsorted(powers, differing, side="right")

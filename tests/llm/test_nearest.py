@@ -51,12 +51,53 @@ def test_in_clustered_data_a_query_looks_at_few_rows():
     vectors = np.repeat(dice.normal(size=(200, 32)), 25, axis=0) + dice.normal(size=(5_000, 32)) / 5
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     forest, asked = PrefixForest(vectors, trees=32, seed=0), vectors[::100]
-    for query, rows in zip(asked, forest.candidates(asked, budget=400), strict=True):
+    masks = np.vstack(list(forest.candidate_masks(asked, budget=400)))
+    for query, rows in zip(asked, map(np.flatnonzero, masks), strict=True):
         assert set(np.argsort(vectors @ query)[-20:]) <= set(rows) and len(rows) < 400
         needed = forest.budgets_needed(query, np.arange(5_000))
         assert np.flatnonzero(needed <= 400).tolist() == rows.tolist()
 
 
+def test_visits_grow_far_more_slowly_than_the_shards_of_clustered_data(spark, monkeypatch):
+    dice, ids, measured = np.random.default_rng(2), np.arange(10_000), []
+    vectors = dice.normal(size=(251, 32))[ids % 251] + dice.normal(size=(10_000, 32)) / 8
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    asked = table.where("vec_id % 20 = 0")
+    for shard_bytes in (640_000, 40_000):
+        monkeypatch.setattr(nearest, "SHARD_BYTES", shard_bytes)
+        index = nearest.ForestIndex.build(table, trees=32)
+        effort = index.effort_for(asked, k=20, recall=0.96, max_queries=64)
+        assert recall(index.search(asked, 20, effort), ids, vectors) >= 0.9
+        measured.append((index.router.shards, index.visits(asked, effort.detour).count() / 500))
+    (_, few_visits), (shards, visits) = measured
+    assert shards == 160 and visits < 8 and visits < 4 * few_visits
+
+
+def test_a_very_common_vector_is_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_BYTES", 150_000)
+    vectors = np.random.default_rng(3).normal(size=(3_000, 4))
+    vectors[::3] = 1
+    index = nearest.ForestIndex.build(embeddings(spark, enumerate(vectors.tolist())))
+    sizes = [size for _, size in index.vectors.groupBy("shard").count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 150
+
+
+def test_an_id_with_several_vectors_asks_and_answers_with_each(spark):
+    table = embeddings(spark, [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [5.0, 1.0]), (2, [2.0, 3.0])])
+    result = nearest.nearest_neighbours(table, table.where("vec_id < 2"), k=3)
+    assert rows_of(result) == [
+        *[(0, 1, 1, 5.0), (0, 2, 2, 3.0), (0, 3, 2, 2.0)],
+        *[(1, 1, 2, 13.0), (1, 2, 0, 5.0), (1, 3, 0, 1.0)],
+    ]
+
+
+def test_a_query_that_finds_too_few_nearby_visits_all_shards(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(40, 6)).tolist()))
+    found = nearest.ForestIndex.build(table).search(table, 30, nearest.Effort(detour=0, budget=1))
+    assert set(rows_of(found.groupBy("query_id").count())) == {(n, 30) for n in range(40)}
+
+
 def test_copies_tie_towards_the_smaller_id(spark):
     table = embeddings(spark, [(n, [0.1, 0.7, -0.3]) for n in range(300)])
     result = nearest.nearest_neighbours(table, table.where("vec_id IN (1, 200)"), k=3)
