@@ -1,21 +1,26 @@
 """Pairwise Pearson correlations of many columns, in one pass.
 
-Every task reduces its rows to a few moments per pair of columns, and only those are shuffled.
-Spark's own ``corr`` would need an aggregate per pair, and fails on a constant column in ANSI mode.
+Every task reduces its rows to a few moments per pair of columns, and only those are shuffled. The
+moments of all pairs come from a few matrix products per batch, in which a mask of the present
+values confines each pair to the rows that have both of its columns. Spark's own ``corr`` would need
+an aggregate per pair, and fails on a constant column in ANSI mode.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.operators.small_tables import constant_table
 
 _MOMENTS = ["size", "mean_x", "spread_x", "mean_y", "spread_y", "r"]
-_SCHEMA = ", ".join(["pair int", *(f"{name} double" for name in _MOMENTS)])
+_SCHEMA = ", ".join(["pair long", *(f"{name} double" for name in _MOMENTS)])
+
+# A variance that is a smaller share of the sums that it is the difference of has lost its digits.
+_TRUSTED_SHARE = 1e-3
 
 
 def pairwise_correlations(
@@ -32,29 +37,28 @@ def pairwise_correlations(
             cells |= {(len(pairs), dataset, a, b), (len(pairs), dataset, b, a)}
             pairs.append((x, y))
         values += [F.when(condition, F.col(name).cast("double")) for name in names]
+    xs, ys = np.array(pairs).T
 
-    def moments_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [[] for _ in pairs]
-        for batch in batches:
-            columns = np.ascontiguousarray(batch.to_numpy(float).T)
-            present = ~np.isnan(columns)
-            for found, (x, y) in zip(parts, pairs, strict=True):
-                if size := np.count_nonzero(both := present[x] & present[y]):
-                    found.append(_pool(np.ones(size), columns[x][both], 0, columns[y][both], 0, 0))
-        pooled = [(pair, *_pool(*np.array(found).T)) for pair, found in enumerate(parts) if found]
-        yield pd.DataFrame(pooled, columns=["pair", *_MOMENTS])
+    def moments_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = np.zeros((len(_MOMENTS), len(pairs)))
+        for batch in filter(len, batches):
+            rows = np.column_stack([np.asarray(column) for column in batch.columns])
+            parts = [so_far, *(part[:, xs, ys] for part in masked_moments(rows))]
+            so_far = _pool(*np.stack(parts, axis=1))
+        yield pa.record_batch([np.arange(len(pairs)), *so_far], ["pair", *_MOMENTS])
 
-    def moments_of_pair(key: tuple[int], parts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key, *_pool(*parts[_MOMENTS].to_numpy().T))])
+    def moments_of_pair(parts: pa.Table) -> pa.Table:
+        pooled = _pool(*(parts[name].to_numpy()[:, None] for name in _MOMENTS))
+        return pa.table([parts["pair"][:1], *pooled], ["pair", *_MOMENTS])
 
     measured = (
         frame.select(*(value.alias(f"value_{index}") for index, value in enumerate(values)))
-        .mapInPandas(moments_of_task, _SCHEMA)
+        .mapInArrow(moments_of_task, _SCHEMA)
         .groupBy("pair")
-        .applyInPandas(moments_of_pair, _SCHEMA)
+        .applyInArrow(moments_of_pair, _SCHEMA)
     )
     matrix = constant_table(
-        frame.sparkSession, cells, "pair int, dataset string, column_a string, column_b string"
+        frame.sparkSession, cells, "pair long, dataset string, column_a string, column_b string"
     )
     return matrix.join(measured, "pair", "left").select(
         "dataset",
@@ -65,26 +69,63 @@ def pairwise_correlations(
     )
 
 
-def _pool(sizes, means_x, spreads_x, means_y, spreads_y, r) -> tuple[float, ...]:
-    """The moments of a whole from those of its parts. A single row is a part without spread."""
-    size = sizes.sum()
-    weights = sizes / size
+def masked_moments(rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The moments of all pairs, by moment, column x and column y, for parts of the rows.
+
+    NaN marks an absent value. Columns are standardised over all their values, and usually there is
+    one part. But on the rows that also have y, a column x may be far narrower than that, or even
+    constant. The rows with and without y then become separate parts, each standardised anew.
+    """
+    is_present = ~np.isnan(rows)
+    mask = is_present.astype(float)
+    sizes = mask.T @ mask
+    counts, divisors = sizes.diagonal(), np.maximum(sizes, 1)
+    mean, spread, scores, _ = _standardise(mask / divisors.diagonal(), rows, np.zeros_like(rows))
+
+    shifts, squares = scores.T @ mask / divisors, (scores * scores).T @ mask / divisors
+    variances = squares - shifts**2
+    is_unsure = (variances < _TRUSTED_SHARE * (1 + squares)) & (spread[:, None] > 0)
+    is_unsure &= (sizes > 0) & (sizes < counts[:, None])
+    if is_unsure.any():
+        has_y = is_present[:, is_unsure.sum(axis=0).argmax()]
+        yield from masked_moments(rows[has_y])
+        yield from masked_moments(rows[~has_y])
+        return
+
+    deviations = np.sqrt(np.maximum(variances, 0))
+    r = _ratio(scores.T @ scores / divisors - shifts * shifts.T, deviations * deviations.T)
+    means, spreads = mean[:, None] + spread[:, None] * shifts, spread[:, None] * deviations
+    yield np.stack([sizes, means, spreads, means.T, spreads.T, r])
+
+
+def _pool(sizes, means_x, spreads_x, means_y, spreads_y, r) -> np.ndarray:
+    """The moments of a whole from those of its parts, which lie along the first axis."""
+    size = sizes.sum(axis=0)
+    weights = _ratio(sizes, size)
     mean_x, spread_x, offsets_x, inner_x = _standardise(weights, means_x, spreads_x)
     mean_y, spread_y, offsets_y, inner_y = _standardise(weights, means_y, spreads_y)
-    pooled_r = weights @ (offsets_x * offsets_y + r * inner_x * inner_y)
-    return size, mean_x, spread_x, mean_y, spread_y, min(max(pooled_r, -1.0), 1.0)
+    pooled_r = (weights * (offsets_x * offsets_y + r * inner_x * inner_y)).sum(axis=0)
+    return np.stack([size, mean_x, spread_x, mean_y, spread_y, pooled_r.clip(-1, 1)])
 
 
-def _standardise(weights, means, spreads) -> tuple:
-    """The overall mean and deviation, and each part's offset and spread in such deviations.
+def _standardise(weights: np.ndarray, means: np.ndarray, spreads: np.ndarray) -> tuple:
+    """Per column: the overall mean and deviation, and each part's offset and spread in deviations.
 
-    Shifting by a real value keeps a constant exactly constant, and dividing by the largest
-    magnitude before squaring keeps huge values from overflowing.
+    A single row is a part without spread, and parts without weight are ignored. Shifting by a real
+    value keeps a constant exactly constant, and dividing by the largest magnitude before squaring
+    keeps huge values from overflowing.
     """
-    mean = means[0] + weights @ (means - means[0])
-    offsets = means - mean
-    peak = max(np.abs(offsets).max(), np.max(spreads))
-    if peak == 0:
-        return mean, 0.0, offsets, spreads
-    spread = peak * np.sqrt(weights @ ((offsets / peak) ** 2 + (spreads / peak) ** 2))
-    return mean, spread, offsets / spread, spreads / spread
+    counts = weights > 0
+    means = np.where(counts, means, 0)
+    anchor = np.take_along_axis(means, weights.argmax(axis=0)[None], axis=0)[0]
+    mean = anchor + (weights * (means - anchor)).sum(axis=0)
+    offsets = np.where(counts, means - mean, 0)
+    peak = np.maximum(np.abs(offsets), spreads).max(axis=0)
+    relative = _ratio(offsets, peak) ** 2 + _ratio(spreads, peak) ** 2
+    spread = peak * np.sqrt((weights * relative).sum(axis=0))
+    return mean, spread, _ratio(offsets, spread), _ratio(spreads, spread)
+
+
+def _ratio(values: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """The quotient, or 0 where the divisor is."""
+    return values / np.where(divisors > 0, divisors, np.inf)

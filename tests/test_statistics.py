@@ -1,19 +1,21 @@
 """Summaries, estimates and scores whose results SQL does not state."""
 
 import math
+from fractions import Fraction
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from offercast.models.scaling import Scaler
 from offercast.operators import distributions
-from offercast.operators.correlation import pairwise_correlations
+from offercast.operators.correlation import masked_moments, pairwise_correlations
 from offercast.operators.small_tables import constant_table
 from offercast.plans import evaluation, events, profiling, screening
 from offercast.queries import exploration, predictions, preparation, reports
-from tests.support import rows_of, sql_frame, write_folder
+from tests.support import configured, rows_of, sql_frame, write_folder
 
 
 def values(spark, numbers):
@@ -57,6 +59,40 @@ def test_correlation_is_pairwise_and_survives_constant_and_huge_columns(spark):
     assert measured == {"x": (3, perfect), "flat": (3, None), "huge": (2, perfect)}
 
 
+def exact_correlation(x: np.ndarray, y: np.ndarray) -> tuple[int, float | None]:
+    """The number of complete pairs and their correlation, computed in fractions."""
+    both = ~np.isnan(x) & ~np.isnan(y)
+    x, y = (np.array(list(map(Fraction, values[both])), object) for values in (x, y))
+    xx, yy, xy = (len(x) * (a * b).sum() - a.sum() * b.sum() for a, b in ((x, x), (y, y), (x, y)))
+    return len(x), math.sqrt(xy * xy / xx / yy) * (1 if xy > 0 else -1) if xx and yy else None
+
+
+def test_masked_products_equal_exact_arithmetic_pair_by_pair(spark):
+    dice = np.random.default_rng(0)
+    table = dice.normal(size=(400, 8)) + dice.normal(size=(400, 1))
+    table[dice.random(table.shape) < 0.2] = np.nan
+    lacks_first = np.isnan(table[:, 0])
+    # Where the first column is present, the next three are far narrower than elsewhere.
+    table[lacks_first, 1] *= 1e250
+    table[:, 2] += 1e7 * lacks_first
+    table[~lacks_first, 3] = 0.1
+    table[:, 4] += 1e5
+    table[1:, 6], table[:, 7] = np.nan, np.nan
+    frame = spark.createDataFrame(pd.DataFrame(table)).repartition(3)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        cells = pairwise_correlations(frame, {"all": (F.lit(True), frame.columns)}).collect()
+    assert len(cells) == 64
+    for _, a, b, *measured in cells:
+        expected = exact_correlation(table[:, int(a)], table[:, int(b)])
+        assert measured == pytest.approx(expected, abs=1e-9)
+
+
+def test_ordinary_gaps_take_one_set_of_products_per_batch():
+    table = np.random.default_rng(1).normal(size=(2_000, 12))
+    table[np.random.default_rng(2).random(table.shape) < 0.3] = np.nan
+    assert len(list(masked_moments(table))) == 1
+
+
 def test_pruning_lets_only_kept_features_displace_others(spark):
     to_label = {"a": 0.3, "b": -0.3, "c": 0.2, "d": 0.05, "e": 0.04, "f": None}
     between = {"ab": -0.5, "bc": 0.9, "ad": 0.5, "cd": 0.9, "ae": 0.9, "ac": None}
