@@ -7,8 +7,8 @@
 4. The few candidates from all visits are ranked.
 
 A task holds one block of points and one lane of queries, both of bounded size. The first cuts come
-from a sample and make cells; an overfull cell is halved further on the executors. A block that
-many queries visit is repeated across lanes.
+from a sample and make cells; an overfull cell is cut further on the executors. A block that many
+queries visit is repeated across lanes.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from offercast.functions.columns import flag
 from offercast.operators.kd_tree import KdTree
 from offercast.operators.scratch import materialize
-from offercast.operators.sliced import running_total
-from offercast.operators.small_tables import broadcast_if_small, constant_table
+from offercast.operators.small_tables import MAX_BROADCAST_BYTES, constant_table
+from offercast.operators.spatial_blocks import BLOCK, cut_into_blocks
 
 MIN_CELL_POINTS = 2_000
 MAX_CELL_POINTS = 250_000
@@ -42,7 +41,6 @@ DISTANCE_DECIMALS = 9
 _TIE = 2 * 10.0**-DISTANCE_DECIMALS
 _LEAF_POINTS = 384
 _CHUNK_QUERIES = 16_384
-_BLOCK = ["cell", "block"]
 _MATCHES = "id long, neighbour_id long, neighbour_label int, distance double, closeness double"
 
 
@@ -115,17 +113,22 @@ class _Cells:
             .select("id", "vector", "group", "label", _cell_of(tree).alias("cell"))
         )
         axes = range(tree.low.shape[1])
-        placed, blocks = _halve_until_small(placed.withColumn("block", F.lit(0).cast("long")), axes)
-        cells = materialize(
-            blocks.groupBy("cell").agg(
-                F.collect_list(F.struct("block", "low", "high")).alias("boxes"),
+        placed, blocks = cut_into_blocks(placed, len(axes), MAX_BLOCK_POINTS)
+        cell, block_counts, low, high = (
+            blocks.groupBy("cell")
+            .agg(
+                F.count("*"),
                 F.array(*(F.min(F.col("low")[axis]) for axis in axes)).alias("low"),
                 F.array(*(F.max(F.col("high")[axis]) for axis in axes)).alias("high"),
             )
+            .toArrow()
+            .columns
         )
-        cell, low, high = cells.drop("boxes").toArrow().columns
         tree = tree.with_leaf_boxes(cell.to_numpy(), _matrix(low), _matrix(high))
-        return cls(tree, placed, broadcast_if_small(cells.select("cell", "boxes")))
+        box = F.struct("block", "low", "high")
+        boxes = blocks.groupBy("cell").agg(F.collect_list(box).alias("boxes"))
+        numbers = block_counts.to_numpy().sum() * (2 * len(axes) + 2)
+        return cls(tree, placed, _broadcast_numbers(boxes, numbers))
 
     def with_home(self, queries: DataFrame) -> DataFrame:
         """Add the ``cell`` that each query lies in, and its nearest ``block``."""
@@ -157,14 +160,14 @@ class _Cells:
 
     def search(self, visits: DataFrame, k: int, reach: float) -> DataFrame:
         """For each visit, the block's ``k`` nearest points within the visit's ``limit``."""
-        tasks, task_count = _plan_tasks(visits)
+        lanes, lane_count = _plan_tasks(visits)
 
         def by_task(rows: DataFrame, lane: Column) -> GroupedData:
-            rows = rows.join(tasks, _BLOCK).withColumn("lane", lane)
-            rows = rows.withColumn("task", F.expr("int(first_task + lane)"))
+            rows = rows.join(lanes, BLOCK).withColumn("lane", lane)
             # Fresh column identities: both sides descend from the same frames.
             rows = rows.select(*(F.col(name).alias(name) for name in rows.columns))
-            return rows.repartitionById(task_count, "task").groupBy("task")
+            # With twice as many partitions as lanes, few lanes have to share a task.
+            return rows.repartition(2 * lane_count, *BLOCK, "lane").groupBy(*BLOCK, "lane")
 
         def search_block(queries: pa.Table, points: pa.Table) -> pa.Table:
             block = _Block(points, max(_LEAF_POINTS, 32 * k))
@@ -183,44 +186,19 @@ class _Cells:
         return sum(F.greatest(box.low[n] - at[n], at[n] - box.high[n], zero) ** 2 for n in axes)
 
 
-def _halve_until_small(points: DataFrame, axes: range) -> tuple[DataFrame, DataFrame]:
-    """Cut overfull blocks at the median of their widest axis. Returns the points and the blocks."""
-    values = [F.col("vector")[axis] for axis in axes]
-    spreads = F.array(*(F.when(F.min(v) < F.max(v), F.var_pop(v)) for v in values))
-    while True:
-        blocks = materialize(
-            points.groupBy(*_BLOCK).agg(
-                F.count("*").alias("size"),
-                F.array(*map(F.min, values)).alias("low"),
-                F.array(*map(F.max, values)).alias("high"),
-                (F.array_position(spreads, F.array_max(spreads)) - 1).alias("axis"),
-            )
-        )
-        overfull = blocks.where(F.col("size") > MAX_BLOCK_POINTS).dropna()
-        if overfull.isEmpty():
-            return points, blocks
-        cut_axes = broadcast_if_small(overfull.selectExpr(*_BLOCK, "axis", "high[axis] AS top"))
-        valued = points.join(cut_axes, _BLOCK, "left").withColumn("value", F.expr("vector[axis]"))
-        median = F.percentile_approx("value", 0.5).alias("median")
-        medians = materialize(valued.where("value < top").groupBy(*_BLOCK).agg(median))
-        half = 2 * F.col("block") + flag(F.col("value") > F.col("median"))
-        halved = valued.join(broadcast_if_small(medians), _BLOCK, "left").withColumn("block", half)
-        points = materialize(halved.select(*points.columns))
-
-
 def _plan_tasks(visits: DataFrame) -> tuple[DataFrame, int]:
-    """Give each visited block its number of ``lanes``, and that many tasks from ``first_task``.
-
-    Also returns a number of tasks that is enough for all of them.
-    """
-    load = materialize(visits.dropna(subset="block").groupBy(*_BLOCK).count())
+    """Give each visited block its number of ``lanes``. Also returns at most how many there are."""
+    load = materialize(visits.dropna(subset="block").groupBy(*BLOCK).count())
     blocks, total = load.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     per_core = total / visits.sparkSession.sparkContext.defaultParallelism
     lane_size = max(min(per_core, MAX_LANE_QUERIES), MIN_LANE_QUERIES)
-    lanes = load.withColumn("lanes", F.ceil(F.col("count") / lane_size))
-    tasks = running_total(lanes, "next_task", F.col("lanes"), _BLOCK)
-    tasks = tasks.selectExpr(*_BLOCK, "lanes", "next_task - lanes AS first_task")
-    return broadcast_if_small(tasks), blocks + int(total / lane_size) + 1
+    lanes = load.select(*BLOCK, F.ceil(F.col("count") / lane_size).alias("lanes"))
+    return _broadcast_numbers(lanes, 3 * blocks), blocks + int(total / lane_size) + 1
+
+
+def _broadcast_numbers(table: DataFrame, numbers: int) -> DataFrame:
+    """Mark a table of so many numbers for broadcast, if that is small."""
+    return F.broadcast(table) if 8 * numbers <= MAX_BROADCAST_BYTES else table
 
 
 class _Block:

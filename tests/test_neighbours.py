@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from offercast.operators import neighbours
+from offercast.operators import neighbours, spatial_blocks
 from offercast.operators.small_tables import constant_table
 from tests.support import brute_force_nearest
 
@@ -98,3 +98,28 @@ def test_an_overfull_cell_is_cut_so_that_a_query_visits_few_blocks(spark, monkey
         assert found[query_id]["neighbour_id"].tolist() == nearest[1:].tolist()
     blocks = searches[0].select("cell", "block").distinct().count()
     assert blocks >= 15 and sum(visits.count() for visits in searches) < 400 * blocks / 5
+
+
+@pytest.mark.parametrize("halvings", [8, 1], ids=["at once", "in rounds"])
+def test_only_the_points_of_overfull_blocks_are_written_again(spark, monkeypatch, halvings):
+    written, store = [], spatial_blocks.materialize
+    monkeypatch.setattr(spatial_blocks, "HALVINGS", halvings)
+    monkeypatch.setattr(spatial_blocks, "materialize", lambda t: written.append(t) or store(t))
+    dice, ids = np.random.default_rng(6), np.arange(3_100)
+    vectors = np.column_stack([dice.normal(size=(3_100, 2)), dice.integers(0, 2, 3_100) * 3])
+    cells = np.repeat(np.arange(12), [1_000, 300, *[180] * 10])
+    vectors[cells == 1] = 0.5
+    points = as_frame(spark, ids, vectors, cells).withColumnRenamed("group", "cell")
+
+    placed, blocks = spatial_blocks.cut_into_blocks(points, axes=3, max_points=200)
+
+    rewritten = [table.toPandas() for table in written if "vector" in table.columns]
+    assert len(rewritten) == (1 if halvings == 8 else 3)
+    assert all(set(table["cell"]) == {0} for table in rewritten)
+    boxes = {(row.cell, row.block): (row.size, row.low, row.high) for row in blocks.collect()}
+    members = dict(iter(placed.toPandas().groupby(["cell", "block"])["id"]))
+    assert members.keys() == boxes.keys() and len(boxes) == 8 + 11
+    assert sorted(np.concatenate(list(members.values()))) == ids.tolist()
+    for (cell, block), inside in members.items():
+        corners = vectors[inside].min(axis=0).tolist(), vectors[inside].max(axis=0).tolist()
+        assert boxes[cell, block] == (len(inside), *corners) and (len(inside) <= 200 or cell == 1)
