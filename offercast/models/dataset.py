@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offercast.functions.columns import all_present, unit_hash
 from offercast.models.scaling import Scaler
-from offercast.operators.concurrency import concurrent_actions
+from offercast.operators import fit_budget
 from offercast.operators.scratch import checkpoint, materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.plans.features import FEATURES, FLAG_FEATURES
@@ -29,8 +29,6 @@ TRAIN, VALIDATION = "train", "validation"
 # MLlib's learners pay a fixed price per partition and iteration, so partitions should be large.
 MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 2_000_000
-# Every running fit caches a copy of its rows.
-CACHED_ROWS_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -63,8 +61,7 @@ class Examples:
 
     def fits_at_once(self) -> int:
         """How many fits may run side by side. Rows that fill the cluster are fitted one by one."""
-        room = CACHED_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return max(1, min(room // max(self.size, 1), concurrent_actions(self.spark)))
+        return fit_budget.fits_at_once(self.spark, self.size)
 
     def without(self, feature: str) -> Examples:
         return replace(self, features=tuple(name for name in self.features if name != feature))
@@ -131,6 +128,7 @@ def lay_out(
     lets a lost partition be recomputed with the same draws.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    concurrent_fits = min(concurrent_fits, fit_budget.fits_at_once(rows.sparkSession, size))
     share_of_cores = min(cores, 2 * cores / concurrent_fits)
     partitions = min(size / min_rows, max(share_of_cores, size / MAX_PARTITION_ROWS))
     spread = rows.repartition(max(1, math.ceil(partitions)), key)

@@ -16,6 +16,7 @@ from offercast.functions.columns import all_present
 from offercast.models.dataset import LABEL, Examples, class_label, feature_vector
 from offercast.models.tuning import Tuning, measure
 from offercast.operators.concurrency import map_concurrently
+from offercast.operators.fit_budget import room_to_fit
 
 PARAMETERS = "trees int, max_depth int, criterion string"
 
@@ -43,7 +44,9 @@ class ForestCandidate:
             seed=examples.settings.seed,
         )
         vector = feature_vector(examples.features).alias("features")
-        return Forest(learner.fit(rows.select(class_label(LABEL, 2), vector)), examples.features)
+        with room_to_fit(examples.spark, examples.size):
+            model = learner.fit(rows.select(class_label(LABEL, 2), vector))
+        return Forest(model, examples.features)
 
 
 GRID = tuple(ForestCandidate(*p) for p in product((20, 40), (6, 8, 10), ("gini", "entropy")))

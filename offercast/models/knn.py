@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offercast.functions.columns import all_present, flag
 from offercast.models.dataset import LABEL, Examples, feature_array
 from offercast.models.tuning import Tuning
+from offercast.operators.fit_budget import room_to_fit
 from offercast.operators.neighbours import nearest_neighbours
 from offercast.operators.scratch import materialize
 from offercast.sources import filesystem
@@ -101,20 +102,21 @@ def tune(examples: Examples, grid: Sequence[KnnCandidate] = GRID) -> Tuning:
         return Tuning(examples, {})
     folded = examples.for_cross_validation()
     points = folded.select(*_located(examples.features, group=F.col("fold")), _label())
-    found = nearest_neighbours(points, points, max(candidate.k for candidate in grid))
 
     def vote(k: int) -> Column:
         return flag(F.avg(F.when(F.col("place") <= k, F.col("neighbour_label"))) > 0.5)
 
     right = [F.count_if(F.col("votes")[index] == F.col("label")) for index in range(len(grid))]
-    folds = (
-        found.groupBy("id")
-        .agg(F.array(*(vote(candidate.k) for candidate in grid)).alias("votes"))
-        .join(points, "id")
-        .groupBy("group")
-        .agg(F.array(*right).alias("right"), F.count("*").alias("size"))
-        .collect()
-    )
+    with room_to_fit(examples.spark, examples.size):
+        folds = (
+            nearest_neighbours(points, points, max(candidate.k for candidate in grid))
+            .groupBy("id")
+            .agg(F.array(*(vote(candidate.k) for candidate in grid)).alias("votes"))
+            .join(points, "id")
+            .groupBy("group")
+            .agg(F.array(*right).alias("right"), F.count("*").alias("size"))
+            .collect()
+        )
     results = [(c, fold.right[index], fold.size) for fold in folds for index, c in enumerate(grid)]
     return Tuning.of(examples, grid, results)
 

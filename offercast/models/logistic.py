@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offercast.models.dataset import LABEL, Examples, feature_vector
 from offercast.models.tuning import Tuning
 from offercast.operators.concurrency import map_concurrently
+from offercast.operators.fit_budget import room_to_fit
 from offercast.sources import filesystem
 
 PARAMETERS = "c int"
@@ -46,7 +47,8 @@ class LogisticCandidate:
             tol=1e-8,
             maxIter=MAX_ITERATIONS,
         )
-        model = learner.fit(rows.select(LABEL, feature_vector(features).alias("features")))
+        with room_to_fit(rows.sparkSession, size):
+            model = learner.fit(rows.select(LABEL, feature_vector(features).alias("features")))
         if model.summary.totalIterations >= MAX_ITERATIONS:
             raise ConvergenceError(f"{self} has not converged in {MAX_ITERATIONS} iterations")
         weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
