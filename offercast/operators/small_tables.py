@@ -15,6 +15,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 LARGE_BROADCAST_BYTES = 128 * 2**20
 MAX_LISTED_KEYS = 500
 
+# What a row of one number takes in a broadcast.
+_LEAST_ROW_BYTES = 16
+
 
 def constant_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
@@ -29,8 +32,15 @@ def constant_table(
 
 
 def is_small(table: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether a table is within ``max_bytes``, by default the limit for a broadcast."""
-    return _size(table) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+    """Whether a table is within ``max_bytes``, by default the limit for a broadcast.
+
+    A table that looks large by its files is first counted, which for Parquet reads only footers.
+    Too many rows rule it out, and its values are never read.
+    """
+    max_bytes = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
+    if _estimated_size(table) > max_bytes and table.count() * _LEAST_ROW_BYTES > max_bytes:
+        return False
+    return _size(table) <= max_bytes
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFrame:
@@ -61,6 +71,11 @@ def within_reach_of(keys: DataFrame, name: str) -> Column:
     return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
 
 
+def _estimated_size(table: DataFrame) -> int:
+    """Spark's own estimate, which starts from the sizes of the files and needs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _size(table: DataFrame) -> int:
     """The bytes in a table's rows. Unlike Spark's estimate, compression cannot understate it."""
     return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
