@@ -14,8 +14,10 @@ from offercast.models import response
 from offercast.models.dataset import VALIDATION
 from offercast.models.response import ResponseModel
 from offercast.models.tuning import measure
+from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import constant_table
 from offercast.plans import labels, prepare, spend
+from offercast.plans.lookups import Lookups
 from offercast.sources import schemas
 from offercast.store import Store
 
@@ -28,12 +30,9 @@ def refresh_lookups(store: Store, model_dir: str) -> None:
         spent = spend.averaged(store.spend.read())
     else:
         spent = spend.customer_spend(store.events.read(), model.settings.spend_before)
-    lookups = replace(
-        model.lookups,
-        customers=prepare.prepare_customers(store.profiles.read(), model.settings.as_of),
-        spend=spent,
-        responders=labels.responders(store.labels.read()),
-    )
+    customers = prepare.prepare_customers(store.profiles.read(), model.settings.as_of)
+    responders = materialize(labels.responders(store.labels.read()))
+    lookups = Lookups.combine(model.lookups.offers, customers, materialize(spent), responders)
     replace(model, lookups=lookups).save(model_dir)
 
 

@@ -21,6 +21,7 @@ from offercast.models.logistic import LogisticCandidate
 from offercast.models.response import ResponseModel
 from offercast.models.scaled import ScaledClassifier
 from offercast.operators.concurrency import map_concurrently
+from offercast.operators.fit_budget import room_to_fit
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.operators.small_tables import constant_table
@@ -82,9 +83,9 @@ def impute_demographics(
 def score_imputed(model: ResponseModel, imputed: DataFrame, requests: DataFrame) -> DataFrame:
     """Score the requests of the customers in ``imputed`` as if they had given those details."""
     imputed = materialize(imputed.select("person", *DETAILS))
-    customers = model.lookups.customers.drop(*DETAILS).join(imputed, "person")
+    accounts = model.lookups.accounts.drop(*DETAILS).join(imputed, "person")
     theirs = SlicedFrame.of(requests, ["person"], ["row_id"]).lookup(imputed, "left_semi").rows
-    completed = replace(model, lookups=replace(model.lookups, customers=customers))
+    completed = replace(model, lookups=replace(model.lookups, accounts=accounts))
     return completed.score(materialize(theirs))
 
 
@@ -134,6 +135,7 @@ class _Estimator:
 
 def _fit_estimators(customers: DataFrame, settings: Settings) -> list[_Estimator]:
     """An estimator for each detail that at least one of the customers gave."""
+    spark = customers.sparkSession
 
     def fit(detail: str) -> _Estimator | None:
         known = customers.where(all_present([detail])).select("person", detail, *BEHAVIOUR)
@@ -154,10 +156,11 @@ def _fit_estimators(customers: DataFrame, settings: Settings) -> list[_Estimator
         )
         rows = lay_out(known, "person", size, len(DETAILS))
         label = class_label(detail, len(GENDERS)) if is_class else detail
-        model = learner.fit(rows.select(label, feature_vector(BEHAVIOUR).alias("features")))
+        with room_to_fit(spark, size):
+            model = learner.fit(rows.select(label, feature_vector(BEHAVIOUR).alias("features")))
         return _Estimator(detail, model, *summary)
 
-    return [found for found in map_concurrently(customers.sparkSession, fit, DETAILS) if found]
+    return [found for found in map_concurrently(spark, fit, DETAILS) if found]
 
 
 def _behaviour(profiles: DataFrame, transcript: DataFrame, settings: Settings) -> DataFrame:

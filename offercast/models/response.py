@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, fields
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +20,10 @@ from offercast.operators.concurrency import run_concurrently
 from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import constant_table
 from offercast.plans import features, prepare
-from offercast.plans.features import Lookups
+from offercast.plans.lookups import Lookups
 from offercast.settings import Settings
 from offercast.sources import filesystem
-from offercast.sources.sinks import write_tables
+from offercast.sources.sinks import write_table
 from offercast.sources.versions import latest_path, new_version
 
 # Pass this grid to skip tuning.
@@ -81,7 +81,8 @@ class ResponseModel:
         with new_version(spark, model_dir, "model") as folder:
             run_concurrently(
                 spark,
-                partial(write_tables, folder, **self.lookups.sorted_tables, **reports),
+                partial(self.lookups.save, folder),
+                *(partial(write_table, rows, f"{folder}/{name}") for name, rows in reports.items()),
                 *(partial(getattr(self, role).save, spark, f"{folder}/{role}") for role in roles),
             )
             settings = json.dumps(self.settings.to_dict())
@@ -92,15 +93,13 @@ class ResponseModel:
         """The newest complete version in a model folder, or an earlier one."""
         folder = latest_path(spark, model_dir, version)
         roles = [role for role in _ROLES if role in filesystem.children(spark, folder)]
-        tables = [field.name for field in fields(Lookups)]
-        loaded = run_concurrently(
+        lookups, main, *fallback = run_concurrently(
             spark,
-            *(partial(spark.read.parquet, f"{folder}/{table}") for table in tables),
+            partial(Lookups.load, spark, folder),
             *(partial(ScaledClassifier.load, spark, f"{folder}/{role}") for role in roles),
         )
         settings = json.loads(filesystem.read_text(spark, f"{folder}/settings.json"))
-        main, *fallback = loaded[len(tables) :]
-        return cls(main, Lookups(*loaded[: len(tables)]), Settings.from_dict(settings), *fallback)
+        return cls(main, lookups, Settings.from_dict(settings), *fallback)
 
 
 @dataclass(frozen=True)

@@ -1,37 +1,32 @@
-"""Choose for every customer the offer that they are most likely to respond to.
-
-The model sees only an offer's reward and channels, here called its kind, and whether the customer
-has answered it before. So it is asked at most twice per customer and kind, however many offers
-the catalogue holds: for the kind's offers that the customer has answered, and for the others.
-"""
+"""Choose whom to send which offer: the best for everyone, or the best that a budget allows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.functions.columns import all_present
 from offercast.models.response import ResponseModel
+from offercast.operators.allocation import allocate
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame, number_rows
-from offercast.operators.small_tables import broadcast_if_small
+from offercast.operators.small_tables import broadcast_if_small, constant_table, is_small
 from offercast.plans import prepare
-from offercast.plans.features import OFFER_FEATURES, SPEND_FEATURES
+from offercast.plans.features import OFFER_FEATURES, with_customer_features
+from offercast.sources.schemas import DOUBLE, LONG, TEXT, record
+
+_PLAN = record(person=TEXT, offer_id=TEXT, quota=LONG, probability=DOUBLE)
 
 
 def best_offers(model: ResponseModel) -> DataFrame:
     """One row per scorable customer: the best offer, its probability, and how many are likely.
 
-    Ties go to the first ``offer_id``. The customers are joined to their history before they are
-    fanned out to the kinds, and reduced again in the same task, so the pairs are never shuffled.
+    Ties go to the first ``offer_id``. The model sees only an offer's reward and channels, here
+    called its kind, and whether the customer has answered it before. So it is asked at most twice
+    per customer and kind, however many offers the catalogue holds. The customers are fanned out to
+    the kinds and reduced again in the same task, so the pairs are never shuffled.
     """
-    offers = model.lookups.offers.where(all_present(OFFER_FEATURES))
-    customers = (
-        model.lookups.customers.where(~prepare.gave_no_demographics(model.settings))
-        .where(all_present(["age", "income", "days_registered"]))
-        .join(model.lookups.spend, "person", "left")
-        .join(_answers_by_kind(model.lookups.responders, offers), "person", "left")
-        .fillna(0, list(SPEND_FEATURES))
-        .withColumns(prepare.gender_flags())
-    )
+    offers = _scorable_offers(model)
+    answers = _answers_by_kind(model.lookups.responders, offers)
+    customers = _scorable_customers(model).drop("answered").join(answers, "person", "left")
     ranking = F.struct((-F.col("probability")).alias("doubt"), "offer_id")
     return (
         model.main.predict(_options(customers, offers))
@@ -46,6 +41,50 @@ def best_offers(model: ResponseModel) -> DataFrame:
     )
 
 
+def plan_wave(model: ResponseModel, quotas: DataFrame) -> DataFrame:
+    """Share limited offers among the customers, one each at most, for the most expected responses.
+
+    ``quotas`` says how often each ``offer_id`` may be sent, its ``quota``; several rows for one
+    offer add up, and offers that the model cannot score are ignored. As many offers as possible are
+    sent. The result has a row per customer with a scorable offer: the planned ``offer_id``, its
+    ``quota`` and the ``probability`` of a response, or three nulls.
+    """
+    spark = quotas.sparkSession
+    offers, customers = _scorable_offers(model), _scorable_customers(model)
+    if model.main.classifier is None or offers.isEmpty():
+        return constant_table(spark, [], _PLAN)
+    quotas = quotas.groupBy("offer_id").agg(F.sum("quota").alias("quota")).where("quota > 0")
+    options = materialize(offers.join(quotas, "offer_id"))
+    if not is_small(options):
+        raise ValueError("too many offers have a quota to weigh them all for every customer")
+    options = options.orderBy("offer_id").select("offer_id", "quota", *OFFER_FEATURES).toArrow()
+    if not len(options):
+        return customers.select("person").to(_PLAN)
+    numbered = options.append_column("option", [range(len(options))])
+    numbered = F.broadcast(spark.createDataFrame(numbered))
+
+    every_option = F.explode(F.sequence(F.lit(0), F.lit(len(options) - 1)))
+    pairs = customers.withColumn("option", every_option).join(numbered, "option")
+    in_order = F.sort_array(F.collect_list(F.struct("option", "probability")))
+    chances = materialize(
+        model.main.predict(model.lookups.with_prev_resp(pairs))
+        .groupBy(F.col("person").alias("id"))
+        .agg(in_order["probability"].alias("values"))
+    )
+    planned = allocate(chances, options["quota"].to_pylist()).chosen.join(numbered, "option")
+    everyone = chances.join(planned, "id", "left")
+    return everyone.select("id", "offer_id", "quota", "value").toDF(*_PLAN.names)
+
+
+def _scorable_offers(model: ResponseModel) -> DataFrame:
+    return model.lookups.offers.where(all_present(OFFER_FEATURES))
+
+
+def _scorable_customers(model: ResponseModel) -> DataFrame:
+    accounts = model.lookups.accounts.where(~prepare.gave_no_demographics(model.settings))
+    return with_customer_features(accounts.where(all_present(["age", "income", "days_registered"])))
+
+
 def _answers_by_kind(responders: DataFrame, offers: DataFrame) -> DataFrame:
     """Per customer, a map ``answers`` from each kind they have answered to three values.
 

@@ -1,10 +1,8 @@
 """The features of a received offer (for training) and of a request (for scoring)."""
 
-from __future__ import annotations
+from dataclasses import replace
 
-from dataclasses import dataclass, fields, replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.campaign import Campaign
@@ -12,9 +10,10 @@ from offercast.functions.columns import all_present, flag
 from offercast.operators.hot_keys import HotKeys
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
-from offercast.operators.small_tables import broadcast_if_small, prefilter
+from offercast.operators.small_tables import broadcast_if_small
 from offercast.plans import events, holdout, labels, prepare
 from offercast.plans.labels import LABELLED_RECEIPT
+from offercast.plans.lookups import Lookups
 from offercast.plans.spend import customer_spend
 from offercast.settings import Settings
 
@@ -44,36 +43,6 @@ COHORT_FEATURES = {
 MODEL, FALLBACK, UNSCORABLE = "model", "fallback", "unscorable"
 
 
-@dataclass(frozen=True)
-class Lookups:
-    """The tables from which a request gets its features."""
-
-    offers: DataFrame
-    customers: DataFrame
-    spend: DataFrame
-    responders: DataFrame
-
-    @classmethod
-    def of(cls, campaign: Campaign) -> Lookups:
-        return cls(
-            prepare.prepare_offers(campaign.portfolio),
-            prepare.prepare_customers(campaign.profiles, campaign.settings.as_of),
-            customer_spend(campaign.transcript, campaign.settings.spend_before),
-            labels.responders(labels.label_receipts(campaign.transcript)),
-        )
-
-    @property
-    def sorted_tables(self) -> dict[str, DataFrame]:
-        """The tables as they are stored: by their key, so that a few requests read few pages."""
-        tables = {field.name: getattr(self, field.name) for field in fields(self)}
-        return {name: rows.sortWithinPartitions(rows.columns[0]) for name, rows in tables.items()}
-
-    def narrowed_to(self, requests: DataFrame) -> Lookups:
-        """Enough to score these requests. A small batch then does not shuffle all customers."""
-        asked_for = prefilter(requests.select("person"))
-        return Lookups(self.offers, *map(asked_for, (self.customers, self.spend, self.responders)))
-
-
 def receipt_history(transcript: DataFrame) -> DataFrame:
     """Labelled receipts with the customer's spend and earlier responses to the same offer."""
     history = _with_spend(labels.response_history(transcript), customer_spend(transcript))
@@ -134,7 +103,7 @@ def receipts_and_lookups(campaign: Campaign) -> tuple[DataFrame, Lookups]:
     receipts = stored_receipt_features(campaign, spend)
     offers = prepare.prepare_offers(campaign.portfolio)
     customers = prepare.prepare_customers(campaign.profiles, campaign.settings.as_of)
-    return receipts, Lookups(offers, customers, spend, labels.responders(receipts))
+    return receipts, Lookups.combine(offers, customers, spend, labels.responders(receipts))
 
 
 def training_table(receipts: DataFrame, settings: Settings) -> DataFrame:
@@ -181,14 +150,7 @@ def scoring_features(requests: DataFrame, lookups: Lookups, settings: Settings)
     Customers without demographics take the fallback. Any other request that lacks a feature,
     because the customer or offer is unknown for instance, is unscorable.
     """
-    by_customer = SlicedFrame.of(requests, ["person"], ["row_id"])
-    enriched = (
-        _with_spend(by_customer, lookups.spend)
-        .lookup(lookups.customers)
-        .lookup(lookups.responders, also_on=["offer_id"])
-        .rows.join(broadcast_if_small(lookups.offers), "offer_id", "left")
-        .withColumns({"prev_resp": flag(F.col("responses") > 0), **prepare.gender_flags()})
-    )
+    enriched = with_customer_features(lookups.enrich(requests))
     route = (
         F.when(prepare.gave_no_demographics(settings), FALLBACK)
         .when(all_present(FEATURES), MODEL)
@@ -197,9 +159,18 @@ def scoring_features(requests: DataFrame, lookups: Lookups, settings: Settings)
     return enriched.select("row_id", "person", "offer_id", route.alias("route"), *FEATURES)
 
 
+def with_customer_features(accounts: DataFrame) -> DataFrame:
+    """Complete rows that hold an account: no spend counts as 0, and gender becomes flags."""
+    return accounts.withColumns(_spend_or_zero() | prepare.gender_flags())
+
+
+def _spend_or_zero() -> dict[str, Column]:
+    return {name: F.coalesce(name, F.lit(0)) for name in SPEND_FEATURES}
+
+
 def _with_spend(by_customer: SlicedFrame, spend: DataFrame) -> SlicedFrame:
-    zero_filled = {name: F.coalesce(name, F.lit(0)) for name in SPEND_FEATURES}
-    return by_customer.lookup(spend.select("person", *SPEND_FEATURES)).with_columns(**zero_filled)
+    joined = by_customer.lookup(spend.select("person", *SPEND_FEATURES))
+    return joined.with_columns(**_spend_or_zero())
 
 
 def _with_customer_and_offer(history: SlicedFrame, campaign: Campaign) -> DataFrame:

@@ -8,6 +8,7 @@ from offercast.models.dataset import ModelData
 from offercast.models.experiments import model_data
 from offercast.models.scaling import Scaler
 from offercast.plans import events, features, holdout, labels, prepare, profiling, screening, spend
+from offercast.plans.lookups import Lookups
 from offercast.queries.folder import SETTINGS, campaign, output, table, tables
 
 
@@ -96,7 +97,7 @@ def export_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring request with its ten features and its route."""
-    lookups = features.Lookups.of(campaign(spark, data_dir))
+    lookups = Lookups.of(campaign(spark, data_dir))
     return features.scoring_features(table(spark, data_dir, "score_requests"), lookups, SETTINGS)
 
 

@@ -6,7 +6,6 @@ removes its intermediate results when it ends.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,11 +70,13 @@ def daily_funnel(transcript: DataFrame, portfolio: DataFrame, store: Store) -> D
 
 
 def score_requests(requests: DataFrame, model: ResponseModel, store: Store) -> DataStreamWriter:
-    """Score requests as they arrive, and append the results to ``store.predictions``."""
+    """Score requests as they arrive, and append the results to ``store.predictions``.
+
+    The model should be a loaded one, of which each batch reads only its own customers.
+    """
 
     def score(batch: DataFrame, _: int) -> None:
-        narrowed = replace(model, lookups=model.lookups.narrowed_to(batch))
-        store.predictions.append_new(materialize(narrowed.score(batch)))
+        store.predictions.append_new(materialize(model.score(batch)))
 
     return _writer(requests, store, "scores", score)
 

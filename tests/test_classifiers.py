@@ -1,5 +1,6 @@
 """The three families of classifier and their tuning, against exact or brute-force versions."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -7,14 +8,15 @@ import pandas as pd
 import pytest
 
 from offercast import ResponseModel
-from offercast.jobs import scoring
+from offercast.jobs import scoring, training
 from offercast.models import experiments, forest, knn, logistic
 from offercast.models.dataset import Examples, ModelData
 from offercast.models.scaled import FAMILIES, ScaledClassifier
 from offercast.operators import neighbours
 from offercast.plans import features
 from offercast.plans.features import FEATURES
-from offercast.queries import modelling, predictions
+from offercast.plans.lookups import Lookups
+from offercast.queries import modelling, predictions, preparation
 from offercast.queries.folder import SETTINGS, campaign, table_path
 from tests import messy
 from tests.support import (
@@ -22,6 +24,7 @@ from tests.support import (
     brute_force_nearest,
     exact_accuracy,
     exact_probability,
+    forest_probability,
     matrix,
     newton_logistic,
     rows_of,
@@ -64,11 +67,12 @@ def folds(train):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_folds_are_balanced_and_independent_of_layout(data, train):
+def test_folds_are_balanced_and_independent_of_layout(spark, sample_dir, data, train):
     sizes = train.groupby(["responded", "fold"]).size().unstack()
     assert sizes.shape == (2, 5) and (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
     scattered = replace(data.train, rows=data.train.rows.repartition(7)).with_folds()
-    assert dict(scattered.select("seq", "fold").collect()) == dict(zip(train["seq"], train["fold"]))
+    for dealt in (scattered, preparation.stratified_folds(spark, sample_dir)):
+        assert dict(dealt.select("seq", "fold").collect()) == dict(zip(train["seq"], train["fold"]))
 
 
 def test_the_scaler_can_be_fitted_on_the_train_rows_alone(table, data):
@@ -93,10 +97,12 @@ def test_logistic_regression_with_separable_labels_and_a_constant_feature(data):
     assert [*model.coefficients.values(), model.intercept] == pytest.approx(exact, abs=1e-3)
 
 
-def test_logistic_tuning_equals_exact_fits_on_the_same_folds(data, folds):
-    for candidate, accuracy in logistic.tune(data.train).accuracies.items():
-        exact = np.mean([exact_accuracy(*fold, candidate.c) for fold in folds])
-        assert float(accuracy) == pytest.approx(exact, abs=1e-3)
+def test_logistic_tuning_equals_exact_fits_on_the_same_folds(spark, sample_dir, folds):
+    report = modelling.tune_logistic_regression(spark, sample_dir).collect()
+    assert [row.c for row in report] == [2, 5, 10]
+    for row in report:
+        exact = np.mean([exact_accuracy(*fold, row.c) for fold in folds])
+        assert row.cv_accuracy == pytest.approx(exact, abs=1e-3)
 
 
 def test_threshold_sweep_counts_the_rows_above_each_threshold(data, train, validation):
@@ -138,13 +144,13 @@ def test_the_approximate_search_visits_far_fewer_blocks(data, monkeypatch):
     assert approximate < exact / 2
 
 
-def test_neighbour_tuning_equals_brute_force(data, folds):
+def test_neighbour_tuning_equals_brute_force(spark, sample_dir, folds):
     accuracies = {5: [], 10: []}
     for others, held_out in folds:
         labels = others["responded"].to_numpy()[nearest_rows(others, held_out, 10)[0]]
         for k, per_fold in accuracies.items():
             per_fold.append(((labels[:, :k].mean(axis=1) > 0.5) == held_out["responded"]).mean())
-    report = knn.tune(data.train).report(knn.PARAMETERS).collect()
+    report = modelling.tune_knn(spark, sample_dir).collect()
     expected = {k: np.mean(per_fold) for k, per_fold in accuracies.items()}
     assert {row.k: row.cv_accuracy for row in report} == pytest.approx(expected)
     assert [row.k for row in report if row.best] == [max(expected, key=expected.get)]
@@ -197,8 +203,10 @@ def test_every_forest_in_the_grid_is_competitive(spark, sample_dir, tmp_path, fo
     assert (refitted.getNumTrees, refitted.getMaxDepth(), refitted.getImpurity()) == best[:3]
 
 
-def test_the_default_forest_agrees_with_differently_grown_ones(data, train, validation):
-    ours = experiments.validation_predictions(data).orderBy("seq").toPandas()
+def test_the_default_forest_agrees_with_others(spark, sample_dir, data, train, validation):
+    ours = modelling.batch_predict(spark, sample_dir).orderBy("seq").toPandas()
+    plain = forest_probability(matrix(train), train["responded"].to_numpy(), matrix(validation), 8)
+    assert (ours["prediction"] == (plain > 0.5)).mean() > 0.85
     accuracy = (ours["prediction"] == validation["responded"]).mean()
     assert accuracy > exact_accuracy(train, validation) - 0.03
     reseeded = replace(data.train, settings=replace(SETTINGS, seed=1))
@@ -214,6 +222,13 @@ def test_importance_finds_a_planted_rule(data):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+def test_the_ranking_of_features_is_that_of_the_default_forest(spark, sample_dir, data):
+    shares = forest.ForestCandidate().fit(data.train).importances()
+    ranked = modelling.forest_feature_importance(spark, sample_dir).orderBy("place").collect()
+    assert {row.feature: row.importance for row in ranked} == pytest.approx(shares, abs=0.02)
+    assert [row.importance for row in ranked] == sorted(row.importance for row in ranked)[::-1]
+
+
 def test_ablation_stays_near_logistic_regression(data, train, validation):
     trials = {row.dropped: row for row in experiments.feature_ablation(data).collect()}
     assert len(trials) == 6
@@ -246,7 +261,7 @@ def test_walk_forward_trains_on_the_past_only(spark, sample_dir):
     ids=lambda candidate: type(candidate).__name__,
 )
 def test_any_family_scores_requests_as_before_saving(spark, sample_dir, data, tmp_path, candidate):
-    lookups = features.Lookups.of(campaign(spark, sample_dir))
+    lookups = Lookups.of(campaign(spark, sample_dir))
     model = ResponseModel(ScaledClassifier.fit(candidate, data), lookups, SETTINGS)
     model.save(f"{tmp_path}/model")
     pairs = table_path(sample_dir, "score_requests")
@@ -257,7 +272,11 @@ def test_any_family_scores_requests_as_before_saving(spark, sample_dir, data, tm
 
 
 def independent_guesses(entry, train: pd.DataFrame, test: pd.DataFrame, columns) -> np.ndarray:
-    """What NumPy predicts with the logistic or neighbour candidate that a report's row names."""
+    """What NumPy predicts with the candidate that a report's row names."""
+    if entry.model == "rfc":
+        x, y = matrix(train, columns), train["responded"].to_numpy()
+        depth = int(re.search(r"depth=(\d+)", entry.params)[1])
+        return forest_probability(x, y, matrix(test, columns), depth) > 0.5
     setting = int(entry.params.partition("=")[2])
     if entry.model == "log_reg":
         return exact_probability(train, test, setting, columns) > 0.5
@@ -265,10 +284,10 @@ def independent_guesses(entry, train: pd.DataFrame, test: pd.DataFrame, columns)
     return train["responded"].to_numpy()[nearest].mean(axis=1) > 0.5
 
 
-def test_the_comparison_reports_true_scores_and_its_winners_score(spark, sample_dir, tmp_path):
-    report = modelling.compare_models(spark, sample_dir, f"{tmp_path}/model").collect()
-    paths = (f"{tmp_path}/model", table_path(sample_dir, "score_requests"), f"{tmp_path}/result")
-    scored = scoring.score_pairs(spark, *paths, details=["cohort", "model"]).toPandas()
+def test_the_comparison_reports_true_scores_and_its_winners_score(spark, sample_dir, monkeypatch):
+    report, compare = [], training.compare_models
+    monkeypatch.setattr(training, "compare_models", lambda *a: report.extend(compare(*a).collect()))
+    scored = predictions.score_with_best_model(spark, sample_dir).toPandas()
     requests = sql_frame("scoring_features", sample_dir).merge(scored, on="row_id")
     cohorts = sql_frame("analysis_datasets", sample_dir)
 
@@ -290,9 +309,16 @@ def test_the_comparison_reports_true_scores_and_its_winners_score(spark, sample_
         assert set(asked["model"]) == {winner.model}
         assert asked["responded"].isna().equals(asked[list(columns)].isna().any(axis=1))
         asked = standardised(asked.dropna(subset="responded"), rows, columns)
-        alike, share = (entries["log_reg"], 0.75) if winner.model == "rfc" else (winner, 0.98)
-        guesses = independent_guesses(alike, train, asked, columns)
-        assert (guesses == asked["responded"]).mean() > share
+        guesses = independent_guesses(winner, train, asked, columns)
+        assert (guesses == asked["responded"]).mean() > (0.85 if winner.model == "rfc" else 0.98)
+
+
+def test_the_comparison_saves_the_winners_that_it_reports(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(experiments, "FAMILIES", {"knn": FAMILIES["knn"]})
+    report = modelling.compare_models(spark, small_dir, str(tmp_path)).where("best").collect()
+    saved = ResponseModel.load(spark, str(tmp_path)).main
+    (main,) = [entry for entry in report if entry.cohort == "demographics"]
+    assert (main.params, main.train_rows) == (f"k={saved.candidate.k}", saved.train_rows)
 
 
 def test_without_a_winner_no_request_gets_a_prediction(spark, tmp_path):

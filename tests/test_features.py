@@ -9,6 +9,7 @@ from offercast import Campaign, Settings
 from offercast.jobs import datasets, inspection
 from offercast.operators.small_tables import constant_table
 from offercast.plans import events, features, labels, prepare
+from offercast.plans.lookups import Lookups
 from offercast.sources import schemas
 from offercast.sources.readers import read_input
 from tests.support import rows_of
@@ -116,7 +117,7 @@ def test_every_request_gets_its_features_and_a_route(spark, campaign):
     pairs = ["p3 A", "p1 A", "p2 A", "p1 A", "p4 B", "p9 A", "p1 C", "p5 A"]
     rows = [(index, *pair.split()) for index, pair in enumerate(pairs)]
     requests = constant_table(spark, rows, schemas.REQUESTS)
-    routed = features.scoring_features(requests, features.Lookups.of(campaign), campaign.settings)
+    routed = features.scoring_features(requests, Lookups.of(campaign), campaign.settings)
     shown = routed.select("row_id", "route", "trans_cnt", "avg_spent", "prev_resp", "gender_m")
     assert rows_of(shown) == [
         (0, "fallback", 0, 0.0, 1, 0),

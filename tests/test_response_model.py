@@ -12,6 +12,7 @@ from offercast.models import response, targeting
 from offercast.models.forest import ForestCandidate
 from offercast.operators.small_tables import constant_table
 from offercast.plans import features
+from offercast.plans.lookups import Lookups
 from offercast.plans.prepare import GENDERS
 from offercast.queries import all_queries, modelling, predictions, statements
 from offercast.queries.folder import campaign, campaign_paths, table, table_path
@@ -81,9 +82,9 @@ def test_a_prediction_does_not_depend_on_the_other_requests(model, requests):
 
 def test_a_stopped_save_leaves_the_earlier_model_usable(spark, model, requests, tmp_path):
     model.save(str(tmp_path))
-    failing = model.lookups.spend.withColumn("avg_spent", F.raise_error("stop").cast("double"))
+    failing = model.lookups.accounts.withColumn("avg_spent", F.raise_error("stop").cast("double"))
     with pytest.raises(PySparkException):
-        replace(model, lookups=replace(model.lookups, spend=failing)).save(str(tmp_path))
+        replace(model, lookups=replace(model.lookups, accounts=failing)).save(str(tmp_path))
     reloaded = ResponseModel.load(spark, str(tmp_path))
     assert_same_rows(reloaded.score(requests), model.score(requests))
 
@@ -129,6 +130,19 @@ def test_an_unclosed_quote_stops_scoring(spark, model, tmp_path):
         scoring.score_pairs(spark, *(f"{tmp_path}/{n}" for n in ("model", "pairs.csv", "result")))
 
 
+def test_requests_in_files_of_mixed_kinds_keep_their_ids_and_their_quotes(spark, model, tmp_path):
+    model.save(f"{tmp_path}/model")
+    (tmp_path / "pairs").mkdir()
+    # The quotes within the persons are made up for the test.
+    (tmp_path / "pairs/a.csv").write_text('offer_id,person\na,p1"\nb,p2\nb,p3"\n')
+    (tmp_path / "pairs/b.csv").write_text('row_id,person,offer_id\n700,"two\nlines",a\n500,p4,b\n')
+    paths = (f"{tmp_path}/{name}" for name in ("model", "pairs", "result"))
+    scored = scoring.score_pairs(spark, *paths, multiline=True)
+    asked = [(0, 'p1"', "a"), (1, "p2", "b"), (2, 'p3"', "b"), (500, "p4", "b")]
+    asked = constant_table(spark, [*asked, (700, "two\nlines", "a")], schemas.REQUESTS)
+    assert_same_rows(scored, model.score(asked))
+
+
 @pytest.fixture(scope="module")
 def delivered(spark, sample_dir, tmp_path_factory):
     """The rescored requests, their working folder, and a data folder with the deliveries merged."""
@@ -150,7 +164,7 @@ def test_rescoring_takes_new_features_to_the_old_forest(spark, sample_dir, deliv
     fitted = ResponseModel.load(spark, f"{out_dir}/model", version=1)
     requests = table(spark, sample_dir, "score_requests")
     for data_dir, suffix in ((sample_dir, "_before"), (merged_dir, "")):
-        model = replace(fitted, lookups=features.Lookups.of(campaign(spark, data_dir)))
+        model = replace(fitted, lookups=Lookups.of(campaign(spark, data_dir)))
         scored = model.score(requests).select("row_id", "route", "responded")
         shown = rescored.select(["row_id", f"route{suffix}", f"responded{suffix}"])
         assert rows_of(shown) == rows_of(scored)
