@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from offercast.campaign import Campaign
 from offercast.jobs import datasets, ingest, inspection, refresh, scoring, training, upkeep
 from offercast.models import forest, response
-from offercast.plans import profiling
+from offercast.plans import profiling, uplift
 from offercast.queries import all_queries
 from offercast.session import build_session
 from offercast.settings import Settings
 from offercast.sources import schemas
+from offercast.sources.csv_records import MAX_RECORD_LINES
 from offercast.sources.readers import InputError, read_delivery, read_input
 from offercast.sources.sinks import write_table
 from offercast.sources.versions import ConflictError
@@ -87,7 +88,7 @@ def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Predict a response for customer and offer pairs, and write them as CSV."""
-    return scoring.score_pairs(spark, args.model, args.pairs, args.result, args.multiline)
+    return scoring.score_pairs(spark, args.model, args.pairs, args.result, **_csv_options(args))
 
 
 def _send_list(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -95,9 +96,22 @@ def _send_list(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.write_send_list(spark, args.model, args.result)
 
 
+def _plan(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Share offers with limited quotas among the customers, and write the send list."""
+    quotas = read_input(spark, args.quotas, schemas.QUOTAS)
+    model = response.ResponseModel.load(spark, args.model)
+    return scoring.write_wave_plan(model, quotas, args.result)
+
+
+def _uplift(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the spend of each offer's recipients with that of customers who got nothing."""
+    return write_table(uplift.offer_spend_uplift(_campaign(spark, args)), args.result)
+
+
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure predictions against outcomes."""
-    return scoring.evaluate_predictions(spark, args.predictions, args.outcomes, args.multiline)
+    paths = (args.predictions, args.outcomes)
+    return scoring.evaluate_predictions(spark, *paths, **_csv_options(args))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -173,16 +187,17 @@ def _parser() -> ArgumentParser:
     _add_settings(command("datasets", _datasets, *inputs, "out"))
     _add_settings(command("compare", _compare, *inputs, "model"))
     _add_settings(command("backtest", _backtest, *inputs, "out"))
+    _add_settings(command("uplift", _uplift, *inputs, "result"))
 
     fit = command("fit", _fit, *inputs, "model")
     fit.add_argument("--hold-out", action="store_true", help="ignore the held-out wave's receipts")
     fit.add_argument("--no-tuning", action="store_true", help="fit the default forest only")
     _add_settings(fit)
 
-    breaks = {"action": "store_true", "help": "let quoted CSV fields hold line breaks"}
-    command("score", _score, "model", "pairs", "result").add_argument("--multiline", **breaks)
+    _add_csv_options(command("score", _score, "model", "pairs", "result"))
     command("send-list", _send_list, "model", "result")
-    command("evaluate", _evaluate, "predictions", "outcomes").add_argument("--multiline", **breaks)
+    command("plan", _plan, "model", "quotas", "result")
+    _add_csv_options(command("evaluate", _evaluate, "predictions", "outcomes"))
     command("ingest-results", _ingest_results, "predictions", "outcomes", "out")
 
     numbering = {"type": int, "metavar": "N", "help": "the number of the first line of text files"}
@@ -204,6 +219,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_csv_options(command: ArgumentParser) -> None:
+    add = command.add_argument_group("CSV input").add_argument
+    add("--multiline", action="store_true", help="let quoted fields hold line breaks")
+    add("--max-record-lines", type=int, default=MAX_RECORD_LINES, help="how many a record may span")
+
+
+def _csv_options(args: Namespace) -> dict[str, object]:
+    return {"multiline": args.multiline, "max_record_lines": args.max_record_lines}
+
+
 def _add_settings(command: ArgumentParser) -> None:
     add = command.add_argument_group("settings").add_argument
     add("--as-of", type=date.fromisoformat, help="count membership up to this day (default: today)")

@@ -10,12 +10,16 @@ from offercast.campaign import Campaign
 from offercast.functions import metrics
 from offercast.jobs import datasets
 from offercast.models import response, targeting
+from offercast.models.dataset import ModelData
+from offercast.models.logistic import LogisticCandidate
 from offercast.models.response import ResponseModel
+from offercast.models.scaled import ScaledClassifier
 from offercast.operators.concurrency import map_concurrently, run_concurrently
 from offercast.operators.scratch import materialize
-from offercast.plans import evaluation, holdout
+from offercast.plans import evaluation, features, holdout
 from offercast.plans.features import FALLBACK, UNSCORABLE
 from offercast.sources import schemas
+from offercast.sources.csv_records import MAX_RECORD_LINES
 from offercast.sources.readers import read_input
 from offercast.sources.sinks import write_csv, write_table
 
@@ -27,14 +31,16 @@ def score_pairs(
     result_path: str,
     multiline: bool = False,
     details: Sequence[str] = ("route",),
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> DataFrame:
     """Predict a response for every pair in a CSV file or table, and write the result as CSV.
 
     Args:
         multiline: Let quoted fields of a CSV file hold line breaks.
         details: The columns of ``ResponseModel.score_in_detail`` to return with the predictions.
+        max_record_lines: How many lines a CSV record may span.
     """
-    requests = read_input(spark, pairs_path, schemas.REQUESTS, multiline)
+    requests = read_input(spark, pairs_path, schemas.REQUESTS, multiline, max_record_lines)
     return _score_to_file(ResponseModel.load(spark, model_dir), requests, result_path, details)
 
 
@@ -43,11 +49,43 @@ def write_send_list(spark: SparkSession, model_dir: str, result_path: str) -> Da
     return write_table(targeting.best_offers(ResponseModel.load(spark, model_dir)), result_path)
 
 
+def write_wave_plan(model: ResponseModel, quotas: DataFrame, result_path: str) -> DataFrame:
+    """Share limited offers among the customers, and write the planned pairs as a send list.
+
+    Returns every customer whom the model can score, with nulls for those who get nothing.
+    """
+    plan = materialize(targeting.plan_wave(model, quotas))
+    write_table(plan.where(F.col("offer_id").isNotNull()), result_path)
+    return plan
+
+
+def plan_next_wave(campaign: Campaign, result_path: str) -> DataFrame:
+    """Plan a wave in which each offer is sent as often as in the held-out one, at most.
+
+    The plan adds up probabilities, so it uses logistic regression, which calibrates them better
+    than a forest does. Nothing is planned if the train rows lack either label.
+    """
+    settings = campaign.settings
+    receipts, lookups = features.receipts_and_lookups(campaign)
+    data = ModelData.of(features.training_table(receipts, settings), settings)
+    fitted = ScaledClassifier.fit(LogisticCandidate() if data.train.has_both_labels else None, data)
+    last_wave = holdout.split_by_time(receipts, settings).where("held_out")
+    quotas = last_wave.groupBy("offer_id").agg(F.count("*").alias("quota"))
+    return write_wave_plan(ResponseModel(fitted, lookups, settings), quotas, result_path)
+
+
 def evaluate_predictions(
-    spark: SparkSession, predictions_path: str, outcomes_path: str, multiline: bool = False
+    spark: SparkSession,
+    predictions_path: str,
+    outcomes_path: str,
+    multiline: bool = False,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> DataFrame:
     """Report the confusion counts, accuracy and F1 of predictions, given as CSV or tables."""
-    read = partial(read_input, spark, schema=schemas.OUTCOMES, multiline=multiline)
+
+    def read(path: str) -> DataFrame:
+        return read_input(spark, path, schemas.OUTCOMES, multiline, max_record_lines)
+
     return evaluation.evaluate(*map_concurrently(spark, read, [predictions_path, outcomes_path]))
 
 

@@ -71,6 +71,11 @@ def best_offer_per_customer(
     return scoring.write_send_list(spark, model_dir, f"{out_dir}/send_list")
 
 
+def plan_campaign(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The next wave on the last one's budget: who gets which offer, for the most responses."""
+    return scoring.plan_next_wave(campaign(spark, data_dir), f"{output(spark, out_dir)}/send_list")
+
+
 def score_without_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of customers without demographics, scored by a model of their own."""
     requests = table(spark, data_dir, "score_requests")

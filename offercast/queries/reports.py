@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offercast.plans import conversion, journeys
+from offercast.plans import conversion, journeys, uplift
 from offercast.queries.folder import campaign, table, tables
 
 
@@ -56,6 +56,11 @@ def offer_window_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.offer_window_spend(*_log_and_catalogue(spark, data_dir))
 
 
+def offer_spend_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra spend of each offer's recipients over customers who got nothing in that wave."""
+    return uplift.offer_spend_uplift(campaign(spark, data_dir))
+
+
 def transaction_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with the offer that the customer viewed last before it."""
     return journeys.transaction_attribution(table(spark, data_dir, "transcript"))

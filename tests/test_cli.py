@@ -57,6 +57,11 @@ def test_from_raw_files_to_an_evaluation(spark, run, raw, small_dir, tmp_path):
     evaluated, invalid, no_outcome, no_prediction = map(int, report.splitlines()[3].split("|")[1:5])
     assert (evaluated + invalid, no_outcome, no_prediction) == (cases.num_rows, 0, 0)
 
+    offer = ResponseModel.load(spark, f"{tmp_path}/model").lookups.offers.dropna().first().offer_id
+    (tmp_path / "quotas.csv").write_text(f"offer_id,quota\n{offer},7\nunlisted,50\n")
+    run(f"plan --model {tmp_path}/model --quotas {tmp_path}/quotas.csv --result {tmp_path}/plan")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plan")["offer_id", "quota"]) == [(offer, 7)] * 7
+
 
 def test_a_store_is_seeded_and_takes_a_delivery(spark, run, raw, tmp_path):
     purchase = {"person": "newcomer", "event": "transaction", "time": 1, "value": {"amount": 2.5}}

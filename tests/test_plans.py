@@ -3,13 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from offercast.operators.hot_keys import HOT_KEY_ROWS, HotKeys
+from offercast.operators.small_tables import is_small
 from offercast.plans import features
 from offercast.queries import all_queries
 from offercast.queries.folder import SETTINGS, campaign
-from tests.support import assert_same_rows, configured, physical_plan, sql_table
+from tests.support import assert_same_rows, configured, physical_plan, sql_table, stored_plans
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -45,6 +45,7 @@ def test_spend_reads_only_the_purchases_and_columns_it_needs(spark, small_dir):
         "scoring_features",
         "point_in_time_features",
         "offer_window_spend",
+        "offer_spend_uplift",
         "transaction_attribution",
         "receipt_paths",
         "segment_conversion",
@@ -58,15 +59,8 @@ def test_analyses_use_neither_python_nor_nested_loops_nor_a_single_task(spark, s
 
 
 @pytest.mark.parametrize("name", ["split_by_time", "export_holdout"])
-def test_the_split_in_time_reads_no_purchases(spark, messy_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recorded(writer, path):
-        plans.append(physical_plan(writer._df, "formatted"))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
-    with configured(spark, {HOT_KEY_ROWS: "200"}):
+def test_the_split_in_time_reads_no_purchases(spark, messy_dir, name):
+    with configured(spark, {HOT_KEY_ROWS: "200"}), stored_plans() as plans:
         plans.append(physical_plan(all_queries()[name](spark, messy_dir), "formatted"))
     assert any("_slice" in plan for plan in plans)
     assert not any("EqualTo(event,transaction)" in plan or "amount" in plan for plan in plans)
@@ -82,6 +76,12 @@ def test_a_busy_account_without_demographics_is_left_out_before_labelling(spark,
     assert_same_rows(table, sql_table("training_features", sample_dir))
 
 
+def test_a_table_with_too_many_rows_is_ruled_out_without_reading_it(spark):
+    unreadable = spark.range(10**7).selectExpr("string(raise_error('read')) AS value")
+    assert not is_small(unreadable)
+    assert is_small(spark.range(10**7).where("id % 1000000 = 0"))
+
+
 def test_a_hot_key_threshold_that_cannot_be_honoured_is_refused(spark):
     with configured(spark, {HOT_KEY_ROWS: "2"}), pytest.raises(ValueError, match="at least 12"):
         HotKeys.find(spark.range(100_000), ["id"], [])
