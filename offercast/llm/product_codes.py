@@ -13,13 +13,14 @@ part in the fit and gets a null code. Repeated rows each count, and an empty tab
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.llm.anchors import BallTree, exact_type
@@ -27,6 +28,7 @@ from offercast.llm.frames import look_up, unused_name, with_fields
 from offercast.llm.text import list_array, pack_bytes, unpack_bytes
 from offercast.llm.workers import Batches, bound_batches, map_batches, then_release
 from offercast.operators.scratch import checkpoint, materialize
+from offercast.sources import filesystem
 
 # The components in a block of rows, and a limit to each under which a block's sums fit 64 bits.
 BLOCK_COMPONENTS = 2**20
@@ -119,6 +121,17 @@ class Codebooks:
         """A digest that ties codes to their codebooks: of all components, joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file. Codes cannot be decoded without it."""
+        entries = self.entries
+        stored = {"scale": self.scale, "shape": entries.shape, "entries": entries.tolist()}
+        filesystem.write_text(spark, path, json.dumps(stored))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        stored = json.loads(filesystem.read_text(spark, path))
+        return cls(np.array(stored["entries"], np.int64).reshape(stored["shape"]), stored["scale"])
+
     @property
     def _length(self) -> int:
         return self.entries.shape[0] * self.entries.shape[2]
@@ -151,7 +164,7 @@ class Codebooks:
         yield pa.record_batch({"entry": entry, "axis": axis, "count": count, "sum": total})
 
     def _improved(self, trees: DataFrame) -> Codebooks:
-        """One round. The driver gets no more rows than the codebooks have components."""
+        """One round. It collects no more rows than the codebooks have components."""
         totals = map_batches(trees, self._totals, _TOTALS).groupBy("entry", "axis")
         moved = self.entries.reshape(-1, self.entries.shape[2]).copy()
         for entry, axis, count, total in totals.sum("count", "sum").collect():

@@ -98,13 +98,14 @@ def test_the_query_equals_plain_k_means(spark, sample_dir):
     assert rows_of(queries.vector_codes(spark, sample_dir)) == expected
 
 
-def test_blocks_and_a_very_common_vector_change_nothing(spark, monkeypatch):
+def test_blocks_and_a_very_common_vector_change_nothing(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(product_codes, "BLOCK_COMPONENTS", 1_500)
     vectors, shape = clustered(4_000, 6, 4), CodeShape(parts=3, entries=20, rounds=3, scale=16)
     vectors[::3] = vectors[0]
     table = embeddings(spark, enumerate(vectors.tolist())).repartition(5)
     books, codes, errors = plain_k_means(vectors, shape)
-    codebooks = Codebooks.fit(table, shape)
+    Codebooks.fit(table, shape).save(spark, f"{tmp_path}/codebooks.json")
+    codebooks = Codebooks.load(spark, f"{tmp_path}/codebooks.json")
     coded = codebooks.encode(table).select("vec_id", "code", "error", codebooks.decode("code"))
     _, *got, decoded = map(list, zip(*rows_of(coded), strict=True))
     assert codebooks.entries.tolist() == books.tolist() and got == [codes, errors]
