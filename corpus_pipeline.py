@@ -8,7 +8,6 @@ empty table passes through every stage as an empty table.
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offercast import build_session
 from offercast.llm import bpe, mixing
@@ -21,24 +20,34 @@ from offercast.sources.sinks import write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules reject, null and empty texts among it. Repeats are judged alike."""
+    """Drop what the rules reject, null and empty texts among it.
+
+    A very long text is judged on all its words, and repeats are judged alike.
+    """
     return QualityRules.fit(*_labelled(spark, sf_dir)).keep_good(docs)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents. Null and empty texts stay, and repeats are judged alike."""
+    """Drop toxic documents. Null and empty texts stay.
+
+    A very long text is judged on all its sentences, and repeats are judged alike.
+    """
     return ToxicityModel.fit(*_labelled(spark, sf_dir)).keep_clean(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates keep the smallest id, and of repeated rows one. Wordless texts stay."""
+    """Of near duplicates keep the smallest id, and of repeated rows one.
+
+    Null and wordless texts stay, and a very long text is compared on all its shingles.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: never, once or twice.
 
-    A null source is a source of its own, wordless texts go, and repeated rows each count.
+    A null source is a source of its own, null and wordless texts go, and repeated rows each count.
+    A very long text is taken whole or not at all.
     """
     return mixing.apply_mix(docs, plan_word_mix(docs))
 
@@ -46,11 +55,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by ``token_ids`` and ``n_tokens``, and say whether it ``decodes_to_text``.
 
-    Every row stays, repeats included. A null text has no tokens.
+    Every row stays, repeats included. A null or empty text has no tokens, and a very long one is
+    encoded whole. Columns with one of these three names are replaced, and all others stay.
     """
-    encoded = bpe.encode_and_decode(docs, bpe.Vocabulary.load())
-    is_intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn("decodes_to_text", is_intact).drop("text", "decoded")
+    return bpe.encode_and_verify(docs, bpe.Vocabulary.load()).drop("text")
 
 
 STAGES = [

@@ -137,6 +137,25 @@ def encode_and_decode(
     return with_fields(documents, text_function(both_ways, f"struct<{fields}>")("text"))
 
 
+def encode_and_verify(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``n_tokens``, ``token_ids``, and whether the encoding ``decodes_to_text``.
+
+    The decoded bytes are compared where they are made, so only the verdict is sent back.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def verified(texts: pa.Array) -> pa.Array:
+        ids, counts = encoder.encode(texts)
+        is_intact = pc.equal(decoder.decode(ids, counts), texts.cast(pa.binary()))
+        columns = [pa.array(counts), list_array(ids, counts), is_intact]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "token_ids", "decodes_to_text"])
+
+    fields = "struct<n_tokens long, token_ids array<int>, decodes_to_text boolean>"
+    encoded = with_fields(documents, text_function(verified, fields)("text"))
+    is_valid = F.coalesce(F.is_valid_utf8("text"), F.lit(True))
+    return encoded.withColumn("decodes_to_text", F.col("decodes_to_text") & is_valid)
+
+
 class Encoder:
     """Encodes batches of texts: each distinct piece once, and all their trees level by level.
 

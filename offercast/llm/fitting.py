@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offercast.llm.frames import unused_name
 from offercast.llm.text import valid_text
+from offercast.llm.workers import map_batches
 
 
 def labelled_sample(
@@ -57,5 +58,5 @@ def fit_in_tasks(spark: SparkSession, fit: Callable[[int], object], count: int)
             for number in batch["id"].to_pylist():
                 yield pa.record_batch({"number": [number], "fitted": [pickle.dumps(fit(number))]})
 
-    fits = spark.range(count, numPartitions=count).mapInArrow(run, "number long, fitted binary")
+    fits = map_batches(spark.range(count, numPartitions=count), run, "number long, fitted binary")
     return [pickle.loads(fitted) for _, fitted in sorted(fits.collect())]

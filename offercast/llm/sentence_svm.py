@@ -12,7 +12,7 @@ from string import ascii_lowercase
 import numpy as np
 
 from offercast.llm.sentences import Sentences
-from offercast.llm.string_kernel import Landmarks, word_vectors
+from offercast.llm.string_kernel import Landmarks, SparseRows, word_vectors
 
 COST = 1.5
 RELABELLING_ROUNDS = 3
@@ -20,6 +20,8 @@ RELABELLING_ROUNDS = 3
 # those far from the margin have no say in an SVM.
 WORKING_SET = 6_000
 NEWTON_STEPS = 20
+# The features are one dense matrix. Whatever else is dense is made for so many rows at a time.
+ROWS_AT_ONCE = 1_024
 
 # A rarer word may look like an insult by chance, and disguises would only confirm the mistake.
 MIN_INSULT_COUNT = 5
@@ -56,10 +58,8 @@ class SentenceSvm:
         for _ in range(RELABELLING_ROUNDS):
             clean = np.union1d(clean, _highest(margins, ~in_toxic_text, WORKING_SET // 2))
             working = sentences.take(np.append(clean, _highest(lots, is_toxic, WORKING_SET)))
-            shape = (len(working), len(chosen))
-            summed = kernel.sum_rows(working.codes, working.sentence_of_words(), shape)
             normal, bias = fit_linear_svm(
-                np.vstack([summed, chosen.kernel_matrix(disguised)]) @ whitening,
+                _features(working, kernel, chosen.kernel_matrix(disguised), whitening),
                 np.append(is_toxic_text[working.owners], np.ones(len(disguised), bool)),
             )
             word_values = kernel.times(whitening @ normal)
@@ -81,23 +81,44 @@ class SentenceSvm:
 
 def fit_linear_svm(features: np.ndarray, is_positive: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the squared hinge loss, by Newton steps in the primal."""
-    signed = np.column_stack([features, np.ones(len(features))])
-    signed[~is_positive] *= -1
+    signs = np.where(is_positive, 1.0, -1.0)
+
+    def slack(solution: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (features @ solution[:-1] + solution[-1]), 0)
 
     def objective(solution: np.ndarray) -> float:
-        return solution @ solution + COST * np.sum(np.maximum(1 - signed @ solution, 0) ** 2)
+        return solution @ solution + COST * np.sum(slack(solution) ** 2)
 
-    solution = np.zeros(signed.shape[1])
+    solution = np.zeros(features.shape[1] + 1)
     for _ in range(NEWTON_STEPS):
-        support = signed[signed @ solution < 1]
-        curvature = support.T @ support + np.eye(len(solution)) / COST
-        step = np.linalg.solve(curvature, support.sum(axis=0)) - solution
+        curvature, pull = np.eye(len(solution)) / COST, np.zeros(len(solution))
+        for rows in _in_chunks(np.flatnonzero(slack(solution))):
+            support = np.column_stack([features[rows], np.ones(len(rows))])
+            curvature += support.T @ support
+            pull += signs[rows] @ support
+        step = np.linalg.solve(curvature, pull) - solution
         if np.abs(step).max() < 1e-6:
             break
         solution = min((solution + step / 2**halvings for halvings in range(4)), key=objective)
     return solution[:-1], float(solution[-1])
 
 
+def _features(
+    sentences: Sentences, kernel: SparseRows, of_words: np.ndarray, whitening: np.ndarray
+) -> np.ndarray:
+    """The Nyström features of the sentences, followed by those of some single words."""
+    features = np.empty((len(sentences) + len(of_words), whitening.shape[1]))
+    for rows in _in_chunks(np.arange(len(sentences))):
+        chunk, shape = sentences.take(rows), (len(rows), len(whitening))
+        features[rows] = kernel.sum_rows(chunk.codes, chunk.sentence_of_words(), shape) @ whitening
+    features[len(sentences) :] = of_words @ whitening
+    return features
+
+
+def _in_chunks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + ROWS_AT_ONCE] for start in range(0, len(rows), ROWS_AT_ONCE)]
+
+
 def _choose_landmarks(sentences: Sentences, is_toxic_text: np.ndarray, count: int) -> Landmarks:
     """The words most typical of toxic texts, and the common words that look most like them."""
     size = len(sentences.vocabulary)

@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from offercast.llm.workers import bound_batches, then_release
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,11 +29,15 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     U+FFFD in place of bytes that are not UTF-8.
     """
 
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start, stop in runs(pc.binary_length(batch).to_numpy(), SLICE_BYTES):
-                yield compute(batch[start:stop])
+                yield batch[start:stop]
+
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(map(compute, slices(batches)))
 
+    bound_batches(SparkSession.active())
     function = F.arrow_udf(over_texts, result_type)
     return lambda text: function(valid_text(text))
 
@@ -169,19 +175,23 @@ class Lexicon:
 
 
 class Memo(dict):
-    """Remembers a function of short strings, and forgets everything when it is full."""
+    """Remembers a function from short bytes to bytes, and forgets everything when it is full."""
 
-    MAX_ENTRIES = 400_000
+    MAX_BYTES = 32 * 2**20
     MAX_KEY_LENGTH = 64
+    # What two objects and their slot take, besides their contents.
+    ENTRY_BYTES = 120
 
-    def __init__(self, function: Callable) -> None:
+    def __init__(self, function: Callable[[bytes], bytes]) -> None:
         super().__init__()
-        self._function = function
+        self._function, self._bytes = function, 0
 
-    def __missing__(self, key: str | bytes) -> object:
+    def __missing__(self, key: bytes) -> bytes:
         value = self._function(key)
         if len(key) <= self.MAX_KEY_LENGTH:
-            if len(self) >= self.MAX_ENTRIES:
+            if self._bytes >= self.MAX_BYTES:
                 self.clear()
+                self._bytes = 0
             self[key] = value
+            self._bytes += len(key) + len(value) + self.ENTRY_BYTES
         return value

@@ -3,9 +3,11 @@
 from itertools import accumulate
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from offercast.llm import workers
 from offercast.llm.components import connected_components
 from offercast.llm.fitting import collect_sample, labelled_sample
 from offercast.llm.frames import look_up, running_totals
@@ -25,6 +27,20 @@ def test_a_lookup_spreads_a_hot_key_and_loses_no_row(spark):
     assert found.to_pandas().query("key == -1")["task"].value_counts().max() < 300
 
 
+def test_batches_are_bounded_unless_the_session_has_its_own_limit(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        texts = spark.range(2_000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+        return max(workers.map_batches(texts, sizes, "size long").collect()).size
+
+    spark.conf.unset(workers.BATCH_BYTES_SETTING)
+    assert largest_batch() < 1.1 * workers.BATCH_BYTES
+    with configured(spark, {workers.BATCH_BYTES_SETTING: "100m"}):
+        assert largest_batch() > 20_000_000
+
+
 def test_running_totals_carry_over_from_block_to_block(spark):
     rows = spark.range(200).selectExpr("id", "nullif(id % 2, 0) AS part", "id DIV 7 AS block")
     summed = running_totals(rows.withColumn("n", rows.id), ["part"], "block", ["id"], ["n"])

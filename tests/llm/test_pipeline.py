@@ -63,10 +63,13 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_dir, name, stag
     rows += [(None, prose(200, 0), "en", "a", 1), (9, prose(100_000, 1), "en", "a", 1)]
     rows += [(10, prose(200, 2), "en", None, 1)] * 2
     schema = queries.table(spark, small_dir, "documents").schema
-    documents = with_clashes(constant_table(spark, rows, schema), "kept score size n_tokens")
+    documents = constant_table(spark, rows, schema)
+    documents = with_clashes(documents, "kept score size n_tokens decoded")
 
     result = stage(spark, documents, small_dir)
     kept = Counter(row.doc_id for row in result.select("doc_id").collect())
     assert kept[None] and kept[9] and (kept[10] == 1) == (name == "near_duplicates")
+    assert kept[0] == kept[1] == (name not in ("quality_rules", "source_mixing"))
     assert result.columns == documents.columns or name == "bpe_encoding"
+    assert dict(result.dtypes)["decoded"] == "string"
     assert stage(spark, documents.limit(0), small_dir).count() == 0
