@@ -16,9 +16,6 @@ from offercast.llm.string_kernel import Landmarks, SparseRows, word_vectors
 
 COST = 1.5
 RELABELLING_ROUNDS = 3
-# Sentences per class to start with. Each round adds the clean ones that looked most toxic, since
-# those far from the margin have no say in an SVM.
-WORKING_SET = 6_000
 NEWTON_STEPS = 20
 # The features are one dense matrix. Whatever else is dense is made for so many rows at a time.
 ROWS_AT_ONCE = 1_024
@@ -41,23 +38,28 @@ class SentenceSvm:
     bias: float
 
     @classmethod
-    def fit(cls, sentences: Sentences, is_toxic_text: np.ndarray, landmarks: int) -> SentenceSvm:
+    def fit(
+        cls, sentences: Sentences, is_toxic_text: np.ndarray, landmarks: int, working_set: int
+    ) -> SentenceSvm:
         """Learn from sentences that start with the label of their text.
 
         Most sentences of a toxic text are harmless. So after each fit only those stay labelled
         toxic that are their text's worst or lie on the toxic side, as in multiple-instance SVMs.
         A text of one sentence simply keeps its label. The insults found so far are added with a
         letter inserted, so that the margin leaves room for such spellings.
+
+        A fit has up to ``working_set`` sentences of each label, drawn at random. Each round adds
+        the clean ones that looked most toxic among all, as those far from the margin have no say.
         """
         chosen = _choose_landmarks(sentences, is_toxic_text, landmarks)
         kernel, whitening = chosen.kernel(sentences.vocabulary), _whitening(chosen)
         random, disguised = np.random.default_rng(0), []
         in_toxic_text = is_toxic = is_toxic_text[sentences.owners]
         margins = lots = random.random(len(sentences))
-        clean = _highest(lots, ~in_toxic_text, WORKING_SET)
+        clean = _highest(lots, ~in_toxic_text, working_set)
         for _ in range(RELABELLING_ROUNDS):
-            clean = np.union1d(clean, _highest(margins, ~in_toxic_text, WORKING_SET // 2))
-            working = sentences.take(np.append(clean, _highest(lots, is_toxic, WORKING_SET)))
+            clean = np.union1d(clean, _highest(margins, ~in_toxic_text, working_set // 2))
+            working = sentences.take(np.append(clean, _highest(lots, is_toxic, working_set)))
             normal, bias = fit_linear_svm(
                 _features(working, kernel, chosen.kernel_matrix(disguised), whitening),
                 np.append(is_toxic_text[working.owners], np.ones(len(disguised), bool)),

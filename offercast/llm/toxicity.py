@@ -38,6 +38,9 @@ class ToxicityModel:
 
     A null or empty text scores like a text without any suspect word, a long text is read to its
     end, and an empty table gives no rows.
+
+    Like the labels, the score describes a document as a whole. One abusive sentence among thousands
+    of clean words therefore scores low; ``worst_margin`` finds it whatever surrounds it.
     """
 
     svm: SentenceSvm
@@ -51,11 +54,16 @@ class ToxicityModel:
         max_documents: int = 3_000,
         max_bytes: int = 12 * 2**20,
         landmarks: int = 384,
+        working_set: int | None = 6_000,
     ) -> ToxicityModel:
         """Learn from ``labels.toxic`` of a sample within ``max_documents`` and ``max_bytes``.
 
         The documents may be single sentences. The probabilities are fitted to margins from folds
         that the SVM has not seen. If the sample holds no toxic text, all scores are near 0.
+
+        The SVM starts from at most ``working_set`` of the sample's sentences per label, and adds
+        the clean ones that it finds hardest. With None it uses them all, which takes eight bytes
+        per sentence and landmark in a task.
         """
         labelled = labelled_sample(documents, labels, "toxic", max_documents)
         sample = collect_sample(labelled, "doc_id", "text", max_documents, max_bytes)
@@ -66,7 +74,8 @@ class ToxicityModel:
         folds = (place_by_label % CALIBRATION_FOLDS)[sentences.owners]
 
         def fit_without(fold: int) -> tuple:
-            svm = SentenceSvm.fit(sentences.take(folds != fold).compacted(), is_toxic, landmarks)
+            seen = sentences.take(folds != fold).compacted()
+            svm = SentenceSvm.fit(seen, is_toxic, landmarks, working_set or len(seen))
             unseen = svm.margins(sentences.take(folds == fold).compacted())
             return unseen, svm.landmarks.words, svm.weights, svm.bias
 
@@ -85,6 +94,10 @@ class ToxicityModel:
         """How likely the text is to be labelled toxic, from 0 to 1."""
         return text_function(self._probabilities, "double")(text)
 
+    def worst_margin(self, text: Column | str) -> Column:
+        """The margin of the text's most toxic sentence: above 0 if it offends, null without any."""
+        return text_function(self._worst_margins, "double")(text)
+
     def assess(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score`` and ``predicted`` (1 from the threshold on), replacing such columns."""
         scored = documents.withColumn("score", self.probability("text"))
@@ -99,6 +112,11 @@ class ToxicityModel:
         evidence = _evidence(sentences, self.svm.margins(sentences), len(texts))
         return pa.array(_sigmoid(evidence @ self.calibration))
 
+    def _worst_margins(self, texts: pa.Array) -> pa.Array:
+        sentences, worst = Sentences.of(texts), np.full(len(texts), -np.inf)
+        np.maximum.at(worst, sentences.owners, self.svm.margins(sentences))
+        return pa.array(worst, mask=np.isinf(worst))
+
 
 def _evidence(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarray:
     """Per text: 1, its worst sentence, and the root of its offending sentences per 100 words.

@@ -1,7 +1,10 @@
 """The string kernel against its definition, and the classifier on held-out documents."""
 
+import math
+import re
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 from random import Random
 from zlib import crc32
 
@@ -10,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offercast.llm import queries, string_kernel
+from offercast.llm import queries, sentence_svm, string_kernel, toxicity
 from offercast.llm.sentence_svm import COST, fit_linear_svm
 from offercast.llm.sentences import Sentences
 from offercast.llm.toxicity import ToxicityModel
@@ -39,24 +42,62 @@ def model(spark):
     return ToxicityModel.fit(corpus(spark, texts), labels(spark, [1] * 60 + [0] * 300))
 
 
-def test_the_kernel_equals_its_definition():
-    def vector(word: str) -> Counter:
-        letters, weights = f" {''.join(filter(str.isalpha, word.lower()))} ", Counter()
-        for places in combinations(range(len(letters)), string_kernel.LENGTH):
-            gaps = places[-1] - places[0] + 1 - len(places)
-            if gaps <= string_kernel.MAX_GAPS:
-                weights["".join(letters[place] for place in places)] += string_kernel.DECAY**gaps
-        return weights
+@cache
+def unit_vector(word: str) -> dict[str, float]:
+    letters, weights = f" {''.join(filter(str.isalpha, word.lower()))} ", Counter()
+    for places in combinations(range(len(letters)), string_kernel.LENGTH):
+        gaps = places[-1] - places[0] + 1 - len(places)
+        if gaps <= string_kernel.MAX_GAPS:
+            weights["".join(letters[place] for place in places)] += string_kernel.DECAY**gaps
+    return {key: weight / math.hypot(*weights.values()) for key, weight in weights.items()}
+
 
-    def product(a: str, b: str) -> float:
-        return sum(weight * vector(b)[key] for key, weight in vector(a).items())
+def plain_kernel(a: str, b: str) -> float:
+    cosine = sum(weight * unit_vector(b).get(key, 0) for key, weight in unit_vector(a).items())
+    value = cosine**string_kernel.DEGREE
+    return value if value >= string_kernel.NEGLIGIBLE else 0
 
+
+def test_the_kernel_equals_its_definition():
     words = ["stupid", "S.t.u.p.i.d!", "stuupid", "cupid", "bananana", "anana", "Éléphant", "a", ""]
-    products = np.array([[product(a, b) for b in words] for a in words])
-    norms = np.sqrt(np.maximum(products.diagonal(), 1))
-    expected = (products / np.outer(norms, norms)) ** string_kernel.DEGREE
-    kernel = string_kernel.Landmarks(words).kernel_matrix(words)
-    assert kernel == pytest.approx(np.where(expected < string_kernel.NEGLIGIBLE, 0, expected))
+    expected = np.array([[plain_kernel(a, b) for b in words] for a in words])
+    assert string_kernel.Landmarks(words).kernel_matrix(words) == pytest.approx(expected)
+
+
+def test_margins_and_scores_equal_sums_over_all_words_and_landmarks(spark, model):
+    landmarks = list(zip(model.svm.landmarks.words, model.svm.weights, strict=True))
+
+    def margin(sentence: str) -> float:
+        pairs = product(sentence.split(), landmarks)
+        return model.svm.bias + sum(w * plain_kernel(word, other) for word, (other, w) in pairs)
+
+    def plainly(text: str) -> tuple[float, float]:
+        margins = [margin(sentence) for sentence in re.split(r"(?<=\.)\s", text)]
+        offences = [min(max((value + 1) / 2, 0), 1) ** 2 for value in margins]
+        density = 100 * sum(offences) / (len(text.split()) + toxicity.DENSITY_SMOOTHING)
+        odds = math.exp(model.calibration @ [1, max(offences), math.sqrt(density)])
+        return max(margins), odds / (1 + odds)
+
+    texts = [insulting(word, n, 60) for n, word in enumerate(["stupid", "pathxetic", "kind"])]
+    measures = (model.worst_margin("text"), model.probability("text"))
+    for text, *measured in corpus(spark, texts).select("text", *measures).collect():
+        assert measured == pytest.approx(plainly(text))
+
+
+def test_a_long_clean_text_dilutes_the_score_but_not_the_worst_margin(spark, model):
+    texts = [f"{prose(words, 5)}.\nstupid worthless." for words in (1, 20_000)] + [None]
+    measures = (model.probability("text"), model.worst_margin("text"))
+    alone, buried, null = rows_of(corpus(spark, texts).select("doc_id", *measures))
+    assert alone[1] > buried[1] and buried[2] == alone[2] > 0 and null[2] is None
+
+
+def test_without_a_working_set_every_sentence_is_fitted_on(monkeypatch):
+    sizes, fit = [], sentence_svm.fit_linear_svm
+    monkeypatch.setattr(sentence_svm, "fit_linear_svm", lambda x, y: sizes.append(y) or fit(x, y))
+    sentences = Sentences.of(pa.array(["stupid. " * 300, "fine words. " * 500]))
+    for working_set in (100, len(sentences)):
+        sentence_svm.SentenceSvm.fit(sentences, np.array([True, False]), 8, working_set)
+    assert [(sum(labels), sum(~labels)) for labels in sizes[::3]] == [(100, 100), (300, 500)]
 
 
 def test_the_svm_reaches_the_minimum_of_its_loss():
