@@ -50,6 +50,15 @@ from offercast.llm.text import (
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Surely one whole match of that pattern: Latin letters, perhaps after a blank.
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# The letters and digits that Unicode added after version 16.0, by which tiktoken splits texts.
+NEWER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEWER_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 LEAF_BYTES = 4
@@ -83,6 +92,15 @@ class Vocabulary:
         return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
 
 
+def split_pattern() -> regex.Pattern:
+    """``SPLIT_PATTERN`` with the letters and digits of Unicode 16.0, where ``regex`` knows more."""
+    pattern = SPLIT_PATTERN
+    for kind, newer in ((r"\p{L}", NEWER_LETTERS), (r"\p{N}", NEWER_DIGITS)):
+        listed = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), newer)
+        pattern = pattern.replace(kind, f"[{kind}--[{listed}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` without special tokens."""
     encoder = Encoder(vocabulary)
@@ -166,7 +184,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
         self._spellings = pa.array(vocabulary.spellings(), pa.binary())
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern = split_pattern()
         self._windows = Memo(self._merge)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -41,6 +41,26 @@ def test_very_long_pieces_are_encoded_as_by_tiktoken(encoder, true_ids):
     assert encoded(encoder, texts) == list(map(true_ids, texts))
 
 
+def test_every_code_point_is_split_as_by_tiktoken():
+    """With tokens for a last byte and the probe after it, the ids show where the pattern cuts."""
+    probes = b"a1."
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [bytes([byte, probe]) for byte in range(256) for probe in probes]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    settings = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    encode = tiktoken.Encoding("probes", **settings).encode_ordinary
+    characters, pattern = [*range(0xD800), *range(0xE000, 0x110000)], bpe.split_pattern()
+    for probe in probes.decode():
+        text = "".join(f"{chr(code)}{probe}\n" for code in characters)
+        ours = [ranks[piece.encode()[-2:]] for piece in pattern.findall(text) if probe in piece]
+        assert np.array_equal(ours, [n for n in encode(text) if ord(probe) in tokens[n]])
+
+
+def test_letters_newer_than_the_vocabulary_are_no_letters(encoder, true_ids):
+    texts = ["\u0558's", "a\U0003d000b 1\U00011de02"]
+    assert encoded(encoder, texts) == list(map(true_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_windows_grow_far_enough_whatever_the_order_of_ranks(seed):
     dice = Random(seed)
