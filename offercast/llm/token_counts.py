@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.bpe import Vocabulary, token_count
-from offercast.llm.frames import running_totals
+from offercast.llm.frames import running_totals, unused_name
 from offercast.operators.scratch import materialize
 
 LENGTHS_PER_BLOCK = 64
@@ -28,19 +28,22 @@ def length_histogram(
     ``truncated_tokens`` is what remains when every document is cut to it.
 
     A null text has length 0, null is a group of its own, and a repeated row counts each time. An
-    empty table gives no rows. Columns other than ``text`` and ``by`` are ignored.
+    empty table gives no rows. A very long text is counted whole. Columns other than ``text`` and
+    ``by`` are ignored, and one of ``by`` that has a result column's name gets the prefix ``by_``.
     """
-    lengths = documents.select(*by, token_count("text", vocabulary).alias("n_tokens"))
-    counts = materialize(lengths.groupBy(*by, "n_tokens").agg(F.count("*").alias("documents")))
+    groups = {unused_name(): name for name in by}
+    renamed = (F.col(name).alias(group) for group, name in groups.items())
+    lengths = documents.select(*renamed, token_count("text", vocabulary).alias("n_tokens"))
+    counts = materialize(lengths.groupBy(*groups, "n_tokens").agg(F.count("*").alias("documents")))
     length = F.col("n_tokens")
     counts = counts.withColumns(
         {"tokens": length * F.col("documents"), "block": F.floor(length / LENGTHS_PER_BLOCK)}
     )
-    summed = running_totals(counts, by, "block", ["n_tokens"], ["documents", "tokens"])
+    summed = running_totals(counts, list(groups), "block", ["n_tokens"], ["documents", "tokens"])
     at_least = F.col("documents_total") - F.col("documents_before")
     at_most = F.col("documents_before") + F.col("documents")
-    return summed.select(
-        *by,
+    histogram = summed.select(
+        *groups,
         "n_tokens",
         "documents",
         at_least.alias("documents_at_least"),
@@ -50,6 +53,8 @@ def length_histogram(
         (at_most / F.col("documents_total")).alias("quantile"),
         (F.col("tokens_before") + length * at_least).alias("truncated_tokens"),
     )
+    names = (f"by_{name}" if name in histogram.columns else name for name in by)
+    return histogram.withColumnsRenamed(dict(zip(groups, names, strict=True)))
 
 
 def truncated_totals(

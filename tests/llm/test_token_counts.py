@@ -59,3 +59,10 @@ def test_null_is_a_group_and_an_empty_table_has_no_rows(spark, vocabulary):
     totals = grouped.select("lang", "total_documents", "total_tokens").distinct()
     assert rows_of(totals) == [(None, 1, 1), (True, 2, 2)]
     assert token_counts.length_histogram(corpus(spark, []), vocabulary).count() == 0
+
+
+def test_groups_may_be_named_like_working_and_result_columns(spark, vocabulary):
+    documents = with_clashes(corpus(spark, ["a", "a b"]), "block tokens documents")
+    grouped = token_counts.length_histogram(documents, vocabulary, ["block", "tokens", "documents"])
+    shown = grouped.select("block", "tokens", "by_documents", "n_tokens", "documents_at_least")
+    assert rows_of(shown) == [("extra", "extra", "extra", 1, 2), ("extra", "extra", "extra", 2, 1)]
