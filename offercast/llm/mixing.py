@@ -80,8 +80,9 @@ def plan_mix(documents: DataFrame, recipe: Recipe, size: Column, quality: Column
     Documents are taken whole, so a source misses its target by at most half of one document. Keys
     depend only on the seed, id, source and text, so reruns agree however the input is partitioned.
     Null is a source and an id like any other. A null or negative size is 0, and such a document
-    is never taken. Repeated rows each count and are taken one after the other. An empty table
-    gives no rows, and other columns are ignored.
+    is never taken. A very long text is measured whole and never cut to fit. Repeated rows each
+    count and are taken one after the other. An empty table gives no rows, and other columns are
+    ignored.
     """
     drawn = materialize(_draw_keys(documents, size, quality, recipe.seed))
     targets = broadcast_if_small(materialize(source_targets(drawn, recipe)))

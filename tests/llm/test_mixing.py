@@ -1,6 +1,8 @@
 """Source targets against plain resharing, and the properties of the weighted sample."""
 
-from collections import Counter
+import math
+import unicodedata
+from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
@@ -64,6 +66,27 @@ def test_the_query_meets_its_targets_without_python(spark, sample_dir):
     assert "Python" not in physical_plan(plan)
 
 
+def test_the_chosen_documents_are_those_of_a_plain_sort_and_prefix_sum(spark):
+    table = documents(spark)
+    fingerprint = F.xxhash64(F.isnull("source"), "source", "text")
+    by_source, expected = defaultdict(list), Counter()
+    for doc_id, text, source, bits in table.select(
+        "doc_id", "text", "source", F.xxhash64(F.lit(0), "doc_id", fingerprint)
+    ).collect():
+        plain = [c for c in text or "" if c == " " or unicodedata.category(c) in ("Ll", "Lo")]
+        quality = len("".join(plain).encode()) / len(text.encode()) if plain else 1e-12
+        key = -math.log(((bits % 2**64 >> 12) + 0.5) / 2**52) / quality
+        by_source[source].append((key, doc_id, len(words_of(text))))
+
+    sizes = {source: sum(size for *_, size in drawn) for source, drawn in by_source.items()}
+    for source, target in reshared(sizes).items():
+        epochs, rest = divmod(target, max(sizes[source], 1))
+        for _, doc_id, size in sorted(by_source[source]):
+            expected[doc_id, size * (epochs + (size / 2 <= rest))] += 1
+            rest -= size
+    assert Counter(rows_of(queries.plan_word_mix(table).select("doc_id", "taken"))) == expected
+
+
 def test_reruns_agree_however_the_rows_lie(spark):
     scattered = documents(spark, ROWS[::-1]).repartition(7)
     assert_same_rows(queries.plan_word_mix(scattered), queries.plan_word_mix(documents(spark)))

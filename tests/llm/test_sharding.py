@@ -11,12 +11,12 @@ TEXTS = [*ODD_TEXTS, prose(20_000, 0), *(prose(n % 50, n) for n in range(500))]
 LIMIT = 4_000
 
 
-def split(rows: list[tuple[str, int]], prefix: str = "") -> dict[str, tuple[int, int]]:
+def split(rows: list[tuple[str, int]], prefix: str = "", limit: int = LIMIT) -> dict[str, tuple]:
     """Rows and bytes per shard, from each row's bits and bytes."""
     rows = [row for row in rows if row[0].startswith(prefix)]
     size = sum(size for _, size in rows)
-    if size > LIMIT and len({bits for bits, _ in rows}) > 1:
-        return split(rows, prefix + "0") | split(rows, prefix + "1")
+    if size > limit and len({bits for bits, _ in rows}) > 1:
+        return split(rows, prefix + "0", limit) | split(rows, prefix + "1", limit)
     return {f"b{prefix}": (len(rows), size)} if rows else {}
 
 
@@ -50,10 +50,14 @@ def test_growth_moves_a_document_only_within_its_old_bucket(spark):
     assert 0 < sum(after[doc_id] != shard for doc_id, shard in before.items()) < 200
 
 
-def test_the_query_lists_every_document_once(spark, small_dir):
+def test_the_query_lists_every_document_once_with_its_shard(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(queries, "SHARD_BYTES", 10 * LIMIT)
     documents = queries.table(spark, small_dir, "documents")
-    listed = queries.shard_documents(spark, small_dir).select("doc_id", "n_bytes")
-    assert rows_of(listed) == rows_of(documents.select("doc_id", F.octet_length("text")))
+    measured = documents.select("doc_id", F.xxhash64("doc_id", "text"), F.octet_length("text"))
+    rows = [(doc_id, f"{hashed % 2**64:064b}", size) for doc_id, hashed, size in rows_of(measured)]
+    shards = split([row[1:] for row in rows], limit=10 * LIMIT)
+    expected = [(n, s, size) for n, bits, size in rows for s in shards if f"b{bits}".startswith(s)]
+    assert len(shards) > 8 and rows_of(queries.shard_documents(spark, small_dir)) == expected
 
 
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
