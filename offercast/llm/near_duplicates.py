@@ -47,8 +47,9 @@ def duplicate_groups(documents: DataFrame, likeness: Likeness = DEFAULT_LIKENESS
     ``component_id`` is the smallest id that a chain of links reaches, and the document with that
     id is ``kept``. A null text, or one without words, has no shingles and is linked with nothing.
     Rows are grouped by their text alone: repeated rows get the same result, and different texts
-    under one id are not linked by it. A null id counts as the largest. An empty table gives no
-    rows, and other columns are ignored.
+    under one id are not linked by it. A null id counts as the largest. A very long text is
+    compared whole, and has fewer others in its tile. An empty table gives no rows, and other
+    columns are ignored.
     """
     grouped = _with_groups(documents, likeness)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))

@@ -6,15 +6,15 @@ one link per set.
 
 A cell too large for one tile is dealt into blocks. After the blocks have been settled on their
 own, a large group of near copies is one component and needs no further comparison, and texts that
-only share a passage are ruled out by counting shingles. Whatever is left is compared block against
-block, so no link is lost.
+only share a passage are ruled out by counting shingles. What is left of overlapping cells is
+merged, and then compared block against block, so no link is lost.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offercast.llm.components import connected_components
@@ -44,9 +44,13 @@ def confirmed_components(
 
     in_large_cells = dealt.where(F.col("blocks") > 1).join(roots, "node", "left")
     rooted = in_large_cells.select(*members.columns, F.coalesce("root", "node").alias("root"))
-    unsettled = store(_able_to_link(store(rooted), sets, percent, store))
-    tile = ["cell", "block", "other_block"]
-    links = _link_tiles(_pair_blocks(unsettled, store), tile, sets, percent)
+    unsettled = store(_in_divided_cells(store(rooted), store).select(*rooted.columns))
+    if not unsettled.isEmpty():
+        unsettled = store(_able_to_link(unsettled, sets, percent, store))
+    if unsettled.isEmpty():
+        return roots
+    paired = _pair_blocks(store(_merge_overlapping(unsettled, store)), store)
+    links = _link_tiles(paired, ["cell", "block", "other_block"], sets, percent)
     return connected_components(roots.union(links), store)
 
 
@@ -93,16 +97,45 @@ def _link_tiles(placed: DataFrame, tile: Sequence[str], sets: DataFrame, percent
     return tiles.applyInArrow(link, "node long, root long")
 
 
+def _in_divided_cells(rooted: DataFrame, store: Store) -> DataFrame:
+    """The members of cells that hold several components, with the cell's ``smallest`` set size."""
+    is_divided = (F.min("root") != F.max("root")).alias("is_divided")
+    cells = rooted.groupBy("cell").agg(is_divided, F.min("n_shingles").alias("smallest"))
+    return look_up(rooted, store(cells.where("is_divided")), "cell")
+
+
 def _able_to_link(rooted: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Leave out sets that have less than ``percent`` of their shingles in any other component."""
+    """Leave out the sets of which too few shingles lie in any other component.
+
+    Linked sets have ``percent`` of either in common, and ``percent / (100 + percent)`` of their
+    sizes added up. The second test is the sharper one once the first has removed the small sets.
+    """
     nodes = store(rooted.select("node", "root").distinct())
     held = sets.join(broadcast_if_small(nodes), "node")
     held = held.select("node", "root", F.explode("shingles").alias("shingle"))
     is_shared = F.min("root") != F.max("root")
     shared = held.groupBy("shingle").agg(is_shared.alias("is_shared")).where("is_shared")
-    shared_per_set = look_up(held, store(shared), "shingle").groupBy("node").count()
-    is_able = 100 * F.col("count") >= percent * F.col("n_shingles")
-    return rooted.join(shared_per_set, "node").where(is_able).drop("count")
+    shared_per_set = look_up(held, materialize(shared), "shingle").groupBy("node").count()
+    common, size = F.col("count"), F.col("n_shingles")
+    able = materialize(rooted.join(shared_per_set, "node").where(100 * common >= percent * size))
+    fits_smallest = (100 + percent) * common >= percent * (size + F.col("smallest"))
+    return _in_divided_cells(able, store).where(fits_smallest).select(*rooted.columns)
+
+
+def _merge_overlapping(unsettled: DataFrame, store: Store) -> DataFrame:
+    """Make one cell of several that hold mostly the same sets, so that a pair meets only once.
+
+    Cells are merged only if their union is no larger than what a set would meet in them apart.
+    """
+    homes = unsettled.withColumn("home", F.min("cell").over(Window.partitionBy("node")))
+    union, blocks = F.min("home").alias("union"), _blocks_needed().alias("blocks")
+    placed = look_up(unsettled, store(homes.groupBy("cell").agg(union, blocks)), "cell")
+    once = placed.groupBy("union", "node", "n_shingles").agg(F.sum("blocks").alias("met"))
+    pays = _blocks_needed() <= F.greatest(F.avg("met"), F.lit(1.0))
+    unions = store(once.groupBy("union").agg(pays.alias("pays")))
+    cell = F.when(F.col("pays"), -1 - F.col("union")).otherwise(F.col("cell"))
+    merged = look_up(placed, unions, "union").withColumn("cell", cell)
+    return merged.select(*unsettled.columns).distinct()
 
 
 def _pair_blocks(unsettled: DataFrame, store: Store) -> DataFrame:

@@ -6,10 +6,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from offercast.llm import queries, verification
 from offercast.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from offercast.llm.sketches import EMPTY_BIN, ShingleSets
+from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import constant_table
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import rows_of
@@ -85,6 +87,27 @@ def test_large_groups_around_the_threshold_and_a_common_passage(spark, monkeypat
     assert rows_of(duplicate_groups(corpus(spark, texts))) == by_all_pairs(enumerate(texts))
 
 
+def test_edits_of_one_template_are_not_compared_block_against_block(spark, monkeypatch):
+    shipped, link_tiles = [], verification._link_tiles
+    monkeypatch.setattr(verification, "BLOCK_SETS", 64)
+    monkeypatch.setattr(
+        verification, "_link_tiles", lambda *given: shipped.append(given[0]) or link_tiles(*given)
+    )
+    texts = [edited(prose(90, 0), 1 + n % 4, n) for n in range(1_000)]
+    assert rows_of(duplicate_groups(corpus(spark, texts))) == by_all_pairs(enumerate(texts))
+    assert sum(sets.count() for sets in shipped[1:]) < 2 * len(texts)
+
+
+def test_overlapping_cells_are_merged_only_where_that_saves_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_SETS", 10)
+    cells = {0: range(100), 1: range(1, 110), 200: range(200, 300), 299: range(299, 400)}
+    rows = [(cell, node, 50, node) for cell, nodes in cells.items() for node in nodes]
+    members = constant_table(spark, rows, "cell long, node long, n_shingles long, root long")
+    merged = verification._merge_overlapping(members, materialize).groupBy("cell")
+    spans = merged.agg(F.min("node"), F.count("*")).drop("cell")
+    assert rows_of(spans) == [(0, 110), (200, 100), (299, 101)]
+
+
 def test_links_between_the_blocks_of_one_cell_are_found(spark, monkeypatch):
     monkeypatch.setattr(verification, "BLOCK_SETS", 5)
     starts = np.random.default_rng(0).permutation([*range(0, 60, 2), *range(100, 400, 9), 110, 399])
