@@ -98,7 +98,10 @@ class Lookups:
         return listed if self.unlisted_answers is None else listed.union(self.unlisted_answers)
 
     def enrich(self, requests: DataFrame) -> DataFrame:
-        """Every request with its account, its offer and ``prev_resp``; null where unknown."""
+        """Every request with its account, its offer and ``prev_resp``; null where unknown.
+
+        The requests are read more than once, so they should be a stored frame.
+        """
         needed = self.narrowed_to(requests)
         by_person = SlicedFrame.of(requests, ["person"], ["row_id"]).lookup(needed.accounts)
         if (unlisted := needed._marked_unlisted()) is not None:
