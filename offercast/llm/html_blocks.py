@@ -7,7 +7,7 @@ Each of those is a leaf of its own, so that an advert can be taken out of the mi
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -124,10 +124,14 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 def joined_text(blocks: Iterable[Block], is_kept: Iterable[bool]) -> str:
-    """The lines that the kept leaves make. A dropped leaf still parts the words around it."""
-    verdicts, lines = iter(is_kept), []
-    for _, leaves in groupby(blocks, attrgetter("line.number")):
-        lines.append(_collapsed("".join(b.raw_text if next(verdicts) else " " for b in leaves)))
+    """The lines that the kept leaves make. Of a dropped leaf, only white space at its end stays."""
+    verdicts = iter(is_kept)
+
+    def what_stays(leaf: Block) -> str:
+        return leaf.raw_text if next(verdicts) else leaf.raw_text[len(leaf.raw_text.rstrip()) :]
+
+    by_line = groupby(blocks, attrgetter("line.number"))
+    lines = (_collapsed("".join(map(what_stays, leaves))) for _, leaves in by_line)
     return "\n".join(filter(None, lines))
 
 
@@ -145,7 +149,7 @@ class _BlockReader(HTMLParser):
         self.blocks = []
         self._elements = [Element(None, "", [], "")]
         self._open = [_Open("", self._elements[0], 0)]
-        self._open_counts = Counter()
+        self._depths_of_open = defaultdict(list)
         self._unread = self._lines = self._chars = 0
         self._pieces: list[tuple[Element, list[str]]] = []
         self._in_link, self._link_chars = False, 0
@@ -174,14 +178,14 @@ class _BlockReader(HTMLParser):
                 self._elements.append(element)
             depth += is_block
         self._open.append(_Open(tag, element, depth))
-        self._open_counts[tag] += 1
+        self._depths_of_open[tag].append(depth)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        if tag in INLINE and not self._is_open_in_this_block(tag):
-            return
-        if self._open_counts[tag]:
+        depths = self._depths_of_open[tag]
+        # An inline end tag ends no block, however the tags are nested.
+        if depths and (tag not in INLINE or depths[-1] == self._open[-1].depth):
             while self._close_innermost() != tag:
                 pass
         elif tag in ("p", "br"):
@@ -207,16 +211,8 @@ class _BlockReader(HTMLParser):
         return self._open[-1].element.block_tag
 
     def _is_within_text(self) -> bool:
-        return bool(self._pieces or self._block_tag in HOLDS_ONLY_TEXT or self._open_counts["math"])
-
-    def _is_open_in_this_block(self, tag: str) -> bool:
-        """An inline end tag ends no block, however the tags are nested."""
-        for entry in reversed(self._open) if self._open_counts[tag] else ():
-            if entry.depth < self._open[-1].depth:
-                break
-            if entry.tag == tag:
-                return True
-        return False
+        in_line_or_formula = self._pieces or self._depths_of_open["math"]
+        return bool(in_line_or_formula) or self._block_tag in HOLDS_ONLY_TEXT
 
     def _end_line(self) -> None:
         if not self._pieces:
@@ -238,7 +234,7 @@ class _BlockReader(HTMLParser):
         if self._open[-1].depth > self._open[-2].depth:
             self._end_line()
         tag = self._open.pop().tag
-        self._open_counts[tag] -= 1
+        self._depths_of_open[tag].pop()
         self._unread -= tag in NOT_READ
         self._lowest_depth = min(self._lowest_depth, self._open[-1].depth)
         return tag

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offercast.llm import block_labeller, lstm, queries
 from offercast.llm.extraction import MainTextExtractor
-from offercast.llm.html_blocks import leaf_blocks
+from offercast.llm.html_blocks import joined_text, leaf_blocks
 from offercast.operators.small_tables import constant_table
 from tests.llm.support import prose, with_clashes
 from tests.support import rows_of
@@ -79,6 +79,11 @@ def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+def test_dropping_a_leaf_neither_joins_nor_parts_its_neighbours():
+    leaves = leaf_blocks("<p>a<i id=x>1</i>, b<i id=x>2</i> <i id=y>c</i><p><i id=x>3</i><p>d")
+    assert joined_text(leaves, (not leaf.text.isdigit() for leaf in leaves)) == "a, b c\nd"
+
+
 def test_gradients_equal_finite_differences():
     dice = np.random.default_rng(0)
     blocks = [leaf_blocks(LAYOUTS[1]), [], leaf_blocks("<p>one"), leaf_blocks(LAYOUTS[3])]
