@@ -91,7 +91,8 @@ class Codebooks:
         """Add ``code`` and ``error``, replacing columns of these names. Nothing is shuffled.
 
         The code has a byte per part: the index of the nearest entry, and of several the lowest. The
-        error is the squared distance from those entries, or null if that exceeds 64 bits.
+        error is the squared distance from those entries, or null if that exceeds 64 bits. Codebooks
+        that were fitted on no vectors give null codes.
         """
 
         @F.arrow_udf("struct<code binary, error long>")
@@ -100,7 +101,8 @@ class Codebooks:
             yield from then_release(_around_nulls(self._encode_block, block) for block in blocks)
 
         bound_batches(embeddings.sparkSession)
-        codable = F.when(_is_codable(self._length, self.scale), F.col("embedding"))
+        is_codable = _is_codable(self._length, self.scale) & F.lit(self.entries.size > 0)
+        codable = F.when(is_codable, F.col("embedding"))
         return with_fields(embeddings.where(_is_finite()), coded(codable))
 
     def decode(self, code: Column | str) -> Column:

@@ -51,6 +51,8 @@ class OrcLayout:
     def options(self) -> dict[str, object]:
         return {
             "compression": self.compression,
+            # Positions count within a task's output, so that must stay one file.
+            "maxRecordsPerFile": 0,
             # The file version that has the second kind of integer run-length encoding.
             "orc.write.format": "0.12",
             "orc.stripe.size": self.stripe_bytes,

@@ -88,6 +88,11 @@ def test_an_empty_table_gives_no_rows(spark):
     assert audit_sources(documents_of(spark, [])).count() == 0
 
 
+def test_sources_without_any_term_are_at_distance_zero(spark):
+    result = audit_sources(documents_of(spark, [("en", "a", None), ("en", "b", "1 2")]))
+    assert rows_of(result) == [("en", "a", "pair", "b", 0, 1), ("en", "b", "pair", "a", 0, 1)]
+
+
 def test_a_frequent_term_is_shuffled_once_per_task_in_one_shuffle(spark):
     documents = documents_of(spark, [("en", f"s{n % 3}", "the The, THE") for n in range(900)])
     folded = stripes.fold_stripes(documents.coalesce(2))

@@ -132,7 +132,9 @@ def test_an_error_beyond_64_bits_is_null(spark):
 
 
 def test_an_empty_table_gives_no_rows_and_an_uneven_cut_an_error(spark):
-    assert Codebooks.fit(embeddings(spark, [])).encode(embeddings(spark, [])).count() == 0
+    unfitted = Codebooks.fit(embeddings(spark, []))
+    assert unfitted.encode(embeddings(spark, [])).count() == 0
+    assert unfitted.encode(embeddings(spark, [(0, [1.0] * 4)])).first().code is None
     with pytest.raises(ValueError, match="equal parts"):
         Codebooks.fit(embeddings(spark, [(0, [1.0] * 6)]))
 
