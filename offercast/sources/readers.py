@@ -57,7 +57,8 @@ def read_csv_records(
     name, else an unnamed first column, which is the index that data frame libraries write, else
     the record's position among all files in name order. Those libraries also write whole numbers
     like 1.0 once a column has a gap, so these are read too. Other text in a numeric column is null,
-    and in the key it makes the record malformed. Records that have a key are not shuffled.
+    but it makes the record malformed if it is in the key, or if it spans lines: two stray quotes
+    have then swallowed the records between them. Records that have a key are not shuffled.
 
     Raises:
         InputError: A file lacks a column. Or the files' keys do not go together: records without a
@@ -80,10 +81,13 @@ def read_csv_records(
         .withColumn("layout", F.when(~F.col("is_cut"), F.col("layout"))),
         keep_quoted_empty=True,
     )
+    typed = {name: _typed(name, schema[name].dataType) for name in fields}
+    typed["row_id"] = _typed("row_id", schemas.LONG)
+    malformed = F.col("malformed") | (kind != _POSITION) & typed["row_id"].isNull()
+    for name in fields:
+        malformed |= typed[name].isNull() & F.col(name).rlike(r"[\r\n]").eqNullSafe(True)
     records = materialize(
-        parsed.withColumns({name: _typed(name, schema[name].dataType) for name in fields})
-        .withColumn("row_id", _typed("row_id", schemas.LONG))
-        .withColumn("malformed", F.col("malformed") | (kind != _POSITION) & F.isnull("row_id"))
+        parsed.withColumns(typed | {"malformed": malformed})
         .withColumn("line", F.when(F.col("malformed"), F.col("line")))
         .select("row_id", *fields, "file_name", "line_id", "malformed", "line", kind)
     )

@@ -87,6 +87,12 @@ def test_quotes_within_fields_merge_no_lines(spark, tmp_path):
     assert (report.evaluated, report.invalid, report.no_outcome) == (998, 2, 0)
 
 
+def test_two_stray_quotes_around_a_number_swallow_no_records_unnoticed(spark, tmp_path):
+    (tmp_path / "outcomes.csv").write_text('row_id,responded\n0,"1\n1,1\n2,0"\n3,"no"\n')
+    with pytest.raises(InputError, match="1 malformed line.*line 2 "):
+        read_input(spark, str(tmp_path), schemas.OUTCOMES, multiline=True)
+
+
 def test_a_record_over_the_limit_is_refused_with_all_its_lines(spark, tmp_path):
     # Past the limit, the long field's lines would pass for requests of their own.
     long = "\n".join(f"{n},p,a" for n in range(100, 107))
