@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 BLOCK_ROWS = 3_000
 BLOCK_VALUES = 2**20
 MAX_ROUNDS = 5
+TASKS_PER_CORE = 4
 
 NO_OPTION = -1
 
@@ -140,6 +141,7 @@ def _solve_in_blocks(rows: DataFrame, quotas: Sequence[int], block_rows: int) ->
     ranked = rows.withColumn("shortfall", F.coalesce(-F.array_max("values"), F.lit(0.0)))
     dealt = number_rows(ranked, "turn", ["shortfall", "id"])
     schema = f"id {dict(rows.dtypes)['id']}, option long, value double, price double"
-    # A block is much work for its few bytes, so Spark must not merge the partitions by their size.
     by_block = dealt.withColumn("block", (F.col("turn") % blocks).cast("int"))
-    return by_block.repartitionById(blocks, "block").groupBy("block").applyInArrow(solve, schema)
+    # A block is much work for its few bytes, so Spark must not merge the partitions by their size.
+    tasks = min(blocks, TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return by_block.repartitionById(tasks, "block").groupBy("block").applyInArrow(solve, schema)
