@@ -11,15 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offercast.llm.text import (
-    SLICE_BYTES,
-    Lexicon,
-    list_array,
-    offsets_of,
-    pack_bytes,
-    runs,
-    unpack_bytes,
-)
+from offercast.llm.text import SLICE_BYTES, Lexicon, list_array, pack_bytes, runs, unpack_bytes
 from offercast.llm.workers import Batches, map_batches
 
 # A table is spilled when it has so many counts, or so many bytes of terms.

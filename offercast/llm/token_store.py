@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.llm.frames import running_totals
@@ -114,8 +114,9 @@ class TokenStore:
                     )
 
         texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-        order = [F.asc_nulls_last("doc_id"), "fingerprint"]
-        texts = texts.withColumn("fingerprint", F.xxhash64("text"))
+        # Equal rows may come in any order, so their origin serves to spread a great many of them.
+        ties = {"fingerprint": F.xxhash64("text"), "origin": F.spark_partition_id()}
+        texts, order = texts.withColumns(ties), [F.asc_nulls_last("doc_id"), *ties]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         store = cls(documents.sparkSession, folder)
         map_batches(ordered, encode_part, _STORED).write.options(**layout.options).orc(store._files)

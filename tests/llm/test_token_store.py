@@ -119,6 +119,14 @@ def test_texts_under_one_id_have_one_order_however_they_arrive(spark, tokenizer,
     assert rows_of(stores[0].read()) == rows_of(stores[1].read())
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_files(spark, tokenizer, tmp_path):
+    documents = spark.range(1_200, numPartitions=12).selectExpr("7L AS doc_id", "'again' AS text")
+    with configured(spark, SEVERAL_FILES):
+        store = TokenStore.write(documents, str(tmp_path), tokenizer, END)
+    assert store.manifest().count() == 4
+    assert rows_of(store.read().select("start")) == [(start,) for start in range(0, 2_400, 2)]
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tokenizer, tmp_path):
     store = TokenStore.write(corpus(spark, []), str(tmp_path), tokenizer, END)
     assert store.read().count() == store.documents([1]).count() == store.window(0, 9).count() == 0
