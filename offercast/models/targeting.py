@@ -1,5 +1,7 @@
 """Choose whom to send which offer: the best for everyone, or the best that a budget allows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,9 @@ def plan_wave(model: ResponseModel, quotas: DataFrame) -> DataFrame:
     ``quota`` and the ``probability`` of a response, or three nulls.
     """
     spark = quotas.sparkSession
+    if model.lookups.buckets is None:
+        # With the answers in the accounts, the pairs of customer and offer are never shuffled.
+        model = replace(model, lookups=model.lookups.packed())
     offers, customers = _scorable_offers(model), _scorable_customers(model)
     if model.main.classifier is None or offers.isEmpty():
         return constant_table(spark, [], _PLAN)

@@ -1,7 +1,7 @@
 """What scoring needs to know of offers and customers, laid out so that cost follows the requests.
 
-All that is known of a person is one row, their *account*: profile, spend and the offers that they
-have answered. One join therefore gives a request all its customer features. Saved accounts are
+All that is known of a person is saved as one row, their *account*: profile, spend and the offers
+that they have answered. One join therefore gives a request all its customer features. Accounts are
 partitioned by a hash of the person, and sorted by person within each bucket. A few requests read
 only their buckets, within those only the pages that can hold their persons, and shuffle only the
 accounts that they ask for.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,11 @@ from offercast.functions.columns import flag
 from offercast.operators.concurrency import run_concurrently
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
-from offercast.operators.small_tables import broadcast_if_small, prefilter
+from offercast.operators.small_tables import (
+    LARGE_BROADCAST_BYTES,
+    MAX_LISTED_KEYS,
+    broadcast_if_small,
+)
 from offercast.plans import labels, prepare
 from offercast.plans.spend import customer_spend
 from offercast.sources import filesystem
@@ -36,6 +40,8 @@ MAX_LISTED_ANSWERS = 1_000
 
 _PROFILE = ("gender", "age", "income", "days_registered")
 _SPEND = ("trans_cnt", "amount_cnt", "avg_spent")
+# What a key takes in a broadcast, besides its text.
+_KEY_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,10 @@ class Lookups:
     """The tables from which a request gets its features.
 
     Attributes:
-        accounts: One row per person who has a profile (``is_member``), a purchase or a response.
-            ``answered`` lists the offers responded to.
-        unlisted_answers: ``person`` and ``offer_id`` for the accounts with too many answers to
-            list, or None if there is no such account.
+        accounts: One row per person, with profile, spend and a list of the offers ``answered``.
+        unlisted_answers: The pairs of ``person`` and ``offer_id`` that have led to a response but
+            are in no such list, or None if there are none. The lists are filled only on saving,
+            because for a single use that would cost more than the join that it spares.
         buckets: Into how many values of a column ``bucket`` saved accounts are partitioned.
     """
 
@@ -61,30 +67,15 @@ class Lookups:
             prepare.prepare_offers(campaign.portfolio),
             prepare.prepare_customers(campaign.profiles, campaign.settings.as_of),
             customer_spend(campaign.transcript, campaign.settings.spend_before),
-            materialize(labels.responders(labels.label_receipts(campaign.transcript))),
+            labels.responders(labels.label_receipts(campaign.transcript)),
         )
 
     @classmethod
     def combine(
         cls, offers: DataFrame, customers: DataFrame, spend: DataFrame, responders: DataFrame
     ) -> Lookups:
-        """Merge three tables into accounts, in one shuffle. ``responders`` is read twice."""
-        pairs, unlisted = responders.select("person", "offer_id"), None
-        crowded = pairs.groupBy("person").count().where(F.col("count") > MAX_LISTED_ANSWERS)
-        if not crowded.isEmpty():
-            crowded = broadcast_if_small(materialize(crowded))
-            unlisted, pairs = (pairs.join(crowded, "person", how) for how in ("semi", "anti"))
-        parts = (customers.withColumn("is_member", F.lit(True)), spend, pairs)
-        accounts = (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-            .groupBy("person")
-            .agg(
-                (F.count("is_member") > 0).alias("is_member"),
-                *(F.max(name).alias(name) for name in (*_PROFILE, *_SPEND)),
-                F.sort_array(F.collect_list("offer_id")).alias("answered"),
-            )
-        )
-        return cls(offers, accounts, unlisted)
+        accounts = _merged(customers, spend, answered=F.array().cast("array<string>"))
+        return cls(offers, accounts, responders.select("person", "offer_id"))
 
     @property
     def spend(self) -> DataFrame:
@@ -94,6 +85,8 @@ class Lookups:
     @property
     def responders(self) -> DataFrame:
         """All pairs of ``person`` and ``offer_id`` that have led to a response."""
+        if self.buckets is None:
+            return self.unlisted_answers
         listed = self.accounts.select("person", F.explode("answered").alias("offer_id"))
         return listed if self.unlisted_answers is None else listed.union(self.unlisted_answers)
 
@@ -116,36 +109,52 @@ class Lookups:
         return pairs.withColumn("prev_resp", self._has_answered())
 
     def narrowed_to(self, requests: DataFrame) -> Lookups:
-        """Of saved lookups, only what these requests ask for. Others are returned as they are."""
+        """Of saved lookups, only what these requests ask for. Others are returned as they are.
+
+        A few persons become a filter that Parquet can skip pages by, and more a broadcast. If they
+        are too many for that, only the buckets are pruned.
+        """
         if self.buckets is None:
             return self
-        persons = requests.select("person").dropna()
-        touched, asked_for = run_concurrently(
-            requests.sparkSession,
-            lambda: persons.agg(F.collect_set(_bucket(self.buckets))).first()[0],
-            lambda: prefilter(persons),
-        )
+        persons = requests.select("person").dropna().distinct()
+        size = F.sum(F.octet_length("person") + _KEY_BYTES)
+        touched, count, size = persons.agg(F.collect_set(self._bucket), F.count("*"), size).first()
+        listed = [person for (person,) in persons.collect()] if count <= MAX_LISTED_KEYS else None
+
+        def asked_for(table: DataFrame | None) -> DataFrame | None:
+            if table is None or (size or 0) > LARGE_BROADCAST_BYTES:
+                return table
+            if listed is None:
+                return table.join(F.broadcast(persons), "person", "semi")
+            return table.where(F.col("person").isin(listed))
+
         accounts = asked_for(self.accounts.where(F.col("bucket").isin(touched)))
-        unlisted = None if self.unlisted_answers is None else asked_for(self.unlisted_answers)
-        return replace(self, accounts=accounts, unlisted_answers=unlisted)
+        return replace(self, accounts=accounts, unlisted_answers=asked_for(self.unlisted_answers))
+
+    def packed(self) -> Lookups:
+        """The same lookups in their saved form: answers listed, and accounts given a bucket."""
+        pairs, unlisted = self.responders, None
+        crowded = pairs.groupBy("person").count().where(F.col("count") > MAX_LISTED_ANSWERS)
+        size, all_fit = run_concurrently(pairs.sparkSession, self.accounts.count, crowded.isEmpty)
+        if not all_fit:
+            crowded = broadcast_if_small(materialize(crowded))
+            unlisted, pairs = (pairs.join(crowded, "person", how) for how in ("semi", "anti"))
+        accounts = _merged(self.accounts, pairs, answered=F.sort_array(F.collect_list("offer_id")))
+        buckets = min(math.ceil(max(size, 1) / ACCOUNTS_PER_BUCKET), MAX_BUCKETS)
+        bucketed = replace(self, unlisted_answers=unlisted, buckets=buckets)
+        return replace(bucketed, accounts=accounts.withColumn("bucket", bucketed._bucket))
 
     def save(self, folder: str) -> None:
         """Write the tables into a folder that holds none yet."""
-        spark, accounts = self.offers.sparkSession, self.accounts.drop("bucket")
-        buckets = min(math.ceil(max(accounts.count(), 1) / ACCOUNTS_PER_BUCKET), MAX_BUCKETS)
-        by_bucket = (
-            accounts.withColumn("bucket", _bucket(buckets))
-            .repartition("bucket")
-            .sortWithinPartitions("bucket", "person")
-        )
-        writer = by_bucket.write.partitionBy("bucket")
-        plain = {"offers": self.offers, "unlisted_answers": self.unlisted_answers}
+        spark, packed = self.offers.sparkSession, self.packed()
+        by_bucket = packed.accounts.repartition("bucket").sortWithinPartitions("bucket", "person")
+        plain = {"offers": self.offers, "unlisted_answers": packed.unlisted_answers}
         run_concurrently(
             spark,
-            partial(writer.parquet, f"{folder}/accounts"),
+            partial(by_bucket.write.partitionBy("bucket").parquet, f"{folder}/accounts"),
             partial(write_tables, folder, **{n: t for n, t in plain.items() if t is not None}),
         )
-        layout = {"buckets": buckets, "schema": by_bucket.schema.jsonValue()}
+        layout = {"buckets": packed.buckets, "schema": by_bucket.schema.jsonValue()}
         filesystem.write_text(spark, f"{folder}/accounts.json", json.dumps(layout))
 
     @classmethod
@@ -164,6 +173,10 @@ class Lookups:
         unlisted = table("unlisted_answers") if "unlisted_answers" in stored else None
         return cls(table("offers"), accounts, unlisted, layout["buckets"])
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("person"), F.lit(self.buckets)).cast("int")
+
     def _marked_unlisted(self) -> DataFrame | None:
         if self.unlisted_answers is None:
             return None
@@ -176,5 +189,8 @@ class Lookups:
         return flag(is_listed | F.col("is_unlisted_answer"))
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("person"), F.lit(buckets)).cast("int")
+def _merged(some: DataFrame, others: DataFrame, answered: Column) -> DataFrame:
+    """Accounts from two tables with different columns. Unlike a full join, it stays partitioned."""
+    details = (F.max(name).alias(name) for name in (*_PROFILE, *_SPEND))
+    both = some.unionByName(others, allowMissingColumns=True)
+    return both.groupBy("person").agg(*details, answered.alias("answered"))

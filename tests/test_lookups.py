@@ -48,6 +48,15 @@ def test_a_few_requests_read_their_buckets_and_shuffle_their_accounts(spark, sam
     assert sum(step.startswith("SortMergeJoin") for step, _ in steps) == 1
 
 
+@pytest.mark.parametrize("limit", [10**9, -1], ids=["broadcast", "too many to broadcast"])
+def test_persons_too_many_to_list_still_narrow_the_accounts(spark, saved, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 1)
+    monkeypatch.setattr(lookups, "LARGE_BROADCAST_BYTES", limit)
+    asked = spark.createDataFrame(saved.accounts.select("person").limit(2).toArrow())
+    found = rows_of(saved.narrowed_to(asked).accounts.select("person"))
+    assert set(rows_of(asked)) <= set(found) and len(found) <= (2 if limit > 0 else 300)
+
+
 def test_no_requests_and_null_persons_read_no_bucket(spark, sample_dir, saved):
     nameless = table(spark, sample_dir, "score_requests").where("person IS NULL")
     assert saved.narrowed_to(nameless).accounts.count() == 0
@@ -80,4 +89,5 @@ def test_lookups_that_were_saved_as_separate_tables_still_load(spark, small_dir,
         spend=current.spend,
         responders=labels.responders(labels.label_receipts(inputs.transcript)),
     )
-    assert_same_rows(Lookups.load(spark, str(tmp_path)).accounts, current.accounts)
+    loaded = Lookups.load(spark, str(tmp_path))
+    assert_same_rows(loaded.packed().accounts, current.packed().accounts)
