@@ -33,6 +33,7 @@ from offercast.sources import filesystem
 # The components in a block of rows, and a limit to each under which a block's sums fit 64 bits.
 BLOCK_COMPONENTS = 2**20
 MAX_COMPONENT = 2**42
+SLOTS_PER_ENTRY = 4
 
 _TOTALS = "entry int, axis int, count long, sum decimal(38, 0)"
 
@@ -69,16 +70,15 @@ class Codebooks:
         entry without parts stays. The most common length of a vector must be divisible by
         ``parts``.
         """
-        vectors = embeddings.where(_is_finite()).select("vec_id", "embedding")
-        lengths = vectors.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
-        usual = lengths.orderBy(F.desc("count"), "length").first()
-        length = usual.length if usual else shape.parts
+        vectors = embeddings.where(_is_finite() & _is_in_range(shape.scale))
+        vectors = vectors.select("vec_id", "embedding")
+        length, may_be_first = _length_and_first_ids(vectors, shape)
         if length % shape.parts:
             raise ValueError(f"vectors of length {length} have no {shape.parts} equal parts")
 
-        vectors = vectors.where(_is_codable(length, shape.scale))
-        first = vectors.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(shape.entries)
-        seeds = first.toArrow()["embedding"].combine_chunks()
+        vectors = vectors.where(F.size("embedding") == length)
+        in_order = vectors.where(may_be_first).orderBy(F.asc_nulls_last("vec_id"), "embedding")
+        seeds = in_order.limit(shape.entries).toArrow()["embedding"].combine_chunks()
         codebooks = cls(_cut(seeds, shape.parts, length // shape.parts, shape.scale), shape.scale)
         if len(seeds) and shape.rounds:
             trees = map_batches(vectors.drop("vec_id"), codebooks._plant, "part int, tree binary")
@@ -101,8 +101,8 @@ class Codebooks:
             yield from then_release(_around_nulls(self._encode_block, block) for block in blocks)
 
         bound_batches(embeddings.sparkSession)
-        is_codable = _is_codable(self._length, self.scale) & F.lit(self.entries.size > 0)
-        codable = F.when(is_codable, F.col("embedding"))
+        fits = (F.size("embedding") == self._length) & _is_in_range(self.scale)
+        codable = F.when(fits & F.lit(self.entries.size > 0), F.col("embedding"))
         return with_fields(embeddings.where(_is_finite()), coded(codable))
 
     def decode(self, code: Column | str) -> Column:
@@ -203,9 +203,29 @@ def _is_finite() -> Column:
     return F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
 
 
-def _is_codable(length: int, scale: int) -> Column:
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    return (F.size("embedding") == length) & (largest < MAX_COMPONENT / scale)
+def _is_in_range(scale: int) -> Column:
+    return F.greatest(F.array_max("embedding"), -F.array_min("embedding")) < MAX_COMPONENT / scale
+
+
+def _length_and_first_ids(vectors: DataFrame, shape: CodeShape) -> tuple[int, Column]:
+    """The usual length, and a filter that passes little more than the ids to start from.
+
+    The ids are hashed to slots. Among the slots' smallest ids, the n-th is at least the n-th of
+    all. Without the filter, every partition would send its own first vectors to one task.
+    """
+    slot = F.pmod(F.xxhash64("vec_id"), F.lit(SLOTS_PER_ENTRY * shape.entries))
+    last_id = F.get(F.sort_array(F.collect_list("smallest")), shape.entries - 1)
+    usual = (
+        vectors.groupBy(F.size("embedding").alias("length"), slot)
+        .agg(F.count("*").alias("rows"), F.min("vec_id").alias("smallest"))
+        .groupBy("length")
+        .agg(F.sum("rows").alias("rows"), last_id.alias("last_id"))
+        .orderBy(F.desc("rows"), "length")
+        .first()
+    )
+    if usual is None:
+        return shape.parts, F.lit(True)
+    return usual.length, F.lit(True) if usual.last_id is None else F.col("vec_id") <= usual.last_id
 
 
 def _cut(vectors: pa.Array, parts: int, width: int, scale: int) -> np.ndarray:
