@@ -8,7 +8,7 @@ import pytest
 
 from offercast import ResponseModel, Store
 from offercast.cli import main
-from offercast.queries.folder import table_path
+from offercast.queries.folder import campaign_paths, table_path
 from offercast.sources import schemas
 from offercast.sources.readers import read_input
 from tests.support import assert_same_rows, rows_of, sql_table
@@ -85,6 +85,12 @@ def test_a_query_runs_by_name(spark, run, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), sql_table("offer_conversion", small_dir))
 
 
+def test_uplift_is_written_for_the_given_inputs(spark, run, small_dir, tmp_path):
+    inputs = "--portfolio {} --profiles {} --transcript {}".format(*campaign_paths(small_dir))
+    run(f"uplift {inputs} --result {tmp_path}")
+    assert_same_rows(spark.read.parquet(str(tmp_path)), sql_table("offer_spend_uplift", small_dir))
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["evaluate", "--predictions", f"{tmp_path}/none", "--outcomes", "x"], spark) == 1
     assert capsys.readouterr().err == f"offercast: no files at {tmp_path}/none\n"
