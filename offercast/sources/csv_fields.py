@@ -16,10 +16,11 @@ from offercast.sources.lines import is_blank
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, stands_for: Column | int = 1) -> DataFrame:
     """Per ``file_name``: the ``header_id`` and ``titles`` of its first line that is not blank.
 
     ``titles`` is null if that line cannot be read. ``records`` counts the lines that follow it.
+    A row may be the first of several lines that are not blank; it then ``stands_for`` so many.
     """
     return (
         lines.where(~is_blank())
@@ -27,7 +28,7 @@ def headers(lines: DataFrame) -> DataFrame:
         .agg(
             F.min("line_id").alias("header_id"),
             F.min_by("line", "line_id").alias("line"),
-            (F.count("*") - 1).alias("records"),
+            (F.sum(F.lit(stands_for)) - 1).alias("records"),
         )
         .withColumn("titles", F.transform(_split(), lambda title: F.coalesce(title, F.lit(""))))
         .drop("line")

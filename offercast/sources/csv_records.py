@@ -10,12 +10,15 @@ As in Python's ``csv`` module, a quote opens a field only as the field's first c
 else it is an ordinary character, so an inch mark cannot merge two lines.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import broadcast_if_small
-from offercast.sources.lines import scan_lines, with_line_ids
+from offercast.sources.csv_fields import headers
+from offercast.sources.lines import Splits, is_blank, scan_lines
 
 # A record is put together in one task. This many lines is the default of what that may take.
 MAX_RECORD_LINES = 10_000
@@ -35,38 +38,56 @@ _STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_ENDS_IN_QUOTES})'
 _RUN = ["file_name", "run"]
 
 
+class CsvText(NamedTuple):
+    """All ``records`` of some files, and a row per file as ``csv_fields.headers`` gives it."""
+
+    records: DataFrame
+    headers: DataFrame
+
+
 def read_records(
     spark: SparkSession,
     path: str,
     multiline: bool = False,
     max_record_lines: int = MAX_RECORD_LINES,
-) -> DataFrame:
+) -> CsvText:
     """Each record as ``line``, with the ``line_id`` that it begins on and its file's path.
 
     A record is one line unless ``multiline`` is set. Every line of the files is in exactly one row.
     A record of more than ``max_record_lines`` comes in pieces of that many, marked ``is_cut``. One
     whose quote is never closed runs to the end of its file.
+
+    The pass that counts the lines also looks for open quotes, and keeps each split's first line.
+    Unless a record does span lines, the headers follow from that without another look at the text.
     """
     if max_record_lines < 1:
         raise ValueError("max_record_lines must be positive")
-    numbered = with_line_ids(materialize(scan_lines(spark, path, keep_ends=multiline)))
-    lines = numbered.select("line_id", F.col("file_path").alias("file_name"), "line")
+    scanned = materialize(scan_lines(spark, path, keep_ends=multiline))
+    text = F.regexp_replace("line", r"(?:\r\n?|\n)\z", "") if multiline else F.col("line")
+    splits = Splits.count(
+        scanned.withColumns({"opens": F.lit(multiline) & _opens(), "line": text}),
+        F.count_if("opens").alias("opening"),
+        F.count_if(~is_blank()).alias("filled"),
+        F.min(F.when(~is_blank(), F.struct("tick", "line"))).alias("first"),
+    )
+    file_name = F.col("file_path").alias("file_name")
+    lines = splits.number(scanned).select("line_id", file_name, "line")
     lines = lines.withColumn("is_cut", F.lit(False))
-    if not multiline:
-        return lines
-    records = _join_open_lines(lines, max_record_lines)
-    return records.withColumn("line", F.regexp_replace("line", r"(?:\r\n?|\n)\z", ""))
+    if multiline:
+        opening, line_count = splits.stored.agg(F.sum("opening"), F.sum("size")).first()
+        if opening:
+            records = _join_open_lines(lines, line_count, max_record_lines).withColumn("line", text)
+            return CsvText(records, headers(records))
 
+    line_id = (F.col("first.tick") + F.col("shift")).alias("line_id")
+    firsts = splits.placed.select(line_id, file_name, "first.line", "filled")
+    return CsvText(lines.withColumn("line", text), headers(firsts, stands_for=F.col("filled")))
 
-def _join_open_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """Only the runs that a record of several lines touches have their text shuffled."""
-    opens = F.col("line").rlike(_OPENS)
-    opening, line_count = lines.agg(F.count_if(opens), F.count("*")).first()
-    if not opening:
-        return lines
 
+def _join_open_lines(lines: DataFrame, line_count: int, max_record_lines: int) -> DataFrame:
+    """Only the runs that a record of several lines touches have their text shuffled."""
     step = _step(
-        F.when(opens, F.col("line_id")).otherwise(CLOSED),
+        F.when(_opens(), F.col("line_id")).otherwise(CLOSED),
         F.when(F.col("line").rlike(_STAYS_OPEN), STILL_OPEN).otherwise(CLOSED),
     )
     steps = lines.withColumns({"place": F.col("line_id"), "step": step}).withColumn("run", _run())
@@ -135,6 +156,10 @@ def _step(from_closed: Column, from_open: Column) -> Column:
     return F.struct(from_closed, from_open).cast("struct<from_closed long, from_open long>")
 
 
+def _opens() -> Column:
+    return F.col("line").rlike(_OPENS)
+
+
 def _in_order(*carried: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("place", "step", *carried)))
 

@@ -4,13 +4,17 @@ The parser never fails on a bad line. It marks it ``malformed``, so that the cal
 between stopping and setting the line aside. It uses built-in expressions only.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import running_total
-from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, broadcast_if_small
+from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, is_small
 from offercast.sources.schemas import TEXT, record
 
 _STRICT_JSON = {
@@ -36,18 +40,42 @@ def scan_lines(spark: SparkSession, path: str, keep_ends: bool = False) -> DataF
     return lines.withColumn("tick", F.monotonically_increasing_id())
 
 
+@dataclass(frozen=True)
+class Splits:
+    """A row for each piece that Spark has cut text files into, with its ``size`` in lines.
+
+    ``placed`` has the same rows as ``stored``, with the ``shift`` from a line's tick to its id.
+    """
+
+    stored: DataFrame
+    placed: DataFrame
+
+    @classmethod
+    def count(cls, scanned: DataFrame, *summaries: Column, first_id: int = 0) -> Splits:
+        """One pass over the stored rows of ``scan_lines``, which computes the ``summaries`` too."""
+        counts = F.max("tick").alias("last"), F.count("*").alias("size")
+        stored = materialize(scanned.groupBy(*_SPLIT).agg(*counts, *summaries))
+        ends = running_total(stored, "lines_so_far", F.col("size"), _SPLIT)
+        shift = first_id - 1 + F.col("lines_so_far") - F.col("last")
+        return cls(stored, ends.withColumn("shift", shift))
+
+    def number(self, scanned: DataFrame) -> DataFrame:
+        """Add ``line_id`` to the lines that were counted."""
+        shifts = self.placed.select(*_SPLIT, "shift")
+        if is_small(self.stored.select(*_SPLIT, "last"), LARGE_BROADCAST_BYTES):
+            shifts = F.broadcast(shifts)
+        line_id = F.col("tick") + F.col("shift")
+        numbered = scanned.join(shifts, _SPLIT).withColumn("line_id", line_id)
+        return numbered.drop("file_block_start", "tick", "shift")
+
+
 def with_line_ids(scanned: DataFrame, first_id: int = 0) -> DataFrame:
     """Add ``line_id`` to a stored frame that has a row for each row of ``scan_lines``.
 
     Lines are numbered without gaps through the files in name order, however Spark splits them.
     Each split is counted and the counts are added up, so the lines themselves are not shuffled.
     """
-    splits = scanned.groupBy(*_SPLIT).agg(F.max("tick").alias("last"), F.count("*").alias("size"))
-    ends = running_total(materialize(splits), "lines_so_far", F.col("size"), _SPLIT)
-    shift = first_id - 1 + F.col("lines_so_far") - F.col("last")
-    shifts = broadcast_if_small(ends.select(*_SPLIT, shift.alias("shift")), LARGE_BROADCAST_BYTES)
-    numbered = scanned.join(shifts, _SPLIT).withColumn("line_id", F.col("tick") + F.col("shift"))
-    return numbered.drop("file_block_start", "tick", "shift")
+    return Splits.count(scanned, first_id=first_id).number(scanned)
 
 
 def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:

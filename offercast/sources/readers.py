@@ -64,9 +64,9 @@ def read_csv_records(
         InputError: A file lacks a column. Or the files' keys do not go together: records without a
             key follow some that have one, or an index or position is also another file's id.
     """
-    text = csv_records.read_records(spark, path, multiline, max_record_lines)
+    text, headers = csv_records.read_records(spark, path, multiline, max_record_lines)
     fields = schemas.without(schema, "row_id").names
-    files = materialize(csv_fields.headers(text).withColumn("key_kind", _key_kind()))
+    files = materialize(headers.withColumn("key_kind", _key_kind()))
     kinds = _check_headers(files, fields, path)
 
     kind = F.col("key_kind")

@@ -57,7 +57,7 @@ def test_noise_is_cut_into_the_same_records_as_by_python(spark, tmp_path, monkey
     monkeypatch.setattr(csv_records, "RUN_LENGTH", 8)
     texts = write_noise(tmp_path, 25)
     with configured(spark, SMALL_SPLITS | AS_IF_LARGE):
-        records = csv_records.read_records(spark, str(tmp_path), multiline=True)
+        records = csv_records.read_records(spark, str(tmp_path), multiline=True).records
     found = records.orderBy("line_id").select(F.substring("file_name", -6, 6), "line", "is_cut")
     expected = [(name, raw, False) for name in texts for raw, _ in python_records(texts[name])]
     assert found.collect() == expected
@@ -155,3 +155,20 @@ def test_predictions_in_files_of_mixed_kinds_meet_their_outcomes(spark, tmp_path
     outcomes = write_outcomes(tmp_path / "outcomes", ("named", [500, 701, 3, 2, 1, 0]))
     report = evaluate_predictions(spark, guesses, outcomes).first()
     assert (report.evaluated, report.no_prediction, report.accuracy) == (4, 2, 1.0)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_headers_are_found_behind_blank_splits_without_reading_the_text(spark, tmp_path, multiline):
+    body = "".join(f"{n},{n % 2}\r\n \r\n" for n in range(900))
+    (tmp_path / "a.csv").write_bytes(("\r\n" * 3_000 + f"row_id,responded\r\n{body}").encode())
+    (tmp_path / "b.csv").write_bytes('responded,"row_id"\n0,900'.encode("utf-8-sig"))
+    (tmp_path / "c.csv").write_text("\n \n")
+    with configured(spark, SMALL_SPLITS):
+        records, headers = csv_records.read_records(spark, str(tmp_path), multiline)
+        outcomes = read_input(spark, str(tmp_path), schemas.OUTCOMES, multiline)
+    assert rows_of(headers.select("header_id", "records", "titles")) == [
+        (3_000, 900, ["row_id", "responded"]),
+        (4_801, 1, ["responded", "row_id"]),
+    ]
+    assert set(headers.inputFiles()) < set(records.inputFiles())
+    assert rows_of(outcomes) == [(n, n % 2) for n in range(901)]
