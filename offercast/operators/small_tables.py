@@ -1,6 +1,6 @@
 """Tables that fit on every executor: constants, and tables whose size has been measured."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from offercast.operators.key_filter import Step, bloom_filter
 from offercast.operators.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -48,11 +49,18 @@ def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFr
     return F.broadcast(table) if is_small(table, max_bytes) else table
 
 
-def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops the rows of a table that match none of the ``keys``, by a semi-join."""
+def prefilter(keys: DataFrame) -> Step:
+    """A step that drops the rows of a table that match none of the ``keys``, by a semi-join.
+
+    If the keys are too many to broadcast, only the rows that pass their Bloom filter are shuffled.
+    """
     keys = materialize(keys.distinct())
-    skip, wanted = within_reach_of(keys, keys.columns[0]), broadcast_keys(keys)
-    return lambda table: table.where(skip).join(wanted, keys.columns, "left_semi")
+    skip = within_reach_of(keys, keys.columns[0])
+    if is_small(keys, LARGE_BROADCAST_BYTES):
+        return lambda table: table.where(skip).join(F.broadcast(keys), keys.columns, "left_semi")
+    likely = bloom_filter(keys, keys.count(), LARGE_BROADCAST_BYTES)
+    # An inner join on distinct keys, since Spark would move a semi-join ahead of the filter.
+    return lambda table: likely(table.where(skip)).join(keys, keys.columns).select(*table.columns)
 
 
 def broadcast_keys(keys: DataFrame) -> DataFrame:

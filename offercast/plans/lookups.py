@@ -4,7 +4,8 @@ All that is known of a person is saved as one row, their *account*: profile, spe
 that they have answered. One join therefore gives a request all its customer features. Accounts are
 partitioned by a hash of the person, and sorted by person within each bucket. A few requests read
 only their buckets, within those only the pages that can hold their persons, and shuffle only the
-accounts that they ask for.
+accounts that they ask for. Millions of requests touch every bucket, but still shuffle little more
+than their own accounts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from offercast.campaign import Campaign
 from offercast.functions.columns import flag
 from offercast.operators.concurrency import run_concurrently
+from offercast.operators.key_filter import Step, bloom_filter
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
 from offercast.operators.small_tables import (
@@ -95,11 +97,16 @@ class Lookups:
 
         The requests are read more than once, so they should be a stored frame.
         """
-        needed = self.narrowed_to(requests)
-        by_person = SlicedFrame.of(requests, ["person"], ["row_id"]).lookup(needed.accounts)
+        needed, sliced, offers = run_concurrently(
+            requests.sparkSession,
+            partial(self.narrowed_to, requests),
+            partial(SlicedFrame.of, requests, ["person"], ["row_id"]),
+            partial(broadcast_if_small, self.offers),
+        )
+        by_person = sliced.lookup(needed.accounts)
         if (unlisted := needed._marked_unlisted()) is not None:
             by_person = by_person.lookup(unlisted, also_on=["offer_id"])
-        pairs = by_person.rows.join(broadcast_if_small(self.offers), "offer_id", "left")
+        pairs = by_person.rows.join(offers, "offer_id", "left")
         return pairs.withColumn("prev_resp", self._has_answered())
 
     def with_prev_resp(self, pairs: DataFrame) -> DataFrame:
@@ -109,27 +116,16 @@ class Lookups:
         return pairs.withColumn("prev_resp", self._has_answered())
 
     def narrowed_to(self, requests: DataFrame) -> Lookups:
-        """Of saved lookups, only what these requests ask for. Others are returned as they are.
-
-        A few persons become a filter that Parquet can skip pages by, and more a broadcast. If they
-        are too many for that, only the buckets are pruned.
-        """
+        """Of saved lookups, about what these requests ask for. Others are returned as they are."""
         if self.buckets is None:
             return self
         persons = requests.select("person").dropna().distinct()
         size = F.sum(F.octet_length("person") + _KEY_BYTES)
         touched, count, size = persons.agg(F.collect_set(self._bucket), F.count("*"), size).first()
-        listed = [person for (person,) in persons.collect()] if count <= MAX_LISTED_KEYS else None
-
-        def asked_for(table: DataFrame | None) -> DataFrame | None:
-            if table is None or (size or 0) > LARGE_BROADCAST_BYTES:
-                return table
-            if listed is None:
-                return table.join(F.broadcast(persons), "person", "semi")
-            return table.where(F.col("person").isin(listed))
-
+        asked_for = _narrowing(persons, count, size)
         accounts = asked_for(self.accounts.where(F.col("bucket").isin(touched)))
-        return replace(self, accounts=accounts, unlisted_answers=asked_for(self.unlisted_answers))
+        unlisted = None if self.unlisted_answers is None else asked_for(self.unlisted_answers)
+        return replace(self, accounts=accounts, unlisted_answers=unlisted)
 
     def packed(self) -> Lookups:
         """The same lookups in their saved form: answers listed, and accounts given a bucket."""
@@ -189,6 +185,20 @@ class Lookups:
         return flag(is_listed | F.col("is_unlisted_answer"))
 
 
+def _narrowing(persons: DataFrame, count: int, size: int | None) -> Step:
+    """A step that keeps the rows of ``count`` persons, whose ids take ``size`` bytes, in the scan.
+
+    A few become a filter that Parquet can skip pages by, and more a broadcast. If they are too many
+    for that, their Bloom filter is broadcast, which lets some other rows through as well.
+    """
+    if count <= MAX_LISTED_KEYS:
+        listed = [person for (person,) in persons.collect()]
+        return lambda table: table.where(F.col("person").isin(listed))
+    if size <= LARGE_BROADCAST_BYTES:
+        return lambda table: table.join(F.broadcast(persons), "person", "semi")
+    return bloom_filter(persons, count, LARGE_BROADCAST_BYTES)
+
+
 def _merged(some: DataFrame, others: DataFrame, answered: Column) -> DataFrame:
     """Accounts from two tables with different columns. Unlike a full join, it stays partitioned."""
     details = (F.max(name).alias(name) for name in (*_PROFILE, *_SPEND))

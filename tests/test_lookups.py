@@ -10,9 +10,14 @@ from offercast.plans.features import scoring_features
 from offercast.plans.lookups import Lookups
 from offercast.queries.folder import SETTINGS, campaign, table
 from offercast.sources.sinks import write_tables
-from tests.support import assert_same_rows, configured, executed_steps, rows_of, sql_table
-
-PLAIN_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+from tests.support import (
+    PLAIN_PLANS,
+    assert_same_rows,
+    configured,
+    executed_steps,
+    rows_of,
+    sql_table,
+)
 
 
 def reloaded(unsaved: Lookups, folder) -> Lookups:
@@ -57,6 +62,24 @@ def test_persons_too_many_to_list_still_narrow_the_accounts(spark, saved, monkey
     assert set(rows_of(asked)) <= set(found) and len(found) <= (2 if limit > 0 else 300)
 
 
+def test_persons_too_many_to_broadcast_shuffle_few_other_accounts(
+    spark, sample_dir, saved, monkeypatch
+):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 1)
+    monkeypatch.setattr(lookups, "LARGE_BROADCAST_BYTES", 2_000)
+    expected = sql_table("scoring_features", sample_dir).sort_by("row_id")[:200]
+    requests = table(spark, sample_dir, "score_requests")
+    with configured(spark, PLAIN_PLANS):
+        many = requests.where(requests.row_id.isin(expected["row_id"].to_pylist()))
+        routed = scoring_features(many, saved, SETTINGS)
+        steps = executed_steps(routed)
+    assert_same_rows(routed, expected)
+
+    (scan,) = [metrics for step, metrics in steps if re.match("FileScan.*answered", step)]
+    shuffled = [metrics["shuffleRecordsWritten"] for step, metrics in steps if "Exchange h" in step]
+    assert scan["numOutputRows"] > 2_000 and max(shuffled) < 250
+
+
 def test_no_requests_and_null_persons_read_no_bucket(spark, sample_dir, saved):
     nameless = table(spark, sample_dir, "score_requests").where("person IS NULL")
     assert saved.narrowed_to(nameless).accounts.count() == 0
