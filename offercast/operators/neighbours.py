@@ -3,7 +3,8 @@
 1. Identical points are reduced to the ``k`` that could ever be chosen.
 2. Space is cut into blocks of similar size, and each query is searched in its own block. Its
    ``k``-th distance there bounds how far away its true neighbours can be.
-3. The query then visits only those other blocks whose bounding box lies within that distance.
+3. The query then visits only those other blocks whose bounding box lies within that distance. The
+   task that finds the bound also lists the cells within it, so no join lies between the searches.
 4. The few candidates from all visits are ranked.
 
 A task holds one block of points and one lane of queries, both of bounded size. The first cuts come
@@ -14,14 +15,17 @@ queries visit is repeated across lanes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from offercast.operators.concurrency import run_concurrently
 from offercast.operators.kd_tree import KdTree
 from offercast.operators.scratch import materialize
 from offercast.operators.small_tables import MAX_BROADCAST_BYTES, constant_table
@@ -41,7 +45,12 @@ DISTANCE_DECIMALS = 9
 _TIE = 2 * 10.0**-DISTANCE_DECIMALS
 _LEAF_POINTS = 384
 _CHUNK_QUERIES = 16_384
-_MATCHES = "id long, neighbour_id long, neighbour_label int, distance double, closeness double"
+_MATCH = "neighbour_id long, neighbour_label int, distance double, closeness double"
+_ANSWER = f"id long, matches array<struct<{_MATCH}>>"
+_HOME_ANSWER = (
+    f"{_ANSWER}, vector array<double>, group long, home_cell long, home_block long, "
+    "limit double, cells array<long>"
+)
 
 
 def nearest_neighbours(
@@ -62,49 +71,52 @@ def nearest_neighbours(
         ``id``, ``place`` (from 1), ``neighbour_id``, ``distance`` and ``neighbour_label``. A query
         has fewer than ``k`` rows only if fewer points are open to it.
     """
-    size = points.count()
+    spark, size = points.sparkSession, points.count()
     if size == 0:
-        matches = constant_table(points.sparkSession, [], _MATCHES)
+        answers = constant_table(spark, [], _ANSWER)
     else:
-        cells = _Cells.build(points.select("id", "vector", "group", "label"), size, k)
-        queries = cells.with_home(queries.select("id", "vector", "group"))
-        at_home = materialize(cells.search(queries.withColumn("limit", F.lit(math.inf)), k, reach))
-        bounds = at_home.groupBy("id").agg(
-            F.when(F.count("*") == k, F.max("closeness") + _TIE).alias("limit")
+        tree = _grow_on_sample(points, size)
+        queries = queries.select("id", "vector", "group", _cell_of(tree).alias("cell"))
+        cells, placed = run_concurrently(
+            spark, lambda: _Cells.build(tree, points, k), lambda: materialize(queries)
         )
-        bounded = queries.join(bounds, "id", "left").fillna(math.inf, "limit")
-        matches = at_home.union(cells.search(cells.other_visits(bounded, reach), k, reach))
+        at_home = materialize(cells.search_at_home(placed, k, reach))
+        answers = at_home.select("id", "matches").union(cells.search_further(at_home, k, reach))
 
     by_closeness = Window.partitionBy("id").orderBy("closeness", "neighbour_id")
     return (
-        matches.withColumn("place", F.row_number().over(by_closeness))
+        answers.select("id", F.inline("matches"))
+        .withColumn("place", F.row_number().over(by_closeness))
         .where(F.col("place") <= k)
         .select("id", "place", "neighbour_id", "distance", "neighbour_label")
     )
 
 
+def _grow_on_sample(points: DataFrame, size: int) -> KdTree:
+    """The tree whose leaves are the cells. ``MAX_CELLS`` bounds both the sample and the tree."""
+    per_core = size / points.sparkSession.sparkContext.defaultParallelism
+    cell_points = max(min(per_core, MAX_CELL_POINTS), MIN_CELL_POINTS, size / MAX_CELLS)
+    vectors = points.select("vector")
+    sample = vectors.sample(fraction=min(1.0, SAMPLES_PER_CELL / cell_points), seed=0).toArrow()
+    if not sample.num_rows:
+        sample = vectors.limit(1).toArrow()
+    return KdTree.grow(np.unique(_matrix(sample["vector"]), axis=0), SAMPLES_PER_CELL)
+
+
 @dataclass(frozen=True)
 class _Cells:
     """Points assigned to cells and blocks, and for each cell the ``boxes`` of its blocks.
 
-    ``MAX_CELLS`` bounds the sample, the tree and all that is collected.
+    There are no ``boxes`` if every cell is one block, as the tree then knows them all. Only one row
+    per cell is ever collected.
     """
 
     tree: KdTree
     points: DataFrame
-    boxes: DataFrame
+    boxes: DataFrame | None
 
     @classmethod
-    def build(cls, points: DataFrame, size: int, k: int) -> _Cells:
-        spark = points.sparkSession
-        per_core = size / spark.sparkContext.defaultParallelism
-        cell_points = max(min(per_core, MAX_CELL_POINTS), MIN_CELL_POINTS, size / MAX_CELLS)
-        vectors = points.select("vector")
-        sample = vectors.sample(fraction=min(1.0, SAMPLES_PER_CELL / cell_points), seed=0).toArrow()
-        if not sample.num_rows:
-            sample = vectors.limit(1).toArrow()
-        tree = KdTree.grow(np.unique(_matrix(sample["vector"]), axis=0), SAMPLES_PER_CELL)
-
+    def build(cls, tree: KdTree, points: DataFrame, k: int) -> _Cells:
         # Spark applies this limit before the shuffle too, so copies never pile up in one task.
         copies = Window.partitionBy(F.xxhash64("vector"), "vector", "group").orderBy("id")
         placed = materialize(
@@ -125,41 +137,63 @@ class _Cells:
             .columns
         )
         tree = tree.with_leaf_boxes(cell.to_numpy(), _matrix(low), _matrix(high))
+        if block_counts.to_numpy().max() == 1:
+            return cls(tree, placed, None)
         box = F.struct("block", "low", "high")
         boxes = blocks.groupBy("cell").agg(F.collect_list(box).alias("boxes"))
         numbers = block_counts.to_numpy().sum() * (2 * len(axes) + 2)
         return cls(tree, placed, _broadcast_numbers(boxes, numbers))
 
-    def with_home(self, queries: DataFrame) -> DataFrame:
-        """Add the ``cell`` that each query lies in, and its nearest ``block``."""
-        by_gap = F.transform("boxes", lambda box: F.struct(self._gap(box), box.alias("box")))
-        placed = queries.withColumn("cell", _cell_of(self.tree)).join(self.boxes, "cell", "left")
-        return materialize(placed.withColumn("block", F.array_min(by_gap).box.block).drop("boxes"))
+    def search_at_home(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
+        """Search each query in the nearest block of its ``cell``.
 
-    def other_visits(self, queries: DataFrame, reach: float) -> DataFrame:
-        """One row per query and further block that may hold a point within its ``limit``."""
+        It comes back with its ``matches``, the ``limit`` that these set to its squared distances,
+        and the ``cells`` that lie within that.
+        """
         tree = self.tree
 
-        @F.arrow_udf("array<long>")
-        def cells_within(vectors: pa.Array, limits: pa.Array) -> pa.Array:
-            indices, cells = tree.leaves_within(_matrix(vectors), limits.to_numpy() * reach**2)
-            order = np.argsort(indices)
-            offsets = np.searchsorted(indices[order], np.arange(len(vectors) + 1))
-            return pa.ListArray.from_arrays(offsets, cells[order])
-
-        visits = (
-            queries.withColumnsRenamed({"cell": "home_cell", "block": "home_block"})
-            .withColumn("cell", F.explode(cells_within("vector", "limit")))
-            .join(self.boxes, "cell")
-            .withColumn("box", F.explode("boxes"))
-            .withColumn("block", F.col("box.block"))
-            .where("cell != home_cell OR block != home_block")
-            .where(self._gap(F.col("box")) <= F.col("limit") * (reach**2 + 1e-12))
-        )
-        return materialize(visits.select("id", "vector", "group", "limit", "cell", "block"))
+        def answer(block: _Block, asked: pa.Table) -> dict:
+            matches = block.nearest(asked, k, reach)
+            is_full, ends = matches.value_lengths().to_numpy() == k, matches.offsets.to_numpy()[1:]
+            limits = np.full(len(asked), math.inf)
+            limits[is_full] = matches.values.field("closeness").to_numpy()[ends[is_full] - 1] + _TIE
+            visitors, cells = tree.leaves_within(_matrix(asked["vector"]), limits * reach**2)
+            order = np.argsort(visitors)
+            return {
+                **{name: asked[name] for name in ("id", "vector", "group")},
+                **{f"home_{name}": asked[name] for name in BLOCK},
+                "matches": matches,
+                "limit": limits,
+                "cells": _lists(cells[order], visitors[order], len(asked)),
+            }
 
-    def search(self, visits: DataFrame, k: int, reach: float) -> DataFrame:
-        """For each visit, the block's ``k`` nearest points within the visit's ``limit``."""
+        block = F.lit(0).cast("long")
+        if self.boxes is not None:
+            by_gap = F.transform("boxes", lambda box: F.struct(self._gap(box), box.alias("box")))
+            queries, block = queries.join(self.boxes, "cell"), F.array_min(by_gap).box.block
+        visits = queries.withColumns({"block": block, "limit": F.lit(math.inf)})
+        return self._search(visits, k, answer, _HOME_ANSWER)
+
+    def search_further(self, at_home: DataFrame, k: int, reach: float) -> DataFrame:
+        """Each query's ``matches`` in every other block that may hold a point within its limit."""
+
+        def answer(block: _Block, asked: pa.Table) -> dict:
+            return {"id": asked["id"], "matches": block.nearest(asked, k, reach)}
+
+        visits, block = at_home.withColumn("cell", F.explode("cells")), F.lit(0).cast("long")
+        if self.boxes is not None:
+            visits = visits.join(self.boxes, "cell").withColumn("box", F.explode("boxes"))
+            is_near = self._gap(F.col("box")) <= F.col("limit") * (reach**2 + 1e-12)
+            visits, block = visits.where(is_near), F.col("box.block")
+        away = visits.withColumn("block", block).where("cell != home_cell OR block != home_block")
+        return self._search(away, k, answer, _ANSWER)
+
+    def _search(
+        self, visits: DataFrame, k: int, answer: Callable[[_Block, pa.Table], dict], schema: str
+    ) -> DataFrame:
+        """Bring the visits to their blocks, and ``answer`` them a bounded chunk at a time."""
+        visits = visits.select("id", "vector", "group", "limit", *BLOCK)
+        columns = to_arrow_schema(StructType.fromDDL(schema))
         lanes, lane_count = _plan_tasks(visits)
 
         def by_task(rows: DataFrame, lane: Column) -> GroupedData:
@@ -173,11 +207,11 @@ class _Cells:
             block = _Block(points, max(_LEAF_POINTS, 32 * k))
             starts = range(0, max(queries.num_rows, 1), _CHUNK_QUERIES)
             chunks = (queries.slice(start, _CHUNK_QUERIES) for start in starts)
-            return pa.concat_tables(block.nearest(chunk, k, reach) for chunk in chunks)
+            return pa.concat_tables(pa.table(answer(block, c), schema=columns) for c in chunks)
 
         points = by_task(self.points, _each_of("lanes"))
         queries = by_task(visits, _spread_over("lanes"))
-        return queries.cogroup(points).applyInArrow(search_block, _MATCHES)
+        return queries.cogroup(points).applyInArrow(search_block, schema)
 
     def _gap(self, box: Column) -> Column:
         """The squared distance from a row's vector to a box."""
@@ -212,7 +246,8 @@ class _Block:
             self.tree = KdTree.grow(self.vectors, leaf_size)
             self.members = dict(_indices_by_value(self.tree.leaf_of(self.vectors)))
 
-    def nearest(self, queries: pa.Table, k: int, reach: float) -> pa.Table:
+    def nearest(self, queries: pa.Table, k: int, reach: float) -> pa.ListArray:
+        """For each query, the ``k`` nearest points within its ``limit``, the nearest first."""
         asked, found, squared = np.empty(0, int), np.empty(0, int), np.empty(0)
         if queries.num_rows and self.points.num_rows:
             vectors = _matrix(queries["vector"])
@@ -222,15 +257,13 @@ class _Block:
         closeness = squared.round(DISTANCE_DECIMALS)
         order = np.lexsort((self.points["id"].to_numpy()[found], closeness, asked))
         best = order[np.arange(len(order)) - np.searchsorted(asked[order], asked[order]) < k]
-        return pa.table(
-            {
-                "id": queries["id"].take(asked[best]),
-                "neighbour_id": self.points["id"].take(found[best]),
-                "neighbour_label": self.points["label"].take(found[best]),
-                "distance": np.sqrt(squared[best]),
-                "closeness": closeness[best],
-            }
-        )
+        matches = {
+            "neighbour_id": self.points["id"].take(found[best]).combine_chunks(),
+            "neighbour_label": self.points["label"].take(found[best]).combine_chunks(),
+            "distance": np.sqrt(squared[best]),
+            "closeness": closeness[best],
+        }
+        return _lists(pa.record_batch(matches).to_struct_array(), asked[best], len(queries))
 
     def _candidates(
         self, queries: pa.Table, vectors: np.ndarray, k: int, reach: float
@@ -277,6 +310,11 @@ def _indices_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct, np.split(order, starts)[1:], strict=True)
 
 
+def _lists(values: pa.Array | np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
+    """A list for each of ``count`` owners, from values that are sorted by their owner's index."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if not len(vectors):
         return np.empty((0, 0))

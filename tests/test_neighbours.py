@@ -5,7 +5,7 @@ import pytest
 
 from offercast.operators import neighbours, spatial_blocks
 from offercast.operators.small_tables import constant_table
-from tests.support import brute_force_nearest
+from tests.support import PLAIN_PLANS, brute_force_nearest, configured, physical_plan, stored_plans
 
 SCHEMA = "id long, vector array<double>, group int, label int"
 
@@ -83,6 +83,15 @@ def test_fewer_rows_than_neighbours(spark, points, queries):
     assert result.count() == points * queries
 
 
+def test_queries_are_shuffled_by_id_only_to_rank_their_matches(spark):
+    ids = np.arange(5_000)
+    rows = as_frame(spark, ids, np.random.default_rng(7).normal(size=(5_000, 3)), ids)
+    with configured(spark, PLAIN_PLANS), stored_plans() as plans:
+        plans.append(physical_plan(neighbours.nearest_neighbours(rows, rows, k=3)))
+    assert "".join(plans).count("hashpartitioning(id#") == 1
+    assert not any("SortMergeJoin" in plan for plan in plans)
+
+
 def test_an_overfull_cell_is_cut_so_that_a_query_visits_few_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_CELLS", 1)
     monkeypatch.setattr(neighbours, "MAX_BLOCK_POINTS", 200)
