@@ -6,7 +6,8 @@ divided downwards in the same way. Every ball caches the count and the sum of it
 
 To assign the points to the entries of a codebook, a ball inherits its parent's candidates and drops
 those that cannot be nearest anywhere inside it. Once one candidate is left, it owns the whole ball,
-and the cached count and sum stand for points that are never looked at.
+and the cached count and sum stand for points that are never looked at. All balls of one depth
+drop their candidates together, in one matrix product.
 """
 
 from __future__ import annotations
@@ -15,18 +16,30 @@ import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from offercast.llm.text import ranges
+
 LEAF_POINTS = 64
 LEAF = -1
 # Pruning compares floats. This margin, far above their rounding errors, lets every tie through.
-SLACK = 1 + 1e-9
+SLACK = 1e-9
 
 # While a tree grows, a ball is the numbers of its points, or a pair of balls.
 Growing = np.ndarray | tuple
 
 
+class Owners(NamedTuple):
+    """Wholly owned ``balls``, and the ``points`` that lie in none of them, each with its entry."""
+
+    balls: np.ndarray
+    ball_owners: np.ndarray
+    points: np.ndarray
+    point_owners: np.ndarray
+
+
 @dataclass(frozen=True)
 class BallTree:
     """``points`` are the given rows in ``order``, such that each ball is a range of them.
@@ -87,56 +100,68 @@ class BallTree:
 
     def totals(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each entry, the count and the sum of the points that it is the nearest entry of."""
-        counts, sums = np.zeros(len(entries), np.int64), np.zeros(entries.shape, np.int64)
-        contested = np.full(len(self.points), -1)
-        for ball, owner in self.owners(entries):
-            if np.ndim(owner):
-                contested[self._range(ball)] = owner
-            else:
-                counts[owner] += self.counts[ball]
-                sums[owner] += self.sums[ball]
-        visited = np.flatnonzero(contested >= 0)
-        np.add.at(counts, contested[visited], 1)
-        np.add.at(sums, contested[visited], self.points[visited].astype(np.int64))
+        found = self.owners(entries)
+        counts = np.bincount(found.point_owners, minlength=len(entries))
+        np.add.at(counts, found.ball_owners, self.counts[found.balls])
+        owners = np.concatenate([found.ball_owners, found.point_owners])
+        summands = np.concatenate([self.sums[found.balls], self.points[found.points]])
+        sums = np.zeros(entries.shape, np.int64)
+        for axis in range(entries.shape[1]):
+            np.add.at(sums[:, axis], owners, summands[:, axis])
         return counts, sums
 
     def assign(self, entries: np.ndarray) -> np.ndarray:
         """The nearest entry of each point, in the order in which the points were given."""
-        nearest = np.empty(len(self.points), np.int64)
-        for ball, owner in self.owners(entries):
-            nearest[self.order[self._range(ball)]] = owner
+        found, nearest = self.owners(entries), np.empty(len(self.points), np.int64)
+        in_owned_balls = self.order[self._members(found.balls)]
+        nearest[in_owned_balls] = np.repeat(found.ball_owners, self.counts[found.balls])
+        nearest[self.order[found.points]] = found.point_owners
         return nearest
 
-    def owners(self, entries: np.ndarray) -> Iterator[tuple[int, int | np.ndarray]]:
-        """Balls that cover all points once: each with its one owner, or with one for each point.
-
-        The nearest entry is that with the least squared distance, and of several the first.
-        """
-        places = entries.astype(np.float64)
-        gaps = np.sqrt([_squared_lengths(places - place) for place in places])
-        centres = self.sums / self.counts[:, None]
+    def owners(self, entries: np.ndarray) -> Owners:
+        """The nearest entry is that with the least squared distance, and of several the first."""
         exact = entries.astype(exact_type(entries, self.points))
         squares = (exact * exact).sum(axis=1)
-
-        pending = [(0, np.sort(np.unique(entries, axis=0, return_index=True)[1]))]
-        while pending:
-            ball, candidates = pending.pop()
-            distances = _squared_lengths(places[candidates] - centres[ball])
-            best = distances.argmin()
+        balls, ball_owners, leaves, point_owners = [], [], [], [np.empty(0, np.int64)]
+        for level, is_candidate in self._descend(entries):
+            is_owned = is_candidate.sum(axis=1) == 1
+            balls.append(level[is_owned])
+            ball_owners.append(is_candidate[is_owned].argmax(axis=1))
+            leaves.append(level[~is_owned])
+            for leaf, contends in zip(leaves[-1], is_candidate[~is_owned], strict=True):
+                (candidates,) = contends.nonzero()
+                inside = self.points[self.starts[leaf] :][: self.counts[leaf]].astype(exact.dtype)
+                farness = squares[candidates] - (2 * inside) @ exact.take(candidates, axis=0).T
+                point_owners.append(candidates[farness.argmin(axis=1)])
+        points = [self._members(np.concatenate(leaves))]
+        return Owners(*map(np.concatenate, (balls, ball_owners, points, point_owners)))
+
+    def _descend(self, entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """By depth, the balls that are owned or leaves, and which entries are their candidates."""
+        origin = self.points[0].astype(np.float64)
+        places, centres = entries - origin, self.sums / self.counts[:, None] - origin
+        squares = _squared_lengths(places)
+        # Rounded up, as a wider gap can only keep more candidates.
+        gaps = np.sqrt((1 + SLACK) * (squares[:, None] + squares) - 2 * places @ places.T)
+
+        level, is_candidate = np.zeros(1, np.int64), np.zeros((1, len(entries)), bool)
+        is_candidate[0, np.unique(entries, axis=0, return_index=True)[1]] = True
+        while len(level):
+            # The squared distance from a ball's centre, less what is the same for all entries.
+            farness = np.where(is_candidate, squares - 2 * centres[level] @ places.T, np.inf)
+            best = farness.argmin(axis=1)
+            least = farness.min(axis=1) + SLACK * (squares[best] + _squared_lengths(centres[level]))
             # An entry stays if the ball reaches the plane halfway between it and the best one.
-            reach = distances[best] + 2 * self.radii[ball] * gaps[candidates[best], candidates]
-            candidates = candidates[distances <= SLACK * reach]
-            child = self.first_child[ball]
-            if len(candidates) == 1:
-                yield ball, candidates[0]
-            elif child == LEAF:
-                products = self.points[self._range(ball)].astype(exact.dtype) @ exact[candidates].T
-                yield ball, candidates[(squares[candidates] - 2 * products).argmin(axis=1)]
-            else:
-                pending += [(child, candidates), (child + 1, candidates)]
-
-    def _range(self, ball: int) -> slice:
-        return slice(self.starts[ball], self.starts[ball] + self.counts[ball])
+            reach = least[:, None] + 2 * self.radii[level, None] * gaps[best]
+            is_candidate = farness <= reach + SLACK * squares
+            children = self.first_child[level]
+            ends = (children == LEAF) | (is_candidate.sum(axis=1) == 1)
+            yield level[ends], is_candidate[ends]
+            level = np.concatenate([children[~ends], children[~ends] + 1])
+            is_candidate = np.tile(is_candidate[~ends], (2, 1))
+
+    def _members(self, balls: np.ndarray) -> np.ndarray:
+        return ranges(self.starts[balls], self.counts[balls])
 
 
 def exact_type(*rows: np.ndarray) -> type:

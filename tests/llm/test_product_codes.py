@@ -81,8 +81,19 @@ def test_every_ball_caches_and_encloses_its_points():
 
 def test_clustered_points_are_owned_by_the_ball():
     points = POINTS["clusters"]
-    owners = [owner for _, owner in BallTree.build(points).owners(points[[*range(12), 0, 1]])]
-    assert len(owners) < 30 and not any(map(np.ndim, owners))
+    found = BallTree.build(points).owners(points[[*range(12), 0, 1]])
+    assert len(found.balls) < 30 and len(found.points) == 0
+
+
+@pytest.mark.parametrize("distance", [0, 2**12, 2**24, 2**41])
+def test_rounding_drops_no_tied_entry_far_from_the_first_point(distance, monkeypatch):
+    monkeypatch.setattr(anchors, "LEAF_POINTS", 4)
+    dice = np.random.default_rng(distance)
+    for width in [1, 2, 3, 5] * 5:
+        points = dice.integers(-4, 5, (300, width)) + distance * dice.integers(-1, 2, (300, 1))
+        entries = points[:30] + dice.integers(-1, 2, (30, width))
+        nearest = squared_distances(points.astype(object), entries.astype(object)).argmin(axis=1)
+        assert BallTree.build(points).assign(entries).tolist() == nearest.tolist()
 
 
 def test_the_query_equals_plain_k_means(spark, sample_dir):
