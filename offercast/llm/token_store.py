@@ -7,7 +7,8 @@ manifest rules out files, stripe statistics rule out stripes, and the row index
 filters on ``doc_id`` rules out groups of rows within a stripe.
 
 A writing task knows only positions within its own file. The manifest, which is written last and so
-marks a store as complete, adds where each file starts in the whole sequence.
+marks a store as complete, adds where each file starts in the whole sequence. ORC has no checksums
+of its own, so the manifest also keeps one per file, by which a copy of the store can be verified.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, broadcast_if
 PARTS_PER_BLOCK = 4_096
 
 # ``begin`` and ``end`` are the document's positions among the tokens of its file, the ``part``.
-_STORED = "doc_id long, part int, begin long, end long, token_ids array<int>"
+_ENCODED = "doc_id long, part int, begin long, end long, token_ids array<int>"
+_STORED = f"{_ENCODED}, checksum long"
 
 
 @dataclass(frozen=True)
@@ -119,12 +121,13 @@ class TokenStore:
         texts, order = texts.withColumns(ties), [F.asc_nulls_last("doc_id"), *ties]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         store = cls(documents.sparkSession, folder)
-        map_batches(ordered, encode_part, _STORED).write.options(**layout.options).orc(store._files)
+        encoded = map_batches(ordered, encode_part, _ENCODED).withColumn("checksum", _row_hash())
+        encoded.write.options(**layout.options).orc(store._files)
         store._describe_parts().write.parquet(f"{folder}/manifest")
         return store
 
     def manifest(self) -> DataFrame:
-        """Per ``file``: its ``part``, range of ids, ``documents``, ``tokens`` and ``start``."""
+        """Per ``file``: its ``part``, ids, ``documents``, ``tokens``, ``checksum``, ``start``."""
         return self.spark.read.parquet(f"{self.folder}/manifest")
 
     def read(self) -> DataFrame:
@@ -157,6 +160,26 @@ class TokenStore:
         ]
         return self._placed(reduce(DataFrame.union, edges, self._scan(paths.values())), parts)
 
+    def damaged_files(self) -> DataFrame:
+        """Decode every stripe, and give each ``file`` that is not as it was written a ``problem``.
+
+        It is "missing" if no row of it can be read, "altered" if any id, position or row differs,
+        and "unlisted" if the manifest does not name it. A sound store gives no rows. Only a count
+        and a checksum per task and file are shuffled.
+        """
+        readable = self.spark.read.schema(_STORED).option("ignoreCorruptFiles", True)
+        found = readable.orc(self._files).groupBy(_file()).agg(
+            F.count("*").alias("rows_found"), F.bit_xor(_row_hash()).alias("checksum_found")
+        )
+        rows, listed_rows = F.col("rows_found"), F.col("documents")
+        problem = (
+            F.when(rows.isNull(), "missing")
+            .when(listed_rows.isNull(), "unlisted")
+            .when((rows != listed_rows) | (F.col("checksum_found") != F.col("checksum")), "altered")
+        )
+        compared = self.manifest().join(found, "file", "full")
+        return compared.select("file", problem.alias("problem")).dropna()
+
     @property
     def _files(self) -> str:
         return f"{self.folder}/ids"
@@ -169,12 +192,12 @@ class TokenStore:
 
     def _describe_parts(self) -> DataFrame:
         """The manifest, from the narrow columns of the files as they were committed."""
-        file = F.col("_metadata.file_name").alias("file")
-        parts = self._scan([self._files]).groupBy("part", file).agg(
+        parts = self._scan([self._files]).groupBy("part", _file()).agg(
             F.min("doc_id").alias("min_doc_id"),
             F.max("doc_id").alias("max_doc_id"),
             F.count("*").alias("documents"),
             F.max("end").alias("tokens"),
+            F.bit_xor("checksum").alias("checksum"),
         )
         blocks = materialize(parts).withColumn("block", F.floor(F.col("part") / PARTS_PER_BLOCK))
         summed = running_totals(blocks, [], "block", ["part"], ["tokens"])
@@ -203,3 +226,11 @@ def with_checksums(stored: DataFrame) -> DataFrame:
 
     bound_batches(stored.sparkSession)
     return stored.withColumn("ids_crc32", checksum("token_ids"))
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "part", "begin", "end", "token_ids")
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_name").alias("file")

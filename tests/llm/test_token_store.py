@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 import zlib
 from pathlib import Path
 
@@ -108,6 +109,7 @@ def test_odd_long_and_repeated_rows_are_all_stored(spark, tokenizer, ids_of, tmp
     with configured(spark, SEVERAL_FILES):
         store = TokenStore.write(documents, str(tmp_path), tokenizer, END)
     assert store.read().orderBy("start").collect() == laid_out(rows, ids_of)
+    assert store.damaged_files().isEmpty()
 
 
 def test_texts_under_one_id_have_one_order_however_they_arrive(spark, tokenizer, tmp_path):
@@ -130,6 +132,7 @@ def test_a_row_that_is_repeated_very_often_is_spread_over_files(spark, tokenizer
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tokenizer, tmp_path):
     store = TokenStore.write(corpus(spark, []), str(tmp_path), tokenizer, END)
     assert store.read().count() == store.documents([1]).count() == store.window(0, 9).count() == 0
+    assert store.damaged_files().isEmpty()
     with pytest.raises(Exception, match="already exists"):
         TokenStore.write(corpus(spark, ["new"]), str(tmp_path), tokenizer, END)
 
@@ -178,3 +181,24 @@ def test_a_window_reads_little_more_than_its_documents(store, start, stop):
     expected = rows_of(store.read().where(f"start < {stop} AND start + n_tokens > {start}"))
     assert rows_of(store.window(start, stop)) == expected
     assert scanned(store.window(start, stop), "numOutputRows") <= len(expected) + 2_000
+
+
+def test_every_damaged_file_of_a_copy_is_named(spark, store, tmp_path):
+    # The damage is made up for the test: a file left out, one cut short, one id changed, a stray.
+    lost, cut, changed, sound = (file for (file,) in rows_of(store.manifest().select("file")))
+    shutil.copytree(store.folder, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc", lost))
+    files = tmp_path / "copy" / "ids"
+    (files / cut).write_bytes((files / cut).read_bytes()[:-100])
+    shutil.copy(files / sound, files / "stray.orc")
+    table = pyarrow.orc.read_table(files / changed)
+    rows = table.to_pylist()
+    rows[5_000]["token_ids"][3] ^= 1
+    pyarrow.orc.write_table(pa.Table.from_pylist(rows, table.schema), files / changed)
+
+    assert store.damaged_files().isEmpty()
+    assert dict(TokenStore(spark, f"{tmp_path}/copy").damaged_files().collect()) == {
+        lost: "missing",
+        cut: "missing",
+        changed: "altered",
+        "stray.orc": "unlisted",
+    }
