@@ -23,6 +23,8 @@ PAIR, TERM = "pair", "term"
 # A task compares about so many sources with the others of their language, on about so many terms.
 SOURCES_PER_TILE = 256
 TERMS_PER_TILE = 1_024
+# Stripes are sparse. They are spread out over all sources for only so many counts at a time.
+COUNTS_AT_ONCE = 2**20
 
 _GROUP = ("lang", "source")
 _TILE = ("lang", "term_block", "source_block")
@@ -79,7 +81,7 @@ def audit_sources(
         stripe_tiles.groupBy(*_TILE)
         .cogroup(group_tiles.groupBy(*_TILE))
         .applyInArrow(
-            lambda terms, sources: _divergences(terms, sources, rules),
+            lambda terms, sources: _divergences(terms, sources, rules, COUNTS_AT_ONCE),
             "lang string, source string, part string, item string, value long",
         )
     )
@@ -126,18 +128,25 @@ def _every_block(name: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(f"{name}_blocks") - 1)).alias(f"{name}_block")
 
 
-def _divergences(stripes: pa.Table, groups: pa.Table, rules: AuditRules) -> pa.Table:
+def _divergences(
+    stripes: pa.Table, groups: pa.Table, rules: AuditRules, counts_at_once: int
+) -> pa.Table:
     """For a block's sources: the distance to each later source, and the most overused terms."""
     groups, stripes = groups.sort_by("source"), stripes.sort_by("term")
     sources, totals = groups["source"].combine_chunks(), groups["total"].to_numpy()
-    lists = stripes["counts"].combine_chunks()
-    named, counted = lists.flatten().flatten()
-    counts = np.zeros((len(sources), len(stripes)), np.int64)
-    counts[pc.index_in(named, sources), lists.value_parent_indices()] = counted
-
-    kept_terms = groups["terms"][0].as_py()
-    own = shares(counts, totals[:, None], kept_terms, rules.smoothing)
-    overall = shares(counts.sum(axis=0), totals.sum(), kept_terms, rules.smoothing)
+    compared = np.flatnonzero(pc.equal(groups["own_block"], groups["source_block"]))
+    distances = np.zeros((len(compared), len(sources)), np.int64)
+    excesses = np.zeros((len(compared), len(stripes)), np.int64)
+
+    kept_terms, step = groups["terms"][0].as_py(), max(counts_at_once // len(sources), 1)
+    for first in range(0, len(stripes), step):
+        some = slice(first, first + step)
+        counts = _by_source(stripes["counts"][some].combine_chunks(), sources)
+        own = shares(counts, totals[:, None], kept_terms, rules.smoothing)
+        overall = shares(counts.sum(axis=0), totals.sum(), kept_terms, rules.smoothing)
+        excesses[:, some] = np.where(counts[compared] > 0, own[compared] - overall, 0)
+        for source, distance in zip(compared, distances, strict=True):
+            distance[source + 1 :] += np.abs(own[source + 1 :] - own[source]).sum(axis=1)
 
     def listed(source: int, part: str, items: pa.Array, values: np.ndarray) -> pa.Table:
         names = groups.select(_GROUP).take(np.full(len(items), source))
@@ -145,16 +154,22 @@ def _divergences(stripes: pa.Table, groups: pa.Table, rules: AuditRules) -> pa.T
         return pa.table({name: names[name] for name in _GROUP} | rest)
 
     found = []
-    for source in np.flatnonzero(pc.equal(groups["own_block"], groups["source_block"])):
-        distances = np.abs(own[source + 1 :] - own[source]).sum(axis=1)
-        found.append(listed(source, PAIR, sources[source + 1 :], distances))
-        excess = own[source] - overall
-        overused = np.flatnonzero((counts[source] > 0) & (excess > 0))
+    for source, distance, excess in zip(compared, distances, excesses, strict=True):
+        found.append(listed(source, PAIR, sources[source + 1 :], distance[source + 1 :]))
+        overused = np.flatnonzero(excess > 0)
         top = overused[np.argsort(-excess[overused], kind="stable")[: rules.top_terms]]
         found.append(listed(source, TERM, stripes["term"].take(top), excess[top]))
     return pa.concat_tables(found).combine_chunks() if found else pa.table({})
 
 
+def _by_source(stripes: pa.Array, sources: pa.Array) -> np.ndarray:
+    """The counts of some stripes, with a row per source and a column per stripe."""
+    named, counted = map(stripes.flatten().field, ("source", "count"))
+    counts = np.zeros((len(sources), len(stripes)), np.int64)
+    counts[pc.index_in(named, sources), stripes.value_parent_indices()] = counted
+    return counts
+
+
 def _ranked(items: DataFrame) -> DataFrame:
     order = Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item")
     return items.withColumn("rank", F.row_number().over(order))

@@ -1,6 +1,7 @@
 """The source audit against counting in plain Python, and against its SQL."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from random import Random
 
@@ -66,6 +67,7 @@ def test_the_query_equals_counting_and_its_sql(spark, sample_dir):
 def test_spills_and_tiles_change_nothing_when_one_source_dominates(spark, monkeypatch):
     monkeypatch.setattr(divergence, "TERMS_PER_TILE", 40)
     monkeypatch.setattr(divergence, "SOURCES_PER_TILE", 1)
+    monkeypatch.setattr(divergence, "COUNTS_AT_ONCE", 45)
     monkeypatch.setattr(stripes, "STRIPES_PER_BATCH", 50)
     dice, rules = Random(0), AuditRules(min_documents=3, smoothing=2, top_terms=7)
     rows = [(dice.choice("xxy"), dice.choice("aaaabcdef"), prose(60, n)) for n in range(300)]
@@ -106,3 +108,20 @@ def test_shares_are_exact_for_counts_of_a_very_large_corpus():
     counts, total = [0, 1, 9_876_543_210_987, 2 * 10**15], 3 * 10**15 + 7
     expected = [1 + 10**9 * (count + 5) // (total + 5 * 1_000) for count in counts]
     assert divergence.shares(np.array(counts), np.int64(total), 1_000, 5).tolist() == expected
+
+
+def test_a_tile_of_very_many_sources_takes_little_memory():
+    names, numbers = [f"site{n:05}" for n in range(20_000)], np.arange(20_000)
+    same = {"lang": "en", "total": 9, "terms": 500, "source_block": 0}
+    groups = {"source": names, "own_block": numbers // 2}
+    groups = pa.table(groups | {name: [value] * len(names) for name, value in same.items()})
+    counts = [[{"source": name, "count": 9}] for name in names[:500]]
+    tile = pa.table({"term": names[:500], "counts": counts})
+    tracemalloc.start()
+    try:
+        found = divergence._divergences(tile, groups, AuditRules(), divergence.COUNTS_AT_ONCE)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert Counter(found["part"].to_pylist()) == {"pair": 19_999 + 19_998, "term": 2}
+    assert peak < 100 * 2**20
