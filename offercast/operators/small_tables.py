@@ -39,7 +39,7 @@ def is_small(table: DataFrame, max_bytes: int | None = None) -> bool:
     Too many rows rule it out, and its values are never read.
     """
     max_bytes = MAX_BROADCAST_BYTES if max_bytes is None else max_bytes
-    if _estimated_size(table) > max_bytes and table.count() * _LEAST_ROW_BYTES > max_bytes:
+    if estimated_size(table) > max_bytes and table.count() * _LEAST_ROW_BYTES > max_bytes:
         return False
     return _size(table) <= max_bytes
 
@@ -79,7 +79,7 @@ def within_reach_of(keys: DataFrame, name: str) -> Column:
     return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
 
 
-def _estimated_size(table: DataFrame) -> int:
+def estimated_size(table: DataFrame) -> int:
     """Spark's own estimate, which starts from the sizes of the files and needs no job."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
