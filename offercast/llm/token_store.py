@@ -13,6 +13,7 @@ of its own, so the manifest also keeps one per file, by which a copy of the stor
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -31,7 +32,11 @@ from offercast.llm.text import SLICE_BYTES, list_array, offsets_of, runs, valid_
 from offercast.llm.tokenizer_file import TokenizerFile
 from offercast.llm.workers import Batches, bound_batches, map_batches
 from offercast.operators.scratch import materialize
-from offercast.operators.small_tables import LARGE_BROADCAST_BYTES, broadcast_if_small
+from offercast.operators.small_tables import (
+    LARGE_BROADCAST_BYTES,
+    broadcast_if_small,
+    estimated_size,
+)
 
 PARTS_PER_BLOCK = 4_096
 
@@ -48,6 +53,18 @@ class OrcLayout:
     rows_per_index_entry: int = 1_000
     bloom_false_positives: float = 0.01
     compression: str = "zstd"
+    input_bytes_per_file: int = 48 * 2**20
+
+    def files_for(self, documents: DataFrame) -> int:
+        """Whole waves of tasks with about ``input_bytes_per_file``, or the session's fewer tasks.
+
+        A much smaller file would not fill one stripe, and every task has to encode the common words
+        anew.
+        """
+        spark = documents.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        waves = max(math.ceil(estimated_size(documents) / (self.input_bytes_per_file * cores)), 1)
+        return min(waves * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     @property
     def options(self) -> dict[str, object]:
@@ -119,7 +136,8 @@ class TokenStore:
         # Equal rows may come in any order, so their origin serves to spread a great many of them.
         ties = {"fingerprint": F.xxhash64("text"), "origin": F.spark_partition_id()}
         texts, order = texts.withColumns(ties), [F.asc_nulls_last("doc_id"), *ties]
-        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        files = layout.files_for(documents)
+        ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
         store = cls(documents.sparkSession, folder)
         encoded = map_batches(ordered, encode_part, _ENCODED).withColumn("checksum", _row_hash())
         encoded.write.options(**layout.options).orc(store._files)

@@ -129,6 +129,13 @@ def test_a_row_that_is_repeated_very_often_is_spread_over_files(spark, tokenizer
     assert rows_of(store.read().select("start")) == [(start,) for start in range(0, 2_400, 2)]
 
 
+def test_the_number_of_files_follows_the_size_of_the_input(spark):
+    cores, layout = spark.sparkContext.defaultParallelism, OrcLayout(input_bytes_per_file=8_000)
+    with configured(spark, {"spark.sql.shuffle.partitions": str(5 * cores)}):
+        files = [layout.files_for(spark.range(rows * cores)) for rows in (0, 1_000, 2_500, 10**9)]
+    assert files == [cores, cores, 3 * cores, 5 * cores]
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tokenizer, tmp_path):
     store = TokenStore.write(corpus(spark, []), str(tmp_path), tokenizer, END)
     assert store.read().count() == store.documents([1]).count() == store.window(0, 9).count() == 0
