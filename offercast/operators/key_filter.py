@@ -29,7 +29,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def bloom_filter(keys: DataFrame, count: int, max_bytes: int) -> Step:
-    """A step that keeps every row which equals one of the ``keys`` in their columns, and few others.
+    """A step that keeps every row which matches one of the ``keys``, and few others.
 
     The filter never takes more than ``max_bytes``. If that is short for ``count`` distinct keys,
     more of the other rows pass. Where half of them would, no filter is built and all rows pass. So
