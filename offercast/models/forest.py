@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import product
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.functions.columns import all_present
+from offercast.models import joint_forests
 from offercast.models.dataset import LABEL, Examples, class_label, feature_vector
 from offercast.models.tuning import Tuning, measure
 from offercast.operators.concurrency import map_concurrently
@@ -20,6 +21,9 @@ from offercast.operators.fit_budget import room_to_fit
 
 PARAMETERS = "trees int, max_depth int, criterion string"
 
+# From so many rows on, the candidates of a grid share their passes over the rows.
+JOINT_TUNING_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class ForestCandidate:
@@ -80,9 +84,18 @@ class Forest:
 
 
 def tune(examples: Examples, grid: Sequence[ForestCandidate] = GRID) -> Tuning:
-    """Cross-validate the grid: every candidate is fitted once per fold, on the other folds."""
+    """Cross-validate the grid: every candidate is fitted once per fold, on the other folds.
+
+    On few rows, each is fitted on its own, so that ``ForestCandidate.fit`` repeats its scores. On
+    many, all are grown together by ``joint_forests``: by the same rules, with other random draws.
+    """
     if not examples.fills_folds:
         return Tuning(examples, {})
+    shapes = [joint_forests.Shape(*astuple(candidate)) for candidate in grid]
+    if shapes and examples.size >= JOINT_TUNING_ROWS and joint_forests.can_hold(shapes):
+        results = joint_forests.cross_validate(examples, shapes)
+        return Tuning.of(examples, grid, ((grid[place], *counts) for place, *counts in results))
+
     at_once = examples.fits_at_once()
     rows = examples.for_cross_validation(at_once)
 
