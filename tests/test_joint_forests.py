@@ -1,17 +1,21 @@
 """Forests that are grown together, against single ones, a plain recursive tree and MLlib."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import Estimator
 
+from offercast import ResponseModel
+from offercast.jobs import training
 from offercast.models import forest, joint_forests
 from offercast.models.dataset import Examples
 from offercast.models.joint_forests import BINS, Shape
 from offercast.models.tuning import measure
-from offercast.queries.folder import SETTINGS
+from offercast.queries.folder import SETTINGS, campaign_paths
+
+SMALL_GRID = (forest.ForestCandidate(2, 1), forest.ForestCandidate(3, 2))
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +92,25 @@ def test_a_tree_equals_a_plain_one_on_its_sample_of_the_other_folds(criterion):
     for depth, nodes in enumerate(tree.descend(bins, 9 * np.arange(size))):
         expected = plain_tree(tree, bins, labels, 1.0 * times * (folds != 2), criterion, depth)
         assert tree.leaf_shares(depth)[nodes] == pytest.approx(expected)
+
+
+@pytest.fixture
+def single_fits(monkeypatch) -> list[tuple]:
+    """Tunes any number of rows jointly, and lists the forests that MLlib still fits."""
+    fits, fit = [], Estimator.fit
+
+    def recorded(learner, rows):
+        fits.append((learner.getNumTrees(), learner.getMaxDepth(), learner.getImpurity()))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(forest, "JOINT_TUNING_ROWS", 0)
+    monkeypatch.setattr(Estimator, "fit", recorded)
+    return fits
+
+
+def test_training_fits_and_saves_only_the_winner(spark, small_dir, tmp_path, single_fits):
+    paths = (*campaign_paths(small_dir), str(tmp_path))
+    report = training.fit_response_model(spark, *paths, SETTINGS, SMALL_GRID).first()
+    saved = ResponseModel.load(spark, str(tmp_path)).main
+    assert single_fits == [report[3:6]] == [astuple(saved.candidate)]
+    assert saved.train_rows == report.train_rows and report.cv_accuracy > 0.5
