@@ -13,6 +13,7 @@ from offercast.models import forest, joint_forests
 from offercast.models.dataset import Examples
 from offercast.models.joint_forests import BINS, Shape
 from offercast.models.tuning import measure
+from offercast.queries import modelling
 from offercast.queries.folder import SETTINGS, campaign_paths
 
 SMALL_GRID = (forest.ForestCandidate(2, 1), forest.ForestCandidate(3, 2))
@@ -114,3 +115,10 @@ def test_training_fits_and_saves_only_the_winner(spark, small_dir, tmp_path, sin
     saved = ResponseModel.load(spark, str(tmp_path)).main
     assert single_fits == [report[3:6]] == [astuple(saved.candidate)]
     assert saved.train_rows == report.train_rows and report.cv_accuracy > 0.5
+
+
+def test_the_whole_grid_is_reported_and_its_best_refitted(spark, small_dir, single_fits):
+    report = modelling.tune_random_forest(spark, small_dir).collect()
+    assert [row[:3] for row in report] == list(map(astuple, forest.GRID))
+    assert single_fits == [row[:3] for row in report if row.best]
+    assert all(row.cv_accuracy > 0.5 for row in report)
