@@ -9,12 +9,13 @@ from pyspark.ml import Estimator
 
 from offercast import ResponseModel
 from offercast.jobs import training
-from offercast.models import forest, joint_forests
+from offercast.models import experiments, forest, joint_forests
 from offercast.models.dataset import Examples
 from offercast.models.joint_forests import BINS, Shape
+from offercast.models.scaled import FAMILIES
 from offercast.models.tuning import measure
-from offercast.queries import modelling
-from offercast.queries.folder import SETTINGS, campaign_paths
+from offercast.queries import modelling, predictions
+from offercast.queries.folder import SETTINGS, campaign_paths, table
 
 SMALL_GRID = (forest.ForestCandidate(2, 1), forest.ForestCandidate(3, 2))
 
@@ -122,3 +123,11 @@ def test_the_whole_grid_is_reported_and_its_best_refitted(spark, small_dir, sing
     assert [row[:3] for row in report] == list(map(astuple, forest.GRID))
     assert single_fits == [row[:3] for row in report if row.best]
     assert all(row.cv_accuracy > 0.5 for row in report)
+
+
+def test_requests_are_scored_after_one_fit_per_cohort(spark, small_dir, monkeypatch, single_fits):
+    family = FAMILIES["rfc"]._replace(tune=lambda rows: forest.tune(rows, SMALL_GRID))
+    monkeypatch.setattr(experiments, "FAMILIES", {"rfc": family})
+    scored = predictions.score_with_best_model(spark, small_dir).collect()
+    assert len(scored) == table(spark, small_dir, "score_requests").count()
+    assert len(single_fits) == len({row.cohort for row in scored if row.model == "rfc"}) > 0
