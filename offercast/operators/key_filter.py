@@ -44,6 +44,8 @@ def bloom_filter(keys: DataFrame, count: int, max_bytes: int) -> Step:
     bits = {word: _bit(number) for number, word in enumerate(_WORDS)}
     words = materialize(
         keys.select(key_hash.alias(_HASH))
+        # Without this, every task would send its own copy of nearly every block.
+        .repartition(block)
         .groupBy(block.alias(_BLOCK))
         .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     )

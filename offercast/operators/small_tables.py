@@ -63,9 +63,16 @@ def prefilter(keys: DataFrame) -> Step:
     return lambda table: likely(table.where(skip)).join(keys, keys.columns).select(*table.columns)
 
 
-def broadcast_keys(keys: DataFrame) -> DataFrame:
-    """Keys to narrow a far larger table by. If they are too many, both sides shuffle."""
-    return broadcast_if_small(keys, LARGE_BROADCAST_BYTES)
+def rough_prefilter(keys: DataFrame) -> Step:
+    """Like ``prefilter``, but a few other rows pass too, and the table is never shuffled."""
+    skip = within_reach_of(keys, keys.columns[0])
+    likely = bloom_filter(keys, keys.count(), LARGE_BROADCAST_BYTES)
+    return lambda table: likely(table.where(skip))
+
+
+def are_few_keys(keys: DataFrame) -> bool:
+    """Whether keys to narrow a far larger table by are few enough to broadcast."""
+    return is_small(keys, LARGE_BROADCAST_BYTES)
 
 
 def within_reach_of(keys: DataFrame, name: str) -> Column:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from offercast.functions.columns import HOURS_PER_DAY, flag
 from offercast.operators.scratch import materialize
 from offercast.operators.sliced import SlicedFrame
-from offercast.operators.small_tables import broadcast_if_small, broadcast_keys, within_reach_of
+from offercast.operators.small_tables import (
+    are_few_keys,
+    broadcast_if_small,
+    rough_prefilter,
+    within_reach_of,
+)
 from offercast.plans import events
 from offercast.plans.events import COMPLETED, RECEIVED, VIEWED, is_event
 from offercast.plans.prepare import prepare_offers
@@ -19,6 +24,8 @@ from offercast.plans.prepare import prepare_offers
 RECEIPT = ("seq", "person", "offer_id", "time")
 LABELLED_RECEIPT = (*RECEIPT, "responded")
 
+_PAIR = ["person", "offer_id"]
+
 
 def event_sequences(transcript: DataFrame) -> DataFrame:
     """Every offer event with its ``step`` in its sequence and the two events that follow it."""
@@ -43,19 +50,19 @@ def label_receipts(transcript: DataFrame) -> DataFrame:
 def labels_around(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The labels that ``new`` offer events can make or change, given the ``earlier`` ones.
 
-    These belong to the new receipts, and to those at most two events before a new one. So however
-    long a pair's past is, only two events from before its first new hour are taken up again.
+    These belong to the new receipts, and to those at most two events before a new one. If the new
+    events are few enough to broadcast, only the end of their pairs' past is taken up again. With
+    more, finding that end would shuffle the past several times, so it is shuffled once and whole.
     """
     if earlier is None:
         return receipts_of(events.as_sequences(new)).rows.select(*LABELLED_RECEIPT)
-    pair = ["person", "offer_id"]
-    starts = materialize(new.groupBy(*pair).agg(F.min("time").alias("first_new")))
-    touched = earlier.where(within_reach_of(starts, "person")).join(broadcast_keys(starts), pair)
-    is_past = F.col("time") < F.col("first_new")
-    back = F.row_number().over(Window.partitionBy(*pair).orderBy(*map(F.desc, events.EVENT_ORDER)))
-    last_two = touched.where(is_past).withColumn("back", back).where("back <= 2").drop("back")
-    known = touched.where(~is_past).union(last_two).select(*new.columns, F.lit(False))
-    nearby = materialize(new.withColumn("is_new", F.lit(True)).union(known))
+    marked = new.withColumn("is_new", F.lit(True))
+    if are_few_keys(new.select(*_PAIR, F.col("time").alias("first_new"))):
+        known = _recent_events(earlier, new)
+        nearby = materialize(marked.union(known.select(*new.columns, F.lit(False))))
+    else:
+        known = rough_prefilter(new.select(*_PAIR))(earlier)
+        nearby = marked.union(known.select(*new.columns, F.lit(False)))
 
     ahead = events.as_sequences(nearby).lead(
         next_event=("event", 1),
@@ -135,6 +142,16 @@ def mask_effect(transcript: DataFrame, hour: int) -> DataFrame:
     return both.rows.where(is_event(RECEIVED)).select(*LABELLED_RECEIPT, "responded_masked")
 
 
+def _recent_events(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """Each new pair's earlier events from its first new hour on, and the last two before it."""
+    starts = materialize(new.groupBy(*_PAIR).agg(F.min("time").alias("first_new")))
+    touched = earlier.where(within_reach_of(starts, "person")).join(F.broadcast(starts), _PAIR)
+    is_past = F.col("time") < F.col("first_new")
+    back = F.row_number().over(Window.partitionBy(*_PAIR).orderBy(*map(F.desc, events.EVENT_ORDER)))
+    last_two = touched.where(is_past).withColumn("back", back).where("back <= 2").drop("back")
+    return touched.where(~is_past).union(last_two)
+
+
 def _with_next_events(sequences: SlicedFrame) -> SlicedFrame:
     return sequences.lead(next_event=("event", 1), second_event=("event", 2))
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offercast.operators.small_tables import constant_table
+from offercast.operators.scratch import materialize
+from offercast.operators.small_tables import broadcast_if_small, constant_table
 from offercast.sources.versions import (
     ConflictError,
     Version,
@@ -87,10 +88,15 @@ class LogTable(_VersionedTable):
         return f"{self.path}/compacted"
 
     def _not_stored(self, rows: DataFrame, version: int) -> DataFrame:
-        """Only positions in the range of ``rows`` are compared, so older files are skipped."""
+        """Only positions in the range of ``rows`` are compared, so older files are skipped.
+
+        The positions are compared on their own. Whole rows are shuffled only if very many repeat.
+        """
         low, high = rows.agg(F.min(self.position), F.max(self.position)).first()
         overlap = self.read(upto=version).where(F.col(self.position).between(low, high))
-        return rows.join(overlap.select(self.position), self.position, "left_anti")
+        arrived, stored = rows.select(self.position), overlap.select(self.position)
+        repeated = materialize(arrived.join(stored, self.position, "left_semi"))
+        return rows.join(broadcast_if_small(repeated), self.position, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Stored tables end up the same however deliveries are cut, ordered, repeated or interrupted."""
 
+import re
 from dataclasses import replace
 from functools import partial
 from itertools import count
@@ -15,13 +16,22 @@ from offercast.operators import small_tables
 from offercast.operators.scratch import checkpoint_root
 from offercast.operators.small_tables import constant_table
 from offercast.plans import events, spend
+from offercast.plans.labels import labels_around
 from offercast.queries import all_queries
 from offercast.queries.folder import campaign, table, tables
 from offercast.sources import filesystem, schemas
 from offercast.sources.versions import ConflictError, latest_path
 from offercast.streaming import jobs
 from offercast.streaming.files import backfill, watch_folder
-from tests.support import assert_same_rows, configured, rows_of, sql_table
+from tests.support import (
+    PLAIN_PLANS,
+    assert_same_rows,
+    configured,
+    physical_plan,
+    rows_of,
+    sql_table,
+    stored_plans,
+)
 
 
 class Stopped(Exception):
@@ -188,6 +198,29 @@ def test_a_refresh_relabels_only_around_new_events(spark, store, monkeypatch, li
     assert [log.count() for log in scanned] == [3]
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_the_past_once(spark, messy_dir, monkeypatch):
+    decoded = events.offer_events(table(spark, messy_dir, "transcript"))
+    earlier, new = pieces(decoded, "seq", 2)
+    expected = labels_around(new, earlier).toArrow()
+    monkeypatch.setattr(small_tables, "LARGE_BROADCAST_BYTES", 2_000)
+    with configured(spark, PLAIN_PLANS), stored_plans() as plans:
+        labels = labels_around(new, earlier)
+        plans.append(physical_plan(labels))
+    assert "".join(plans).count("hashpartitioning(person#") == 1
+    assert_same_rows(labels, expected)
+
+
+def test_only_positions_are_shuffled_to_find_repeated_events(spark, messy_dir, store):
+    log = table(spark, messy_dir, "transcript")
+    first, shared, second = pieces(log, "seq", 3)
+    store.events.append_new(first.union(shared))
+    with configured(spark, PLAIN_PLANS), stored_plans() as plans:
+        store.events.append_new(second.union(shared))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    assert {re.sub(r"#\w+", "", columns) for columns in shuffled} == {"seq"}
+    assert_same_rows(events.decode(store.events.read()), events.decode(log))
+
+
 def test_a_prefilter_also_filters_by_keys_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(small_tables, "LARGE_BROADCAST_BYTES", 0)
     keys = spark.range(0, 3_000, 3)
