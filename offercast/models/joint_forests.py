@@ -7,14 +7,18 @@ larger one, cut at its depth, and one forest per fold and criterion holds all ca
 In each pass, tasks count the labels of their rows per node, feature and bin. The counts are summed
 by tree, and only the chosen splits are collected. Bins, bootstrap, splits and leaves follow the
 rules of MLlib's forests, so the scores hold for the forest that MLlib then fits.
+
+A task serves the same few tree numbers in all forests. These trees have one bootstrap sample, and
+for as long as their splits agree they also have the same counts within each fold.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -29,10 +33,12 @@ from offercast.operators.scratch import checkpoint
 BINS = 32
 # The edges of the bins are quantiles of about so many rows. Labels play no part in them.
 EDGE_ROWS = 20_000
-BLOCK_ROWS = 60_000
+# Small blocks spread evenly over the partitions. A task works on several at a time.
+BLOCK_ROWS = 10_000
+BLOCKS_AT_ONCE = 20
 MIN_PARTITION_ROWS = 250_000
-TASKS_PER_CORE = 5
-# A task counts for all nodes of one level of a forest, which takes under 1 kB per leaf.
+TASKS_PER_CORE = 2
+# A task counts for one level of trees with so many leaves in all, which takes under 1 kB per leaf.
 MAX_LEAVES = 2**17
 
 _BLOCK = "keys binary, folds binary, labels binary, bins binary"
@@ -43,6 +49,8 @@ _SCORES = "candidate long, fold long, right long, size long"
 # No bin lies above this cut, so a leaf hands all its rows on to its left child.
 _LEAF = BINS
 _DRAW_BITS = 16
+# Down to this depth, a set of rows per node is cheaper than looking up each row's split.
+_SET_LEVELS = 7
 
 
 class Shape(NamedTuple):
@@ -64,16 +72,17 @@ def cross_validate(examples: Examples, grid: Sequence[Shape]) -> list[tuple[int,
     seed, width = examples.settings.seed, len(examples.features)
     roots = tuple(_Tree(seed, number, width) for number in range(max(s.trees for s in grid)))
     forests = [_Forest(*key, roots) for key in product(range(examples.settings.folds), criteria)]
-    blocks = _binned_blocks(examples, len(forests))
-    for _ in range(max(1, *(shape.max_depth for shape in grid))):
-        forests = _grow_level(blocks, forests)
+    depth = max(1, *(shape.max_depth for shape in grid))
+    blocks = _binned_blocks(examples, len(_workloads(forests, depth)))
+    for _ in range(depth):
+        forests = _grow_level(blocks, forests, depth)
 
     scores = (blocks.mapInArrow(partial(forest.score, grid), _SCORES) for forest in forests)
     totals = reduce(DataFrame.union, scores).groupBy("candidate", "fold").sum("right", "size")
     return [tuple(row) for row in totals.drop("fold").collect()]
 
 
-def _binned_blocks(examples: Examples, forests: int) -> DataFrame:
+def _binned_blocks(examples: Examples, workloads: int) -> DataFrame:
     """All rows with a byte per feature, packed into blocks that NumPy reads without conversion."""
     names, seed = examples.features, F.lit(examples.settings.seed)
     values = [F.col(name).cast("double") for name in names]
@@ -92,13 +101,26 @@ def _binned_blocks(examples: Examples, forests: int) -> DataFrame:
             yield pa.record_batch(columns, ["keys", "folds", "labels", "bins"])
 
     cores = examples.spark.sparkContext.defaultParallelism
-    partitions = math.ceil(min(TASKS_PER_CORE * cores / forests, examples.size / MIN_PARTITION_ROWS))
+    partitions = min(TASKS_PER_CORE * cores / workloads, examples.size / MIN_PARTITION_ROWS)
     rows = examples.with_folds().select(key.alias("key"), "fold", LABEL, *values)
-    return checkpoint(rows.mapInArrow(pack, _BLOCK).repartition(partitions))
+    return checkpoint(rows.mapInArrow(pack, _BLOCK).repartition(math.ceil(partitions)))
+
+
+def _workloads(forests: Sequence[_Forest], depth: int) -> list[partial]:
+    """Functions that together count for every tree once, each within ``MAX_LEAVES`` at a depth."""
+    room = max(1, MAX_LEAVES // 2**depth)
+    together = min(len(forests), room)
+    parts = math.ceil(len(forests[0].trees) / (room // together))
+    workloads = []
+    for place, part in product(range(0, len(forests), together), range(parts)):
+        served = forests[place : place + together]
+        first, *others = (replace(forest, trees=forest.trees[part::parts]) for forest in served)
+        workloads.append(partial(first.count, place, others=others))
+    return workloads
 
 
-def _grow_level(blocks: DataFrame, forests: Sequence[_Forest]) -> list[_Forest]:
-    """Split the lowest nodes of all trees of all forests."""
+def _grow_level(blocks: DataFrame, forests: Sequence[_Forest], depth: int) -> list[_Forest]:
+    """Split the lowest nodes of all trees of all forests, on their way to a ``depth``."""
 
     def choose(parts: pa.Table) -> pa.Table:
         place, number = parts["forest"][0].as_py(), parts["tree"][0].as_py()
@@ -106,7 +128,7 @@ def _grow_level(blocks: DataFrame, forests: Sequence[_Forest]) -> list[_Forest]:
         splits = {name: [array] for name, array in level._asdict().items()}
         return pa.table({"forest": [place], "tree": [number], **splits})
 
-    counts = (blocks.mapInArrow(partial(f.count, n), _COUNTS) for n, f in enumerate(forests))
+    counts = (blocks.mapInArrow(count, _COUNTS) for count in _workloads(forests, depth))
     splits = reduce(DataFrame.union, counts).groupBy("forest", "tree").applyInArrow(choose, _SPLITS)
     chosen = splits.toArrow().sort_by([("forest", "ascending"), ("tree", "ascending")])
     levels = map(_Level, *(chosen[name].to_numpy() for name in _Level._fields))
@@ -124,6 +146,37 @@ class _Level(NamedTuple):
     shares: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Rows:
+    """Some of the rows of one fold."""
+
+    fold: int
+    keys: np.ndarray
+    labels: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, blocks: Iterable[pa.RecordBatch], only: int | None = None) -> Iterator[_Rows]:
+        """The rows of all folds, or of ``only`` one, from a few blocks at a time."""
+        types = (np.uint64, np.int32, np.uint8, np.uint8)
+        for batch in blocks:
+            for start in range(0, len(batch), BLOCKS_AT_ONCE):
+                columns = batch.slice(start, BLOCKS_AT_ONCE).to_pydict().values()
+                keys, folds, labels, bins = map(np.frombuffer, map(b"".join, columns), types)
+                arrays = keys, labels, bins.reshape(len(keys), -1)
+                for fold in np.flatnonzero(np.bincount(folds)):
+                    if only in (None, fold):
+                        inside = np.flatnonzero(folds == fold)
+                        yield cls(int(fold), *(array.take(inside, axis=0) for array in arrays))
+
+    @cached_property
+    def above(self) -> np.ndarray:
+        """Per feature and cut, the set of rows above it, with one bit per row."""
+        columns = np.pad(self.bins, ((0, -len(self.bins) % 64), (0, 0))).T.copy()
+        cuts = np.arange(_LEAF + 1, dtype=np.uint8)[:, None]
+        return np.stack([np.packbits(column > cuts, axis=1) for column in columns]).view(np.uint64)
+
+
 @dataclass(frozen=True)
 class _Tree:
     seed: int
@@ -145,11 +198,20 @@ class _Tree:
         shuffled = self._dice(depth + 1).random((self.width, 2**depth)).argsort(axis=0)
         return shuffled[: math.isqrt(self.width)]
 
-    def descend(self, bins: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows' nodes at each depth from 0, in one array that every step overwrites."""
-        nodes = np.zeros(len(starts), np.int64)
+    def splits(self) -> bytes:
+        """Equal for trees that send every row to the same node."""
+        return b"".join(features.tobytes() + cuts.tobytes() for features, cuts, _ in self.levels)
+
+    def descend(
+        self, bins: np.ndarray, starts: np.ndarray, nodes: np.ndarray | None = None, depth: int = 0
+    ) -> Iterator[np.ndarray]:
+        """The rows' nodes at each depth, in one array that every step overwrites.
+
+        The rows start at the root, or in the given ``nodes`` of a ``depth``.
+        """
+        nodes = np.zeros(len(starts), np.int64) if nodes is None else nodes.astype(np.int64)
         yield nodes
-        for features, cuts, _ in self.levels:
+        for features, cuts, _ in self.levels[depth:]:
             places = features.take(nodes)
             places += starts
             goes_right = bins.take(places) > cuts.astype(np.uint8).take(nodes)
@@ -157,6 +219,21 @@ class _Tree:
             nodes += goes_right
             yield nodes
 
+    def lowest_nodes(self, rows: _Rows, chosen: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where ``descend`` ends for the chosen rows. The upper levels move 64 rows at a time."""
+        size, members = len(rows.keys), np.full_like(rows.above[0, :1], 2**64 - 1)
+        nodes, upper = np.zeros(size, np.uint8), self.levels[:_SET_LEVELS]
+        for level in upper:
+            right = rows.above[level.features, level.cuts]
+            right &= members
+            nodes += nodes
+            nodes += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=size)
+            if level is not upper[-1]:
+                parents, members = members, right.repeat(2, axis=0)
+                members[::2] ^= parents
+        *_, nodes = self.descend(rows.bins, starts, nodes.take(chosen), len(upper))
+        return nodes
+
     def best_splits(self, counts: np.ndarray, criterion: str) -> _Level:
         """The next level, from counts by tried feature, node, label and bin.
 
@@ -205,25 +282,24 @@ class _Forest:
     criterion: str
     trees: tuple[_Tree, ...]
 
-    def count(self, place: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per tree, its bootstrap sample of these blocks by tried feature, node, label and bin."""
-        times_drawn = _poisson_quantiles(2**_DRAW_BITS)
-        tried = [tree.tried_features() for tree in self.trees]
-        totals = [np.zeros((len(each), each.shape[1] * 2 * BINS)) for each in tried]
-        for keys, labels, bins in self._rows(blocks, held_out=False):
-            for tree, features, total in zip(self.trees, tried, totals, strict=True):
-                times = times_drawn.take(tree.draws(keys))
-                drawn = np.flatnonzero(times > 0)
-                starts, weights = drawn * tree.width, times.take(drawn).astype(float)
-                *_, nodes = tree.descend(bins, starts)
-                cells = (2 * nodes + labels.take(drawn)) * BINS
-                for feature, counts in zip(features, total, strict=True):
-                    values = bins.take(feature.take(nodes) + starts)
-                    counts += np.bincount(cells + values, weights, len(counts))
-        for number, total in enumerate(totals):
-            dtype = np.min_scalar_type(int(total.max())).name
-            packed = {"counts": [total.astype(dtype).tobytes()], "dtype": [dtype]}
-            yield pa.record_batch({"forest": [place], "tree": [number], **packed})
+    def count(
+        self, place: int, blocks: Iterator[pa.RecordBatch], others: Sequence[_Forest] = ()
+    ) -> Iterator[pa.RecordBatch]:
+        """Per tree, its bootstrap sample of these blocks by tried feature, node, label and bin.
+
+        ``others`` with the same tree numbers are counted as well, and get the following places.
+        """
+        forests, times_drawn = (self, *others), _poisson_quantiles(2**_DRAW_BITS)
+        folds = [forest.fold for forest in forests]
+        tallies = [_Tally(trees, folds) for trees in zip(*(f.trees for f in forests), strict=True)]
+        for rows in _Rows.of(blocks):
+            for tree, tally in zip(self.trees, tallies, strict=True):
+                tally.add(rows, times_drawn.take(tree.draws(rows.keys)))
+        for tree, tally in zip(self.trees, tallies, strict=True):
+            for forest, total in enumerate(tally.totals, place):
+                dtype = np.min_scalar_type(int(total.max())).name
+                packed = {"counts": [total.astype(dtype).tobytes()], "dtype": [dtype]}
+                yield pa.record_batch({"forest": [forest], "tree": [tree.number], **packed})
 
     def score(
         self, grid: Sequence[Shape], blocks: Iterator[pa.RecordBatch]
@@ -232,7 +308,8 @@ class _Forest:
         own = {n: shape for n, shape in enumerate(grid) if shape.criterion == self.criterion}
         depths = {shape.max_depth for shape in own.values()}
         leaves = [{depth: tree.leaf_shares(depth) for depth in depths} for tree in self.trees]
-        for _, labels, bins in self._rows(blocks, held_out=True):
+        for rows in _Rows.of(blocks, only=self.fold):
+            labels, bins = rows.labels, rows.bins
             starts = np.arange(0, bins.size, bins.shape[1])
             votes = {place: np.zeros(len(labels)) for place in own}
             for tree, shares in zip(self.trees, leaves, strict=True):
@@ -245,15 +322,34 @@ class _Forest:
                 row = {"candidate": place, "fold": self.fold, "right": right, "size": len(labels)}
                 yield pa.RecordBatch.from_pylist([row])
 
-    def _rows(self, blocks: Iterator[pa.RecordBatch], held_out: bool) -> Iterator[tuple]:
-        """The keys, labels and bins of each block's rows within the fold, or outside it."""
-        for batch in blocks:
-            for block in zip(*batch.columns, strict=True):
-                buffers = (column.as_buffer() for column in block)
-                types = (np.uint64, np.int32, np.uint8, np.uint8)
-                keys, folds, labels, bins = map(np.frombuffer, buffers, types)
-                wanted = (folds == self.fold) == held_out
-                yield keys[wanted], labels[wanted], bins.reshape(len(keys), -1)[wanted]
+
+class _Tally:
+    """The counts of the trees that have one number in several forests, each without its fold."""
+
+    def __init__(self, trees: Sequence[_Tree], folds: Sequence[int]) -> None:
+        self.trees, self.folds, self.tried = trees, folds, trees[0].tried_features()
+        self.totals = np.zeros((len(trees), len(self.tried), self.tried.shape[1] * 2 * BINS))
+        self.alike = defaultdict(list)
+        for place, tree in enumerate(trees):
+            self.alike[tree.splits()].append(place)
+
+    def add(self, rows: _Rows, times: np.ndarray) -> None:
+        """Count each row so many ``times``, once for all trees that have the same splits."""
+        drawn = np.flatnonzero(times > 0)
+        starts, weights = drawn * rows.bins.shape[1], times.take(drawn).astype(float)
+        sides = rows.labels.take(drawn) * np.uint8(BINS)
+        for places in self.alike.values():
+            if not (learners := [place for place in places if self.folds[place] != rows.fold]):
+                continue
+            nodes = self.trees[places[0]].lowest_nodes(rows, drawn, starts)
+            firsts = nodes * (2 * BINS)
+            for turn, features in enumerate(self.tried):
+                cells = features.take(nodes)
+                cells += starts
+                np.add(firsts, rows.bins.take(cells) + sides, out=cells)
+                counts = np.bincount(cells, weights, self.totals.shape[2])
+                for place in learners:
+                    self.totals[place, turn] += counts
 
 
 def _summed(parts: pa.Table) -> np.ndarray:

@@ -96,6 +96,62 @@ def test_a_tree_equals_a_plain_one_on_its_sample_of_the_other_folds(criterion):
         assert tree.leaf_shares(depth)[nodes] == pytest.approx(expected)
 
 
+@pytest.fixture(scope="module")
+def arrays() -> tuple[np.ndarray, ...]:
+    """Keys, folds, labels and bins of random rows."""
+    dice, size = np.random.default_rng(2), 3_001
+    keys, folds = dice.integers(2**64, size=size, dtype=np.uint64), np.arange(size, dtype=np.int32)
+    bins = dice.integers(0, BINS, (size, 9), np.uint8)
+    return keys, folds % 5, dice.integers(0, 2, size, np.uint8), bins
+
+
+def blocks_of(arrays, rows: int = 100) -> list[pa.RecordBatch]:
+    columns = [[a[n : n + rows].tobytes() for n in range(0, len(a), rows)] for a in arrays]
+    return [pa.record_batch(columns, ["keys", "folds", "labels", "bins"])]
+
+
+def random_tree(number: int, depth: int, variant: int = 0):
+    dice, tree = np.random.default_rng([number, variant]), joint_forests._Tree(1, number, 9)
+    for nodes in 2 ** np.arange(depth):
+        splits = dice.integers(0, 9, nodes), dice.integers(0, BINS + 1, nodes)
+        tree = tree.grown(joint_forests._Level(*splits, dice.random(3 * nodes)))
+    return tree
+
+
+@pytest.mark.parametrize(("depth", "max_trees"), [(0, 100), (3, 4), (7, 25), (9, 100)])
+def test_trees_counted_together_get_their_own_counts(arrays, monkeypatch, depth, max_trees):
+    monkeypatch.setattr(joint_forests, "MAX_LEAVES", max_trees * 2 ** (depth + 1))
+    keys, folds, labels, bins = arrays
+    groves = [tuple(random_tree(n, depth, place % 3) for n in range(3)) for place in range(10)]
+    forests = [joint_forests._Forest(n // 2, "gini", trees) for n, trees in enumerate(groves)]
+    tasks = [list(run(blocks_of(arrays))) for run in joint_forests._workloads(forests, depth + 1)]
+    counted = {(c["forest"][0].as_py(), c["tree"][0].as_py()): c for task in tasks for c in task}
+    assert len(counted) == sum(map(len, tasks)) == 30 and max(map(len, tasks)) <= max_trees
+
+    for (place, number), counts in counted.items():
+        tree, rows = groves[place][number], np.arange(len(keys))
+        times = joint_forests._poisson_quantiles(2**16)[tree.draws(keys)] * (folds != place // 2)
+        *_, nodes = tree.descend(bins, 9 * rows)
+        expected = np.zeros((3, 2**depth, 2, BINS), int)
+        for turn, features in enumerate(tree.tried_features()):
+            np.add.at(expected[turn], (nodes, labels, bins[rows, features[nodes]]), times)
+        assert np.array_equal(joint_forests._summed(counts), expected.ravel())
+
+
+def test_trees_with_the_same_splits_place_each_row_once(arrays, monkeypatch):
+    placed, lowest_nodes = [], joint_forests._Tree.lowest_nodes
+
+    def recorded(tree, rows, chosen, starts):
+        placed.extend(rows.keys[chosen])
+        return lowest_nodes(tree, rows, chosen, starts)
+
+    monkeypatch.setattr(joint_forests._Tree, "lowest_nodes", recorded)
+    forests = [joint_forests._Forest(n // 2, "gini", (random_tree(0, 3),)) for n in range(10)]
+    (run,) = joint_forests._workloads(forests, 4)
+    assert len(list(run(blocks_of(arrays)))) == 10
+    assert len(placed) == len(set(placed)) > 1_500
+
+
 @pytest.fixture
 def single_fits(monkeypatch) -> list[tuple]:
     """Tunes any number of rows jointly, and lists the forests that MLlib still fits."""
