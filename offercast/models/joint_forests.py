@@ -309,14 +309,16 @@ class _Forest:
         depths = {shape.max_depth for shape in own.values()}
         leaves = [{depth: tree.leaf_shares(depth) for depth in depths} for tree in self.trees]
         for rows in _Rows.of(blocks, only=self.fold):
-            labels, bins = rows.labels, rows.bins
-            starts = np.arange(0, bins.size, bins.shape[1])
+            labels, everyone = rows.labels, np.arange(len(rows.labels))
+            starts = everyone * rows.bins.shape[1]
             votes = {place: np.zeros(len(labels)) for place in own}
             for tree, shares in zip(self.trees, leaves, strict=True):
-                for depth, nodes in enumerate(tree.descend(bins, starts)):
-                    for place, shape in own.items():
-                        if shape.max_depth == depth and tree.number < shape.trees:
-                            votes[place] += shares[depth].take(nodes)
+                # The leading bits of a node's number are those of its ancestors.
+                nodes = tree.lowest_nodes(rows, everyone, starts)
+                said = {d: shares[d].take(nodes >> (len(tree.levels) - d)) for d in depths}
+                for place, shape in own.items():
+                    if tree.number < shape.trees:
+                        votes[place] += said[shape.max_depth]
             for place, shape in own.items():
                 right = ((votes[place] / shape.trees > 0.5) == labels).sum()
                 row = {"candidate": place, "fold": self.fold, "right": right, "size": len(labels)}

@@ -152,6 +152,24 @@ def test_trees_with_the_same_splits_place_each_row_once(arrays, monkeypatch):
     assert len(placed) == len(set(placed)) > 1_500
 
 
+def test_all_candidates_are_scored_without_a_step_per_upper_level(arrays, monkeypatch):
+    _, folds, labels, bins = arrays
+    trees = tuple(random_tree(number, 10) for number in range(4))
+    grid = [Shape(size, depth, "gini") for size in (2, 4) for depth in (0, 6, 8, 10)]
+    paths = [[n.copy() for n in t.descend(bins, 9 * np.arange(len(bins)))] for t in trees]
+    expected = []
+    for size, depth, _ in grid:
+        shares = [tree.leaf_shares(depth)[path[depth]] for tree, path in zip(trees[:size], paths)]
+        expected.append(((np.mean(shares, axis=0) > 0.5) == labels)[folds == 2].sum())
+    steps, descend = [], joint_forests._Tree.descend
+    monkeypatch.setattr(
+        joint_forests._Tree, "descend", lambda *a: (steps.append(1) or n for n in descend(*a))
+    )
+    scores = joint_forests._Forest(2, "gini", trees).score(grid, blocks_of(arrays, 1_000))
+    assert pa.Table.from_batches(scores)["right"].to_pylist() == expected
+    assert len(steps) <= 4 * len(trees)
+
+
 @pytest.fixture
 def single_fits(monkeypatch) -> list[tuple]:
     """Tunes any number of rows jointly, and lists the forests that MLlib still fits."""
