@@ -68,11 +68,18 @@ class Examples:
 
     def with_folds(self) -> DataFrame:
         """The rows with a ``fold``. Each label's rows are shuffled and then dealt out in turn."""
+        if "fold" in self.rows.columns:
+            return self.rows
         shuffled = self.rows.withColumn("draw", F.xxhash64("seq", F.lit(self.settings.seed)))
         dealt = SlicedFrame.of(shuffled, [LABEL], ["draw", "seq"]).row_number("turn").rows
         fold = ((F.col("turn") - 1) % self.settings.folds).cast("int")
         return dealt.select(*self.rows.columns, fold.alias("fold"))
 
+    def dealt(self) -> Examples:
+        """The same examples with their folds stored, for several searches to share."""
+        rows = self.with_folds()
+        return self if rows is self.rows else replace(self, rows=materialize(rows))
+
     def for_fitting(
         self, concurrent_fits: int = 1, min_rows: int = MIN_PARTITION_ROWS
     ) -> DataFrame:

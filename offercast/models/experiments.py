@@ -60,9 +60,10 @@ def compare_families(campaign: Campaign) -> tuple[dict[str, list[Contender]], Re
         data = ModelData.of(rows, settings, COHORT_FEATURES[cohort])
         if not (data.train.fills_folds and data.validation_size):
             return [], ScaledClassifier.fit(None, data)
+        dealt = data.train.dealt()
 
         def contender(family: str) -> Contender:
-            fitted = ScaledClassifier.fit(FAMILIES[family].tune(data.train).best, data)
+            fitted = ScaledClassifier.fit(FAMILIES[family].tune(dealt).best, data)
             scores = measure(fitted.classifier, data.validation)
             return Contender(fitted, data, scores.accuracy, scores.f1)
 

@@ -100,7 +100,7 @@ def tune(examples: Examples, grid: Sequence[KnnCandidate] = GRID) -> Tuning:
     """
     if not examples.fills_folds:
         return Tuning(examples, {})
-    folded = examples.for_cross_validation()
+    folded = examples.dealt().rows
     points = folded.select(*_located(examples.features, group=F.col("fold")), _label())
 
     def vote(k: int) -> Column:

@@ -11,6 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offercast.models import joint_logistic
 from offercast.models.dataset import LABEL, Examples, feature_vector
 from offercast.models.tuning import Tuning
 from offercast.operators.concurrency import map_concurrently
@@ -20,6 +21,9 @@ from offercast.sources import filesystem
 PARAMETERS = "c int"
 MAX_ITERATIONS = 500
 
+# From so many rows on, the candidates of a grid share their passes over the rows.
+JOINT_TUNING_ROWS = 20_000
+
 # A fit makes about a hundred cheap passes, so small partitions would cost more than they save.
 _MIN_PARTITION_ROWS = 20_000
 
@@ -82,9 +86,15 @@ class Logistic:
 
 
 def tune(examples: Examples, grid: Sequence[LogisticCandidate] = GRID) -> Tuning:
-    """Cross-validate every candidate of the grid."""
+    """Cross-validate every candidate of the grid; on many rows, all of them in the same passes."""
     if not examples.fills_folds:
         return Tuning(examples, {})
+    if examples.size >= JOINT_TUNING_ROWS and len(examples.features) <= joint_logistic.MAX_FEATURES:
+        joint = joint_logistic.cross_validate(examples, [each.c for each in grid], MAX_ITERATIONS)
+        if stuck := [grid[fit.place] for fit in joint if not fit.converged]:
+            raise ConvergenceError(f"{stuck[0]} has not converged in {MAX_ITERATIONS} iterations")
+        return Tuning.of(examples, grid, ((grid[fit.place], fit.right, fit.size) for fit in joint))
+
     fits = list(product(grid, range(examples.settings.folds)))
     at_once = examples.fits_at_once()
     rows = examples.for_cross_validation(at_once, _MIN_PARTITION_ROWS)

@@ -7,6 +7,7 @@ it within a task. All distances here are squared.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -59,19 +60,22 @@ class KdTree:
             nodes[moving] = self.left[at] + (points[moving, self.axis[at]] > self.threshold[at])
         return nodes
 
-    def leaves_within(self, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All (point index, leaf) for which the leaf's box lies within the point's limit."""
-        indices, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        reached = [(indices[:0], nodes[:0])]
-        while indices.size:
-            at = points[indices]
-            gap = np.maximum(np.maximum(self.low[nodes] - at, at - self.high[nodes]), 0)
-            near = np.einsum("ij,ij->i", gap, gap) <= limits[indices]
-            is_leaf = self.left[nodes] == LEAF
-            reached.append((indices[near & is_leaf], nodes[near & is_leaf]))
-            indices, children = indices[near & ~is_leaf], self.left[nodes[near & ~is_leaf]]
-            indices, nodes = np.tile(indices, 2), np.concatenate([children, children + 1])
-        return tuple(map(np.concatenate, zip(*reached, strict=True)))
+    def leaves_within(self, points: np.ndarray, limits: np.ndarray) -> Iterator[tuple]:
+        """Each leaf whose box lies within some points' limits, with their indices and distances."""
+        pending = [(0, np.arange(len(points)), points.T.copy())] if len(points) else []
+        while pending:
+            node, indices, at = pending.pop()
+            gaps = np.maximum(at, self.low[node, :, None])
+            np.minimum(gaps, self.high[node, :, None], out=gaps)
+            gaps -= at
+            gaps = np.einsum("ij,ij->j", gaps, gaps)
+            if not (near := np.flatnonzero(gaps <= limits.take(indices))).size:
+                continue
+            if self.left[node] == LEAF:
+                yield node, indices.take(near), gaps.take(near)
+            else:
+                visitors = indices.take(near), at.take(near, axis=1)
+                pending += [(self.left[node], *visitors), (self.left[node] + 1, *visitors)]
 
 
 def _best_split(points: np.ndarray, min_side: int) -> tuple[int, float] | None:

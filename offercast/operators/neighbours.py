@@ -45,7 +45,12 @@ DISTANCE_DECIMALS = 9
 _TIE = 2 * 10.0**-DISTANCE_DECIMALS
 _LEAF_POINTS = 384
 _CHUNK_QUERIES = 16_384
-_MATCH = "neighbour_id long, neighbour_label int, distance double, closeness double"
+# So many queries meet a leaf at a time, which keeps their distances in the processor's cache.
+_SCAN_QUERIES = 384
+# Leaves within this share of a query's limit come first, as they usually rule out many others.
+_FIRST_REACH = 0.2
+# Matches are ranked by sorting them, so the order of these fields matters.
+_MATCH = "closeness double, neighbour_id long, neighbour_label int, distance double"
 _ANSWER = f"id long, matches array<struct<{_MATCH}>>"
 _HOME_ANSWER = (
     f"{_ANSWER}, vector array<double>, group long, home_cell long, home_block long, "
@@ -83,12 +88,14 @@ def nearest_neighbours(
         at_home = materialize(cells.search_at_home(placed, k, reach))
         answers = at_home.select("id", "matches").union(cells.search_further(at_home, k, reach))
 
-    by_closeness = Window.partitionBy("id").orderBy("closeness", "neighbour_id")
+    ranked = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k)
     return (
-        answers.select("id", F.inline("matches"))
-        .withColumn("place", F.row_number().over(by_closeness))
-        .where(F.col("place") <= k)
-        .select("id", "place", "neighbour_id", "distance", "neighbour_label")
+        answers.where(F.size("matches") > 0)
+        .groupBy("id")
+        .agg(ranked.alias("matches"))
+        .select("id", F.posexplode("matches"))
+        .withColumn("place", F.col("pos") + 1)
+        .select("id", "place", "col.neighbour_id", "col.distance", "col.neighbour_label")
     )
 
 
@@ -157,7 +164,9 @@ class _Cells:
             is_full, ends = matches.value_lengths().to_numpy() == k, matches.offsets.to_numpy()[1:]
             limits = np.full(len(asked), math.inf)
             limits[is_full] = matches.values.field("closeness").to_numpy()[ends[is_full] - 1] + _TIE
-            visitors, cells = tree.leaves_within(_matrix(asked["vector"]), limits * reach**2)
+            reached = tree.leaves_within(_matrix(asked["vector"]), limits * reach**2)
+            visits = ([near, np.full_like(near, cell)] for cell, near, _ in reached)
+            visitors, cells = np.hstack([np.empty((2, 0), np.int64), *visits])
             order = np.argsort(visitors)
             return {
                 **{name: asked[name] for name in ("id", "vector", "group")},
@@ -205,6 +214,7 @@ class _Cells:
 
         def search_block(queries: pa.Table, points: pa.Table) -> pa.Table:
             block = _Block(points, max(_LEAF_POINTS, 32 * k))
+            queries = block.in_order_of_leaves(queries)
             starts = range(0, max(queries.num_rows, 1), _CHUNK_QUERIES)
             chunks = (queries.slice(start, _CHUNK_QUERIES) for start in starts)
             return pa.concat_tables(pa.table(answer(block, c), schema=columns) for c in chunks)
@@ -244,64 +254,118 @@ class _Block:
         self.groups = points["group"].to_numpy()
         if points.num_rows:
             self.tree = KdTree.grow(self.vectors, leaf_size)
-            self.members = dict(_indices_by_value(self.tree.leaf_of(self.vectors)))
+            members = _indices_by_value(self.tree.leaf_of(self.vectors))
+            self.leaves = {leaf: _Leaf(inside, self.vectors[inside]) for leaf, inside in members}
+
+    def in_order_of_leaves(self, queries: pa.Table) -> pa.Table:
+        """The queries with those of one leaf together, so that a chunk visits few leaves."""
+        if not (queries.num_rows and self.points.num_rows):
+            return queries
+        return queries.take(np.argsort(self.tree.leaf_of(_matrix(queries["vector"]))))
 
     def nearest(self, queries: pa.Table, k: int, reach: float) -> pa.ListArray:
         """For each query, the ``k`` nearest points within its ``limit``, the nearest first."""
         asked, found, squared = np.empty(0, int), np.empty(0, int), np.empty(0)
         if queries.num_rows and self.points.num_rows:
             vectors = _matrix(queries["vector"])
-            asked, found = np.hstack(list(self._candidates(queries, vectors, k, reach)))
+            asked, found = self._candidates(queries, vectors, k, reach)
             squared = ((vectors[asked] - self.vectors[found]) ** 2).sum(axis=1)
 
         closeness = squared.round(DISTANCE_DECIMALS)
         order = np.lexsort((self.points["id"].to_numpy()[found], closeness, asked))
         best = order[np.arange(len(order)) - np.searchsorted(asked[order], asked[order]) < k]
         matches = {
+            "closeness": closeness[best],
             "neighbour_id": self.points["id"].take(found[best]).combine_chunks(),
             "neighbour_label": self.points["label"].take(found[best]).combine_chunks(),
             "distance": np.sqrt(squared[best]),
-            "closeness": closeness[best],
         }
         return _lists(pa.record_batch(matches).to_struct_array(), asked[best], len(queries))
 
     def _candidates(
         self, queries: pa.Table, vectors: np.ndarray, k: int, reach: float
-    ) -> Iterator[np.ndarray]:
-        """Rows of query indices over point indices, among which are each query's nearest."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of queries and of points, among which are each query's nearest."""
         groups, limits = queries["group"].to_numpy(), queries["limit"].to_numpy().copy()
-
-        def scan(leaf: int, asked: np.ndarray) -> np.ndarray:
-            members = self.members[leaf]
-            squared, error = _estimate_squared_distances(vectors[asked], self.vectors[members])
-            near = squared <= (limits[asked] + error)[:, None]
-            near &= groups[asked, None] != self.groups[members]
-            if (crowded := np.flatnonzero(near.sum(axis=1) >= k)).size:
-                open_to = np.where(near[crowded], squared[crowded], np.inf)
-                bound = np.partition(open_to, k - 1, axis=1)[:, k - 1] + error[crowded] + _TIE
-                limits[asked[crowded]] = np.minimum(limits[asked[crowded]], bound)
-                near[crowded] &= open_to <= (bound + error[crowded])[:, None]
-            rows, columns = np.nonzero(near)
-            return np.stack([asked[rows], members[columns]])
+        shortlist, extended = _Shortlist(limits, k), np.c_[vectors, np.ones(len(vectors))]
+
+        def scan(leaf: _Leaf, visitors: np.ndarray, at_home: bool = False) -> None:
+            members = leaf.members
+            for start in range(0, len(visitors), _SCAN_QUERIES):
+                asked = visitors[start : start + _SCAN_QUERIES]
+                own, rest, error = leaf.estimate(extended.take(asked, axis=0))
+                if at_home and len(members) >= k:
+                    others = np.where(groups[asked, None] != self.groups[members], rest, np.inf)
+                    others.partition(k - 1, axis=1)
+                    limits[asked] = np.minimum(limits[asked], own + others[:, k - 1] + error + _TIE)
+                near = np.flatnonzero(rest <= (limits[asked] + error - own)[:, None])
+                rows, columns = np.divmod(near, len(members))
+                pairs = asked[rows], members[columns], own[rows] + rest.take(near), error[rows]
+                is_open = np.flatnonzero(groups[pairs[0]] != self.groups[pairs[1]])
+                shortlist.add(*(column[is_open] for column in pairs))
 
         home = self.tree.leaf_of(vectors)
-        for leaf, asked in _indices_by_value(home):
-            yield scan(leaf, asked)
-        visitors, leaves = self.tree.leaves_within(vectors, limits * reach**2)
-        away = leaves != home[visitors]
-        visitors, leaves = visitors[away], leaves[away]
-        for leaf, visits in _indices_by_value(leaves):
-            yield scan(leaf, visitors[visits])
-
-
-def _estimate_squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Squared distances by one matrix product, and a bound on each row's floating-point error."""
-    left, right = left - right[0], right - right[0]
-    left_norms, right_norms = (left**2).sum(axis=1), (right**2).sum(axis=1)
-    squared = left @ (-2 * right.T)
-    squared += left_norms[:, None]
-    squared += right_norms
-    return squared, 1e-14 * (left_norms + right_norms.max())
+        for leaf, visitors in _indices_by_value(home):
+            scan(self.leaves[leaf], visitors, at_home=True)
+        postponed = []
+        for leaf, visitors, gaps in self.tree.leaves_within(vectors, limits * reach**2):
+            away, first = home[visitors] != leaf, gaps <= _FIRST_REACH * limits[visitors]
+            scan(self.leaves[leaf], visitors[away & first])
+            postponed.append((leaf, visitors[away & ~first], gaps[away & ~first]))
+        shortlist.prune()
+        for leaf, visitors, gaps in postponed:
+            scan(self.leaves[leaf], visitors[gaps <= limits[visitors]])
+        return shortlist.prune()
+
+
+class _Leaf:
+    """Close points, measured from the first of them so that little precision is lost."""
+
+    def __init__(self, members: np.ndarray, vectors: np.ndarray) -> None:
+        offsets = vectors - vectors[0]
+        norms = (offsets**2).sum(axis=1)
+        self.members, self.origin, self.extent = members, np.append(vectors[0], 0), norms.max()
+        self.terms = np.ascontiguousarray(np.vstack([-2 * offsets.T, norms]))
+
+    def estimate(self, extended: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Squared distances of vectors that end in an extra 1, by one matrix product.
+
+        They come as a part per vector, a part per pair, and a bound on each vector's error.
+        """
+        offsets = extended - self.origin
+        own = np.einsum("ij,ij->i", offsets[:, :-1], offsets[:, :-1])
+        return own, offsets @ self.terms, 1e-14 * (own + self.extent)
+
+
+class _Shortlist:
+    """Pairs that may be among a query's ``k`` nearest. Pruning them lowers ``limits`` in place."""
+
+    def __init__(self, limits: np.ndarray, k: int) -> None:
+        self.limits, self.k, self.added = limits, k, 0
+        self.parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]
+
+    def add(
+        self, asked: np.ndarray, found: np.ndarray, squared: np.ndarray, error: np.ndarray
+    ) -> None:
+        self.parts.append((asked, found, squared, error))
+        self.added += len(asked)
+        if self.added > 6 * self.k * len(self.limits):
+            self.prune()
+
+    def prune(self) -> tuple[np.ndarray, np.ndarray]:
+        """Drop the pairs that ``k`` others certainly beat, and return the remaining ones."""
+        columns = list(map(np.concatenate, zip(*self.parts, strict=True)))
+        asked, _, squared, error = columns
+        # The upper half of a double's bits orders it coarsely, so one sort serves all queries.
+        rounded_up = (np.abs(squared + error).view(np.int64) >> 32) + 1
+        ranked = np.sort(asked << 32 | rounded_up)
+        counts = np.bincount(asked)
+        full = np.flatnonzero(counts >= self.k)
+        bounds = (ranked[(counts.cumsum() - counts)[full] + self.k - 1] << 32).view(float)
+        self.limits[full] = np.fmin(self.limits[full], bounds + _TIE)
+        kept = np.flatnonzero(squared <= self.limits[asked] + error)
+        self.parts, self.added = [tuple(column[kept] for column in columns)], 0
+        return self.parts[0][:2]
 
 
 def _indices_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

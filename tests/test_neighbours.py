@@ -1,6 +1,7 @@
 """The neighbour join against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from offercast.operators import neighbours, spatial_blocks
@@ -56,6 +57,30 @@ def test_exact_search_outside_own_group(spark, monkeypatch, limits):
         assert found[query_id]["distance"].tolist() == pytest.approx(distances.tolist())
 
 
+def as_table(vectors: np.ndarray) -> pa.Table:
+    ids = np.arange(len(vectors))
+    columns = ids, vectors.tolist(), ids % 5, ids % 2, np.full(len(ids), np.inf)
+    return pa.table(list(columns), ["id", "vector", "group", "label", "limit"])
+
+
+def test_a_block_ranks_hardly_more_points_than_it_returns():
+    vectors = np.random.default_rng(8).normal(size=(6_000, 6))
+    block = neighbours._Block(as_table(vectors), 100)
+    asked, _ = block._candidates(block.points, vectors, k=10, reach=1)
+    assert 10 * len(vectors) <= len(asked) < 11 * len(vectors)
+
+
+@pytest.mark.parametrize("scale", [1e-6, 1, 1e6])
+@pytest.mark.parametrize("leaf_size", [4, 200])
+def test_a_block_finds_the_nearest_points_at_any_scale(scale, leaf_size):
+    vectors, ids = cloud(900, seed=9) * scale, np.arange(900)
+    block = neighbours._Block(as_table(vectors), leaf_size)
+    found = block.nearest(block.points, k=7, reach=1).values.field("neighbour_id").to_numpy()
+    squared = ((vectors[:, None] - vectors) ** 2).sum(axis=2).round(neighbours.DISTANCE_DECIMALS)
+    squared[ids[:, None] % 5 == ids % 5] = np.inf
+    assert found.reshape(900, 7).tolist() == squared.argsort(kind="stable")[:, :7].tolist()
+
+
 def test_narrow_search_keeps_its_distance_guarantee(spark):
     points, queries = cloud(6_000, seed=3), cloud(500, seed=4)
     point_ids, query_ids = np.arange(6_000), np.arange(500)
